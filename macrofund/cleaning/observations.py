@@ -1,29 +1,35 @@
 """Cleaning of the series feed."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from macrofund.operators.dedupe import keep_first
 from macrofund.schemas import DATE, OBSERVATION, OBSERVATION_KEY
 
-# Daily rates are published to six decimals; all other series to four.
-_FOUR_DECIMALS = DecimalType(10, 4)
+# Daily rates are published to six decimals, and all other series to four.
+_RATE = OBSERVATION
+_OTHER = DecimalType(10, 4)
 
 
 def clean_observations(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One value per catalogued series and day, with the series' `kind`.
 
     Values that are missing, not finite or too large are dropped. Of the rest, a day's first answer
-    counts, so revisions change nothing.
+    counts, so revisions change nothing. Days are settled for either kind before the catalog is
+    joined, so that a series that floods the feed cannot skew the join.
     """
-    raw = F.col("valor")
-    value = F.when(F.col("kind") == "rate", raw.try_cast(OBSERVATION))
-    value = value.otherwise(raw.try_cast(_FOUR_DECIMALS).cast(OBSERVATION))
-    usable = (
-        feed.join(catalog.select("series_code", "kind"), "series_code")
-        .withColumns({"date": F.col("observed_at").cast(DATE), "valor": value})
-        .where(F.col("valor").isNotNull())
+    days = feed.groupBy("series_code", F.col("observed_at").cast(DATE).alias("date")).agg(
+        _first_that_fits(_RATE).alias("as_rate"), _first_that_fits(_OTHER).alias("as_other")
     )
-    firsts = keep_first(usable, [*OBSERVATION_KEY, "kind"], "obs_id")
-    return firsts.select(*OBSERVATION_KEY, "valor", "kind")
+    value = F.when(F.col("kind") == "rate", F.col("as_rate")).otherwise(F.col("as_other"))
+    return (
+        days.join(catalog.select("series_code", "kind"), "series_code")
+        .select(*OBSERVATION_KEY, value.alias("valor"), "kind")
+        .dropna(subset="valor")
+    )
+
+
+def _first_that_fits(dtype: DecimalType) -> Column:
+    rounds_to_overflow = float(f"{'9' * (dtype.precision - dtype.scale)}.{'9' * dtype.scale}5")
+    position = F.when(F.abs("valor") < rounds_to_overflow, F.col("obs_id"))
+    return F.min_by("valor", position).cast(dtype).cast(OBSERVATION)

@@ -9,6 +9,7 @@ SETTINGS = {
     "spark.sql.ansi.enabled": "true",
     # Adaptive execution checks sizes before it broadcasts, and splits skewed joins and writes.
     "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     # Recording a Python call site for every column expression slows down planning wide tables.

@@ -108,3 +108,9 @@ class Database:
             raise
         finally:
             connection.close()
+
+
+def _identifier(table: str) -> str:
+    if not re.fullmatch(r"\w+(\.\w+)*", table):
+        raise ValueError(f"Not a plain table name: {table!r}")
+    return table
