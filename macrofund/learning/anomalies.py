@@ -1,6 +1,6 @@
 """Scoring daily reports against what is usual for their own fund.
 
-What is usual is learnt from medians and quartiles of the fund's history, which the errors being
+What is usual is learnt from percentiles of the fund's history, which the errors being
 sought cannot distort. Scores are in robust standard deviations, so a money-market fund and an
 equity fund share one threshold. Everything runs in windows over one shuffle by fund.
 """
@@ -15,8 +15,8 @@ ANOMALY_THRESHOLD = 6.0
 
 # The score of a value that cannot be right, such as a negative price.
 _IMPOSSIBLE = 1000.0
-# Standard deviations of a normal variable per median absolute value, and per interquartile range.
-_PER_MEDIAN, _PER_IQR = 1.4826, 0.7413
+# A normal variable's standard deviation per median absolute value, and per 90th percentile.
+_PER_MEDIAN, _PER_TOP_DECILE = 1.4826, 0.7803
 # The least deviation assumed for log prices, log net assets and log flow sizes.
 _PRICE_FLOOR, _ASSETS_FLOOR, _FLOW_FLOOR = 0.002, 0.02, 0.5
 
@@ -80,7 +80,7 @@ def _with_usual_behaviour(signals: DataFrame) -> DataFrame:
         {
             "usual_price_move": F.median(moving).over(fund),
             "usual_assets_move": F.median("assets_move").over(fund),
-            "flow_quartiles": F.percentile(F.log("flow"), [0.25, 0.5, 0.75]).over(fund),
+            "usual_flows": F.percentile(F.log("flow"), [0.5, 0.9]).over(fund),
             "repeat_chance": (F.count_if("is_repeat").over(fund) + 0.5) / (F.count("*").over(fund) + 1),
             "repeats": F.count_if("is_repeat").over(Window.partitionBy("cnpj_fundo", "price_run")),
         }
@@ -92,7 +92,7 @@ def _scores() -> dict[str, Column]:
         score = F.greatest(distance / F.greatest(deviation, F.lit(floor)), F.lit(0.0))
         return F.when(is_impossible, _IMPOSSIBLE).otherwise(F.least(score, F.lit(_IMPOSSIBLE)))
 
-    lower, middle, upper = (F.col("flow_quartiles")[n] for n in range(3))
+    middle, large = F.col("usual_flows")[0], F.col("usual_flows")[1]
     unexplained = F.col("assets_spike") - F.log1p(F.greatest("nearby_flows", F.lit(0.0)))
     # A run's chance, expressed as the deviation at which a normal variable is about as rare.
     staleness = F.sqrt(-2 * F.col("repeats") * F.log("repeat_chance"))
@@ -105,6 +105,6 @@ def _scores() -> dict[str, Column]:
             unexplained, _PER_MEDIAN * F.col("usual_assets_move"), _ASSETS_FLOOR, F.col("assets") <= 0
         ),
         "flow": standardized(
-            F.log("flow") - middle, _PER_IQR * (upper - lower), _FLOW_FLOOR, F.col("has_negative_flow")
+            F.log("flow") - middle, _PER_TOP_DECILE * (large - middle), _FLOW_FLOOR, F.col("has_negative_flow")
         ),
     }

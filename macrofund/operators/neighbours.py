@@ -46,7 +46,7 @@ def nearest_neighbours(
     found = _search(seekers, placed, wanted, cell_size)
     if len(levels) > 1:
         found = materialize(found, "nearby")
-        enough = F.when(F.count("*") == wanted, F.max("distance")).otherwise(float("inf"))
+        enough = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(float("inf"))
         radii = found.groupBy("group", "id").agg(enough.alias("radius"))
         visits = _cells_in_reach(seekers.drop("radius").join(radii, ["group", "id"]), levels, dimensions)
         found = found.unionByName(_search(visits, placed, wanted, cell_size))
@@ -142,19 +142,21 @@ def _nearest_in_cell(visitors: pa.StructArray, residents: pa.StructArray, wanted
     seeking, resident = (
         side.field("vector").flatten().to_numpy().reshape(len(side), -1) for side in (visitors, residents)
     )
-    # A matrix product ranks the residents; the distances that are reported are computed directly.
+    # A matrix product shortlists the residents, with room for its rounding noise and for ties.
     centre = resident.mean(axis=0)
-    centred = resident - centre
-    ranking = (centred**2).sum(axis=1) - 2 * (seeking - centre) @ centred.T
-    taken = min(wanted, len(residents))
-    nearest = np.argpartition(ranking, taken - 1, axis=1)[:, :taken]
-    distances = np.linalg.norm(seeking[:, None, :] - resident[nearest], axis=2)
-    visitor, slot = np.nonzero(distances <= visitors.field("radius").to_numpy()[:, None])
-    return pa.record_batch(
-        {
-            "group": visitors.field("group").take(visitor),
-            "id": visitors.field("id").take(visitor),
-            "neighbour": residents.field("id").take(nearest[visitor, slot]),
-            "distance": distances[visitor, slot],
-        }
-    )
+    seeking_centred, resident_centred = seeking - centre, resident - centre
+    lengths = (resident_centred**2).sum(axis=1)
+    ranking = lengths - 2 * seeking_centred @ resident_centred.T
+    last = min(wanted, len(residents)) - 1
+    noise = 1e-13 * (lengths.max() + (seeking_centred**2).sum(axis=1))
+    limit = np.partition(ranking, last, axis=1)[:, last] + noise
+    visitor, found = np.nonzero(ranking <= limit[:, None])
+
+    distances = np.linalg.norm(seeking[visitor] - resident[found], axis=1)
+    pairs = {
+        "group": visitors.field("group").take(visitor),
+        "id": visitors.field("id").take(visitor),
+        "neighbour": residents.field("id").take(found),
+        "distance": distances,
+    }
+    return pa.record_batch(pairs).filter(distances <= visitors.field("radius").to_numpy()[visitor])

@@ -5,25 +5,38 @@ import pytest
 
 from macrofund.session import build_session
 from macrofund.storage.warehouse import Warehouse
+from tests.odd_inputs import odd_tables, write_inputs
 
 
 @pytest.fixture(scope="session")
 def spark():
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"}
+    settings = {
+        "spark.driver.memory": "4g",
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving shows up any result that depends on the session's zone.
+        "spark.sql.session.timeZone": "America/Sao_Paulo",
+        "spark.ui.showConsoleProgress": "false",
+    }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the sample input tables in several sizes."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample() -> str:
+    """A folder of realistic input tables."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
 @pytest.fixture(scope="session")
-def sample(data_root) -> str:
-    return str(data_root / "sf0.01")
+def odd(tmp_path_factory) -> str:
+    """A folder of small and deliberately awkward input tables."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(params=["sample", "odd"])
+def folder(request) -> str:
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture
