@@ -23,8 +23,8 @@ def clean_registry_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns({**cleaned, "cnpj_fundo": fund_id(F.col("cnpj_fundo"))})
 
 
-def _problems() -> dict[str, Column]:
-    """For each column that can refuse a value, what is wrong with a cleaned line's, or null."""
+def _problems() -> Column:
+    """The `column_name`, `problem` and `value` of everything that is wrong with a cleaned line."""
     problems = {
         name: F.when(F.length(name) > limit, "too_long")
         for name, limit in REGISTRY_TEXT_LIMITS.items()
@@ -39,22 +39,22 @@ def _problems() -> dict[str, Column]:
             .when(number.isNull(), "bad_number")
             .otherwise("too_large")
         )
-    return problems
+    findings = (
+        F.struct(F.lit(name).alias("column_name"), found.alias("problem"), F.col(name).alias("value"))
+        for name, found in problems.items()
+    )
+    return F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
 
 
-def first_problem() -> Column:
-    """One thing that is wrong with a cleaned line, as `column: problem`; null if nothing is."""
-    return F.coalesce(*(F.concat(F.lit(f"{name}: "), found) for name, found in _problems().items()))
+def describe_problems() -> Column:
+    """What is wrong with a cleaned line, as `column: problem, ...`; empty if nothing is."""
+    texts = F.transform(_problems(), lambda one: F.concat_ws(": ", one["column_name"], one["problem"]))
+    return F.array_join(texts, ", ")
 
 
 def value_problems(lines: DataFrame, *identifiers: str) -> DataFrame:
     """One row per cleaned line with an id and per column that would refuse the line's value."""
-    findings = [
-        F.struct(F.lit(name).alias("column_name"), found.alias("problem"), F.col(name).alias("value"))
-        for name, found in _problems().items()
-    ]
-    failing = F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
-    return lines.dropna(subset="cnpj_fundo").select(*identifiers, F.inline(failing))
+    return lines.dropna(subset="cnpj_fundo").select(*identifiers, F.inline(_problems()))
 
 
 def type_registry_lines(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
 -- uses: type_report_rows
-SELECT cnpj_fundo, dt_comptc, * EXCLUDE (cnpj_fundo, dt_comptc)
+SELECT *
 FROM type_report_rows
 QUALIFY line_id = min(line_id) OVER (PARTITION BY cnpj_fundo, dt_comptc)

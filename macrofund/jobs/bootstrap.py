@@ -5,6 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrofund.jobs.parallel import side_by_side
 from macrofund.plans.dataset import Dataset
 from macrofund.schemas import BENCHMARK_VALUES
 from macrofund.sources.series import benchmark_catalog
@@ -30,6 +31,7 @@ def adopt_benchmarks(warehouse: Warehouse, data: Dataset, catalog: DataFrame) ->
 
 def adopt_bronze(warehouse: Warehouse, data: Dataset) -> None:
     """Store the reports, the registry and the three benchmarks."""
-    adopt_reports(warehouse, data)
-    adopt_registry(warehouse, data)
-    adopt_benchmarks(warehouse, data, benchmark_catalog(warehouse.spark))
+    with side_by_side(warehouse.spark) as start:
+        start(adopt_reports, warehouse, data)
+        start(adopt_registry, warehouse, data)
+        start(adopt_benchmarks, warehouse, data, benchmark_catalog(warehouse.spark))

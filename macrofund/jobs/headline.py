@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from macrofund.dashboards.filters import rated
 from macrofund.dashboards.funds import percent_beating_rate
+from macrofund.jobs.parallel import side_by_side
 from macrofund.jobs.refresh import refresh_layers
 from macrofund.jobs.registry import ingest_registry
 from macrofund.jobs.reports import backfill_reports
@@ -27,8 +28,9 @@ def files_to_headline(
 
     The refresh is a full one, because backfilled reports lie far behind the incremental lookback.
     """
-    backfill_reports(warehouse, archives, start_year, end_year, today, run_at)
-    ingest_registry(warehouse, registry_files, run_at)
+    with side_by_side(warehouse.spark) as start:
+        start(backfill_reports, warehouse, archives, start_year, end_year, today, run_at)
+        start(ingest_registry, warehouse, registry_files, run_at)
     refresh_layers(warehouse, full_refresh=True, run_at=run_at)
     return (
         rated(MODELS["fund_monthly"].read(warehouse))

@@ -2,15 +2,15 @@
 
 import logging
 from collections.abc import Callable
-from concurrent.futures import Future, ThreadPoolExecutor
+from concurrent.futures import Future
 from datetime import datetime
 from functools import reduce
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from macrofund.jobs.parallel import side_by_side
 from macrofund.plans.models import MODELS, Model
 from macrofund.storage.warehouse import Warehouse
 
@@ -62,13 +62,9 @@ def refresh_layers(
         log.info("%s: refreshed", model.spec.name)
 
     builds: dict[str, Future] = {}
-    with ThreadPoolExecutor(len(chosen)) as pool:
+    with side_by_side(warehouse.spark) as start:
         for name, model in chosen.items():
-            upstream = [builds[needed] for needed in model.inputs if needed in builds]
-            in_this_job_group = inheritable_thread_target(warehouse.spark)(build)
-            builds[name] = pool.submit(in_this_job_group, model, upstream)
-    for finished in builds.values():
-        finished.result()
+            builds[name] = start(build, model, [builds[n] for n in model.inputs if n in builds])
     return list(builds)
 
 

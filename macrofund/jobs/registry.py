@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrofund.cleaning.registry import clean_registry_lines, first_problem, type_registry_lines
+from macrofund.cleaning.registry import clean_registry_lines, describe_problems, type_registry_lines
 from macrofund.functions.dates import run_time
 from macrofund.operators.merge import scd1_upsert
 from macrofund.schemas import LONG, REGISTRY_FIELDS, TEXT, TIME, columns
@@ -44,9 +44,8 @@ def ingest_registry(
     A record adds its fund or overwrites the columns that its file has, with nulls too. Records
     without an id are dropped. A file with a value that the registry would refuse changes nothing.
     """
-    has_id = F.col("cnpj_fundo").isNotNull()
     lines = clean_registry_lines(scan_registry_files(files))
-    checked = type_registry_lines(lines.withColumn("problem", F.when(has_id, first_problem())))
+    checked = type_registry_lines(lines.withColumn("problems", describe_problems()))
     records = materialize(checked, "registry")
 
     audit = warehouse.table(REGISTRY_LOADS)
@@ -56,7 +55,7 @@ def ingest_registry(
         log.log(level, "%s: %d registry files, in which %d records lack a fund id", *row)
 
     updates = (
-        records.where(has_id)
+        records.dropna(subset="cnpj_fundo")
         .join(status.where(F.col("status") == "rejected"), list(FILE_KEY), "left_anti")
         .withColumns({"ingested_at": F.col("received_at"), "updated_at": F.col("received_at")})
     )
@@ -74,11 +73,12 @@ def ingest_registry(
 
 
 def _file_status(records: DataFrame) -> DataFrame:
+    bad_line = F.when(F.col("cnpj_fundo").isNotNull() & (F.col("problems") != ""), F.col("line_no"))
     files = records.groupBy(*FILE_KEY).agg(
         F.count("line_no").alias("records"),
         (F.count("line_no") - F.count("cnpj_fundo")).alias("without_id"),
-        F.count("problem").alias("bad_records"),
-        F.min_by("problem", F.when(F.col("problem").isNotNull(), F.col("line_no"))).alias("first_problem"),
+        F.count(bad_line).alias("bad_records"),
+        F.min_by("problems", bad_line).alias("first_problem"),
     )
     status = (
         F.when(F.col("bad_records") > 0, "rejected")

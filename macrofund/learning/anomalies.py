@@ -19,6 +19,7 @@ _IMPOSSIBLE = 1000.0
 _PER_MEDIAN, _PER_TOP_DECILE = 1.4826, 0.7803
 # The least deviation assumed for log prices, log net assets and log flow sizes.
 _PRICE_FLOOR, _ASSETS_FLOOR, _FLOW_FLOOR = 0.002, 0.02, 0.5
+_LONG_WEEKEND = 5
 
 
 def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -26,7 +27,7 @@ def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
 
     - `price_score`: the price stands out from the reports on both sides of it.
     - `stale_score`: the price repeats, for longer than is likely in this fund.
-    - `assets_score`: net assets stand out by more than nearby flows explain.
+    - `assets_score`: net assets stand out, or jump, by more than price and flows explain.
     - `flow_score`: subscriptions or redemptions are far larger than the fund's usual ones.
     """
     paid_in, paid_out = F.col("captc_dia").cast("double"), F.col("resg_dia").cast("double")
@@ -48,7 +49,7 @@ def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
 
 
 def _with_signals(days: DataFrame) -> DataFrame:
-    """How each report compares with its neighbours. Logs of values below zero are null."""
+    """How each report compares with its neighbours, in logs. Values not above zero have none."""
     history = fund_history()
     nearby = history.rowsBetween(-2, 2)
 
@@ -59,18 +60,29 @@ def _with_signals(days: DataFrame) -> DataFrame:
         around = F.sort_array(F.collect_list(F.log(name)).over(nearby))
         return F.abs(F.log(name) - F.get(around, (F.size(around) / 2).cast("int")))
 
-    is_repeat = (F.col("price") == F.lag("price").over(history)).eqNullSafe(True)
+    def or_zero(value: Column | str) -> Column:
+        return F.coalesce(value, F.lit(0.0))
+
     signals = days.withColumns(
         {
             "price_move": move("price"),
             "price_spike": spike("price"),
             "assets_move": move("assets"),
             "assets_spike": spike("assets"),
-            "nearby_flows": F.try_divide(F.sum("flow").over(nearby), "assets"),
-            "is_repeat": is_repeat,
+            "nearby_flows": F.log1p(F.try_divide(F.sum("flow").over(nearby), "assets")),
+            "days_passed": F.datediff("dt_comptc", F.lag("dt_comptc").over(history)),
+            "is_repeat": (F.col("price") == F.lag("price").over(history)).eqNullSafe(True),
+        }
+    )
+    # The way back from a spike is no jump, and over a long gap flows may have gone unreported.
+    jump = F.col("assets_move") - or_zero("price_move") - or_zero(F.lag("assets_spike").over(history))
+    departure = F.greatest("assets_spike", F.when(F.col("days_passed") <= _LONG_WEEKEND, jump))
+    return signals.withColumns(
+        {
+            "unexplained_assets": departure - or_zero("nearby_flows"),
+            "price_run": F.count_if(~F.col("is_repeat")).over(history),
         }
     )
-    return signals.withColumn("price_run", F.count_if(~F.col("is_repeat")).over(history))
 
 
 def _with_usual_behaviour(signals: DataFrame) -> DataFrame:
@@ -93,7 +105,7 @@ def _scores() -> dict[str, Column]:
         return F.when(is_impossible, _IMPOSSIBLE).otherwise(F.least(score, F.lit(_IMPOSSIBLE)))
 
     middle, large = F.col("usual_flows")[0], F.col("usual_flows")[1]
-    unexplained = F.col("assets_spike") - F.log1p(F.greatest("nearby_flows", F.lit(0.0)))
+    unexplained = F.col("unexplained_assets")
     # A run's chance, expressed as the deviation at which a normal variable is about as rare.
     staleness = F.sqrt(-2 * F.col("repeats") * F.log("repeat_chance"))
     return {

@@ -1,26 +1,22 @@
 """Choosing one row per key by its position.
 
-These are aggregates, not windows: each task reduces its own copies of a key before the shuffle,
-so a key that holds most of the rows costs no more than any other. There is one aggregate per
-column, which lets Spark leave out the columns that a query does not use.
+Spark plans "row number one" as a group limit on both sides of the shuffle. Each task first drops
+all but one of its own rows of a key, so a key that holds most of the rows costs no more than any
+other. Columns that a query does not use are still left out of the scan.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the lowest `order` for each key. Rows that tie must be copies."""
-    return _keep(rows, key, order, F.min_by)
+def keep_first(rows: DataFrame, key: Sequence[str], *order: Column | str) -> DataFrame:
+    """The whole row that comes first in `order` for each key. Rows that tie must be copies."""
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
+    return rows.withColumn("_position", position).where("_position = 1").drop("_position")
 
 
-def keep_last(rows: DataFrame, key: Sequence[str], order: Column | str) -> DataFrame:
-    """The whole row with the highest `order` for each key. Rows that tie must be copies."""
-    return _keep(rows, key, order, F.max_by)
-
-
-def _keep(rows: DataFrame, key: Sequence[str], order: Column | str, pick: Callable) -> DataFrame:
-    values = [pick(name, order).alias(name) for name in rows.columns if name not in key]
-    return rows.groupBy(*key).agg(*values)
+def keep_last(rows: DataFrame, key: Sequence[str], *order: str) -> DataFrame:
+    """The whole row that comes last in `order` for each key. Rows that tie must be copies."""
+    return keep_first(rows, key, *map(F.desc, order))

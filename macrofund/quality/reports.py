@@ -41,19 +41,20 @@ def missing_values(offered: DataFrame) -> DataFrame:
 def resent_reports(offered: DataFrame) -> DataFrame:
     """The fund-days offered more than once: in how many rows, deliveries and differing versions.
 
-    Rows with the same `report_id` are copies, so each delivery belongs to exactly one version.
+    A count over the key alone finds them, so that only their values are compared. Rows with the same
+    `report_id` are copies, so each delivery belongs to exactly one version.
     """
-    repeated = offered.groupBy(*REPORT_KEY).count().where(F.col("count") > 1)
+    repeated = materialize(offered.groupBy(*REPORT_KEY).count().where("count > 1"), "repeated")
     versions = (
         offered.join(repeated, list(REPORT_KEY), "left_semi")
-        .groupBy(*REPORT_KEY, *REPORT_VALUES)
+        .groupBy(F.struct(*REPORT_KEY, *REPORT_VALUES).alias("version"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_distinct("report_id").alias("deliveries"),
             F.min("report_id").alias("first_id"),
         )
     )
-    return versions.groupBy(*REPORT_KEY).agg(
+    return versions.groupBy("version.cnpj_fundo", "version.dt_comptc").agg(
         F.sum("row_count").alias("row_count"),
         F.sum("deliveries").alias("deliveries"),
         F.count("*").alias("versions"),

@@ -50,16 +50,17 @@ class Database:
     def publish(self, rows: DataFrame, table: str) -> None:
         """Make `rows`, which should be cheap to read again, the whole content of `table`.
 
-        Executors fill a staging table, and one transaction moves it over. Readers see either the
-        old rows or the new ones, and grants and views on the table stay in place.
+        Executors fill a staging table, which then takes the place of `table` in one transaction.
+        Readers see either the old rows or the new ones, and a failed write changes nothing.
         """
         staging = f"{_identifier(table)}_{uuid.uuid4().hex[:12]}"
         self._stage(rows, staging)
         self._write(rows.limit(0), table, "ignore")
+        is_derby = self.url.startswith("jdbc:derby:")
+        rename = f"RENAME TABLE {staging}" if is_derby else f"ALTER TABLE {staging} RENAME"
         with self._transaction() as statement:
-            statement.executeUpdate(f"DELETE FROM {table}")
-            statement.executeUpdate(f"INSERT INTO {table} SELECT * FROM {staging}")
-            statement.executeUpdate(f"DROP TABLE {staging}")
+            statement.executeUpdate(f"DROP TABLE {table}")
+            statement.executeUpdate(f"{rename} TO {table.rpartition('.')[2]}")
 
     def read(self, table: str, split_on: str) -> DataFrame:
         """A table, read in parallel over ranges of one of its date or number columns."""

@@ -39,8 +39,12 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._hadoop_path(self._root, name)
-        if self._fs.exists(target) or not self._fs.rename(draft, target):
+        self.reveal(draft.getName(), name)
+
+    def reveal(self, draft: str, name: str) -> None:
+        """Give a finished entry that was written under a hidden name its visible one."""
+        source, target = (self._hadoop_path(self._root, entry) for entry in (draft, name))
+        if self._fs.exists(target) or not self._fs.rename(source, target):
             raise FileExistsError(target.toString())
 
     def temporary_child(self, label: str) -> str:

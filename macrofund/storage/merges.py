@@ -8,7 +8,7 @@ import logging
 from dataclasses import dataclass
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.operators.dedupe import keep_first
@@ -30,7 +30,7 @@ class Inserted:
     added: DataFrame
 
 
-def insert_if_absent(table: Table, batch: DataFrame, order: Column | None = None) -> Inserted:
+def insert_if_absent(table: Table, batch: DataFrame, *order: str) -> Inserted:
     """Append the rows whose key is not stored yet. Stored rows never change.
 
     If a key can repeat within the batch, `order` says which row is first; that one is kept.
@@ -41,7 +41,7 @@ def insert_if_absent(table: Table, batch: DataFrame, order: Column | None = None
     log.info("%s: %d rows offered", spec.name, sum(offered.values()))
     if not offered:
         return Inserted(0, table.read(periods=()))
-    unique = batch if order is None else keep_first(batch, spec.key, order)
+    unique = keep_first(batch, spec.key, *order) if order else batch
     absent = unique.join(table.read(offered.keys()), list(spec.key), "left_anti")
     return Inserted(sum(offered.values()), table.append(absent))
 

@@ -1,5 +1,8 @@
 """Daily fund returns, kept current from reports that arrive in `report_id` order."""
 
+from datetime import date
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,25 +10,24 @@ from pyspark.sql.types import StructType
 
 from macrofund.functions.dates import month_start
 from macrofund.operators.dedupe import keep_first
-from macrofund.plans.funds import daily_return, first_loaded, fund_history, fund_reports
+from macrofund.plans.funds import first_loaded, fund_daily, fund_history, fund_reports
 from macrofund.plans.models import MODELS
 from macrofund.schemas import FLAG, REPORT_KEY, columns
-from macrofund.storage.merges import upsert
 from macrofund.storage.table import Table, TableSpec, by_month
 from macrofund.storage.warehouse import Warehouse
 from macrofund.streaming.runner import start_stream
 
 _GOLD_COLUMNS = [f for f in MODELS["fund_daily"].spec.schema if f.name != "transformed_at"]
 
-# `is_edge` marks a fund's first and last report of a month. Files are sorted by it, so a read of
-# the edges skips the pages that hold the other rows.
+# `is_close` marks a fund's last report of a month. Files are sorted by it, so a read of the closes
+# skips the pages that hold the other rows.
 LIVE_FUND_DAILY = TableSpec(
     "live",
     "fund_daily",
-    StructType([*_GOLD_COLUMNS, *columns(is_edge=FLAG)]),
+    StructType([*_GOLD_COLUMNS, *columns(is_close=FLAG)]),
     REPORT_KEY,
     by_month("dt_comptc"),
-    sorted_by=("is_edge", *REPORT_KEY),
+    sorted_by=("is_close", *REPORT_KEY),
 )
 
 
@@ -33,37 +35,41 @@ def stream_fund_daily(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the live table of daily returns equal to the gold one."""
-    table = warehouse.table(LIVE_FUND_DAILY)
-    return start_stream(warehouse, "fund_daily", offered, lambda batch: add_days(table, batch), every)
+    needed = offered.drop("ingested_at", "source_url")
+    add_batch = partial(add_days, warehouse.table(LIVE_FUND_DAILY))
+    return start_stream(warehouse, "fund_daily", needed, add_batch, every)
 
 
 def add_days(table: Table, offered: DataFrame) -> None:
     """Add the new fund-days of a batch, and repair the return of the report that follows each.
 
-    A new report's neighbours can be any distance away, but if they lie in another month they are
-    on its edge. So only the batch's own months are read in full.
+    Only the months that change are read in full and rewritten. Of the others, the closes are enough
+    to give the price before each month's first report, however long the gap.
     """
-    touched = table.periods_of(offered)
-    edges = table.read(set(table.periods()) - set(touched)).where("is_edge")
-    stored = table.read(touched).unionByName(edges).withColumn("is_new", F.lit(False))
+    changing = table.periods_of(_changing_months(table.read().where("is_close"), offered))
+    closes = table.read(set(table.periods()) - set(changing)).where("is_close")
+    stored = table.read(changing).unionByName(closes).withColumn("is_new", F.lit(False))
     new = fund_reports(first_loaded(offered)).withColumn("is_new", F.lit(True))
     both = stored.unionByName(new, allowMissingColumns=True).repartition("cnpj_fundo")
 
-    history, month, is_new = fund_history(), month_start("dt_comptc"), F.col("is_new")
-    is_inside = (F.lag(month).over(history) == month) & (F.lead(month).over(history) == month)
-    days = keep_first(both, REPORT_KEY, is_new).withColumns(
-        {
-            "is_repriced": is_new | F.lag(is_new, default=False).over(history),
-            "price_before": F.lag("vl_quota").over(history),
-            "was_edge": F.col("is_edge"),
-            "is_edge": ~is_inside.eqNullSafe(True),
-        }
-    )
-    is_repriced = F.col("is_repriced")
-    previous = F.when(is_repriced, F.col("price_before")).otherwise(F.col("vl_quota_anterior"))
-    changed = (
-        days.where(is_repriced | (F.col("is_edge") != F.col("was_edge")))
-        .withColumn("vl_quota_anterior", previous)
-        .withColumn("rentabilidade_diaria_pct", daily_return())
+    month = month_start("dt_comptc")
+    is_close = ~F.lead(month).over(fund_history()).eqNullSafe(month)
+    days = fund_daily(keep_first(both, REPORT_KEY, "is_new")).withColumn("is_close", is_close)
+    table.replace_periods(days.where(month.isin([date.fromisoformat(name) for name in changing])))
+
+
+def _changing_months(closes: DataFrame, offered: DataFrame) -> DataFrame:
+    """A date in each fund-month that is offered a report, or that follows a new close."""
+    day = F.col("dt_comptc")
+    months = (
+        closes.select("cnpj_fundo", day, F.lit(False).alias("is_new"))
+        .unionByName(offered.select("cnpj_fundo", day, F.lit(True).alias("is_new")))
+        .groupBy("cnpj_fundo", month_start(day))
+        .agg(
+            F.max(day).alias("dt_comptc"),
+            F.max(F.when(~F.col("is_new"), day)).alias("stored_close"),
+            F.bool_or("is_new").alias("is_offered"),
+        )
     )
-    upsert(table, changed.select(*table.spec.schema.names))
+    follows_new_close = F.lag(~day.eqNullSafe(F.col("stored_close"))).over(fund_history())
+    return months.withColumn("changes", F.col("is_offered") | follows_new_close).where("changes")

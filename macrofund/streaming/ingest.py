@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from macrofund.cleaning.registry import clean_registry_lines, first_problem, type_registry_lines
+from macrofund.cleaning.registry import clean_registry_lines, describe_problems, type_registry_lines
 from macrofund.cleaning.reports import count_rejects
 from macrofund.functions.dates import hour_start
 from macrofund.jobs.reports import load_archives
@@ -63,8 +63,8 @@ def stream_registry_lines(
 def apply_registry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Give each fund the values of its good line with the highest `line_id` so far."""
     cleaned = clean_registry_lines(lines.withColumn("as_delivered", F.struct("*")))
-    reason = F.when(F.col("cnpj_fundo").isNull(), "cnpj_fundo: missing").otherwise(first_problem())
-    is_bad = F.col("reason").isNotNull()
+    reason = F.when(F.col("cnpj_fundo").isNull(), "cnpj_fundo: missing").otherwise(describe_problems())
+    is_bad = F.col("reason") != ""
     checked = type_registry_lines(cleaned.withColumn("reason", reason))
     checked = checked.withColumn("as_delivered", F.when(is_bad, F.col("as_delivered")))
     checked = materialize(checked, "registry")

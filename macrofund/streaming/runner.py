@@ -1,15 +1,18 @@
 """Starting streams, and feeding them from stored history."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from macrofund.storage.files import Folder
 from macrofund.storage.scratch import scratch_folder
 from macrofund.storage.warehouse import Warehouse
 
+# Small row groups let a batch be read by more tasks than wrote it.
+_ROW_GROUP_BYTES = 4 << 20
+
 
 def start_stream(
     warehouse: Warehouse,
@@ -40,14 +43,17 @@ def replay(
 ) -> None:
     """Catch a stream up on a stored table, in order of `position` and in about equal batches.
 
-    Each batch is put in an inbox folder as many files. `start` is then called on the inbox, and
-    must return a stream that ends when it has handled what is there.
+    One pass cuts the table into batches of many files, which then appear in an inbox folder one by
+    one. `start` is called on the inbox after each, and must return a stream that ends by itself.
     """
     spark = history.sparkSession
-    inbox = scratch_folder(spark, "inbox")
     cuts = history.approxQuantile(position, [step / batches for step in range(1, batches)], 0.01)
-    for after, through in pairwise([None, *sorted(set(map(int, cuts))), None]):
-        batch = history if after is None else history.where(F.col(position) > after)
-        batch = batch if through is None else batch.where(F.col(position) <= through)
-        batch.write.mode("append").parquet(inbox)
-        start(spark.readStream.schema(history.schema).parquet(inbox)).awaitTermination()
+    number = sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0))
+    inbox = scratch_folder(spark, "inbox")
+    numbered = history.withColumn("batch", F.lpad(number, len(str(batches)), "0"))
+    numbered.write.partitionBy("batch").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{inbox}/_held")
+
+    reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
+    for batch in Folder(spark, f"{inbox}/_held").names():
+        Folder(spark, inbox).reveal(f"_held/{batch}", batch)
+        start(reader.parquet(inbox)).awaitTermination()

@@ -5,7 +5,9 @@ recognise a resent report however late it comes, so the reports themselves need
 the totals and the memory of what is in them are published in one write.
 """
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DecimalType
@@ -21,6 +23,7 @@ from macrofund.storage.warehouse import REGISTRY, Warehouse
 from macrofund.streaming.runner import start_stream
 
 _TOTAL = DecimalType(33, 6)
+_FLOW_COLUMNS = ("report_id", "cnpj_fundo", "dt_comptc", "captc_dia", "resg_dia")
 
 MONTH_FIGURES = {
     "cnpj_fundo": TEXT,
@@ -66,19 +69,17 @@ def stream_fund_monthly(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each fund's month-to-date return, net flow and mean size current."""
-    table = warehouse.table(LIVE_FUND_MONTHLY)
-    return start_stream(
-        warehouse, "fund_monthly", offered, lambda batch: add_to_months(table, batch), every
-    )
+    needed = offered.select(*_FLOW_COLUMNS, "vl_quota", "vl_patrim_liq")
+    add_batch = partial(add_to_months, warehouse.table(LIVE_FUND_MONTHLY))
+    return start_stream(warehouse, "fund_monthly", needed, add_batch, every)
 
 
 def stream_manager_flows(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each manager's weekly net flow current."""
-    return start_stream(
-        warehouse, "manager_flows", offered, lambda batch: add_to_weeks(warehouse, batch), every
-    )
+    needed = offered.select(*_FLOW_COLUMNS)
+    return start_stream(warehouse, "manager_flows", needed, partial(add_to_weeks, warehouse), every)
 
 
 def add_to_months(table: Table, offered: DataFrame) -> None:
@@ -110,7 +111,7 @@ def add_to_months(table: Table, offered: DataFrame) -> None:
         )
     )
     figures = {
-        "reports": _counted_days(),
+        "reports": F.bit_count("days"),
         "rentabilidade_mes_pct": monthly_return(),
         "vl_patrim_liq_medio": exact.mean_of(F.col("assets_total"), F.col("assets_count"), MONEY),
     }
@@ -138,14 +139,10 @@ def add_to_weeks(warehouse: Warehouse, offered: DataFrame) -> None:
     warehouse.table(LIVE_MANAGER_FLOWS).replace_periods(
         enrich_with_registry(fund_flows.read(touched), funds)
         .groupBy(manager_label(), "week_start")
-        .agg(F.sum(_counted_days()).alias("reports"), F.sum("net_flow").alias("net_flow"))
+        .agg(F.sum(F.bit_count("days")).alias("reports"), F.sum("net_flow").alias("net_flow"))
     )
 
 
-def _counted_days() -> Column:
-    return F.bit_count("days")
-
-
 def _uncounted(offered: DataFrame, stored: DataFrame, period: str) -> DataFrame:
     """The first offer of each fund-day that `stored` has not counted, with its bit as `days`."""
     counted = stored.select("cnpj_fundo", period, F.col("days").alias("counted"))

@@ -147,7 +147,7 @@ def test_planted_errors_are_flagged_with_their_reason_and_little_else(spark):
         price, assets, days = 10.0, 1e7, []
         for n in range(300):
             move, paid_in = math.exp(chance.gauss(0.0004, swing)), chance.lognormvariate(9, 0.7)
-            price, assets = price * move, assets * move + paid_in
+            price, assets = price * move, assets * move * (0.6 if n == 200 else 1) + paid_in
             amounts = {"vl_patrim_liq": f"{assets:.2f}", "captc_dia": f"{paid_in:.2f}", "resg_dia": 0}
             days.append(report(fund, SPLIT + timedelta(days=n), f"{price:.8f}", **amounts))
         errors = {
@@ -157,6 +157,7 @@ def test_planted_errors_are_flagged_with_their_reason_and_little_else(spark):
             80: ("assets", {"vl_patrim_liq": 9 * 10**7}),
             100: ("assets", {"vl_patrim_liq": 0}),
             120: ("flow", {"resg_dia": 5 * 10**6}),
+            200: ("assets", {}),
             **dict.fromkeys(range(141, 146), ("stale", {"vl_quota": days[140]["vl_quota"]})),
         }
         for n, (reason, values) in errors.items():
