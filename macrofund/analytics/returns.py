@@ -91,7 +91,8 @@ def money_weighted_returns(reports: DataFrame, min_days: int = 30) -> DataFrame:
         return F.struct(day.alias("day"), amount.cast("double").alias("amount"))
 
     years = (
-        reports.groupBy("cnpj_fundo", F.year("dt_comptc").alias("ano"))
+        reports.repartition("cnpj_fundo")
+        .groupBy("cnpj_fundo", F.year("dt_comptc").alias("ano"))
         .agg(
             F.min(solvent_day).alias("first_date"),
             F.max(solvent_day).alias("last_date"),

@@ -1,10 +1,24 @@
-"""The input tables: a folder with one `<name>.parquet` file or folder per table."""
+"""Opening the inputs, with declared schemas so that Spark needs no job to infer them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from macrofund.schemas import INPUTS
+from macrofund.sources.landing import read_landing_folder
+
+
+def read_delivered(reader: DataFrameReader | DataStreamReader, path: str, kind: str) -> DataFrame:
+    """The input of a given `kind` at `path`, through `spark.read` or `spark.readStream`.
+
+    Inputs are Parquet. Archives and registry files are instead the downloaded files themselves,
+    unless `path` ends in `.parquet`.
+    """
+    schema = INPUTS[kind]
+    if "content" in schema.names and not path.rstrip("/").endswith(".parquet"):
+        return read_landing_folder(reader, path, position=schema[0].name)
+    return reader.schema(schema).parquet(path)
 
 
 def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table with its declared schema, which spares Spark a job to infer it."""
-    return spark.read.schema(INPUTS[name]).parquet(f"{folder}/{name}.parquet")
+    """A table from a folder of input tables, which has one `<name>.parquet` file or folder each."""
+    return read_delivered(spark.read, f"{folder}/{name}.parquet", name)
