@@ -41,7 +41,9 @@ def management_families(registry: DataFrame) -> DataFrame:
         F.count_if(F.col("node").startswith("manager:")).alias("group_managers"),
     )
     described = materialize(nodes.join(materialize(families, "families"), "root"), "nodes")
-    return funds.join(described, "node").select("cnpj_fundo", "group_id", "group_funds", "group_managers")
+    return funds.join(described, "node").select(
+        "cnpj_fundo", "group_id", "group_funds", "group_managers"
+    )
 
 
 def plain_name(name: Column) -> Column:
@@ -50,16 +52,17 @@ def plain_name(name: Column) -> Column:
 
 
 def match_manager_names(registry: DataFrame) -> DataFrame:
-    """One row per spelling of a manager's name, with the firm's most used one as `canonical_gestor`.
+    """Each spelling of a manager's name, with its firm's most used one as `canonical_gestor`.
 
     Spellings with the same plain name are one firm. Beyond that, a name filed under a tax id joins
     the id's main name if the two are alike, and a name without any id joins the best established
     name that is one typo away. Names under different ids are never merged, however alike they are.
     Each name is compared with the leader of its blocks only, never with all other members.
     """
+    tax_id = F.nullif(plain_name(F.col("cpf_cnpj_gestor")), F.lit(""))
     filings = (
         registry.where(F.col("gestor").isNotNull())
-        .groupBy("gestor", F.nullif(plain_name(F.col("cpf_cnpj_gestor")), F.lit("")).alias("tax_id"))
+        .groupBy("gestor", tax_id.alias("tax_id"))
         .agg(F.count("*").alias("funds"))
         .withColumn("name", plain_name(F.col("gestor")))
     )
@@ -95,26 +98,33 @@ def _names(filings: DataFrame) -> DataFrame:
     """Each plain name with its most used tax id, and a `standing` by which names outrank others."""
     by_id = filings.groupBy("name", "tax_id").agg(F.sum("funds").alias("funds"))
     usage = F.when(F.col("tax_id").isNotNull(), F.struct("funds", "tax_id"))
-    names = by_id.groupBy("name").agg(F.max_by("tax_id", usage).alias("tax_id"), F.sum("funds").alias("funds"))
+    names = by_id.groupBy("name").agg(
+        F.max_by("tax_id", usage).alias("tax_id"), F.sum("funds").alias("funds")
+    )
     has_id = F.col("tax_id").isNotNull().alias("has_id")
-    return names.withColumn("standing", F.struct(has_id, "funds", F.length("name").alias("letters"), "name"))
+    return names.withColumn(
+        "standing", F.struct(has_id, "funds", F.length("name").alias("letters"), "name")
+    )
 
 
 def _links_within_ids(names: DataFrame) -> DataFrame:
     leaders = names.groupBy("tax_id").agg(F.max("standing")["name"].alias("leader"))
     is_alike = F.levenshtein("name", "leader") <= MAX_EDIT_SHARE * F.length("leader")
-    return names.join(materialize(leaders, "leaders"), "tax_id").where(is_alike).select("name", "leader")
+    led = names.join(materialize(leaders, "leaders"), "tax_id")
+    return led.where(is_alike).select("name", "leader")
 
 
 def _links_by_typo(names: DataFrame) -> DataFrame:
-    """Names one typo apart become equal when each loses at most one letter. Digits are not typos."""
+    """Names one typo apart are equal once each loses at most one letter. Digits are no typos."""
     name, cut = F.col("name"), F.col("cut")
     variants = (
         names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
         .where(~name.substr(cut, F.lit(1)).rlike("[0-9]"))
         .withColumn("variant", F.overlay(name, F.lit(""), cut, 1))
     )
-    leaders = variants.groupBy("variant").agg(F.max("standing").alias("best"), F.count("*").alias("names"))
+    leaders = variants.groupBy("variant").agg(
+        F.max("standing").alias("best"), F.count("*").alias("names")
+    )
     return (
         variants.where(F.col("tax_id").isNull())
         .join(materialize(leaders.where("names > 1"), "leaders"), "variant")

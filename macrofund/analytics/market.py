@@ -4,6 +4,8 @@ A month, a class or a manager can hold a large part of all fund-months. Such gro
 only aggregated; windows run over what the aggregates leave, or over single funds.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -13,7 +15,7 @@ from macrofund.dashboards.funds import beats_rate, percent_beating_rate
 from macrofund.functions import exact
 from macrofund.operators.clipping import clipped_means
 from macrofund.operators.order_statistics import exact_median, order_statistics
-from macrofund.plans.funds import fund_history
+from macrofund.plans.funds import of_month_before
 from macrofund.schemas import INT
 from macrofund.storage.scratch import materialize
 
@@ -50,16 +52,14 @@ def quartile_persistence(months: DataFrame) -> DataFrame:
     Funds are not ranked. Three exact cut-off returns per month place each of them, with equal
     returns sharing the better quartile.
     """
-    history = fund_history("ano_mes")
-    follows = F.lag("ano_mes").over(history) == F.add_months("ano_mes", -1)
     returns = plausible(eligible(months)).select(
         "ano_mes",
         F.col("rentabilidade_mes_pct").alias("earned"),
-        F.when(follows, F.lag("rentabilidade_mes_pct").over(history)).alias("earned_before"),
+        of_month_before("rentabilidade_mes_pct").alias("earned_before"),
     )
     returns = materialize(returns, "returns")
 
-    def last_rank_of(quartile: int):
+    def last_rank_of(quartile: int) -> Callable[[Column], Column]:
         return lambda funds: funds + 1 - F.ceil(funds * quartile / 4)
 
     ranks = {f"cutoff_{quartile}": last_rank_of(quartile) for quartile in (1, 2, 3)}
@@ -72,11 +72,12 @@ def quartile_persistence(months: DataFrame) -> DataFrame:
 
     arrivals = with_quartile(returns.dropna(subset="earned_before"), "earned", "to_quartile")
     month_before = arrivals.withColumn("ano_mes", F.add_months("ano_mes", -1))
+    departures = F.sum("moves").over(Window.partitionBy("from_quartile"))
     return (
         with_quartile(month_before, "earned_before", "from_quartile")
         .groupBy("from_quartile", "to_quartile")
         .agg(F.count("*").alias("moves"))
-        .withColumn("share", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_quartile")))
+        .withColumn("share", F.col("moves") / departures)
     )
 
 
@@ -114,17 +115,18 @@ def manager_concentration(months: DataFrame) -> DataFrame:
 def fee_vs_alpha(months: DataFrame, funds: DataFrame) -> DataFrame:
     """The median excess return of the listed `funds` by class and band of management fee."""
     fee = F.col("taxa_adm")
-    band = F.when(fee.isNull(), "unknown").when(fee < 1, "low").when(fee < 2, "middle").otherwise("high")
-    segments = funds.select("cnpj_fundo", F.struct("classe", band.alias("fee_band")).alias("segment"))
-    alphas = rated(months).join(segments, "cnpj_fundo").select("segment", "cnpj_fundo", "alpha_selic")
-    alphas = materialize(alphas, "alphas")
+    band = F.when(fee < 1, "low").when(fee < 2, "middle").when(fee >= 2, "high")
+    segment = F.struct("classe", band.otherwise("unknown").alias("fee_band")).alias("segment")
+    segmented = rated(months).join(funds.select("cnpj_fundo", segment), "cnpj_fundo")
+    alphas = materialize(segmented.select("segment", "cnpj_fundo", "alpha_selic"), "alphas")
     counts = alphas.groupBy("segment").agg(
         F.count_distinct("cnpj_fundo").alias("funds"),
         F.count("*").alias("fund_months"),
         percent_beating_rate(),
     )
-    return counts.join(exact_median(alphas, ["segment"], "alpha_selic"), "segment").select(
-        "segment.*", "funds", "fund_months", F.col("median").alias("median_alpha"), "pct_bateu_selic"
+    medians = exact_median(alphas, ["segment"], "alpha_selic").toDF("segment", "median_alpha")
+    return counts.join(medians, "segment").select(
+        "segment.*", "funds", "fund_months", "median_alpha", "pct_bateu_selic"
     )
 
 

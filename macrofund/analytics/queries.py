@@ -25,6 +25,13 @@ def beating_streaks(spark: SparkSession, folder: str) -> DataFrame:
     return returns.beating_streaks(data.with_benchmarks(data.monthly_returns()))
 
 
+def share_beating_accrued_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """The headline share, and the share that beat the rate accrued over each fund's own days."""
+    data = Dataset(spark, folder)
+    months = data.with_benchmarks(data.monthly_returns())
+    return returns.share_beating_accrued_rate(months, data.input("selic_daily"))
+
+
 def fund_values_in_usd(spark: SparkSession, folder: str) -> DataFrame:
     """Every report's net assets and net flow in dollars."""
     data = Dataset(spark, folder)

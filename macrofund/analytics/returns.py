@@ -4,15 +4,16 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.dashboards.filters import plausible, rated
-from macrofund.dashboards.funds import beats_rate
+from macrofund.dashboards.funds import beats_rate, percent_beating_rate
+from macrofund.functions import exact
 from macrofund.functions.dates import month_number
 from macrofund.functions.finance import MONTHS_PER_YEAR, growth_factor, net_flow, percent_change
-from macrofund.operators.timeseries import join_as_of
-from macrofund.plans.funds import fund_history
+from macrofund.operators.timeseries import in_date_order, join_as_of
+from macrofund.plans.funds import fund_history, of_month_before
 from macrofund.schemas import FUND_MONTH_KEY, INT, REPORT_KEY, RETURN_PCT
 
 # The yearly growth factors between which a money-weighted return is sought.
@@ -36,11 +37,10 @@ def trailing_year_returns(months: DataFrame) -> DataFrame:
 
 def close_to_close_returns(months: DataFrame) -> DataFrame:
     """The return from the previous month's close, and what the first-to-last-day return misses."""
-    history = fund_history("ano_mes")
-    follows = F.lag("ano_mes").over(history) == F.add_months("ano_mes", -1)
-    from_close = percent_change(F.col("previous_close"), F.col("vl_quota_final"), RETURN_PCT, strict=False)
+    closes = F.col("previous_close"), F.col("vl_quota_final")
+    from_close = percent_change(*closes, RETURN_PCT, strict=False)
     return (
-        months.withColumn("previous_close", F.when(follows, F.lag("vl_quota_final").over(history)))
+        months.withColumn("previous_close", of_month_before("vl_quota_final"))
         .withColumn("close_return_pct", from_close)
         .withColumn("missed_pct", F.col("close_return_pct") - F.col("rentabilidade_mes_pct"))
         .select(*FUND_MONTH_KEY, "previous_close", "close_return_pct", "missed_pct")
@@ -66,6 +66,37 @@ def beating_streaks(months: DataFrame) -> DataFrame:
     )
 
 
+def share_beating_accrued_rate(months: DataFrame, selic: DataFrame) -> DataFrame:
+    """The headline share beside the share that beat the rate accrued over the same days.
+
+    A month's return spans only its first to its last report, yet the headline sets it against a
+    whole twelfth of the annual rate. The second figure shows how much that alone costs the funds.
+    Months with a single report have no span and count in neither.
+    """
+    log_growth = F.sum(F.log1p(F.col("valor").cast("double") / 100)).over(in_date_order())
+    # A day's rate has been earned by the next morning.
+    earned_by = selic.select("date", log_growth.alias("accrued"))
+    earned_by = earned_by.withColumn("date", F.date_add("date", 1))
+
+    def with_accrued(rows: DataFrame, day: str, name: str) -> DataFrame:
+        found = join_as_of(rows, day, earned_by)
+        return found.withColumn(name, F.coalesce("accrued", F.lit(0.0))).drop("date", "accrued")
+
+    spans = rated(months).where("first_date < last_date")
+    spans = with_accrued(with_accrued(spans, "first_date", "opening"), "last_date", "closing")
+    accrued_pct = (F.expm1(F.col("closing") - F.col("opening")) * 100).cast(RETURN_PCT)
+    winners = F.count_if(F.col("rentabilidade_mes_pct") > accrued_pct)
+    return (
+        spans.groupBy("ano_mes")
+        .agg(
+            F.count("*").alias("funds"),
+            percent_beating_rate(),
+            exact.percentage(winners, F.count("*")).alias("pct_beating_accrued"),
+        )
+        .orderBy("ano_mes")
+    )
+
+
 def values_in_usd(reports: DataFrame, ptax: DataFrame) -> DataFrame:
     """Each report's net assets and net flow at the latest positive exchange rate of its day."""
     rates = ptax.where(F.col("valor") > 0).select("date", F.col("valor").alias("taxa_cambio"))
@@ -87,9 +118,10 @@ def money_weighted_returns(reports: DataFrame, min_days: int = 30) -> DataFrame:
     """
     solvent_day = F.when(F.col("vl_patrim_liq") > 0, F.col("dt_comptc"))
 
-    def cash(day, amount):
+    def cash(day: Column, amount: Column) -> Column:
         return F.struct(day.alias("day"), amount.cast("double").alias("amount"))
 
+    flow = F.when(net_flow() != 0, cash(F.col("dt_comptc"), net_flow()))
     years = (
         reports.repartition("cnpj_fundo")
         .groupBy("cnpj_fundo", F.year("dt_comptc").alias("ano"))
@@ -98,16 +130,16 @@ def money_weighted_returns(reports: DataFrame, min_days: int = 30) -> DataFrame:
             F.max(solvent_day).alias("last_date"),
             F.min_by("vl_patrim_liq", solvent_day).alias("opening"),
             F.max_by("vl_patrim_liq", solvent_day).alias("closing"),
-            F.collect_list(F.when(net_flow() != 0, cash(F.col("dt_comptc"), net_flow()))).alias("flows"),
+            F.sort_array(F.collect_list(flow)).alias("flows"),
         )
         .where(F.datediff("last_date", "first_date") >= min_days)
     )
     first, last = F.col("first_date"), F.col("last_date")
-    flows = F.filter(F.sort_array("flows"), lambda flow: (flow["day"] > first) & (flow["day"] <= last))
-    ledger = F.concat(F.array(cash(first, F.col("opening"))), flows, F.array(cash(last, -F.col("closing"))))
+    ends = F.array(cash(first, F.col("opening")), cash(last, -F.col("closing")))
+    between = F.filter("flows", lambda one: (one["day"] > first) & (one["day"] <= last))
     invested_for = F.transform("ledger.day", lambda day: F.datediff(last, day) / 365)
     growth = F.arrow_udf(_balancing_growth, "double")("ledger.amount", invested_for)
-    return years.withColumn("ledger", ledger).select(
+    return years.withColumn("ledger", F.concat(ends, between)).select(
         "cnpj_fundo", "ano", "first_date", "last_date", growth.alias("annual_growth")
     )
 

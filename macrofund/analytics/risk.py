@@ -19,7 +19,9 @@ def fund_risk(daily: DataFrame, selic: DataFrame, min_days: int = 20) -> DataFra
     Only plausible returns on days with a rate count. A return that spans a gap is one day.
     """
     returned = F.col("rentabilidade_diaria_pct")
-    days = align_daily_series(daily.withColumnRenamed("dt_comptc", "date"), selic.select("date", "valor"))
+    days = align_daily_series(
+        daily.withColumnRenamed("dt_comptc", "date"), selic.select("date", "valor")
+    )
     # Nulling implausible returns, where a filter would do, has Spark work each one out only once.
     days = days.withColumn("earned", F.when(is_plausible(returned), returned)).select(
         "cnpj_fundo",
@@ -28,7 +30,9 @@ def fund_risk(daily: DataFrame, selic: DataFrame, min_days: int = 20) -> DataFra
         (F.col("earned") - F.col("valor")).cast("double").alias("excess"),
     )
     to_year = math.sqrt(BUSINESS_DAYS_PER_YEAR)
-    sharpe = F.when(F.min("excess") < F.max("excess"), F.avg("excess") / F.stddev("excess") * to_year)
+    sharpe = F.when(
+        F.min("excess") < F.max("excess"), F.avg("excess") / F.stddev("excess") * to_year
+    )
     return (
         days.groupBy("cnpj_fundo", "ano")
         .agg(

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from macrofund.functions.dates import month_start
 from macrofund.functions.finance import MONTHS_PER_YEAR
+from macrofund.operators.order_statistics import order_statistics
+from macrofund.storage.scratch import materialize
 
 # 2 ** 14 entries count up to 16,384 funds exactly, and more with a standard error of 0.8 percent.
 _LOG_ENTRIES = 14
@@ -12,6 +14,8 @@ _LOG_ENTRIES = 14
 _RANK_ACCURACY = 10_000
 # With this many counters, a fund's rows are miscounted by under 0.04 percent of the year's.
 _COUNTERS = 10_000
+_EXACT_AS_DOUBLE_BELOW = 10**9
+_RETURN = "rentabilidade_diaria_pct"
 
 QUANTILES = {"p01": 0.01, "p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
 
@@ -26,32 +30,41 @@ def fund_counts(offered: DataFrame) -> DataFrame:
         F.theta_sketch_agg(F.xxhash64("cnpj_fundo"), _LOG_ENTRIES).alias("sketch")
     )
     own_month = F.when(F.col("age") == 0, F.theta_sketch_estimate("sketch"))
+    trailing = F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG_ENTRIES))
     return (
         months.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MONTHS_PER_YEAR - 1))))
         .groupBy("tp_fundo", F.add_months("month", "age").alias("ano_mes"))
-        .agg(
-            F.max(own_month).alias("month_funds"),
-            F.theta_sketch_estimate(F.theta_union_agg("sketch", _LOG_ENTRIES)).alias("trailing_funds"),
-        )
+        .agg(F.max(own_month).alias("month_funds"), trailing.alias("trailing_funds"))
         .dropna(subset="month_funds")
     )
 
 
 def return_quantiles(daily: DataFrame) -> DataFrame:
-    """Per month, the number of daily returns and approximate percentiles of them."""
-    returned = "rentabilidade_diaria_pct"
-    months = daily.groupBy(month_start("dt_comptc").alias("ano_mes")).agg(
-        F.count(returned).alias("return_count"),
-        F.percentile_approx(returned, list(QUANTILES.values()), _RANK_ACCURACY).alias("found"),
+    """Per month, the number of daily returns and approximate percentiles, which are among them."""
+    returns = daily.select(month_start("dt_comptc").alias("ano_mes"), _RETURN)
+    sketched = returns.groupBy("ano_mes").agg(
+        F.count(_RETURN).alias("return_count"),
+        F.percentile_approx(_RETURN, list(QUANTILES.values()), _RANK_ACCURACY).alias("found"),
     )
-    percentiles = (F.col("found")[n].alias(name) for n, name in enumerate(QUANTILES))
-    return months.where(F.col("return_count") > 0).select("ano_mes", "return_count", *percentiles)
+    sketched = materialize(sketched.where("return_count > 0"), "quantiles")
+    months = sketched.withColumns({name: F.col("found")[n] for n, name in enumerate(QUANTILES)})
+
+    # The sketch holds doubles. The rare month whose answer has too many digits is ranked exactly.
+    is_blurred = F.exists("found", lambda value: F.abs(value) >= _EXACT_AS_DOUBLE_BELOW)
+    blurred = months.where(is_blurred).select("ano_mes", "return_count")
+    if blurred.isEmpty():
+        return months.drop("found")
+    ranks = {name: lambda n, share=share: F.ceil(n * share) for name, share in QUANTILES.items()}
+    ranked = order_statistics(returns.join(blurred, "ano_mes"), blurred.columns, _RETURN, ranks)
+    return months.where(~is_blurred).drop("found").unionByName(ranked)
 
 
 def frequent_reporters(offered: DataFrame, min_share: float = 0.015) -> DataFrame:
     """Per year, the funds whose estimated share of all offered rows is at least `min_share`."""
     # No more than 1 / min_share funds can reach the share, so asking for twice that loses none.
-    leaders = F.call_function("approx_top_k", "cnpj_fundo", F.lit(int(2 / min_share)), F.lit(_COUNTERS))
+    leaders = F.call_function(
+        "approx_top_k", "cnpj_fundo", F.lit(int(2 / min_share)), F.lit(_COUNTERS)
+    )
     return (
         offered.groupBy(F.year("dt_comptc").alias("ano"))
         .agg(leaders.alias("leaders"), F.count("*").alias("year_rows"))

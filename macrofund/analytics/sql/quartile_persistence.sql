@@ -7,5 +7,6 @@ WITH ranked AS (
 )
 SELECT a.quartile AS from_quartile, b.quartile AS to_quartile, count(*) AS moves,
        count(*) / sum(count(*)) OVER (PARTITION BY a.quartile) AS share
-FROM ranked a JOIN ranked b ON b.cnpj_fundo = a.cnpj_fundo AND b.ano_mes = a.ano_mes + INTERVAL 1 MONTH
+FROM ranked a
+JOIN ranked b ON b.cnpj_fundo = a.cnpj_fundo AND b.ano_mes = a.ano_mes + INTERVAL 1 MONTH
 GROUP BY 1, 2

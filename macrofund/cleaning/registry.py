@@ -14,7 +14,9 @@ from macrofund.functions.text import fund_id, null_if_token
 from macrofund.schemas import DATE, REGISTRY_FIELDS, REGISTRY_TEXT_LIMITS
 
 _DATES = [name for name, dtype in REGISTRY_FIELDS.items() if dtype == DATE]
-_NUMBERS = {name: dtype for name, dtype in REGISTRY_FIELDS.items() if isinstance(dtype, DecimalType)}
+_NUMBERS = {
+    name: dtype for name, dtype in REGISTRY_FIELDS.items() if isinstance(dtype, DecimalType)
+}
 
 
 def clean_registry_lines(lines: DataFrame) -> DataFrame:
@@ -40,7 +42,9 @@ def _problems() -> Column:
             .otherwise("too_large")
         )
     findings = (
-        F.struct(F.lit(name).alias("column_name"), found.alias("problem"), F.col(name).alias("value"))
+        F.struct(
+            F.lit(name).alias("column_name"), found.alias("problem"), F.col(name).alias("value")
+        )
         for name, found in problems.items()
     )
     return F.filter(F.array(*findings), lambda finding: finding["problem"].isNotNull())
@@ -48,7 +52,9 @@ def _problems() -> Column:
 
 def describe_problems() -> Column:
     """What is wrong with a cleaned line, as `column: problem, ...`; empty if nothing is."""
-    texts = F.transform(_problems(), lambda one: F.concat_ws(": ", one["column_name"], one["problem"]))
+    texts = F.transform(
+        _problems(), lambda one: F.concat_ws(": ", one["column_name"], one["problem"])
+    )
     return F.array_join(texts, ", ")
 
 
@@ -62,6 +68,8 @@ def type_registry_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumns(
         {
             **{name: iso_date(F.col(name)) for name in _DATES},
-            **{name: to_number(number_text(F.col(name)), dtype) for name, dtype in _NUMBERS.items()},
+            **{
+                name: to_number(number_text(F.col(name)), dtype) for name, dtype in _NUMBERS.items()
+            },
         }
     )

@@ -8,5 +8,7 @@ SELECT *,
        CASE WHEN tp_fundo NOT IN ('', 'nan', 'NaN', 'NA', 'N/A', 'NULL', 'null', 'None')
             THEN tp_fundo
        END AS fund_type,
-       CASE WHEN coalesce(fund, '') = '' THEN 'bad_id' WHEN day IS NULL THEN 'bad_date' END AS reason
+       CASE WHEN coalesce(fund, '') = '' THEN 'bad_id'
+            WHEN day IS NULL THEN 'bad_date'
+       END AS reason
 FROM report_lines

@@ -9,7 +9,8 @@ WITH texts AS (
 SELECT line_id, field,
        CASE field
            WHEN 'nr_cotst' THEN TRY_CAST(trunc(TRY_CAST(text AS DOUBLE)) AS INT)
-           WHEN 'vl_quota' THEN TRY_CAST(round(TRY_CAST(text AS DECIMAL(38, 20)), 8) AS DECIMAL(22, 8))
+           WHEN 'vl_quota'
+               THEN TRY_CAST(round(TRY_CAST(text AS DECIMAL(38, 20)), 8) AS DECIMAL(22, 8))
            ELSE TRY_CAST(round(TRY_CAST(text AS DECIMAL(38, 20)), 6) AS DECIMAL(22, 6))
        END AS value
 FROM texts

@@ -8,13 +8,13 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrofund.catalog import QUERIES
+from macrofund.catalog import QUERIES, TABLES
 from macrofund.dashboards import funds as fund_cards
 from macrofund.dashboards import macro as macro_cards
 from macrofund.dashboards.filters import of_type_and_period
 from macrofund.jobs.bootstrap import adopt_bronze
 from macrofund.jobs.headline import files_to_headline
-from macrofund.jobs.refresh import refresh_layers, register_views
+from macrofund.jobs.refresh import catch_up_late_reports, refresh_layers, register_views
 from macrofund.jobs.registry import ingest_registry
 from macrofund.jobs.reports import backfill_reports, ingest_previous_month
 from macrofund.jobs.series import ingest_series
@@ -89,7 +89,10 @@ def _ingest_month(warehouse: Warehouse, options: Namespace) -> DataFrame:
 def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load the report archives of a range of years."""
     archives = _archives(warehouse, options)
-    return backfill_reports(warehouse, archives, *options.years, options.today).archives
+    load = backfill_reports(
+        warehouse, archives, *options.years, options.today, every_member=options.every_member
+    )
+    return load.archives
 
 
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
@@ -97,6 +100,11 @@ def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     refresh_layers(warehouse, domain=options.domain, layer=options.layer, full_refresh=options.full)
 
 
+def _catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Add to silver the late reports that the lookback has missed."""
+    return catch_up_late_reports(warehouse, loaded_since=options.loaded_since)
+
+
 def _headline(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load all files, rebuild all tables and show the share of funds that beat the policy rate."""
     files = _archives(warehouse, options), _registry_files(warehouse, options)
@@ -143,6 +151,15 @@ def _stream(warehouse: Warehouse, options: Namespace) -> None:
     start(warehouse, arrivals, options.every).awaitTermination()
 
 
+def _compact(warehouse: Warehouse, _: Namespace) -> None:
+    """Merge the small files that appends leave, and print the folders that are no longer used."""
+    for spec in TABLES:
+        table = warehouse.table(spec)
+        table.compact()
+        for folder in table.unused_folders():
+            print(folder)
+
+
 def _query(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run a named query straight on a folder of input tables."""
     return QUERIES[options.name](warehouse.spark, options.folder)
@@ -183,11 +200,13 @@ def _parser() -> argparse.ArgumentParser:
     add("--catalog", help="Parquet table of the series to load; the three benchmarks by default")
     command(_ingest_registry, "--registry")
     command(_ingest_month, "--archives", "--today")
-    command(_backfill, "--archives", "--years", "--today")
+    add = command(_backfill, "--archives", "--years", "--today")
+    add("--every-member", action="store_true", help="read all CSV members, not only the first")
     add = command(_refresh)
     add("--domain", choices=["macro", "funds"])
     add("--layer", choices=["silver", "gold"])
     add("--full", action="store_true", help="rebuild the silver reports too, as after a backfill")
+    command(_catch_up)("--loaded-since", help="look only at reports loaded from this day on", **day)
     command(_headline, "--archives", "--registry", "--years", "--today")
     command(_test)
     command(_freshness)("--as-of", type=datetime.fromisoformat, help="a time in UTC")
@@ -204,5 +223,7 @@ def _parser() -> argparse.ArgumentParser:
     add("name", choices=STREAMS, metavar="name", help=", ".join(STREAMS))
     add("--inbox", required=True)
     add("--every", help="keep running and poll at this interval, such as '5 minutes'")
-    command(_query, folder="inputs")("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
+    command(_compact)
+    add = command(_query, folder="inputs")
+    add("name", choices=QUERIES, metavar="name", help=", ".join(QUERIES))
     return parser

@@ -87,6 +87,13 @@ def return_distribution(months: DataFrame) -> DataFrame:
     return plausible(eligible(months)).select("rentabilidade_mes_pct")
 
 
+def return_histogram(months: DataFrame, bins_per_point: int = 2) -> DataFrame:
+    """The same returns counted in bins, so that a chart need not fetch every fund-month."""
+    number = F.floor(F.col("rentabilidade_mes_pct") * bins_per_point).cast("int")
+    bins = return_distribution(months).groupBy((number / bins_per_point).alias("from_pct"))
+    return bins.agg(F.count("*").alias("fund_months")).orderBy("from_pct")
+
+
 def top_managers(months: DataFrame, count: int = 10, min_funds: int = 2) -> DataFrame:
     """The managers of several funds with the highest mean excess return over the policy rate."""
     return (
@@ -152,6 +159,7 @@ CARDS = (
     fund_month_details,
     top_fund_months,
     return_distribution,
+    return_histogram,
     top_managers,
     rate_alpha_by_type,
     inflation_alpha_by_type,

@@ -52,7 +52,9 @@ def holders_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def eligible_fund_count(spark: SparkSession, folder: str) -> DataFrame:
     """How many funds have at least six months of data."""
-    return funds.eligible_fund_count(months_with_data(Dataset(spark, folder).input("daily_reports")))
+    return funds.eligible_fund_count(
+        months_with_data(Dataset(spark, folder).input("daily_reports"))
+    )
 
 
 def filter_type_and_period(
@@ -79,6 +81,11 @@ def return_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return funds.return_distribution(Dataset(spark, folder).monthly_returns())
 
 
+def return_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """The plausible monthly returns, counted in bins of half a percentage point."""
+    return funds.return_histogram(Dataset(spark, folder).monthly_returns())
+
+
 def top_managers(spark: SparkSession, folder: str) -> DataFrame:
     """The ten managers of several funds with the highest mean excess return."""
     return funds.top_managers(Dataset(spark, folder).model("fund_monthly"))

@@ -1,5 +1,7 @@
 """Financial measures. Rates and returns are in percent throughout."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,7 +19,9 @@ PLAUSIBLE_RETURN_PCT = (-100, 500)
 def annualize_rate(daily_pct: Column, *, strict: bool = True) -> Column:
     """A rate per business day, compounded over a year."""
     growth = F.pow(1 + daily_pct.cast("double") / 100, BUSINESS_DAYS_PER_YEAR)
-    return fit((growth - 1) * 100, MACRO_FIGURE, strict=strict)
+    # Spark casts an infinity to null without complaint, whereas a huge number is an overflow.
+    finite = F.when(growth == math.inf, 1e30).otherwise(growth)
+    return fit((finite - 1) * 100, MACRO_FIGURE, strict=strict)
 
 
 def real_rate(annual_pct: Column, inflation_pct: Column) -> Column:

@@ -21,6 +21,7 @@ from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS, Warehou
 from macrofund.storage.year_ranges import summarize_ranges, write_by_range
 
 RUN_DATE = date(2025, 2, 5)
+EARLIER_MERGES = (date(2024, 7, 1), date(2024, 10, 1))
 
 
 def _trial(spark: SparkSession, folder: str) -> tuple[Warehouse, Dataset]:
@@ -91,17 +92,30 @@ def range_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     return summarize_ranges(warehouse)
 
 
-def incremental_lookback_merge(
-    spark: SparkSession,
-    folder: str,
-    earlier_runs: Sequence[date] = (date(2024, 7, 1), date(2024, 10, 1)),
-) -> DataFrame:
-    """The silver reports after merging what had arrived before each earlier run, and then all."""
-    warehouse, data = _trial(spark, folder)
+def _merge_in_runs(warehouse: Warehouse, data: Dataset, earlier_runs: Sequence[date]) -> None:
+    """Merge into silver what had arrived before each earlier run, and then everything."""
     silver, offered = MODELS["fund_reports"], data.input("daily_reports")
     for arrived in [*(offered.where(F.col("ingested_at") < day) for day in earlier_runs), offered]:
         silver.store(warehouse, silver.build(first_loaded(arrived)))
-    return silver.read(warehouse).drop("transformed_at")
+
+
+def incremental_lookback_merge(
+    spark: SparkSession, folder: str, earlier_runs: Sequence[date] = EARLIER_MERGES
+) -> DataFrame:
+    """The silver reports after several incremental runs, each of which merges the last 30 days."""
+    warehouse, data = _trial(spark, folder)
+    _merge_in_runs(warehouse, data, earlier_runs)
+    return MODELS["fund_reports"].read(warehouse).drop("transformed_at")
+
+
+def catch_up_late_reports(
+    spark: SparkSession, folder: str, earlier_runs: Sequence[date] = EARLIER_MERGES
+) -> DataFrame:
+    """The late reports that those incremental runs miss, and that catching up adds to silver."""
+    warehouse, data = _trial(spark, folder)
+    _merge_in_runs(warehouse, data, earlier_runs)
+    added = refresh.catch_up_late_reports(warehouse, data.reports(), min(earlier_runs))
+    return added.drop("transformed_at")
 
 
 def refresh_layers(spark: SparkSession, folder: str) -> DataFrame:

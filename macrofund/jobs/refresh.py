@@ -3,15 +3,17 @@
 import logging
 from collections.abc import Callable
 from concurrent.futures import Future
-from datetime import datetime
+from datetime import date, datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+from macrofund.functions.dates import run_time
 from macrofund.jobs.parallel import side_by_side
 from macrofund.plans.models import MODELS, Model
+from macrofund.storage.merges import insert_if_absent
 from macrofund.storage.warehouse import Warehouse
 
 # For each table, the date that it spans and the figure whose total serves as a checksum.
@@ -68,6 +70,25 @@ def refresh_layers(
     return list(builds)
 
 
+def catch_up_late_reports(
+    warehouse: Warehouse,
+    reports: DataFrame | None = None,
+    loaded_since: date | None = None,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Add to silver the bronze reports that came too late for the lookback, and return them.
+
+    Unlike a full refresh it rewrites nothing, and with `loaded_since` it looks only at the reports
+    loaded from that day on. `reports` are the warehouse's own unless they are given.
+    """
+    silver = MODELS["fund_reports"]
+    reports = warehouse.bronze("reports") if reports is None else reports
+    if loaded_since:
+        reports = reports.where(F.col("ingested_at") >= loaded_since)
+    rows = silver.build(reports).withColumn("transformed_at", run_time(run_at))
+    return insert_if_absent(warehouse.table(silver.spec), rows).added
+
+
 def summarize_layers(warehouse: Warehouse) -> DataFrame:
     """Each stored table's row count, date span and control total."""
     summaries = [

@@ -20,13 +20,15 @@ WITH cells(table_name, column_name, value) AS (
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'macro_monthly', * FROM (
-        SELECT COLUMNS(['date', 'taxa_anual', 'acumulado_12m', 'selic_real', 'ptax_media'])::VARCHAR,
+        SELECT COLUMNS(['date', 'taxa_anual', 'acumulado_12m', 'selic_real',
+                        'ptax_media'])::VARCHAR,
                'stamped' AS transformed_at
         FROM macro_monthly
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'macro_daily', * FROM (
-        SELECT COLUMNS(['date', 'taxa_anual', 'taxa_cambio', 'acumulado_12m', 'selic_real'])::VARCHAR,
+        SELECT COLUMNS(['date', 'taxa_anual', 'taxa_cambio', 'acumulado_12m',
+                        'selic_real'])::VARCHAR,
                'stamped' AS transformed_at
         FROM macro_daily
     ) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))

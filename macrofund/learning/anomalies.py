@@ -1,8 +1,8 @@
 """Scoring daily reports against what is usual for their own fund.
 
-What is usual is learnt from percentiles of the fund's history, which the errors being
-sought cannot distort. Scores are in robust standard deviations, so a money-market fund and an
-equity fund share one threshold. Everything runs in windows over one shuffle by fund.
+What is usual is learnt from percentiles of the fund's history, which the errors being sought
+cannot distort. Scores are in robust standard deviations, so a money-market fund and an equity fund
+share one threshold. Everything runs in windows over one shuffle by fund.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +19,7 @@ _IMPOSSIBLE = 1000.0
 _PER_MEDIAN, _PER_TOP_DECILE = 1.4826, 0.7803
 # The least deviation assumed for log prices, log net assets and log flow sizes.
 _PRICE_FLOOR, _ASSETS_FLOOR, _FLOW_FLOOR = 0.002, 0.02, 0.5
-_LONG_WEEKEND = 5
+_LONG_WEEKEND_DAYS = 5
 
 
 def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
@@ -42,9 +42,14 @@ def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
     scored = _with_usual_behaviour(_with_signals(days)).select(
         *REPORT_KEY, *(score.alias(f"{name}_score") for name, score in scores.items())
     )
-    worst = F.greatest(*(F.struct(F.col(f"{n}_score").alias("score"), F.lit(n).alias("name")) for n in scores))
+    worst = F.greatest(
+        *(F.struct(F.col(f"{n}_score").alias("score"), F.lit(n).alias("name")) for n in scores)
+    )
     return scored.withColumns(
-        {"anomaly_score": worst["score"], "reason": F.when(worst["score"] > threshold, worst["name"])}
+        {
+            "anomaly_score": worst["score"],
+            "reason": F.when(worst["score"] > threshold, worst["name"]),
+        }
     )
 
 
@@ -75,8 +80,10 @@ def _with_signals(days: DataFrame) -> DataFrame:
         }
     )
     # The way back from a spike is no jump, and over a long gap flows may have gone unreported.
-    jump = F.col("assets_move") - or_zero("price_move") - or_zero(F.lag("assets_spike").over(history))
-    departure = F.greatest("assets_spike", F.when(F.col("days_passed") <= _LONG_WEEKEND, jump))
+    way_back = or_zero(F.lag("assets_spike").over(history))
+    jump = F.col("assets_move") - or_zero("price_move") - way_back
+    is_next_day = F.col("days_passed") <= _LONG_WEEKEND_DAYS
+    departure = F.greatest("assets_spike", F.when(is_next_day, jump))
     return signals.withColumns(
         {
             "unexplained_assets": departure - or_zero("nearby_flows"),
@@ -88,35 +95,34 @@ def _with_signals(days: DataFrame) -> DataFrame:
 def _with_usual_behaviour(signals: DataFrame) -> DataFrame:
     fund = Window.partitionBy("cnpj_fundo")
     moving = F.when(F.col("price_move") > 0, F.col("price_move"))
+    all_repeats = F.count_if("is_repeat").over(fund)
     return signals.withColumns(
         {
             "usual_price_move": F.median(moving).over(fund),
             "usual_assets_move": F.median("assets_move").over(fund),
             "usual_flows": F.percentile(F.log("flow"), [0.5, 0.9]).over(fund),
-            "repeat_chance": (F.count_if("is_repeat").over(fund) + 0.5) / (F.count("*").over(fund) + 1),
+            "repeat_chance": (all_repeats + 0.5) / (F.count("*").over(fund) + 1),
             "repeats": F.count_if("is_repeat").over(Window.partitionBy("cnpj_fundo", "price_run")),
         }
     )
 
 
 def _scores() -> dict[str, Column]:
-    def standardized(distance: Column, deviation: Column, floor: float, is_impossible: Column) -> Column:
+    def in_deviations(distance: Column, deviation: Column, floor: float) -> Column:
         score = F.greatest(distance / F.greatest(deviation, F.lit(floor)), F.lit(0.0))
-        return F.when(is_impossible, _IMPOSSIBLE).otherwise(F.least(score, F.lit(_IMPOSSIBLE)))
+        return F.least(score, F.lit(_IMPOSSIBLE))
 
     middle, large = F.col("usual_flows")[0], F.col("usual_flows")[1]
-    unexplained = F.col("unexplained_assets")
+    price_deviation = _PER_MEDIAN * F.col("usual_price_move")
+    assets_deviation = _PER_MEDIAN * F.col("usual_assets_move")
+    price = in_deviations(F.col("price_spike"), price_deviation, _PRICE_FLOOR)
+    assets = in_deviations(F.col("unexplained_assets"), assets_deviation, _ASSETS_FLOOR)
+    flow = in_deviations(F.log("flow") - middle, _PER_TOP_DECILE * (large - middle), _FLOW_FLOOR)
     # A run's chance, expressed as the deviation at which a normal variable is about as rare.
     staleness = F.sqrt(-2 * F.col("repeats") * F.log("repeat_chance"))
     return {
-        "price": standardized(
-            F.col("price_spike"), _PER_MEDIAN * F.col("usual_price_move"), _PRICE_FLOOR, F.col("price") <= 0
-        ),
+        "price": F.when(F.col("price") <= 0, _IMPOSSIBLE).otherwise(price),
         "stale": F.when(F.col("is_repeat"), staleness).otherwise(0.0),
-        "assets": standardized(
-            unexplained, _PER_MEDIAN * F.col("usual_assets_move"), _ASSETS_FLOOR, F.col("assets") <= 0
-        ),
-        "flow": standardized(
-            F.log("flow") - middle, _PER_TOP_DECILE * (large - middle), _FLOW_FLOOR, F.col("has_negative_flow")
-        ),
+        "assets": F.when(F.col("assets") <= 0, _IMPOSSIBLE).otherwise(assets),
+        "flow": F.when(F.col("has_negative_flow"), _IMPOSSIBLE).otherwise(flow),
     }

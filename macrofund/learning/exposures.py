@@ -18,9 +18,8 @@ def factor_betas(daily: DataFrame, fx: DataFrame, min_days: int = 60) -> DataFra
     The market's return is the day's exact median over all funds. With two factors the fit has a
     closed form in means and covariances, so it is one aggregate and no fund's rows are gathered.
     """
-    returns = daily.select(
-        "cnpj_fundo", F.col("dt_comptc").alias("date"), F.col("rentabilidade_diaria_pct").alias("earned")
-    )
+    returns = daily.select("cnpj_fundo", "dt_comptc", "rentabilidade_diaria_pct")
+    returns = returns.toDF("cnpj_fundo", "date", "earned")
     returns = materialize(returns, "returns").where(is_plausible(F.col("earned")))
     dollar = fx.select("date", F.col("variacao_diaria_pct").cast("double").alias("dollar")).dropna()
     factors = align_daily_series(exact_median(returns, ["date"], "earned"), dollar)

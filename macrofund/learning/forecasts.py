@@ -21,7 +21,9 @@ def fit_seasonal_models(history: DataFrame) -> DataFrame:
     months = (
         history.repartition("series_code")
         .groupBy("series_code", month_number("date").alias("month"))
-        .agg(F.avg(F.col("valor").cast("double")).alias("value"), F.count("*").alias("observations"))
+        .agg(
+            F.avg(F.col("valor").cast("double")).alias("value"), F.count("*").alias("observations")
+        )
         .withColumn("season", F.col("month") % MONTHS_PER_YEAR)
     )
     series, season = Window.partitionBy("series_code"), Window.partitionBy("series_code", "season")
@@ -55,8 +57,12 @@ def forecast_year(observations: DataFrame, year: int, min_history: int = 60) ->
     remaining = F.col("last_surprise") * F.pow("persistence", month - F.col("last_month"))
     forecasts = (
         models.where(F.col("observations") >= min_history)
-        .withColumn("date", F.explode(F.lit([start.replace(month=n + 1) for n in range(MONTHS_PER_YEAR)])))
+        .withColumn(
+            "date", F.explode(F.lit([start.replace(month=n + 1) for n in range(MONTHS_PER_YEAR)]))
+        )
         .select(*OBSERVATION_KEY, (F.col("level") + effect + remaining).alias("forecast"))
     )
-    actuals = observations.where(F.col("date") >= start).select(*OBSERVATION_KEY, F.col("valor").alias("actual"))
+    actuals = observations.where(F.col("date") >= start).select(
+        *OBSERVATION_KEY, F.col("valor").alias("actual")
+    )
     return forecasts.join(actuals, list(OBSERVATION_KEY), "left")

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrofund.dashboards.funds import beats_rate
-from macrofund.plans.funds import fund_history
+from macrofund.plans.funds import fund_history, of_month_before
 from macrofund.schemas import FUND_MONTH_KEY
 from macrofund.storage.scratch import materialize
 
@@ -30,9 +30,9 @@ def build_cases(months: DataFrame) -> DataFrame:
     - the month's extra weekdays relative to that swing, as steady funds earn by the day while the
       benchmark is a flat twelfth.
     """
-    history = fund_history("ano_mes")
-    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
-    alpha = F.greatest(F.least(F.col("alpha_selic").cast("double"), F.lit(_ALPHA_CAP)), F.lit(-_ALPHA_CAP))
+    earlier = fund_history("ano_mes").rowsBetween(Window.unboundedPreceding, -1)
+    uncapped = F.col("alpha_selic").cast("double")
+    alpha = F.greatest(F.least(uncapped, F.lit(_ALPHA_CAP)), F.lit(-_ALPHA_CAP))
     seen, wins = F.count("*").over(earlier), F.count_if(beats_rate()).over(earlier)
     swing = F.avg(F.abs(alpha)).over(earlier) + _SWING_FLOOR
     features = F.array(
@@ -40,7 +40,7 @@ def build_cases(months: DataFrame) -> DataFrame:
         F.avg(alpha).over(earlier) / swing,
         (_weekdays(F.col("ano_mes")) - _MEAN_WEEKDAYS) / swing,
     )
-    follows = F.lag("ano_mes").over(history) == F.add_months("ano_mes", -1)
+    follows = of_month_before("alpha_selic").isNotNull()
     return (
         months.dropna(subset="alpha_selic")
         .withColumns({"follows": follows, "features": features})

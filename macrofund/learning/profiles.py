@@ -1,6 +1,6 @@
 """Comparing funds by their yearly profile: the twelve monthly returns of a calendar year."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.dashboards.filters import plausible
@@ -13,7 +13,7 @@ _SHAPE_DECIMALS = 12
 
 
 def yearly_profiles(months: DataFrame) -> DataFrame:
-    """The returns in month order as `vector`, per year (`group`) and fund (`id`) that has all twelve."""
+    """The `vector` of returns per year (`group`) and fund (`id`) that has all twelve."""
     month = F.struct("ano_mes", F.col("rentabilidade_mes_pct").cast("double").alias("earned"))
     return (
         plausible(months)
@@ -32,7 +32,7 @@ def similar_funds(months: DataFrame, peers: int = 5) -> DataFrame:
 def style_clusters(months: DataFrame, styles: int = 6) -> DataFrame:
     """Each year's funds grouped by the shape of their profile, whatever its level and size."""
 
-    def total(values):
+    def total(values: Column | str) -> Column:
         return F.aggregate(values, F.lit(0.0), lambda so_far, value: so_far + value)
 
     shapes = (
@@ -41,7 +41,10 @@ def style_clusters(months: DataFrame, styles: int = 6) -> DataFrame:
         .withColumn("level", total("vector") / MONTHS_PER_YEAR)
         .withColumn("moves", F.transform("vector", lambda earned: earned - F.col("level")))
         .withColumn("size", F.sqrt(total(F.transform("moves", lambda move: move * move))))
-        .withColumn("vector", F.transform("moves", lambda move: F.round(move / F.col("size"), _SHAPE_DECIMALS)))
+        .withColumn(
+            "vector",
+            F.transform("moves", lambda move: F.round(move / F.col("size"), _SHAPE_DECIMALS)),
+        )
         .select("group", "id", "vector")
     )
     clustered = kmeans(shapes, MONTHS_PER_YEAR, styles).drop("vector")

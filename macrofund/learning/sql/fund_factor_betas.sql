@@ -6,7 +6,8 @@ WITH returns AS (
     FROM fund_daily WHERE rentabilidade_diaria_pct BETWEEN -100 AND 500
 ), days AS (
     SELECT cnpj_fundo, y, m, variacao_diaria_pct::DOUBLE AS d,
-           m - d * regr_slope(m, d) OVER fund AS m_alone, d - m * regr_slope(d, m) OVER fund AS d_alone,
+           m - d * regr_slope(m, d) OVER fund AS m_alone,
+           d - m * regr_slope(d, m) OVER fund AS d_alone,
            var_pop(m) OVER fund > 0 AND var_pop(d) OVER fund > 0
                AND regr_r2(m, d) OVER fund <= 0.999999 AS is_solvable
     FROM returns JOIN fx_daily USING (date)

@@ -26,12 +26,16 @@ def clipped_means(rows: DataFrame, by: Sequence[str], value: str, deviations: fl
         inside = values.join(unsettled, "group").where("value BETWEEN low AND high")
         passes.append(_summarize(inside, deviations))
 
-    settled = [one.where("is_settled").withColumn("passes", F.lit(n)) for n, one in enumerate(passes)]
+    settled = [
+        one.where("is_settled").withColumn("passes", F.lit(n)) for n, one in enumerate(passes)
+    ]
     totals = passes[0].select("group", F.col("kept").alias("total"))
     return (
         reduce(DataFrame.unionByName, settled)
         .join(totals, "group")
-        .select("group.*", "kept", (F.col("total") - F.col("kept")).alias("removed"), "passes", "mean")
+        .select(
+            "group.*", "kept", (F.col("total") - F.col("kept")).alias("removed"), "passes", "mean"
+        )
     )
 
 

@@ -28,7 +28,9 @@ def _lowest_neighbours(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's higher neighbours on its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return edges.join(lowest, "low", "left").select(
+        "high", F.coalesce("lowest", "low").alias("low")
+    )
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -41,5 +43,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
 def _is_all_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other edge."""
     ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.count("*").alias("edges"), F.max("is_high").alias("is_high"))
+    degrees = ends.groupBy("node").agg(
+        F.count("*").alias("edges"), F.max("is_high").alias("is_high")
+    )
     return degrees.where("is_high = 1 AND edges > 1").isEmpty()

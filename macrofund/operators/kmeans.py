@@ -57,10 +57,12 @@ def kmeans(
             previous[group] = current[group]
             current[group] = [row.mean for row in found]
             if emptied:
+                # Clusters that lost all their points start again from the worst served ones.
                 current[group] += [outliers[n % len(found)].vector for n in range(emptied)]
                 del previous[group]
 
-    labelled = _with_centres(points, previous, current).withColumn("cluster", _nearest("previous")["cluster"])
+    cluster = _nearest("previous")["cluster"]
+    labelled = _with_centres(points, previous, current).withColumn("cluster", cluster)
     distance = F.sqrt(_squared_distance(F.get("current", "cluster")))
     return labelled.select(*points.columns, "cluster", distance.alias("distance"))
 
@@ -78,8 +80,9 @@ def _nearest(centres: str) -> Column:
 
 
 def _with_centres(points: DataFrame, previous: Centres, current: Centres) -> DataFrame:
-    rows = [{"group": g, "previous": previous[g], "current": centres} for g, centres in current.items()]
-    return points.join(F.broadcast(points.sparkSession.createDataFrame(pa.Table.from_pylist(rows))), "group")
+    rows = [{"group": g, "previous": previous[g], "current": current[g]} for g in current]
+    one_row_per_group = points.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
+    return points.join(F.broadcast(one_row_per_group), "group")
 
 
 def _lloyd_pass(
@@ -104,22 +107,30 @@ def _lloyd_pass(
 
 
 def _starting_centres(points: DataFrame, clusters: int, sample_size: int) -> Centres:
-    """Cluster a priority sample of each group's distinct vectors (Duffield, Lund and Thorup, 2007)."""
+    """Cluster a priority sample (Duffield et al., 2007) of each group's distinct vectors.
+
+    A vector that many points share is all but sure to be drawn, and keeps its weight.
+    """
     uniform = (F.pmod(F.xxhash64("vector"), F.lit(1 << 40)) + 1) / (1 << 40)
+    by_priority = Window.partitionBy("group").orderBy(F.desc("priority"))
     sample = (
         points.groupBy("group", "vector")
         .count()
         .withColumn("priority", F.col("count") / uniform)
-        .withColumn("place", F.row_number().over(Window.partitionBy("group").orderBy(F.desc("priority"))))
+        .withColumn("place", F.row_number().over(by_priority))
         .where(F.col("place") <= sample_size)
     )
 
     def best_start(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("place")
+        vectors = np.stack(rows["vector"])
         stands_for = rows["priority"].min() if len(rows) == sample_size else 1
-        vectors, weights = np.stack(rows["vector"]), np.maximum(rows["count"].to_numpy(), stands_for)
+        weights = np.maximum(rows["count"].to_numpy(), stands_for)
         random = np.random.default_rng(0)
-        starts = [_cluster_sample(vectors, weights, min(clusters, len(rows)), random) for _ in range(_STARTS)]
+        starts = [
+            _cluster_sample(vectors, weights, min(clusters, len(rows)), random)
+            for _ in range(_STARTS)
+        ]
         _, centres = min(starts, key=lambda start: start[0])
         return pd.DataFrame({"group": rows["group"].iloc[:1], "centres": [centres.tolist()]})
 

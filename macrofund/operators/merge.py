@@ -43,7 +43,8 @@ def scd1_upsert(
         old, new = F.col(f"old.{name}"), F.col(f"new.{name}")
         if name in set_once:
             return F.coalesce(old, new)
-        return F.when(F.col(f"has_{name}" if name in supplied else "is_updated"), new).otherwise(old)
+        is_supplied = F.col(f"has_{name}" if name in supplied else "is_updated")
+        return F.when(is_supplied, new).otherwise(old)
 
     both = stored.alias("old").join(folded.alias("new"), list(key), "full")
     return both.select(*(merged(name).alias(name) for name in stored.columns))

@@ -8,6 +8,7 @@ Only the search of one cell by one block of visitors runs in numpy. Nothing is c
 passed over only if it cannot hold a nearer point.
 """
 
+import math
 import operator
 from collections.abc import Iterator
 from functools import reduce
@@ -21,6 +22,7 @@ from macrofund.storage.scratch import materialize
 
 CELL_SIZE = 2048
 
+_POINT = ["group", "id"]
 _CELL = ["group", "cell"]
 
 
@@ -41,30 +43,33 @@ def nearest_neighbours(
     copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id"))
     candidates = points.withColumn("copy", copy).where(F.col("copy") <= wanted)
     placed, levels = _split_into_cells(candidates, dimensions, cell_size)
-    seekers = placed.where("copy = 1").withColumn("radius", F.lit(float("inf")))
+    seekers = placed.where("copy = 1").withColumn("radius", F.lit(math.inf))
 
     found = _search(seekers, placed, wanted, cell_size)
     if len(levels) > 1:
         found = materialize(found, "nearby")
-        enough = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(float("inf"))
-        radii = found.groupBy("group", "id").agg(enough.alias("radius"))
-        visits = _cells_in_reach(seekers.drop("radius").join(radii, ["group", "id"]), levels, dimensions)
+        enough = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(math.inf)
+        radii = found.groupBy(*_POINT).agg(enough.alias("radius"))
+        visits = _cells_in_reach(placed.join(radii, _POINT), levels, dimensions)
         found = found.unionByName(_search(visits, placed, wanted, cell_size))
 
-    closeness = F.row_number().over(Window.partitionBy("group", "id").orderBy("distance", "neighbour"))
-    answers = (
-        found.withColumn("closeness", closeness)
-        .where(F.col("closeness") <= wanted)
-        .groupBy("group", "id")
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
-        .join(seekers, ["group", "id"])
-        .select("group", "vector", "nearest")
-    )
+    answers = _closest(found, wanted).join(seekers, _POINT).select("group", "vector", "nearest")
     others = F.slice(F.filter("nearest", lambda near: near["neighbour"] != F.col("id")), 1, count)
     return (
         points.join(materialize(answers, "nearest"), ["group", "vector"])
-        .select("group", "id", F.posexplode(others).alias("position", "near"))
-        .select("group", "id", "near.neighbour", (F.col("position") + 1).alias("rank"), "near.distance")
+        .select(*_POINT, F.posexplode(others).alias("position", "near"))
+        .select(*_POINT, "near.neighbour", (F.col("position") + 1).alias("rank"), "near.distance")
+    )
+
+
+def _closest(found: DataFrame, wanted: int) -> DataFrame:
+    """Each seeker's best finds from all cells, as the sorted list `nearest`."""
+    by_distance = Window.partitionBy(*_POINT).orderBy("distance", "neighbour")
+    return (
+        found.withColumn("place", F.row_number().over(by_distance))
+        .where(F.col("place") <= wanted)
+        .groupBy(*_POINT)
+        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
     )
 
 
@@ -79,7 +84,9 @@ def _split_into_cells(
     statistics = {"low": F.min, "high": F.max, "mean": F.avg, "spread": F.var_pop}
     box = [F.array(*map(statistic, axes)).alias(name) for name, statistic in statistics.items()]
     widest = F.array_position("spread", F.array_max("spread")).cast("int")
-    low, high, mean, value = (F.element_at(name, widest) for name in ("low", "high", "mean", "vector"))
+    low, high, mean, value = (
+        F.element_at(name, widest) for name in ("low", "high", "mean", "vector")
+    )
     # However the mean was rounded, both halves get a point.
     is_upper = (value == high) | (value > F.greatest(mean, low))
     half = F.concat("cell", F.when(is_upper, "1").otherwise("0"))
@@ -100,7 +107,9 @@ def _split_into_cells(
 def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
     """One row for each seeker and each final cell, other than its own, within its radius."""
     vector, low, high = F.col("vector"), F.col("low"), F.col("high")
-    gaps = [F.greatest(low[a] - vector[a], vector[a] - high[a], F.lit(0.0)) for a in range(dimensions)]
+    gaps = [
+        F.greatest(low[a] - vector[a], vector[a] - high[a], F.lit(0.0)) for a in range(dimensions)
+    ]
     in_reach = F.sqrt(reduce(operator.add, (gap * gap for gap in gaps))) <= F.col("radius")
 
     visits = seekers.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
@@ -118,9 +127,8 @@ def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int
 
 def _search(visits: DataFrame, placed: DataFrame, wanted: int, block_size: int) -> DataFrame:
     """For each visit, the nearest points of the visited cell that lie within the radius."""
-    residents = placed.groupBy(*_CELL).agg(
-        F.sort_array(F.collect_list(F.struct("id", "vector"))).alias("residents")
-    )
+    members = F.collect_list(F.struct("id", "vector")).alias("residents")
+    residents = placed.groupBy(*_CELL).agg(members)
     block = F.floor(F.row_number().over(Window.partitionBy(*_CELL).orderBy("id")) / block_size)
     visitors = (
         visits.withColumn("block", block)
@@ -133,15 +141,21 @@ def _search(visits: DataFrame, placed: DataFrame, wanted: int, block_size: int)
             for guests, hosts in zip(batch["visitors"], batch["residents"]):
                 yield _nearest_in_cell(guests.values, hosts.values, wanted)
 
-    result = visits.select("group", "id", F.col("id").alias("neighbour"), F.col("radius").alias("distance"))
+    result = visits.select(
+        "group", "id", F.col("id").alias("neighbour"), F.col("radius").alias("distance")
+    )
     blocks = visitors.join(residents, _CELL).select("visitors", "residents")
     return blocks.mapInArrow(search_blocks, result.schema.toNullable())
 
 
-def _nearest_in_cell(visitors: pa.StructArray, residents: pa.StructArray, wanted: int) -> pa.RecordBatch:
-    seeking, resident = (
-        side.field("vector").flatten().to_numpy().reshape(len(side), -1) for side in (visitors, residents)
-    )
+def _matrix(points: pa.StructArray) -> np.ndarray:
+    return points.field("vector").flatten().to_numpy().reshape(len(points), -1)
+
+
+def _nearest_in_cell(
+    visitors: pa.StructArray, residents: pa.StructArray, wanted: int
+) -> pa.RecordBatch:
+    seeking, resident = _matrix(visitors), _matrix(residents)
     # A matrix product shortlists the residents, with room for its rounding noise and for ties.
     centre = resident.mean(axis=0)
     seeking_centred, resident_centred = seeking - centre, resident - centre

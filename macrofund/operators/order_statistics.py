@@ -34,13 +34,20 @@ def order_statistics(
         F.col(value).alias("value"),
     )
     count, below = F.col("count"), F.col("below")
-    holds = {name: rank(F.col("total")).between(below + 1, below + count) for name, rank in ranks.items()}
+    holds = {
+        name: rank(F.col("total")).between(below + 1, below + count) for name, rank in ranks.items()
+    }
 
     group = Window.partitionBy("group")
     histogram = values.groupBy("group", "bucket").count().withColumns(
-        {"below": F.sum(count).over(group.orderBy("bucket")) - count, "total": F.sum(count).over(group)}
+        {
+            "below": F.sum(count).over(group.orderBy("bucket")) - count,
+            "total": F.sum(count).over(group),
+        }
+    )
+    wanted = materialize(
+        histogram.where(reduce(operator.or_, holds.values())).drop("count"), "buckets"
     )
-    wanted = materialize(histogram.where(reduce(operator.or_, holds.values())).drop("count"), "buckets")
 
     in_bucket = Window.partitionBy("group", "bucket").orderBy("value")
     return (

@@ -48,7 +48,7 @@ def change_from_previous(value: Column, by: Sequence[str] = (), *, strict: bool
 
 
 def align_daily_series(rows: DataFrame, series: DataFrame) -> DataFrame:
-    """Add the columns of one daily series to the rows of the same `date`; other rows are dropped."""
+    """Add the columns of one daily series to the rows of the same `date`, and drop the rest."""
     return rows.join(F.broadcast(series), "date")
 
 

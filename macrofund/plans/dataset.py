@@ -42,7 +42,9 @@ class Dataset:
     def model(self, name: str) -> DataFrame:
         """A silver or gold table, as one plan that starts at the input tables."""
         model = MODELS[name]
-        return model.build(*(self.model(n) if n in MODELS else self.bronze(n) for n in model.inputs))
+        return model.build(
+            *(self.model(n) if n in MODELS else self.bronze(n) for n in model.inputs)
+        )
 
     def monthly_returns(self) -> DataFrame:
         """Fund-months with prices, return and coverage."""

@@ -24,6 +24,13 @@ def fund_history(order: Column | str = "dt_comptc") -> WindowSpec:
     return Window.partitionBy("cnpj_fundo").orderBy(order)
 
 
+def of_month_before(name: str) -> Column:
+    """A column's value on the fund's row for the calendar month just before; null without one."""
+    history = fund_history("ano_mes")
+    follows = F.lag("ano_mes").over(history) == F.add_months("ano_mes", -1)
+    return F.when(follows, F.lag(name).over(history))
+
+
 def is_active() -> Column:
     """Whether a registry row's status is exactly one of the active ones."""
     return F.col("sit").isin(*ACTIVE_STATUSES)
@@ -112,7 +119,7 @@ def months_with_data(reports: DataFrame) -> DataFrame:
 
 
 def period_open_close(offered: DataFrame) -> DataFrame:
-    """The price on each fund-month's first and last reported day, even if it is null.
+    """Each fund-month's first and last reported day, and the price on each even if it is null.
 
     Resent days are settled in the same aggregate, in favour of the lowest `report_id`, so only
     fund-months are shuffled and never the daily rows.
@@ -120,6 +127,8 @@ def period_open_close(offered: DataFrame) -> DataFrame:
     first_offer = F.struct("dt_comptc", "report_id")
     last_day_first_offer = F.struct("dt_comptc", F.bitwise_not("report_id"))
     return offered.groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes")).agg(
+        F.min("dt_comptc").alias("first_date"),
+        F.max("dt_comptc").alias("last_date"),
         F.min_by("vl_quota", first_offer).alias("vl_quota_inicial"),
         F.max_by("vl_quota", last_day_first_offer).alias("vl_quota_final"),
     )

@@ -98,7 +98,9 @@ def rolling_compound(spark: SparkSession, folder: str) -> DataFrame:
 
 def series_pct_change(spark: SparkSession, folder: str) -> DataFrame:
     """The change from the previous observation for every exchange-rate series."""
-    return series.percent_changes(Dataset(spark, folder).observations().where(F.col("kind") == "fx"))
+    return series.percent_changes(
+        Dataset(spark, folder).observations().where(F.col("kind") == "fx")
+    )
 
 
 def resample_series_monthly(spark: SparkSession, folder: str) -> DataFrame:

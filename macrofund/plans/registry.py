@@ -23,7 +23,9 @@ def snapshot_changes(lines: DataFrame, registry: DataFrame) -> DataFrame:
         .when(F.col("new").isNull(), "absent")
         .otherwise("changed")
     )
-    sides = [F.col(side)[name].alias(f"{side}_{name}") for name in TRACKED for side in ("old", "new")]
+    sides = [
+        F.col(side)[name].alias(f"{side}_{name}") for name in TRACKED for side in ("old", "new")
+    ]
     return (
         old.join(new, "cnpj_fundo", "full")
         .where(~F.col("old").eqNullSafe(F.col("new")))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macrofund.cleaning.registry import value_problems
 from macrofund.cleaning.reports import parse_report_lines
 from macrofund.plans.dataset import Dataset
-from macrofund.quality import deliveries, freshness, reports, suite
+from macrofund.quality import deliveries, freshness, reports, series, suite
 from macrofund.sources.archives import scan_archives
 
 
@@ -70,3 +70,9 @@ def late_arrivals(spark: SparkSession, folder: str) -> DataFrame:
 def flow_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """The reports whose net assets are more than one percent off what price and flows explain."""
     return reports.unexplained_assets(Dataset(spark, folder).reports())
+
+
+def series_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored observations that the source has since revised, which loads never pick up."""
+    data = Dataset(spark, folder)
+    return series.revisions(data.input("series_feed"), data.input("series_catalog"))

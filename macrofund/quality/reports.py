@@ -23,7 +23,9 @@ def missing_values(offered: DataFrame) -> DataFrame:
     fund_months = (
         first_loaded(offered.select("report_id", *REPORT_KEY, *flags))
         .groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes"))
-        .agg(F.count("*").alias("reports"), *(F.count_if(name).alias(name) for name in REPORT_VALUES))
+        .agg(
+            F.count("*").alias("reports"), *(F.count_if(name).alias(name) for name in REPORT_VALUES)
+        )
     )
     per_column = [
         F.struct(
@@ -41,8 +43,8 @@ def missing_values(offered: DataFrame) -> DataFrame:
 def resent_reports(offered: DataFrame) -> DataFrame:
     """The fund-days offered more than once: in how many rows, deliveries and differing versions.
 
-    A count over the key alone finds them, so that only their values are compared. Rows with the same
-    `report_id` are copies, so each delivery belongs to exactly one version.
+    A count over the key alone finds them, so that only their values are compared. Rows with the
+    same `report_id` are copies, so each delivery belongs to exactly one version.
     """
     repeated = materialize(offered.groupBy(*REPORT_KEY).count().where("count > 1"), "repeated")
     versions = (

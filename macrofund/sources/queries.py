@@ -24,7 +24,9 @@ def _through_landing_folder(deliveries: DataFrame, position: str, suffix: str) -
     landing = scratch_folder(spark, "landing")
     unpack_deliveries(deliveries, landing, F.format_string(f"%d.{suffix}", position))
     number = F.regexp_extract("source_url", r"/(-?[0-9]+)\.\w+\z", 1).cast(LONG)
-    return read_landing_folder(spark.read, landing, position).select(number.alias(position), "content")
+    return read_landing_folder(spark.read, landing, position).select(
+        number.alias(position), "content"
+    )
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -37,13 +39,17 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all report archives as text. Archives that cannot be read are logged."""
     packed = read_input(spark, folder, "report_archives")
-    rows = materialize(scan_archives(_through_landing_folder(packed, "archive_id", "zip")), "records")
+    rows = materialize(
+        scan_archives(_through_landing_folder(packed, "archive_id", "zip")), "records"
+    )
     opened = rows.dropna(subset="member_name").select("archive_id").distinct()
     unread = packed.join(opened, "archive_id", "left_anti")
     count, example = unread.agg(F.count("*"), F.min("source_url")).first()
     if count:
         log.warning("%d archives hold no readable CSV, among them %s", count, example)
-    return rows.dropna(subset="line_no").select("archive_id", "line_no", "member_name", *REPORT_FIELDS)
+    return rows.dropna(subset="line_no").select(
+        "archive_id", "line_no", "member_name", *REPORT_FIELDS
+    )
 
 
 def period_archive_scan(

@@ -1,21 +1,21 @@
 """The fund registry's CSV files."""
 
 import io
-from typing import Any, BinaryIO
 
 from pyspark.sql import DataFrame
 
 from macrofund.schemas import REGISTRY_FIELDS
 from macrofund.sources.delimited import (
     BLOCK_BYTES,
+    Opened,
     cut_into_blocks,
     explode_records,
     header_position,
 )
 
 
-def _open_plain(content: bytes | None) -> tuple[BinaryIO, dict[str, Any]]:
-    return io.BytesIO(content or b""), {}
+def _open_plain(content: bytes) -> Opened:
+    yield io.BytesIO(content), {}
 
 
 def scan_registry_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 from macrofund.schemas import BENCHMARK_SERIES, DATE, INPUTS, LONG, TIME, columns
+from macrofund.storage.scratch import materialize
 
 # The source refuses ranges of ten years or more.
 CHUNK_YEARS = 9
@@ -109,5 +110,6 @@ def remote_source(fetch: Callable[[int, date, date], pd.Series], connections: in
 
 def scan_series(ranges: DataFrame, source: SeriesSource) -> DataFrame:
     """Everything that `source` has within each series' range, with NaN as null."""
-    answers = source(chunk_requests(ranges))
+    # Stored requests have a known size, so Spark can broadcast them or else split a busy series.
+    answers = source(materialize(chunk_requests(ranges), "requests"))
     return answers.withColumn("valor", F.when(~F.isnan("valor"), F.col("valor")))

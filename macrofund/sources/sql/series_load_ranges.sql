@@ -9,6 +9,7 @@ WITH marks AS (
     GROUP BY series_code, start_date, frequency
 )
 SELECT series_code, last_date, action,
-       CASE action WHEN 'backfill' THEN start_date WHEN 'delta' THEN last_date + 1 END AS range_start,
+       CASE action WHEN 'backfill' THEN start_date
+                   WHEN 'delta' THEN last_date + 1 END AS range_start,
        CASE WHEN action <> 'skip' THEN DATE '2025-02-07' END AS range_end
 FROM marks

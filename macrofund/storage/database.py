@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from typing import Self
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 # Session settings: the prefix, followed by `url`, `user`, `password` or `connections`.
 SETTINGS_PREFIX = "spark.macrofund.database."
@@ -42,7 +42,9 @@ class Database:
     def in_process(cls, spark: SparkSession) -> Self:
         """A new database in the memory of a local session, for trials. It opens no port."""
         if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-            raise RuntimeError(f"Executors cannot share an in-process database; set {SETTINGS_PREFIX}url.")
+            raise RuntimeError(
+                f"Executors cannot share an in-process database; set {SETTINGS_PREFIX}url."
+            )
         discard = "java.io.OutputStream.nullOutputStream"
         spark._jvm.System.getProperties().putIfAbsent("derby.stream.error.method", discard)
         return cls(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
@@ -64,11 +66,13 @@ class Database:
 
     def read(self, table: str, split_on: str) -> DataFrame:
         """A table, read in parallel over ranges of one of its date or number columns."""
-        extremes = f'SELECT MIN("{split_on}") AS low, MAX("{split_on}") AS high FROM {_identifier(table)}'
-        low, high = self._reader().option("query", extremes).load().first()
+        extremes = f'MIN("{split_on}") AS low, MAX("{split_on}") AS high'
+        low, high = self._aggregate(extremes, _identifier(table))
         reader = self._reader().option("dbtable", table)
         if low is not None:
-            reader = reader.options(partitionColumn=split_on, lowerBound=str(low), upperBound=str(high))
+            reader = reader.options(
+                partitionColumn=split_on, lowerBound=str(low), upperBound=str(high)
+            )
         return reader.load()
 
     def _stage(self, rows: DataFrame, staging: str) -> None:
@@ -76,8 +80,7 @@ class Database:
         expected = rows.count()
         for _ in range(_STAGING_ATTEMPTS):
             self._write(rows, staging, "overwrite")
-            counted = self._reader().option("query", f"SELECT COUNT(*) AS staged FROM {staging}")
-            staged = counted.load().first()[0]
+            (staged,) = self._aggregate("COUNT(*) AS staged", staging)
             if staged == expected:
                 return
             log.warning("%s holds %d rows instead of %d", staging, staged, expected)
@@ -86,7 +89,10 @@ class Database:
     def _options(self) -> dict[str, str | int]:
         return {"url": self.url, "numPartitions": self.connections, **self.credentials}
 
-    def _reader(self):
+    def _aggregate(self, aggregates: str, table: str) -> Row:
+        return self._reader().option("query", f"SELECT {aggregates} FROM {table}").load().first()
+
+    def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**self._options(), fetchsize=10_000)
 
     def _write(self, rows: DataFrame, table: str, mode: str) -> None:

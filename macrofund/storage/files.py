@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,14 +10,18 @@ class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._root = self._path_class(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._root).toString()
 
+    def has(self, name: str) -> bool:
+        """Whether there is an entry called `name`."""
+        return self._fs.exists(self._entry(name))
+
     def names(self) -> list[str]:
         """The sorted names of the entries, without those that Spark treats as hidden."""
         entries = self._fs.listStatus(self._root) if self._fs.exists(self._root) else []
@@ -25,7 +30,7 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""
-        stream = self._fs.open(self._hadoop_path(self._root, name))
+        stream = self._fs.open(self._entry(name))
         try:
             return bytes(stream.readAllBytes()).decode()
         finally:
@@ -33,23 +38,32 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new small file appear with its whole content at once."""
-        draft = self._hadoop_path(self._root, f"_{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._fs.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        self.reveal(draft.getName(), name)
+        self.reveal(draft, name)
 
     def reveal(self, draft: str, name: str) -> None:
         """Give a finished entry that was written under a hidden name its visible one."""
-        source, target = (self._hadoop_path(self._root, entry) for entry in (draft, name))
-        if self._fs.exists(target) or not self._fs.rename(source, target):
-            raise FileExistsError(target.toString())
-
-    def temporary_child(self, label: str) -> str:
-        """Make a folder with a fresh name in this one. It is removed when the application ends."""
-        child = self._hadoop_path(self._root, f"{label}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(child)
-        self._fs.deleteOnExit(child)
-        return child.toString()
+        if self.has(name) or not self._fs.rename(self._entry(draft), self._entry(name)):
+            raise FileExistsError(f"{self.uri()}/{name}")
+
+    def _entry(self, name: str) -> JavaObject:
+        return self._path_class(self._root, name)
+
+
+class TemporaryFolder(Folder):
+    """A folder that this object makes under a fresh name. It does not outlive the application."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._root)
+        self._fs.deleteOnExit(self._root)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._fs.cancelDeleteOnExit(self._root)
+        self._fs.delete(self._root, True)

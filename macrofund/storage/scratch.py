@@ -1,13 +1,18 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrofund.storage.files import Folder
+from macrofund.storage.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[TemporaryFolder]] = ContextVar("made_in_block")
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -21,8 +26,23 @@ def _shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new, empty, shared folder that lasts as long as the application."""
-    return Folder(spark, _shared_folder(spark)).temporary_child(label)
+    """A new, empty, shared folder that lasts until the application or the `scratch_block` ends."""
+    folder = TemporaryFolder(spark, _shared_folder(spark), label)
+    _made_in_block.get([]).append(folder)
+    return folder.uri()
+
+
+@contextmanager
+def scratch_block() -> Iterator[None]:
+    """Free the scratch folders that this thread makes in the block, as a long stream must."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -7,6 +7,8 @@ the version it started with. A table has one writer at a time.
 """
 
 import uuid
+from bisect import bisect_left
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
@@ -72,7 +74,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return bool(self._versions.names())
+        return self._versions.has("1")
 
     def periods(self) -> list[str]:
         """The stored periods of a partitioned table, sorted by name."""
@@ -116,8 +118,15 @@ class Table:
             kept = [folder for folder in folders if _period_name(folder) not in replaced]
             self._publish(version + 1, kept + written)
 
+    def compact(self) -> None:
+        """Rewrite the periods, or the table if it has none, that appends have left in pieces."""
+        pieces = Counter(map(_period_name, self._current()[1]))
+        scattered = [period for period, count in pieces.items() if count > 1]
+        if scattered:
+            self.replace_periods(self.read(scattered))
+
     def unused_folders(self) -> list[str]:
-        """The folders of replaced and failed writes, which may go once no job is using the table."""
+        """The folders of replaced and failed writes, which may go while no job uses the table."""
         _, folders = self._current()
         data = f"{self.path}/data"
         live_writes = {folder.partition("/")[0] for folder in folders}
@@ -127,11 +136,15 @@ class Table:
         return [f"{data}/{folder}" for folder in sorted(unused)]
 
     def _current(self) -> tuple[int, list[str]]:
-        names = self._versions.names()
-        return (int(names[-1]), self._versions.read_text(names[-1]).split()) if names else (0, [])
+        # Versions are numbered without gaps, so the newest is found without listing them all.
+        beyond = 1
+        while self._versions.has(str(beyond)):
+            beyond *= 2
+        newest = bisect_left(range(1, beyond), True, key=lambda n: not self._versions.has(str(n)))
+        return newest, self._versions.read_text(str(newest)).split() if newest else []
 
     def _publish(self, version: int, folders: list[str]) -> None:
-        self._versions.create_text(f"{version:010d}", "\n".join(folders))
+        self._versions.create_text(str(version), "\n".join(folders))
 
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
@@ -152,7 +165,8 @@ class Table:
         return self._folders_of(write) if spec.partitioning else [write]
 
     def _folders_of(self, write: str) -> list[str]:
-        return [f"{write}/{name}" for name in Folder(self.spark, f"{self.path}/data/{write}").names()]
+        names = Folder(self.spark, f"{self.path}/data/{write}").names()
+        return [f"{write}/{name}" for name in names]
 
 
 def _period_name(folder: str) -> str:

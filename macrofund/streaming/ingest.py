@@ -1,6 +1,7 @@
 """Streams into bronze, and the monitor of what they reject."""
 
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,24 +47,23 @@ def stream_report_archives(
 ) -> StreamingQuery:
     """Load each ZIP archive into bronze as it lands. Those that cannot be loaded are only noted."""
     zipped = archives.where(F.col("source_url").endswith(".zip"))
-    return start_stream(
-        warehouse, "report_archives", zipped, lambda batch: load_archives(warehouse, batch), every
-    )
+    load = partial(load_archives, warehouse)
+    return start_stream(warehouse, "report_archives", zipped, load, every)
 
 
 def stream_registry_lines(
     warehouse: Warehouse, lines: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the stored registry current from snapshot lines, and set bad lines aside."""
-    return start_stream(
-        warehouse, "registry_lines", lines, lambda batch: apply_registry_lines(warehouse, batch), every
-    )
+    apply_batch = partial(apply_registry_lines, warehouse)
+    return start_stream(warehouse, "registry_lines", lines, apply_batch, every)
 
 
 def apply_registry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     """Give each fund the values of its good line with the highest `line_id` so far."""
     cleaned = clean_registry_lines(lines.withColumn("as_delivered", F.struct("*")))
-    reason = F.when(F.col("cnpj_fundo").isNull(), "cnpj_fundo: missing").otherwise(describe_problems())
+    has_id = F.col("cnpj_fundo").isNotNull()
+    reason = F.when(has_id, describe_problems()).otherwise("cnpj_fundo: missing")
     is_bad = F.col("reason") != ""
     checked = type_registry_lines(cleaned.withColumn("reason", reason))
     checked = checked.withColumn("as_delivered", F.when(is_bad, F.col("as_delivered")))
@@ -77,10 +77,12 @@ def apply_registry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     offered = checked.where(~is_bad).withColumns(
         {"ingested_at": arrival, "updated_at": arrival, "added_by_stream": F.lit(True)}
     )
-    registry.replace(_latest(registry.read().unionByName(offered.select(*STREAMED_REGISTRY.schema.names))))
+    stored = registry.read()
+    registry.replace(_latest(stored.unionByName(offered.select(*stored.columns))))
 
 
 def _latest(versions: DataFrame) -> DataFrame:
+    """One row per fund. A stored row that no line wrote has no `line_id`, and so yields to any."""
     values = versions.drop("cnpj_fundo", "ingested_at", "added_by_stream").columns
     was_there = ~F.col("added_by_stream").eqNullSafe(True)
     funds = versions.groupBy("cnpj_fundo").agg(
@@ -106,5 +108,5 @@ def stream_reject_counts(
     counts = count_rejects(lines, hour_start(F.col("received_at")).alias("hour_start"))
     rejected = F.col("bad_id") + F.col("bad_date")
     hours = counts.withColumn("alert", rejected * 100 > F.col("total_lines") * ALERT_ABOVE_PCT)
-    table = warehouse.table(HOURLY_REJECTS)
-    return start_stream(warehouse, "hourly_rejects", hours, lambda batch: upsert(table, batch), every)
+    store = partial(upsert, warehouse.table(HOURLY_REJECTS))
+    return start_stream(warehouse, "hourly_rejects", hours, store, every)

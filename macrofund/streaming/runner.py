@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from macrofund.storage.files import Folder
-from macrofund.storage.scratch import scratch_folder
+from macrofund.storage.scratch import scratch_block, scratch_folder
 from macrofund.storage.warehouse import Warehouse
 
 # Small row groups let a batch be read by more tasks than wrote it.
@@ -26,11 +26,16 @@ def start_stream(
     The stream polls at the interval `every`, such as "5 minutes". Without one it handles what has
     arrived and ends, which suits a scheduled run.
     """
+
+    def apply_and_tidy_up(batch: DataFrame, _: int) -> None:
+        with scratch_block():
+            apply_batch(batch)
+
     return (
         rows.writeStream.outputMode("update")
         .option("checkpointLocation", warehouse.stream_checkpoint(name))
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-        .foreachBatch(lambda batch, _: apply_batch(batch))
+        .foreachBatch(apply_and_tidy_up)
         .start()
     )
 
@@ -51,7 +56,8 @@ def replay(
     number = sum(((F.col(position) > cut).cast("int") for cut in cuts), F.lit(0))
     inbox = scratch_folder(spark, "inbox")
     numbered = history.withColumn("batch", F.lpad(number, len(str(batches)), "0"))
-    numbered.write.partitionBy("batch").option("parquet.block.size", _ROW_GROUP_BYTES).parquet(f"{inbox}/_held")
+    writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+    writer.partitionBy("batch").parquet(f"{inbox}/_held")
 
     reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
     for batch in Folder(spark, f"{inbox}/_held").names():

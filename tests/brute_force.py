@@ -75,7 +75,9 @@ def open_archive(content: bytes | None) -> dict:
     headings = {name: name.upper() for name in REPORT_FIELDS}
     if "CNPJ_FUNDO_CLASSE" in header:
         headings |= {"cnpj_fundo": "CNPJ_FUNDO_CLASSE", "tp_fundo": "TP_FUNDO_CLASSE"}
-    records = [{name: r.get(heading) or None for name, heading in headings.items()} for r in records]
+    records = [
+        {name: r.get(heading) or None for name, heading in headings.items()} for r in records
+    ]
     valid = list(filter(None, map(type_report, records)))
     if not {headings["cnpj_fundo"], "DT_COMPTC"} <= set(header):
         status = "no_key"
@@ -126,7 +128,9 @@ def merge_registry_files(registry: list[dict], files: list[dict]) -> list[dict]:
 
 
 def _type_registry_record(record: dict, names: list[str]) -> dict | None:
-    values = {name: None if record.get(name.upper()) in NULLS else record[name.upper()] for name in names}
+    values = {
+        name: None if record.get(name.upper()) in NULLS else record[name.upper()] for name in names
+    }
     values["cnpj_fundo"] = (values.get("cnpj_fundo") or "").strip()
     if not values["cnpj_fundo"]:
         return None

@@ -11,11 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DateType, DecimalType, StructType, TimestampNTZType
 
-from macrofund.schemas import INPUTS
+from macrofund.schemas import INPUTS, REPORT_FIELDS
 
 ARRIVAL = "2025-02-05T10:00:00"
-OLD_HEADER = "TP_FUNDO;CNPJ_FUNDO;DT_COMPTC;VL_TOTAL;VL_QUOTA;VL_PATRIM_LIQ;CAPTC_DIA;RESG_DIA;NR_COTST"
-NEW_HEADER = OLD_HEADER.replace("TP_FUNDO;CNPJ_FUNDO", "TP_FUNDO_CLASSE;CNPJ_FUNDO_CLASSE;ID_SUBCLASSE")
+OLD_HEADER = ";".join(REPORT_FIELDS).upper()
+NEW_HEADER = OLD_HEADER.replace(
+    "TP_FUNDO;CNPJ_FUNDO", "TP_FUNDO_CLASSE;CNPJ_FUNDO_CLASSE;ID_SUBCLASSE"
+)
 
 _FILLED = {
     "source_url": "https://files.invalid/delivery",
@@ -45,7 +47,9 @@ def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
                 values[field.name] = convert(str(values[field.name]))
         return values
 
-    return pa.Table.from_pylist([complete(*row) for row in enumerate(rows, 1)], to_arrow_schema(schema))
+    return pa.Table.from_pylist(
+        [complete(*row) for row in enumerate(rows, 1)], to_arrow_schema(schema)
+    )
 
 
 def input_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
@@ -54,7 +58,9 @@ def input_frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> Data
 
 def frame(spark: SparkSession, ddl: str, rows: Iterable[Sequence]) -> DataFrame:
     schema = StructType.fromDDL(ddl)
-    return spark.createDataFrame(arrow_table(schema, [dict(zip(schema.names, r)) for r in rows]), schema)
+    return spark.createDataFrame(
+        arrow_table(schema, [dict(zip(schema.names, r)) for r in rows]), schema
+    )
 
 
 def report(fund: str, day: object, price: object = None, **others: object) -> dict:

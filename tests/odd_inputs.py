@@ -12,14 +12,24 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from macrofund.schemas import INPUTS, REPORT_FIELDS, REPORT_VALUES
-from tests.builders import NEW_HEADER, OLD_HEADER, archive, arrow_table, csv_bytes, report, zip_bytes
+from tests.builders import (
+    NEW_HEADER,
+    OLD_HEADER,
+    archive,
+    arrow_table,
+    csv_bytes,
+    report,
+    zip_bytes,
+)
 
 OPERATING = "EM FUNCIONAMENTO NORMAL"
 FUNDS = [f"F{number:02d}" for number in range(12)] + ["", " F01", "f01", "\uff26", "\U0001f600"]
 DAYS = [date(2022, 1, 1) + timedelta(days=n) for n in range(1110)]
 WEEKDAYS = [day for day in DAYS if day.weekday() < 5]
 IDS = ["F01", " F02\xa0", "\tF03", "N1", "N2", "", " ", "\xa0", "nan", " nan", "NULL", None]
-DATES = ["2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 ", "05/01/2024", "0000-01-01", "", None]
+DATES = [
+    "2024-02-29", "2023-02-29", "2024-1-5", "2024-01-05 ", "05/01/2024", "0000-01-01", "", None
+]
 NUMBERS = [
     *("1,5", "1.234,56", "2d", "-1.9", "+7", ".5", "5.", "1e3", "1,5E-2", " 3\xa0", "1 0", "."),
     *("0.0000005", "-0.0000005", "2147483647.9", "inf", "NaN", "0x10", "1_0", "", None),
@@ -39,7 +49,9 @@ def odd_tables() -> dict[str, list[dict]]:
     chance = random.Random(7)
     return {
         "daily_reports": _daily_reports(chance),
-        "report_lines": _report_lines(chance, 400, NUMBERS + OVERSIZED, [*IDS, "X" * 19, "\u3000N3"]),
+        "report_lines": _report_lines(
+            chance, 400, NUMBERS + OVERSIZED, [*IDS, "X" * 19, "\u3000N3"]
+        ),
         "report_archives": _archives(chance),
         "fund_registry": _registry(chance),
         "registry_lines": _registry_lines(chance),
@@ -50,8 +62,12 @@ def odd_tables() -> dict[str, list[dict]]:
 
 
 def _daily_reports(chance: random.Random) -> list[dict]:
-    rows = [report("F00", day, 1) for day in ("1999-12-31", "2000-01-01", "2020-12-31", "2027-01-01")]
-    rows += [report("steady", day, 1, vl_patrim_liq=100, captc_dia=0, resg_dia=0) for day in WEEKDAYS]
+    rows = [
+        report("F00", day, 1) for day in ("1999-12-31", "2000-01-01", "2020-12-31", "2027-01-01")
+    ]
+    rows += [
+        report("steady", day, 1, vl_patrim_liq=100, captc_dia=0, resg_dia=0) for day in WEEKDAYS
+    ]
     rows += [report("blank", day) for day in WEEKDAYS[::9]]
     for fund in FUNDS:
         price, assets = 10.0, 1e6
@@ -60,8 +76,12 @@ def _daily_reports(chance: random.Random) -> list[dict]:
                 continue
             move, paid_in = 1 + chance.gauss(0.001, 0.01), chance.choice([0, 0, 500, 90000])
             price, assets = price * move, assets * move + paid_in - 300
-            row = report(fund, day, f"{price:.8f}", tp_fundo=chance.choice(["FI"] * 30 + ["FIF", "", "é"]))
-            row |= {"vl_patrim_liq": f"{assets:.6f}", "vl_total": 1, "nr_cotst": chance.randrange(9)}
+            row = report(
+                fund, day, f"{price:.8f}", tp_fundo=chance.choice(["FI"] * 30 + ["FIF", "", "é"])
+            )
+            row |= {
+                "vl_patrim_liq": f"{assets:.6f}", "vl_total": 1, "nr_cotst": chance.randrange(9)
+            }
             row |= {"captc_dia": paid_in, "resg_dia": 300}
             if chance.random() < 0.1:
                 row[chance.choice(REPORT_VALUES)] = None
@@ -107,20 +127,29 @@ def _archives(chance: random.Random) -> list[dict]:
         *(None, b"", b"<html>", stored[:-40], stored.replace(b"12.5", b"99.9", 1), zip_bytes({})),
         zip_bytes({"a.txt": good}),
         zip_bytes({"a.csv": b""}),
-        zip_bytes({"note.txt": b"x", "b.CSV": good, "a.csv": csv_bytes(OLD_HEADER, "FI;N9;2024-01-02")}),
+        zip_bytes(
+            {"note.txt": b"x", "b.CSV": good, "a.csv": csv_bytes(OLD_HEADER, "FI;N9;2024-01-02")}
+        ),
     ]
     return [
-        *(archive(period, *records(old)) for period in ("202501", "202412", "2019", "2021", "202012")),
+        *(
+            archive(period, *records(old))
+            for period in ("202501", "202412", "2019", "2021", "202012")
+        ),
         *(archive(period, *records(new), header=NEW_HEADER) for period in ("202501", "202101")),
         archive("202501", *records(old[::-1]), header=";".join(old[::-1]).upper()),
-        archive("202303", '"F;I";"N""4";2024-01-02;"1,5"', "", '"a\r\nb";N5;2024-01-02', "FI", '""'),
+        archive(
+            "202303", '"F;I";"N""4";2024-01-02;"1,5"', "", '"a\r\nb";N5;2024-01-02', "FI", '""'
+        ),
         archive("202304", "FI;N6;2024-01-02;1", f"{'T' * 51};N6;2024-01-03;1"),
         archive("202501", "FI;N7;2024-01-02;1", "FI;N7;2024-01-03;1e40"),
         archive("202305", "FI;N8;2024-01-02;1", "FI;;2024-01-03;1e40"),
         archive("202306", "FI;N8", header="TP_FUNDO;CNPJ_FUNDO"),
         archive("202307", "FI;N8;2024-03-04", header="TP_FUNDO_CLASSE;CNPJ_FUNDO;DT_COMPTC"),
         archive("202308"),
-        archive("202309", *records(old), source_url="https://files.invalid/inf_diario_fi_202309.zip.bak"),
+        archive(
+            "202309", *records(old), source_url="https://files.invalid/inf_diario_fi_202309.zip.bak"
+        ),
         *(archive("202310", content=content) for content in contents),
     ]
 
@@ -148,7 +177,9 @@ def _registry_lines(chance: random.Random) -> list[dict]:
             "sit": chance.choice([OPERATING] * 9 + ["CANCELADA", "None", "S" * 81]),
             "gestor": chance.choice(["Brisa"] * 5 + ["Brisa ", None]),
             "dt_reg": chance.choice(["2020-01-01"] * 30 + DATES),
-            "taxa_adm": chance.choice(["1.23455"] * 30 + ["999999.99995", "999999.99994", *NUMBERS]),
+            "taxa_adm": chance.choice(
+                ["1.23455"] * 30 + ["999999.99995", "999999.99994", *NUMBERS]
+            ),
             "fundo_cotas": chance.choice(["S"] * 20 + ["\U0001f600", "SN", "N/A"]),
             "received_at": datetime(2025, 2, chance.randrange(1, 9)),
         }
@@ -158,10 +189,14 @@ def _registry_lines(chance: random.Random) -> list[dict]:
 
 def _registry_files() -> list[dict]:
     contents = [
-        csv_bytes("SIT;OTHER;CNPJ_FUNDO;GESTOR", f"{OPERATING};x;N1;Gestão", "", "nan;x; F02 ", "x;x;;x"),
+        csv_bytes(
+            "SIT;OTHER;CNPJ_FUNDO;GESTOR", f"{OPERATING};x;N1;Gestão", "", "nan;x; F02 ", "x;x;;x"
+        ),
         csv_bytes("CNPJ_FUNDO;INF_TAXA_ADM", 'N1;"a;""b""\r\n\r\nc"', 'F03;5" disk', ending="\r\n"),
         csv_bytes("CNPJ_FUNDO;TAXA_ADM", "F04;1.5", "F05;1,5"),
-        csv_bytes("CNPJ_FUNDO;TAXA_ADM;DT_REG", "F04;2;2020-01-01", "F04;;", ";junk;junk", "N2;1e-2"),
+        csv_bytes(
+            "CNPJ_FUNDO;TAXA_ADM;DT_REG", "F04;2;2020-01-01", "F04;;", ";junk;junk", "N2;1e-2"
+        ),
         csv_bytes("SIT", "CANCELADA"),
         csv_bytes("", "CNPJ_FUNDO", "F06").rstrip(),
         csv_bytes("CNPJ_FUNDO;SIT"),
@@ -169,7 +204,11 @@ def _registry_files() -> list[dict]:
         None,
     ]
     return [
-        {"content": content, "source_url": f"https://files.invalid/{n}", "received_at": f"2025-02-{20 - n}"}
+        {
+            "content": content,
+            "source_url": f"https://files.invalid/{n}",
+            "received_at": f"2025-02-{20 - n}",
+        }
         for n, content in enumerate(contents)
     ]
 
@@ -197,9 +236,13 @@ def _series(chance: random.Random) -> dict[str, list[dict]]:
         (4, "Rate", "Monthly", "2030-01-01", "other"),
         (5, "fx", "daily", "2020-01-01", "other"),
     ]
-    months = [datetime(year, month, 1) for year in range(2006, 2026) for month in range(1, 13)][:-10]
+    months = [
+        datetime(year, month, 1) for year in range(2006, 2026) for month in range(1, 13)
+    ][:-10]
     days = [datetime(2024, 9, 1, 23, 59) + timedelta(days=n) for n in range(165)]
-    odd = [None, math.nan, math.inf, 0.0, -100.0, -200.0, 0.00005, 1.0000005, 999999.99995, 1e6, 900.0]
+    odd = [
+        None, math.nan, math.inf, 0.0, -100.0, -200.0, 0.00005, 1.0000005, 999999.99995, 1e6, 900.0
+    ]
     feed = [
         {
             "series_code": code,

@@ -1,5 +1,7 @@
 """Sketches and solvers stay within their stated error of a brute-force answer."""
 
+from decimal import Decimal
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from pyspark.sql import functions as F
 
 from macrofund.analytics import returns, sketches
 from macrofund.catalog import QUERIES
-from tests.builders import input_frame, report
+from tests.builders import frame, input_frame, report
 from tests.comparison import defined_result, tuples
 
 
@@ -43,7 +45,9 @@ def test_counts_of_many_funds_are_close_and_ignore_repeats_and_order(spark):
 
 
 def test_return_quantiles_are_values_near_their_rank(spark, folder):
-    daily = defined_result(folder, "fund_daily").to_pandas().dropna(subset="rentabilidade_diaria_pct")
+    daily = defined_result(folder, "fund_daily").to_pandas().dropna(
+        subset="rentabilidade_diaria_pct"
+    )
     months = daily.groupby([day.replace(day=1) for day in daily["dt_comptc"]])
     rows = tuples(QUERIES["approx_return_quantiles"](spark, folder))
     assert len(rows) == months.ngroups
@@ -56,6 +60,14 @@ def test_return_quantiles_are_values_near_their_rank(spark, folder):
             assert first <= last and first - slack <= share * count <= last + slack
 
 
+def test_a_quantile_with_more_digits_than_a_double_keeps_them(spark):
+    huge = Decimal("33333333333233.333333")
+    rows = [("2024-01-02", 1), ("2024-01-03", huge), ("2024-02-01", 2), ("2024-03-01", None)]
+    daily = frame(spark, "dt_comptc date, rentabilidade_diaria_pct decimal(20,6)", rows)
+    found = sketches.return_quantiles(daily).select("return_count", "p01", "p99")
+    assert sorted(tuples(found)) == [(1, 2, 2), (2, 1, huge)]
+
+
 def test_frequent_reporters_are_those_above_the_share(spark, folder):
     offered = offered_reports(folder)
     counts, totals = offered.groupby(["year", "cnpj_fundo"]).size(), offered.groupby("year").size()
@@ -69,7 +81,9 @@ def test_frequent_reporters_are_those_above_the_share(spark, folder):
 
 def test_a_frequent_reporter_is_found_among_more_funds_than_counters(spark):
     fund = F.when(F.col("id") % 40 == 0, "flood").otherwise(F.col("id").cast("string"))
-    offered = spark.range(400_000).select(fund.alias("cnpj_fundo"), F.lit("2024-01-02").alias("dt_comptc"))
+    offered = spark.range(400_000).select(
+        fund.alias("cnpj_fundo"), F.lit("2024-01-02").alias("dt_comptc")
+    )
     [(_, found, estimate, _)] = tuples(sketches.frequent_reporters(offered))
     assert found == "flood" and abs(estimate - 10_000) <= 400
 
@@ -78,7 +92,9 @@ def test_money_weighted_growth_balances_the_flows(spark, folder):
     reports = defined_result(folder, "fund_reports").to_pandas().sort_values("dt_comptc")
     reports = reports.astype({"vl_patrim_liq": float, "captacao_liquida": float})
     found = {row[:2]: row[2:] for row in tuples(QUERIES["money_weighted_return"](spark, folder))}
-    for key, year in reports.groupby(["cnpj_fundo", reports["dt_comptc"].map(lambda day: day.year)]):
+    for key, year in reports.groupby(
+        ["cnpj_fundo", reports["dt_comptc"].map(lambda day: day.year)]
+    ):
         solvent = year[year["vl_patrim_liq"] > 0].set_index("dt_comptc")["vl_patrim_liq"]
         if solvent.empty or (solvent.index[-1] - solvent.index[0]).days < 30:
             continue
@@ -97,7 +113,10 @@ def test_money_weighted_growth_balances_the_flows(spark, folder):
 
 def test_money_weighted_growth_of_plain_cases(spark):
     def year(fund, opening, closing, last_day="2024-12-31"):
-        return [report(fund, "2024-01-01", vl_patrim_liq=opening), report(fund, last_day, vl_patrim_liq=closing)]
+        return [
+            report(fund, "2024-01-01", vl_patrim_liq=opening),
+            report(fund, last_day, vl_patrim_liq=closing),
+        ]
 
     rows = year("up", 100, 108) + year("wild", 1, 11) + year("brief", 1, 2, last_day="2024-01-30")
     found = returns.money_weighted_returns(input_frame(spark, "daily_reports", rows))

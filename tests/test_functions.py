@@ -60,16 +60,22 @@ def test_returns_and_excess_returns(spark):
 
 
 def test_a_value_just_short_of_a_tie_is_not_rounded_twice(spark):
-    prices = frame(spark, PRICES, [("2.00000001", "2.00000002"), (2, "2.00000001"), (2, "1.99999999")])
+    prices = frame(
+        spark, PRICES, [("2.00000001", "2.00000002"), (2, "2.00000001"), (2, "1.99999999")]
+    )
     earned = finance.guarded_return(F.col("start"), F.col("end"))
     assert column(prices, earned) == ["0.000000", "0.000001", "-0.000001"]
-    total = frame(spark, "total decimal(32,6), count bigint", [(1, 2_000_001), (1, 2_000_000), (None, 0)])
+    total = frame(
+        spark, "total decimal(32,6), count bigint", [(1, 2_000_001), (1, 2_000_000), (None, 0)]
+    )
     mean = exact.mean_of(F.col("total"), F.col("count"), RETURN_PCT)
     assert column(total, mean) == ["0.000000", "0.000001", None]
 
 
 @in_batches
-@given(st.lists(st.tuples(*[st.integers(10**4, 10**15)] * 2, st.sampled_from([1, -1])), min_size=40))
+@given(
+    st.lists(st.tuples(*[st.integers(10**4, 10**15)] * 2, st.sampled_from([1, -1])), min_size=40)
+)
 def test_returns_equal_the_exact_value_rounded(spark, cases):
     pairs = [(Decimal(a * sign).scaleb(-8), Decimal(b).scaleb(-8)) for a, b, sign in cases]
     found = frame(spark, PRICES, pairs).select(finance.guarded_return(F.col("start"), F.col("end")))
@@ -80,6 +86,7 @@ def test_returns_equal_the_exact_value_rounded(spark, cases):
     ("model", "values"),
     [
         (macro.policy_rate_daily, [2]),
+        (macro.policy_rate_daily, [9000]),
         (macro.inflation_monthly, [-100] + [1] * 11),
         (macro.inflation_monthly, [99] * 12),
         (macro.fx_daily, [0, 5]),
@@ -102,10 +109,16 @@ def assert_numbers_read_exactly(spark, texts):
 
 
 def test_extreme_spellings_of_numbers(spark):
-    texts = ["0e999", "-0.0E+99999999", "1e-999999999", "1e999999999", "1e2147483647", "1e-00000001"]
-    texts += ["0." + "9" * 60, "9" * 60 + "e-60", "99999999999999.9999999999999999e-14", "1\n", "1\n1"]
+    texts = [
+        "0e999", "-0.0E+99999999", "1e-999999999", "1e999999999", "1e2147483647", "1e-00000001"
+    ]
+    texts += [
+        "0." + "9" * 60, "9" * 60 + "e-60", "99999999999999.9999999999999999e-14", "1\n", "1\n1"
+    ]
     texts += ["0" * 60 + "7", "1" + "0" * 60, "-2147483648.9", "1e9", "1d", "1f", "٣", "e5", "1e"]
-    assert_numbers_read_exactly(spark, [*texts, "0.0000004" + "9" * 50, "Infinity", "--1", "1000.0"])
+    assert_numbers_read_exactly(
+        spark, [*texts, "0.0000004" + "9" * 50, "Infinity", "--1", "1000.0"]
+    )
 
 
 @in_batches

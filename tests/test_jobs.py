@@ -22,7 +22,7 @@ from macrofund.quality.freshness import RULES, grade_freshness
 from macrofund.quality.suite import run_data_tests
 from macrofund.sources.series import benchmark_catalog, feed_source
 from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS
-from tests.builders import archive, arrow_table, csv_bytes, input_frame, report
+from tests.builders import archive, arrow_table, csv_bytes, input_frame, report, zip_bytes
 from tests.comparison import assert_matches_definition, assert_same_rows, tuples
 
 TODAY = date(2025, 2, 5)
@@ -30,10 +30,14 @@ RUN_AT = datetime(2025, 2, 5, 3)
 
 
 def test_a_second_series_load_on_the_same_day_adds_nothing(spark, warehouse):
-    answers = [("2025-02-03", 0.04), ("2025-02-04", None), ("2025-02-05", 0.05), ("2025-02-06", 0.06)]
+    answers = [
+        ("2025-02-03", 0.04), ("2025-02-04", None), ("2025-02-05", 0.05), ("2025-02-06", 0.06)
+    ]
     feed = [{"series_code": 11, "observed_at": day, "valor": value} for day, value in answers]
     source = feed_source(input_frame(spark, "series_feed", feed))
-    added = [ingest_series(warehouse, benchmark_catalog(spark), source, TODAY, RUN_AT) for _ in "12"]
+    added = [
+        ingest_series(warehouse, benchmark_catalog(spark), source, TODAY, RUN_AT) for _ in "12"
+    ]
     assert [rows.count() for rows in added] == [2, 0]
     audit = warehouse.table(OBSERVATIONS).read().select("loaded_on", "ingested_at", "source_api")
     assert tuples(audit) == [(TODAY, RUN_AT, "BCB_SGS")] * 2
@@ -49,7 +53,11 @@ def test_registry_files_are_reported_and_merging_again_changes_nothing(spark, wa
     status = ingest_registry(warehouse, files).drop("checked_at", "source_url")
     assert_same_rows(
         status,
-        [(1, "ok", 2, 1, 0, None), (2, "rejected", 2, 0, 1, "dt_reg: bad_date"), (3, "empty", 0, 0, 0, None)],
+        [
+            (1, "ok", 2, 1, 0, None),
+            (2, "rejected", 2, 0, 1, "dt_reg: bad_date"),
+            (3, "empty", 0, 0, 0, None),
+        ],
     )
     merged = warehouse.table(REGISTRY).read()
     assert tuples(merged.select("cnpj_fundo", "gestor")) == [("a", "Gestão")]
@@ -60,7 +68,9 @@ def test_registry_files_are_reported_and_merging_again_changes_nothing(spark, wa
 
 def test_a_month_without_loadable_records_writes_nothing_but_is_reported(spark, warehouse, caplog):
     delivered = [archive("202501"), archive("202501", "FI;a;2025-01-02;1", "FI;a;2025-01-03;1e30")]
-    archives = input_frame(spark, "report_archives", [*delivered, archive("202412", "FI;a;2024-12-02")])
+    archives = input_frame(
+        spark, "report_archives", [*delivered, archive("202412", "FI;a;2024-12-02")]
+    )
     assert ingest_previous_month(warehouse, archives, TODAY).reports.offered == 0
     assert not warehouse.table(REPORTS).exists()
     audit = warehouse.table(ARCHIVE_LOADS).read().select("archive_id", "status", "records")
@@ -78,6 +88,17 @@ def test_backfilling_year_by_year_and_again_equals_one_backfill(spark, warehouse
     assert_same_rows(warehouse.table(REPORTS).read(), tuples(at_once.table(REPORTS).read()))
 
 
+def test_a_backfill_can_read_every_member_of_a_yearly_archive(spark, warehouse):
+    members = {
+        "01.csv": csv_bytes("CNPJ_FUNDO;DT_COMPTC;VL_QUOTA", "b;2020-01-31;1", "a;2020-01-31;2"),
+        "02.csv": csv_bytes("VL_QUOTA;DT_COMPTC;CNPJ_FUNDO", "9;2020-01-31;a", "3;2020-02-03;a"),
+    }
+    archives = input_frame(spark, "report_archives", [archive("2020", content=zip_bytes(members))])
+    load = backfill_reports(warehouse, archives, 2020, 2020, TODAY, every_member=True)
+    assert_same_rows(load.reports.added.select("vl_quota"), [(1,), (2,), (3,)])
+    assert tuples(load.archives.select("status", "csv_members", "records")) == [("ok", 2, 4)]
+
+
 def test_rejected_lines_are_quarantined_unchanged_and_once(spark, warehouse):
     rows = [report("a", "2024-01-02"), report("\xa0", "never", "1,5"), report(" b ", "2024-02-30")]
     for _ in range(2):
@@ -102,13 +123,17 @@ def test_a_failed_model_stops_its_dependants_and_a_restart_completes(spark, ware
 
     with pytest.raises(Exception, match="BY_ZERO"):
         refresh_layers(warehouse, with_zero_rates)
-    assert set(MODELS) - built(warehouse) == {"fx_daily", "macro_monthly", "macro_daily", "fund_monthly"}
+    assert set(MODELS) - built(warehouse) == {
+        "fx_daily", "macro_monthly", "macro_daily", "fund_monthly"
+    }
     refresh_layers(warehouse, data.bronze)
     assert_matches_definition(summarize_layers(warehouse), odd, "refresh_layers")
 
 
 def test_a_refresh_can_be_limited_to_a_domain_or_a_layer(spark, warehouse, odd):
-    refresh_layers(warehouse, Dataset(spark, odd).bronze, domain="funds", layer="silver", run_at=RUN_AT)
+    refresh_layers(
+        warehouse, Dataset(spark, odd).bronze, domain="funds", layer="silver", run_at=RUN_AT
+    )
     assert built(warehouse) == {"active_funds", "fund_reports"}
     assert MODELS["active_funds"].read(warehouse).first().transformed_at == RUN_AT
     with pytest.raises(LookupError, match="macro_monthly"):
@@ -132,7 +157,9 @@ def test_only_a_full_refresh_reaches_behind_the_lookback(spark, warehouse):
 def test_each_kind_of_data_test_catches_a_planted_fault(spark):
     fund = {"cnpj_fundo": "a", "tp_fundo": "FI", "denom_social": "A", "sit": "LIQUIDAÇÃO"}
     planted = {
-        "active_funds": [fund, fund | {"sit": "liquidação", "fundo_exclusivo": "X", "tp_fundo": None}],
+        "active_funds": [
+            fund, fund | {"sit": "liquidação", "fundo_exclusivo": "X", "tp_fundo": None}
+        ],
         "fund_daily": [report("a", TODAY), report("b", TODAY), report("b", "2024-01-02")],
     }
 

@@ -21,9 +21,13 @@ SPLIT = date(2024, 1, 1)
 def profiles_by_year(folder) -> dict[int, pd.DataFrame]:
     months = defined_result(folder, "fund_monthly").to_pandas()
     dates = pd.to_datetime(months["ano_mes"]).dt
-    months = months.assign(year=dates.year, month=dates.month).astype({"rentabilidade_mes_pct": float})
+    months = months.assign(year=dates.year, month=dates.month).astype(
+        {"rentabilidade_mes_pct": float}
+    )
     usable = months[months["rentabilidade_mes_pct"].between(-100, 500)]
-    table = usable.pivot(index=["year", "cnpj_fundo"], columns="month", values="rentabilidade_mes_pct")
+    table = usable.pivot(
+        index=["year", "cnpj_fundo"], columns="month", values="rentabilidade_mes_pct"
+    )
     return {year: rows.droplevel("year") for year, rows in table.dropna().groupby("year")}
 
 
@@ -58,14 +62,21 @@ def test_style_clusters_are_stable_around_their_means(spark, folder):
 
 def test_betas_are_recovered_and_null_when_a_factor_is_constant(spark):
     chance = random.Random(1)
-    days = [(SPLIT + timedelta(days=n), chance.randrange(-99, 99), chance.randrange(-9, 9)) for n in range(130)]
+    days = [
+        (SPLIT + timedelta(days=n), chance.randrange(-99, 99), chance.randrange(-9, 9))
+        for n in range(130)
+    ]
     days = [(day, market, 2 if n < 60 else dollar) for n, (day, market, dollar) in enumerate(days)]
     rows = [(f"index {n}", day, market) for day, market, _ in days for n in range(5)]
     rows += [("mixed", day, 1 + market / 2 - 3 * dollar) for day, market, dollar in days]
     rows += [("early", day, market) for day, market, _ in days[:60]]
     rows += [("brief", day, market) for day, market, _ in days[-59:]]
-    daily = frame(spark, "cnpj_fundo string, dt_comptc date, rentabilidade_diaria_pct decimal(20,6)", rows)
-    fx = frame(spark, "date date, variacao_diaria_pct decimal(8,4)", [(d, dollar) for d, _, dollar in days])
+    daily = frame(
+        spark, "cnpj_fundo string, dt_comptc date, rentabilidade_diaria_pct decimal(20,6)", rows
+    )
+    fx = frame(
+        spark, "date date, variacao_diaria_pct decimal(8,4)", [(d, dollar) for d, _, dollar in days]
+    )
     fits = exposures.factor_betas(daily, fx).where("cnpj_fundo NOT LIKE 'index%'")
     assert_same_rows(fits, [("mixed", 130, 1.0, 0.5, -3.0), ("early", 60, None, None, None)])
 
@@ -95,12 +106,12 @@ def test_a_prediction_ignores_its_own_month_and_later_ones(spark, odd):
     data = Dataset(spark, odd)
     months = data.with_benchmarks(data.monthly_returns())
     june = date(2024, 6, 1)
-    flipped = F.when(F.col("ano_mes") >= june, -F.col("alpha_selic")).otherwise(F.col("alpha_selic"))
+    flipped = F.col("alpha_selic") * F.when(F.col("ano_mes") >= june, -1).otherwise(1)
     honest, tampered = (
-        outperformance.predict_beating_rate(rows, SPLIT).where(F.col("ano_mes") <= june).drop("beat")
+        outperformance.predict_beating_rate(rows, SPLIT).where(F.col("ano_mes") <= june)
         for rows in (months, months.withColumn("alpha_selic", flipped))
     )
-    assert_same_rows(tampered, tuples(honest))
+    assert_same_rows(tampered.drop("beat"), tuples(honest.drop("beat")))
 
 
 def test_without_training_cases_the_chance_is_even(spark):
@@ -118,7 +129,9 @@ def inflation_history(folder) -> pd.DataFrame:
 def test_series_with_enough_history_get_twelve_finite_forecasts(spark, folder):
     sizes = inflation_history(folder).groupby("series_code").size()
     actual = {row[:2]: row[2] for row in tuples(defined_result(folder, "clean_observations"))}
-    wanted = [(code, SPLIT.replace(month=n)) for code in sizes[sizes >= 60].index for n in range(1, 13)]
+    wanted = [
+        (code, SPLIT.replace(month=n)) for code in sizes[sizes >= 60].index for n in range(1, 13)
+    ]
     found = QUERIES["forecast_inflation"](spark, folder).toArrow()
     assert_same_rows(found.drop_columns("forecast"), [(*key, actual.get(key)) for key in wanted])
     assert wanted and all(map(math.isfinite, found["forecast"].to_pylist()))
@@ -126,7 +139,8 @@ def test_series_with_enough_history_get_twelve_finite_forecasts(spark, folder):
 
 def test_forecasts_beat_the_history_mean_on_the_held_out_year(spark, sample):
     means = inflation_history(sample).groupby("series_code")["valor"].mean()
-    found = QUERIES["forecast_inflation"](spark, sample).toPandas().dropna().astype({"actual": float})
+    found = QUERIES["forecast_inflation"](spark, sample).toPandas()
+    found = found.dropna().astype({"actual": float})
     baseline = (found["series_code"].map(means) - found["actual"]).abs().mean()
     assert (found["forecast"] - found["actual"]).abs().mean() <= 0.9 * baseline
 
@@ -148,7 +162,9 @@ def test_planted_errors_are_flagged_with_their_reason_and_little_else(spark):
         for n in range(300):
             move, paid_in = math.exp(chance.gauss(0.0004, swing)), chance.lognormvariate(9, 0.7)
             price, assets = price * move, assets * move * (0.6 if n == 200 else 1) + paid_in
-            amounts = {"vl_patrim_liq": f"{assets:.2f}", "captc_dia": f"{paid_in:.2f}", "resg_dia": 0}
+            amounts = {
+                "vl_patrim_liq": f"{assets:.2f}", "captc_dia": f"{paid_in:.2f}", "resg_dia": 0
+            }
             days.append(report(fund, SPLIT + timedelta(days=n), f"{price:.8f}", **amounts))
         errors = {
             0: ("price", {"vl_quota": "0.01"}),

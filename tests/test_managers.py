@@ -20,18 +20,32 @@ def canonical_names(matches) -> dict[str, str]:
 def test_spellings_merge_unless_their_ids_or_numbers_differ(spark):
     # The firms and their ids are made up.
     main = "AURORA GESTÃO LTDA"
-    same_firm = [("Aurora  Gestao Ltda.", "1"), ("AURORA GESTÃO LTDA", None), ("AURRA GESTÃO LTD", "1")]
+    same_firm = [
+        ("Aurora  Gestao Ltda.", "1"), ("AURORA GESTÃO LTDA", None), ("AURRA GESTÃO LTD", "1")
+    ]
     same_firm += [("AUROAR GESTÃO LTDA", None), ("AURORA GESTÃO LTDAA", "")]
-    apart = [("AURORO GESTÃO LTDA", "2"), ("BOREAL CAPITAL", "1"), ("CASA 1", None), ("CASA 2", None), ("", None)]
+    apart = [
+        ("AURORO GESTÃO LTDA", "2"),
+        ("BOREAL CAPITAL", "1"),
+        ("CASA 1", None),
+        ("CASA 2", None),
+        ("", None),
+    ]
     rows = [(main, "1")] * 3 + same_firm + apart + [(None, "1")]
-    found = canonical_names(match_manager_names(frame(spark, "gestor string, cpf_cnpj_gestor string", rows)))
-    assert found == {main: main} | {name: main for name, _ in same_firm} | {name: name for name, _ in apart}
+    found = canonical_names(
+        match_manager_names(frame(spark, "gestor string, cpf_cnpj_gestor string", rows))
+    )
+    assert found == {main: main} | {name: main for name, _ in same_firm} | {
+        name: name for name, _ in apart
+    }
 
 
 def test_names_alone_recover_the_firms_whose_ids_are_held_out(spark, sample):
     registry = read_input(spark, sample, "fund_registry")
     found = canonical_names(match_manager_names(registry.withColumn("cpf_cnpj_gestor", F.lit(""))))
-    known = pd.DataFrame(tuples(registry.select("gestor", "cpf_cnpj_gestor").dropna()), columns=["name", "id"])
+    known = pd.DataFrame(
+        tuples(registry.select("gestor", "cpf_cnpj_gestor").dropna()), columns=["name", "id"]
+    )
     known["firm"] = known["name"].map(found)
     assert known["name"].nunique() > known["id"].nunique()
     assert known["firm"].nunique() == known["id"].nunique() == known.groupby(["firm", "id"]).ngroups
@@ -40,6 +54,10 @@ def test_names_alone_recover_the_firms_whose_ids_are_held_out(spark, sample):
 def test_firms_rank_as_managers_would_in_a_corrected_registry(spark, folder, tmp_path):
     names = canonical_names(QUERIES["manager_name_matching"](spark, folder))
     tables = {name: input_rows(folder, name) for name in ("daily_reports", *BENCHMARK_VALUES)}
-    registry = [row | {"gestor": names.get(row["gestor"])} for row in input_rows(folder, "fund_registry")]
+    registry = [
+        row | {"gestor": names.get(row["gestor"])} for row in input_rows(folder, "fund_registry")
+    ]
     corrected = write_inputs(tmp_path, {**tables, "fund_registry": registry})
-    assert_matches_definition(QUERIES["top_manager_firms"](spark, folder), corrected, "top_managers")
+    assert_matches_definition(
+        QUERIES["top_manager_firms"](spark, folder), corrected, "top_managers"
+    )

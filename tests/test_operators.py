@@ -101,14 +101,20 @@ def test_neighbours_are_exact_however_space_is_cut(spark, cell_size):
         2: chance.normal(size=(3, 4)),
         3: np.ones((1, 4)),
     }
-    rows = [(g, f"{n:04d}", list(v)) for g, vectors in groups.items() for n, v in enumerate(vectors)]
+    rows = [
+        (g, f"{n:04d}", list(v)) for g, vectors in groups.items() for n, v in enumerate(vectors)
+    ]
     found = nearest_neighbours(frame(spark, POINTS, rows), 4, 5, cell_size)
 
     expected = []
     for group, vectors in groups.items():
         for n, vector in enumerate(vectors):
-            others = sorted((d, m) for m, d in enumerate(np.linalg.norm(vectors - vector, axis=1)) if m != n)
-            expected += [(group, f"{n:04d}", f"{m:04d}", r, d) for r, (d, m) in enumerate(others[:5], 1)]
+            others = sorted(
+                (d, m) for m, d in enumerate(np.linalg.norm(vectors - vector, axis=1)) if m != n
+            )
+            expected += [
+                (group, f"{n:04d}", f"{m:04d}", r, d) for r, (d, m) in enumerate(others[:5], 1)
+            ]
     assert_same_rows(found, expected)
 
 

@@ -36,7 +36,9 @@ def shuffle_keys(text: str) -> list[str]:
 
 def test_resent_reports_are_dropped_before_the_shuffle(large, sample, plan):
     text = plan(Dataset(large, sample).reports())
-    assert re.search(r"Exchange hashpartitioning\(cnpj_fundo, dt_comptc.*\n.*GroupLimit.*Partial", text)
+    assert re.search(
+        r"Exchange hashpartitioning\(cnpj_fundo, dt_comptc.*\n.*GroupLimit.*Partial", text
+    )
 
 
 @pytest.mark.parametrize("name", ["fund_daily", "fund_monthly"])
@@ -53,12 +55,14 @@ def test_gold_tables_shuffle_the_silver_reports_once(large, sample, plan, name):
     "name", ["fund_risk", "max_drawdown", "money_weighted_return", "report_anomaly_scores"]
 )
 def test_all_steps_per_fund_share_one_shuffle(large, sample, plan, name):
-    assert shuffle_keys(plan(QUERIES[name](large, sample))) == ["cnpj_fundo", "cnpj_fundo, dt_comptc"]
+    assert shuffle_keys(plan(QUERIES[name](large, sample))) == [
+        "cnpj_fundo", "cnpj_fundo, dt_comptc"
+    ]
 
 
 def test_the_headline_reads_four_columns_and_never_shuffles_daily_rows(large, sample, plan):
     text = plan(QUERIES["share_beating_rate"](large, sample))
-    assert "struct<report_id:bigint,cnpj_fundo:string,dt_comptc:date,vl_quota:decimal(22,8)>" in text
+    assert "<report_id:bigint,cnpj_fundo:string,dt_comptc:date,vl_quota:decimal(22,8)>" in text
     assert not any("dt_comptc" in keys for keys in shuffle_keys(text))
 
 

@@ -29,13 +29,17 @@ def test_any_fields_survive_a_round_trip_however_files_are_cut(spark, files, blo
         csv.writer(text, delimiter=";").writerows([["SIT", "CNPJ_FUNDO", "GESTOR"], *rows])
         return {"content": text.getvalue().encode("latin-1")}
 
-    scanned = scan_registry_files(input_frame(spark, "registry_files", map(written, files)), block_bytes)
+    scanned = scan_registry_files(
+        input_frame(spark, "registry_files", map(written, files)), block_bytes
+    )
     expected = [
         (file_id, line_no, *(field or None for field in fields))
         for file_id, rows in enumerate(files, 1)
         for line_no, fields in enumerate(rows, 1)
     ]
-    found = scanned.dropna(subset="line_no").select("file_id", "line_no", "sit", "cnpj_fundo", "gestor")
+    found = scanned.dropna(subset="line_no").select(
+        "file_id", "line_no", "sit", "cnpj_fundo", "gestor"
+    )
     assert_same_rows(found, expected)
 
 
@@ -91,8 +95,12 @@ def test_each_series_is_backfilled_topped_up_or_skipped(spark):
     ]
     entries = [(code, case[0], "2000-01-01") for code, case in enumerate(cases)]
     catalog = frame(spark, "series_code int, frequency string, start_date date", entries)
-    stored = frame(spark, "series_code int, date date", [(n, c[1]) for n, c in enumerate(cases) if c[1]])
-    expected = [(code, action, start, start and today) for code, (*_, action, start) in enumerate(cases)]
+    stored = frame(
+        spark, "series_code int, date date", [(n, c[1]) for n, c in enumerate(cases) if c[1]]
+    )
+    expected = [
+        (code, action, start, start and today) for code, (*_, action, start) in enumerate(cases)
+    ]
     assert_same_rows(series.load_ranges(catalog, stored, today).drop("last_date"), expected)
 
 
@@ -113,9 +121,17 @@ def test_a_remote_source_is_asked_one_chunk_at_a_time(spark):
     def fetch(code, start, end):
         if (end - start).days > 3650:
             raise ValueError("The range is too long.")
-        return pd.Series(float("nan") if code == 2 else 0.04, pd.date_range(start, end) if code else [])
-
-    ranges = [(0, "2020-01-01", "2020-12-31"), (1, "2000-01-01", "2020-12-31"), (2, "2020-01-01", "2020-01-03")]
-    answers = series.scan_series(frame(spark, RANGES, ranges), series.remote_source(fetch, connections=2))
+        return pd.Series(
+            float("nan") if code == 2 else 0.04, pd.date_range(start, end) if code else []
+        )
+
+    ranges = [
+        (0, "2020-01-01", "2020-12-31"),
+        (1, "2000-01-01", "2020-12-31"),
+        (2, "2020-01-01", "2020-01-03"),
+    ]
+    answers = series.scan_series(
+        frame(spark, RANGES, ranges), series.remote_source(fetch, connections=2)
+    )
     found = answers.groupBy("series_code", "valor").count()
     assert_same_rows(found, [(1, 0.04, 7671), (2, None, 3)])

@@ -9,13 +9,15 @@ from pyspark.sql import functions as F
 from macrofund.schemas import DATE, INT, TEXT, columns
 from macrofund.storage.database import SETTINGS_PREFIX, Database
 from macrofund.storage.merges import insert_if_absent, merge_lookback, upsert
-from macrofund.storage.scratch import materialize
+from macrofund.storage.scratch import materialize, scratch_block, scratch_folder
 from macrofund.storage.table import TableSpec, by_month
 from macrofund.storage.year_ranges import REPORTS_BY_RANGE, UNPLACED_REPORTS, write_by_range
 from tests.builders import frame, input_frame, report
 from tests.comparison import assert_same_rows, tuples
 
-SPEC = TableSpec("test", "days", columns(key=TEXT, day=DATE, value=INT), ("key", "day"), by_month("day"))
+SPEC = TableSpec(
+    "test", "days", columns(key=TEXT, day=DATE, value=INT), ("key", "day"), by_month("day")
+)
 STORED = [("a", "2024-01-15", 1), ("a", "2024-03-31", 1), ("b", "2024-03-05", None)]
 
 
@@ -24,7 +26,9 @@ def days(spark, *rows):
 
 
 def failing(rows):
-    return rows.withColumn("value", F.when(F.rand() < 2, F.raise_error(F.lit("disk full"))).cast("int"))
+    return rows.withColumn(
+        "value", F.when(F.rand() < 2, F.raise_error(F.lit("disk full"))).cast("int")
+    )
 
 
 @pytest.fixture
@@ -77,7 +81,12 @@ def test_a_table_can_be_rebuilt_from_itself_while_readers_keep_their_version(tab
 
 def test_the_lookback_takes_thirty_days_and_leaves_other_months_alone(spark, table):
     january = table.read(["2024-01-01"]).inputFiles()
-    source = [("a", "2024-01-15", 9), ("c", "2024-02-29", 9), ("c", "2024-03-01", 9), ("a", "2024-03-31", 9)]
+    source = [
+        ("a", "2024-01-15", 9),
+        ("c", "2024-02-29", 9),
+        ("c", "2024-03-01", 9),
+        ("a", "2024-03-31", 9),
+    ]
     merge_lookback(table, days(spark, *source))
     assert_holds(table, STORED[0], STORED[2], *source[2:])
     assert table.read(["2024-01-01"]).inputFiles() == january
@@ -97,9 +106,21 @@ def test_unused_folders_are_exactly_those_no_longer_read(spark, table):
     assert unused in march and not any(unused in file for file in table.read().inputFiles())
 
 
+def test_compaction_leaves_one_file_per_month_and_the_same_rows(spark, table):
+    added = [(f"new {n}", "2024-03-01", n) for n in range(5)]
+    for row in added:
+        table.append(days(spark, row))
+    january = table.read(["2024-01-01"]).inputFiles()
+    table.compact()
+    assert_holds(table, *STORED, *added)
+    assert len(table.read().inputFiles()) == 2 and january[0] in table.read().inputFiles()
+
+
 def test_year_ranges_skip_earlier_partitions_and_set_other_dates_aside(spark, warehouse):
     dates = ["1999-12-31", "2000-01-01", "2020-12-31", "2021-01-01", "2026-12-31", "2027-01-01"]
-    write_by_range(warehouse, input_frame(spark, "daily_reports", [report("a", day) for day in dates]))
+    write_by_range(
+        warehouse, input_frame(spark, "daily_reports", [report("a", day) for day in dates])
+    )
     table = warehouse.table(REPORTS_BY_RANGE)
     assert table.periods() == ["2021", "2026", "hist"]
     assert table.read_since(date(2020, 12, 31)).count() == 3
@@ -113,10 +134,21 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared.removeprefix("file:") in file for file in files)
 
 
+def test_a_scratch_block_frees_only_what_was_made_in_it(spark):
+    before = scratch_folder(spark, "test")
+    with scratch_block():
+        inside = scratch_folder(spark, "test")
+    assert [Path(uri.removeprefix("file:")).exists() for uri in (before, inside)] == [True, False]
+
+
 def test_publishing_keeps_every_value_and_replaces_the_old_rows(spark):
     ddl = "name string, day date, amount decimal(22,8), count int"
-    rows = [("Ação  ", "2024-02-29", "-99999999999999.99999999", 1), ("x" * 40_000, None, None, None)]
-    published = frame(spark, ddl, [*rows, (None, "2018-11-04", "0.00000001", 0), ("", "2020-01-01", 0, 2)])
+    rows = [
+        ("Ação  ", "2024-02-29", "-99999999999999.99999999", 1), ("x" * 40_000, None, None, None)
+    ]
+    published = frame(
+        spark, ddl, [*rows, (None, "2018-11-04", "0.00000001", 0), ("", "2020-01-01", 0, 2)]
+    )
     database = Database.in_process(spark)
     database.publish(frame(spark, ddl, rows), "app.figures")
     database.publish(published, "app.figures")

@@ -19,7 +19,9 @@ from tests.comparison import assert_matches_definition, assert_same_rows, define
 STREAMS = {
     "stream_fund_daily": (daily.stream_fund_daily, "daily_reports", daily.LIVE_FUND_DAILY),
     "stream_fund_monthly": (totals.stream_fund_monthly, "daily_reports", totals.LIVE_FUND_MONTHLY),
-    "stream_manager_flows": (totals.stream_manager_flows, "daily_reports", totals.LIVE_MANAGER_FLOWS),
+    "stream_manager_flows": (
+        totals.stream_manager_flows, "daily_reports", totals.LIVE_MANAGER_FLOWS
+    ),
     "stream_registry_upsert": (ingest.stream_registry_lines, "registry_lines", REGISTRY),
     "stream_reject_monitor": (ingest.stream_reject_counts, "report_lines", ingest.HOURLY_REJECTS),
 }
@@ -35,7 +37,9 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, warehouse, odd,
         raise OSError("power cut")
 
     def crash_and_resume(rows):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
+        with monkeypatch.context() as patch, pytest.raises(
+            StreamingQueryException, match="power cut"
+        ):
             patch.setattr(Table, "_publish", publish_and_crash)
             stream(warehouse, rows).awaitTermination()
         return stream(warehouse, rows)
@@ -61,7 +65,9 @@ def test_registry_lines_may_arrive_in_any_order(spark, warehouse, odd):
         for name in ("clean_registry_lines", "check_registry_values")
     )
     bad_lines = [line for line in tuples(lines) if line[0] not in with_id - with_problem]
-    assert_same_rows(warehouse.table(ingest.REJECTED_REGISTRY_LINES).read().drop("reason"), bad_lines)
+    assert_same_rows(
+        warehouse.table(ingest.REJECTED_REGISTRY_LINES).read().drop("reason"), bad_lines
+    )
 
 
 def test_a_late_report_repairs_the_next_one_and_rewrites_no_other_month(spark, warehouse):
