@@ -9,13 +9,12 @@ passed over only if it cannot hold a nearer point.
 """
 
 import math
-import operator
 from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from macrofund.storage.scratch import materialize
@@ -50,7 +49,7 @@ def nearest_neighbours(
         found = materialize(found, "nearby")
         enough = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(math.inf)
         radii = found.groupBy(*_POINT).agg(enough.alias("radius"))
-        visits = _cells_in_reach(placed.join(radii, _POINT), levels, dimensions)
+        visits = _cells_in_reach(placed.join(radii, _POINT), levels)
         found = found.unionByName(_search(visits, placed, wanted, cell_size))
 
     answers = _closest(found, wanted).join(seekers, _POINT).select("group", "vector", "nearest")
@@ -104,15 +103,18 @@ def _split_into_cells(
         unplaced = unplaced.join(cells.where(is_full), _CELL).withColumn("cell", half).select(*kept)
 
 
-def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame], dimensions: int) -> DataFrame:
+def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
     """One row for each seeker and each final cell, other than its own, within its radius."""
-    vector, low, high = F.col("vector"), F.col("low"), F.col("high")
-    gaps = [
-        F.greatest(low[a] - vector[a], vector[a] - high[a], F.lit(0.0)) for a in range(dimensions)
-    ]
-    in_reach = F.sqrt(reduce(operator.add, (gap * gap for gap in gaps))) <= F.col("radius")
 
-    visits = seekers.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
+    def gap(value: Column, axis: Column) -> Column:
+        return F.greatest(F.get("low", axis) - value, value - F.get("high", axis), F.lit(0.0))
+
+    squares = F.aggregate(F.transform("vector", gap), F.lit(0.0), lambda total, g: total + g * g)
+    in_reach = F.sqrt(squares) <= F.col("radius")
+
+    # Seekers from sparse cells reach far more cells than others, so they are mixed among the tasks.
+    mixed = seekers.repartition(*_POINT)
+    visits = mixed.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
     for depth, cells in enumerate(levels[1:]):
         parent = F.substring("cell", 1, depth).alias("cell")
         halves = cells.select("group", parent, F.col("cell").alias("half"), "low", "high")
