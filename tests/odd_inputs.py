@@ -45,8 +45,8 @@ def write_inputs(folder: Path, tables: dict[str, list[dict]]) -> str:
     return str(folder)
 
 
-def odd_tables() -> dict[str, list[dict]]:
-    chance = random.Random(7)
+def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
+    chance = random.Random(seed)
     return {
         "daily_reports": _daily_reports(chance),
         "report_lines": _report_lines(

@@ -1,5 +1,6 @@
 """Streams give the same tables whatever the batches, and wherever they are interrupted."""
 
+import os
 from functools import partial
 
 import pytest
@@ -84,7 +85,7 @@ def test_a_late_report_repairs_the_next_one_and_rewrites_no_other_month(spark, w
     assert table.read(untouched).inputFiles() == files
 
 
-def test_a_later_run_reads_only_newly_landed_archives(spark, warehouse, tmp_path):
+def test_a_later_run_reads_only_new_archives_however_old_their_files(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
     deliveries = [
@@ -94,6 +95,8 @@ def test_a_later_run_reads_only_newly_landed_archives(spark, warehouse, tmp_path
     for files in deliveries:
         for name, content in files.items():
             (landing / name).write_bytes(content)
+            if name == "second.zip":
+                os.utime(landing / name, (1e9, 1e9))
         archives = read_delivered(spark.readStream, str(landing), "report_archives")
         ingest.stream_report_archives(warehouse, archives).awaitTermination()
     assert_same_rows(warehouse.table(REPORTS).read().select("vl_quota"), [(1,), (3,)])
