@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from macrofund.dashboards import funds, macro
 from macrofund.dashboards.filters import of_type_and_period
 from macrofund.plans.dataset import Dataset
-from macrofund.plans.funds import months_with_data
+from macrofund.plans.funds import fund_months_between, months_with_data
 
 
 def real_rate_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -66,7 +66,7 @@ def filter_type_and_period(
 ) -> DataFrame:
     """The eligible fund-months of the chosen types and period."""
     data = Dataset(spark, folder)
-    months = data.with_benchmarks(data.fund_months())
+    months = data.with_benchmarks(fund_months_between(data.input("daily_reports"), start, end))
     return funds.fund_month_details(of_type_and_period(months, types, start, end))
 
 

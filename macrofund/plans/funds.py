@@ -5,6 +5,8 @@ reduced to one row per fund and day, or per fund and month. From there on a fund
 rows a year, which is what makes a window per fund safe.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -177,6 +179,20 @@ def fund_months(reports: DataFrame) -> DataFrame:
     return months.withColumn("rentabilidade_mes_pct", monthly_return())
 
 
+def fund_months_between(offered: DataFrame, start: date | None, end: date | None) -> DataFrame:
+    """What `fund_months` gives for the months that hold `start`, `end` and the days between.
+
+    Only those months' reports are settled and summed. Coverage still counts each fund's whole
+    history, which takes just the ids and dates.
+    """
+    day = F.col("dt_comptc")
+    wanted = offered.where(day >= start.replace(day=1)) if start else offered
+    wanted = wanted.where(day <= F.last_day(F.lit(end))) if end else wanted
+    months = rollup_fund_monthly(fund_reports(first_loaded(wanted)))
+    covered = months.join(months_with_data(offered), "cnpj_fundo")
+    return covered.withColumn("rentabilidade_mes_pct", monthly_return())
+
+
 def enrich_with_registry(months: DataFrame, funds: DataFrame) -> DataFrame:
     """Add the manager from the fund list; it is null for funds that are not on it.
 

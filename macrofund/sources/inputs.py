@@ -13,7 +13,7 @@ def read_delivered(reader: DataFrameReader | DataStreamReader, path: str, kind:
     Inputs are Parquet. Archives and registry files are instead the downloaded files themselves,
     unless `path` ends in `.parquet`.
     """
-    # By default a stream ignores a file that is dated over a week before the newest one it has seen.
+    # By default a stream ignores a file dated over a week before the newest one that it has seen.
     reader, schema = reader.option("maxFileAge", "36500d"), INPUTS[kind]
     if "content" in schema.names and not path.rstrip("/").endswith(".parquet"):
         return read_landing_folder(reader, path, position=schema[0].name)

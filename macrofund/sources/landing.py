@@ -6,6 +6,7 @@ packed. A delivery is identified by its position and its `source_url` together.
 """
 
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -39,8 +40,9 @@ def read_landing_folder(
 
 def unpack_deliveries(deliveries: DataFrame, folder: str, file_name: Column) -> None:
     """Write packed deliveries back out as files, from the executors. Null content is left empty."""
-    # Arrow knows Hadoop's S3 connector by its plain scheme.
-    uri = Folder(deliveries.sparkSession, folder).uri().replace("s3a://", "s3://", 1)
+    # Arrow wants the path escaped, and knows Hadoop's S3 connector by its plain scheme.
+    uri = quote(Folder(deliveries.sparkSession, folder).uri(), safe=":/@")
+    uri = uri.replace("s3a://", "s3://", 1)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = pyarrow.fs.FileSystem.from_uri(uri)

@@ -3,12 +3,11 @@
 import logging
 import re
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import suppress
 from dataclasses import dataclass, field
 from typing import Self
 
-from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 
 # Session settings: the prefix, followed by `url`, `user`, `password` or `connections`.
@@ -56,13 +55,16 @@ class Database:
         Readers see either the old rows or the new ones, and a failed write changes nothing.
         """
         staging = f"{_identifier(table)}_{uuid.uuid4().hex[:12]}"
-        self._stage(rows, staging)
-        self._write(rows.limit(0), table, "ignore")
         is_derby = self.url.startswith("jdbc:derby:")
         rename = f"RENAME TABLE {staging}" if is_derby else f"ALTER TABLE {staging} RENAME"
-        with self._transaction() as statement:
-            statement.executeUpdate(f"DROP TABLE {table}")
-            statement.executeUpdate(f"{rename} TO {table.rpartition('.')[2]}")
+        self._write(rows.limit(0), table, "ignore")
+        try:
+            self._stage(rows, staging)
+            self._run_together(f"DROP TABLE {table}", f"{rename} TO {table.rpartition('.')[2]}")
+        except Exception:
+            with suppress(Py4JError):
+                self._run_together(f"DROP TABLE {staging}")
+            raise
 
     def read(self, table: str, split_on: str) -> DataFrame:
         """A table, read in parallel over ranges of one of its date or number columns."""
@@ -99,8 +101,7 @@ class Database:
         writer = rows.write.format("jdbc").options(**self._options(), batchsize=10_000)
         writer.option("dbtable", table).mode(mode).save()
 
-    @contextmanager
-    def _transaction(self) -> Iterator[JavaObject]:
+    def _run_together(self, *statements: str) -> None:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for name, value in self.credentials.items():
@@ -108,7 +109,8 @@ class Database:
         connection = java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield connection.createStatement()
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
             connection.commit()
         except BaseException:
             connection.rollback()

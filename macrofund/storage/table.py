@@ -161,7 +161,8 @@ class Table:
             # Rebalancing splits a large period over many tasks and packs small ones together.
             rows = rows.withColumn(_PERIOD, spec.partitioning.period()).hint("rebalance", _PERIOD)
         rows = rows.sortWithinPartitions(*split_by, *(spec.sorted_by or spec.key))
-        rows.write.partitionBy(*split_by).parquet(f"{self.path}/data/{write}")
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+        writer.partitionBy(*split_by).parquet(f"{self.path}/data/{write}")
         return self._folders_of(write) if spec.partitioning else [write]
 
     def _folders_of(self, write: str) -> list[str]:

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ def test_a_second_series_load_on_the_same_day_adds_nothing(spark, warehouse):
         ingest_series(warehouse, benchmark_catalog(spark), source, TODAY, RUN_AT) for _ in "12"
     ]
     assert [rows.count() for rows in added] == [2, 0]
+    data = Path(warehouse.table(OBSERVATIONS).path, "data")
+    assert len({file.parent for file in data.rglob("*") if file.is_file()}) == 1
     audit = warehouse.table(OBSERVATIONS).read().select("loaded_on", "ingested_at", "source_api")
     assert tuples(audit) == [(TODAY, RUN_AT, "BCB_SGS")] * 2
 

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from macrofund.sources import periods, series
 from macrofund.sources.archives import scan_archives
-from macrofund.sources.landing import read_landing_folder
+from macrofund.sources.landing import read_landing_folder, unpack_deliveries
 from macrofund.sources.registry_files import scan_registry_files
 from tests.builders import archive, frame, input_frame
 from tests.comparison import assert_same_rows, tuples
@@ -54,6 +54,28 @@ def test_one_large_archive_is_parsed_by_many_tasks_and_keeps_its_order(spark):
     assert tuples(summary) == [(5000, 5000, True)]
 
 
+def test_no_damage_to_an_archive_fails_the_job_or_changes_a_record(spark):
+    intact = archive("202401", "FI;a;2024-01-02")["content"]
+    damaged = [intact[:size] for size in range(len(intact))]
+    for at in range(len(intact)):
+        damaged += [intact[:at] + bytes([byte]) + intact[at + 1 :] for byte in (0, 1, 12, 14, 255)]
+    archives = input_frame(spark, "report_archives", [{"content": one} for one in damaged])
+    rows = tuples(scan_archives(archives).select("fault", "cnpj_fundo", "dt_comptc"))
+    assert len(rows) == len(damaged)
+    assert set(rows) <= {
+        (None, "a", "2024-01-02"),
+        ("unreadable", None, None),
+        ("no_csv", None, None),
+    }
+
+
+def test_deliveries_unpack_into_a_folder_with_any_name(spark, tmp_path):
+    folder = tmp_path / "são paulo 100%"
+    files = input_frame(spark, "registry_files", [{"content": b"\xe3;"}])
+    unpack_deliveries(files, str(folder), files["file_id"].cast("string"))
+    assert (folder / "1").read_bytes() == b"\xe3;"
+
+
 def test_landed_files_are_deliveries_in_order_of_arrival(spark, tmp_path):
     for name, arrived in (("z.csv", 1_700_000_000), ("later/a.csv", 1_700_000_060)):
         (tmp_path / name).parent.mkdir(exist_ok=True)
