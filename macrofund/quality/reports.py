@@ -20,12 +20,13 @@ def missing_values(offered: DataFrame) -> DataFrame:
     """Per month and column, how many of the kept reports lack a value, and of how many funds."""
     # Only one flag per value goes through the shuffle that settles resent days.
     flags = [F.col(name).isNull().alias(name) for name in REPORT_VALUES]
+    # Complete reports need no fund, so each task folds them into a single row per month.
+    failing_fund = F.when(F.greatest(*REPORT_VALUES), F.col("cnpj_fundo"))
+    failures = [F.count_if(name).alias(name) for name in REPORT_VALUES]
     fund_months = (
         first_loaded(offered.select("report_id", *REPORT_KEY, *flags))
-        .groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes"))
-        .agg(
-            F.count("*").alias("reports"), *(F.count_if(name).alias(name) for name in REPORT_VALUES)
-        )
+        .groupBy(failing_fund.alias("cnpj_fundo"), month_start("dt_comptc").alias("ano_mes"))
+        .agg(F.count("*").alias("reports"), *failures)
     )
     per_column = [
         F.struct(

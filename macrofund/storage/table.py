@@ -102,7 +102,7 @@ class Table:
         self._publish(version + 1, self._write(rows))
 
     def append(self, rows: DataFrame) -> DataFrame:
-        """Add `rows`, and return them as read back. No rows make no new version."""
+        """Add `rows`, and return them as read back. If no file is written, no version is made."""
         version, folders = self._current()
         written = self._write(rows)
         if written:

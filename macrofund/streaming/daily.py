@@ -12,11 +12,14 @@ from macrofund.functions.dates import month_start
 from macrofund.operators.dedupe import keep_first
 from macrofund.plans.funds import first_loaded, fund_daily, fund_history, fund_reports
 from macrofund.plans.models import MODELS
-from macrofund.schemas import FLAG, REPORT_KEY, columns
+from macrofund.schemas import FLAG, REPORT_FIELDS, REPORT_KEY, columns
 from macrofund.storage.table import Table, TableSpec, by_month
 from macrofund.storage.warehouse import Warehouse
 from macrofund.streaming.runner import start_stream
 
+# The columns of the offered reports that the stream reads.
+DAY_INPUTS = ("report_id", *REPORT_FIELDS)
+
 _GOLD_COLUMNS = [f for f in MODELS["fund_daily"].spec.schema if f.name != "transformed_at"]
 
 # `is_close` marks a fund's last report of a month. Files are sorted by it, so a read of the closes
@@ -35,7 +38,7 @@ def stream_fund_daily(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep the live table of daily returns equal to the gold one."""
-    needed = offered.drop("ingested_at", "source_url")
+    needed = offered.select(*DAY_INPUTS)
     add_batch = partial(add_days, warehouse.table(LIVE_FUND_DAILY))
     return start_stream(warehouse, "fund_daily", needed, add_batch, every)
 

@@ -44,7 +44,7 @@ def stream_reject_monitor(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fund_daily(spark: SparkSession, folder: str) -> DataFrame:
     """The daily fund returns after all reports have arrived."""
     warehouse = Warehouse.temporary(spark)
-    offered = read_input(spark, folder, "daily_reports")
+    offered = read_input(spark, folder, "daily_reports").select(*daily.DAY_INPUTS)
     replay(offered, "report_id", partial(daily.stream_fund_daily, warehouse))
     return warehouse.table(daily.LIVE_FUND_DAILY).read().drop("is_close")
 
@@ -52,7 +52,7 @@ def stream_fund_daily(spark: SparkSession, folder: str) -> DataFrame:
 def stream_fund_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """Each fund's monthly return, net flow and mean size after all reports have arrived."""
     warehouse = Warehouse.temporary(spark)
-    offered = read_input(spark, folder, "daily_reports")
+    offered = read_input(spark, folder, "daily_reports").select(*totals.MONTH_INPUTS)
     replay(offered, "report_id", partial(totals.stream_fund_monthly, warehouse))
     return warehouse.table(totals.LIVE_FUND_MONTHLY).read().select(*totals.MONTH_FIGURES)
 
@@ -61,6 +61,6 @@ def stream_manager_flows(spark: SparkSession, folder: str) -> DataFrame:
     """Each manager's weekly net flow after all reports have arrived."""
     warehouse = Warehouse.temporary(spark)
     adopt_registry(warehouse, Dataset(spark, folder))
-    offered = read_input(spark, folder, "daily_reports")
+    offered = read_input(spark, folder, "daily_reports").select(*totals.FLOW_INPUTS)
     replay(offered, "report_id", partial(totals.stream_manager_flows, warehouse))
     return warehouse.table(totals.LIVE_MANAGER_FLOWS).read()

@@ -23,7 +23,10 @@ from macrofund.storage.warehouse import REGISTRY, Warehouse
 from macrofund.streaming.runner import start_stream
 
 _TOTAL = DecimalType(33, 6)
-_FLOW_COLUMNS = ("report_id", "cnpj_fundo", "dt_comptc", "captc_dia", "resg_dia")
+
+# The columns of the offered reports that each stream reads.
+FLOW_INPUTS = ("report_id", "cnpj_fundo", "dt_comptc", "captc_dia", "resg_dia")
+MONTH_INPUTS = (*FLOW_INPUTS, "vl_quota", "vl_patrim_liq")
 
 MONTH_FIGURES = {
     "cnpj_fundo": TEXT,
@@ -69,7 +72,7 @@ def stream_fund_monthly(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each fund's month-to-date return, net flow and mean size current."""
-    needed = offered.select(*_FLOW_COLUMNS, "vl_quota", "vl_patrim_liq")
+    needed = offered.select(*MONTH_INPUTS)
     add_batch = partial(add_to_months, warehouse.table(LIVE_FUND_MONTHLY))
     return start_stream(warehouse, "fund_monthly", needed, add_batch, every)
 
@@ -78,7 +81,7 @@ def stream_manager_flows(
     warehouse: Warehouse, offered: DataFrame, every: str | None = None
 ) -> StreamingQuery:
     """Keep each manager's weekly net flow current."""
-    needed = offered.select(*_FLOW_COLUMNS)
+    needed = offered.select(*FLOW_INPUTS)
     return start_stream(warehouse, "manager_flows", needed, partial(add_to_weeks, warehouse), every)
 
 

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from macrofund.jobs.refresh import refresh_layers, summarize_layers
@@ -18,10 +19,12 @@ from macrofund.jobs.reports import (
 )
 from macrofund.jobs.series import ingest_series
 from macrofund.plans.dataset import Dataset
+from macrofund.plans.funds import first_loaded
 from macrofund.plans.models import MODELS
 from macrofund.quality.freshness import RULES, grade_freshness
 from macrofund.quality.suite import run_data_tests
 from macrofund.sources.series import benchmark_catalog, feed_source
+from macrofund.storage.scratch import materialize
 from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS
 from tests.builders import archive, arrow_table, csv_bytes, input_frame, report, zip_bytes
 from tests.comparison import assert_matches_definition, assert_same_rows, tuples
@@ -91,6 +94,20 @@ def test_backfilling_year_by_year_and_again_equals_one_backfill(spark, warehouse
     assert_same_rows(warehouse.table(REPORTS).read(), tuples(at_once.table(REPORTS).read()))
 
 
+def test_tasks_that_die_halfway_lose_and_double_nothing(spark, warehouse, odd):
+    def die_after_the_first_batch(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    offered = Dataset(spark, odd).input("daily_reports")
+    unreliable = offered.mapInArrow(die_after_the_first_batch, offered.schema)
+    silver = MODELS["fund_reports"]
+    silver.store(warehouse, silver.build(first_loaded(materialize(unreliable, "test"))))
+    assert_matches_definition(silver.read(warehouse).drop("transformed_at"), odd, "fund_reports")
+
+
 def test_a_backfill_can_read_every_member_of_a_yearly_archive(spark, warehouse):
     members = {
         "01.csv": csv_bytes("CNPJ_FUNDO;DT_COMPTC;VL_QUOTA", "b;2020-01-31;1", "a;2020-01-31;2"),
