@@ -11,6 +11,8 @@ from macrofund.storage.scratch import materialize
 # Two names under one tax id are the same firm's if at most this share of their letters differs.
 MAX_EDIT_SHARE = 0.2
 
+_ANY_ID = "*"
+
 # The accented letters of the Latin alphabet, and the plain ones that they are built on.
 _ACCENTED = "".join(filter(unicodedata.decomposition, map(chr, range(0xC0, 0x180))))
 _PLAIN = "".join(unicodedata.normalize("NFKD", letter)[0] for letter in _ACCENTED)
@@ -54,10 +56,13 @@ def plain_name(name: Column) -> Column:
 def match_manager_names(registry: DataFrame) -> DataFrame:
     """Each spelling of a manager's name, with its firm's most used one as `canonical_gestor`.
 
-    Spellings with the same plain name are one firm. Beyond that, a name filed under a tax id joins
-    the id's main name if the two are alike, and a name without any id joins the best established
-    name that is one typo away. Names under different ids are never merged, however alike they are.
-    Each name is compared with the leader of its blocks only, never with all other members.
+    Spellings with the same plain name are one firm. A plain name also joins
+
+    - the main name under its tax id, if the two are alike;
+    - the best established name that is one typo away, under its own id or, lacking one, any id.
+
+    So plain names under different ids are never merged, however alike they are. Each name is
+    compared with the leaders of its blocks only, never with all their members.
     """
     tax_id = F.nullif(plain_name(F.col("cpf_cnpj_gestor")), F.lit(""))
     filings = (
@@ -117,17 +122,22 @@ def _links_within_ids(names: DataFrame) -> DataFrame:
 def _links_by_typo(names: DataFrame) -> DataFrame:
     """Names one typo apart are equal once each loses at most one letter. Digits are no typos."""
     name, cut = F.col("name"), F.col("cut")
+    own_scope = F.coalesce("tax_id", F.lit(_ANY_ID))
+    all_scopes = F.array_distinct(F.array(own_scope, F.lit(_ANY_ID)))
     variants = (
         names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
         .where(~name.substr(cut, F.lit(1)).rlike("[0-9]"))
         .withColumn("variant", F.overlay(name, F.lit(""), cut, 1))
     )
-    leaders = variants.groupBy("variant").agg(
-        F.max("standing").alias("best"), F.count("*").alias("names")
+    leaders = (
+        variants.withColumn("scope", F.explode(all_scopes))
+        .groupBy("scope", "variant")
+        .agg(F.max("standing").alias("best"), F.count("*").alias("names"))
+        .where("names > 1")
     )
     return (
-        variants.where(F.col("tax_id").isNull())
-        .join(materialize(leaders.where("names > 1"), "leaders"), "variant")
+        variants.withColumn("scope", own_scope)
+        .join(materialize(leaders, "leaders"), ["scope", "variant"])
         .groupBy("name")
         .agg(F.max("best")["name"].alias("leader"))
     )

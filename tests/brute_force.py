@@ -74,7 +74,8 @@ def open_archive(content: bytes | None) -> dict:
     header, records = read_csv(files[members[0]])
     headings = {name: name.upper() for name in REPORT_FIELDS}
     if "CNPJ_FUNDO_CLASSE" in header:
-        headings |= {"cnpj_fundo": "CNPJ_FUNDO_CLASSE", "tp_fundo": "TP_FUNDO_CLASSE"}
+        headings["cnpj_fundo"] = "CNPJ_FUNDO_CLASSE"
+        headings["tp_fundo"] = "TP_FUNDO_CLASSE" if "TP_FUNDO_CLASSE" in header else "TP_FUNDO"
     records = [
         {name: r.get(heading) or None for name, heading in headings.items()} for r in records
     ]

@@ -146,6 +146,7 @@ def _archives(chance: random.Random) -> list[dict]:
         archive("202305", "FI;N8;2024-01-02;1", "FI;;2024-01-03;1e40"),
         archive("202306", "FI;N8", header="TP_FUNDO;CNPJ_FUNDO"),
         archive("202307", "FI;N8;2024-03-04", header="TP_FUNDO_CLASSE;CNPJ_FUNDO;DT_COMPTC"),
+        archive("202307", "FI;N8;2024-03-05", header="TP_FUNDO;CNPJ_FUNDO_CLASSE;DT_COMPTC"),
         archive("202308"),
         archive(
             "202309", *records(old), source_url="https://files.invalid/inf_diario_fi_202309.zip.bak"

@@ -40,6 +40,13 @@ def test_spellings_merge_unless_their_ids_or_numbers_differ(spark):
     }
 
 
+def test_a_typo_in_a_former_name_joins_that_name(spark):
+    rows = [("AURORA", "1")] * 3 + [("BOREAL", "1")] * 2 + [("BORAL", "1"), ("BOREA", "2")]
+    registry = frame(spark, "gestor string, cpf_cnpj_gestor string", rows)
+    found = canonical_names(match_manager_names(registry))
+    assert found == {"AURORA": "AURORA", "BOREAL": "BOREAL", "BORAL": "BOREAL", "BOREA": "BOREA"}
+
+
 def test_names_alone_recover_the_firms_whose_ids_are_held_out(spark, sample):
     registry = read_input(spark, sample, "fund_registry")
     found = canonical_names(match_manager_names(registry.withColumn("cpf_cnpj_gestor", F.lit(""))))
