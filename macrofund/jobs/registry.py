@@ -11,7 +11,7 @@ from macrofund.functions.dates import run_time
 from macrofund.operators.merge import scd1_upsert
 from macrofund.schemas import LONG, REGISTRY_FIELDS, TEXT, TIME, columns
 from macrofund.sources.registry_files import scan_registry_files
-from macrofund.storage.scratch import materialize
+from macrofund.storage.scratch import materialize, scratch_block
 from macrofund.storage.table import TableSpec
 from macrofund.storage.warehouse import REGISTRY, Warehouse
 
@@ -36,6 +36,7 @@ REGISTRY_LOADS = TableSpec(
 log = logging.getLogger(__name__)
 
 
+@scratch_block()
 def ingest_registry(
     warehouse: Warehouse, files: DataFrame, run_at: datetime | None = None
 ) -> DataFrame:

@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 from macrofund.cleaning.observations import clean_observations
 from macrofund.functions.dates import run_time
 from macrofund.sources.series import SeriesSource, load_ranges, scan_series
+from macrofund.storage.scratch import scratch_block
 from macrofund.storage.warehouse import OBSERVATIONS, Warehouse
 
 # The label of the central bank's series service, kept on every observation.
 SOURCE_API = "BCB_SGS"
 
 
+@scratch_block()
 def ingest_series(
     warehouse: Warehouse,
     catalog: DataFrame,

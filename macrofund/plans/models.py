@@ -28,7 +28,7 @@ from macrofund.schemas import (
     columns,
 )
 from macrofund.storage.merges import merge_lookback
-from macrofund.storage.table import Partitioning, TableSpec, by_month, by_year
+from macrofund.storage.table import Partitioning, TableSpec, by_month
 from macrofund.storage.warehouse import Warehouse
 
 
@@ -219,7 +219,7 @@ _IN_BUILD_ORDER = (
             "gold",
             "fund_monthly",
             FUND_MONTH_KEY,
-            by_year("ano_mes"),
+            by_month("ano_mes"),
             cnpj_fundo=TEXT,
             ano_mes=DATE,
             tp_fundo=TEXT,

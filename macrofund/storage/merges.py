@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from macrofund.operators.dedupe import keep_first
 from macrofund.operators.merge import replace_by_key
 from macrofund.schemas import TEXT
-from macrofund.storage.scratch import materialize
+from macrofund.storage.scratch import materialize, scratch_block
 from macrofund.storage.table import Table
 
 LOOKBACK_DAYS = 30
@@ -46,6 +46,7 @@ def insert_if_absent(table: Table, batch: DataFrame, *order: str) -> Inserted:
     return Inserted(sum(offered.values()), table.append(absent))
 
 
+@scratch_block()
 def upsert(table: Table, rows: DataFrame) -> None:
     """Store `rows`, which are unique by key, in place of any stored rows with the same keys."""
     rows = materialize(rows, "upsert")

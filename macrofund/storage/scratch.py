@@ -34,7 +34,7 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_block() -> Iterator[None]:
-    """Free the scratch folders that this thread makes in the block, as a long stream must."""
+    """Free the scratch folders that this thread makes in a block, or in a decorated function."""
     made: list[TemporaryFolder] = []
     outer = _made_in_block.set(made)
     try:

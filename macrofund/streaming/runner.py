@@ -40,6 +40,7 @@ def start_stream(
     )
 
 
+@scratch_block()
 def replay(
     history: DataFrame,
     position: str,

@@ -2,6 +2,7 @@
 
 import os
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +11,7 @@ from macrofund.jobs.bootstrap import adopt_registry
 from macrofund.jobs.reports import ARCHIVE_LOADS
 from macrofund.plans.dataset import Dataset
 from macrofund.sources.inputs import read_delivered
+from macrofund.storage.scratch import scratch_folder
 from macrofund.storage.table import Table
 from macrofund.storage.warehouse import REGISTRY, REPORTS
 from macrofund.streaming import daily, ingest, totals
@@ -102,3 +104,24 @@ def test_a_later_run_reads_only_new_archives_however_old_their_files(spark, ware
     assert_same_rows(warehouse.table(REPORTS).read().select("vl_quota"), [(1,), (3,)])
     audit = warehouse.table(ARCHIVE_LOADS).read().select("status", "records")
     assert_same_rows(audit, [("ok", 1), ("unreadable", 0), ("ok", 2)])
+
+
+def test_a_running_stream_picks_up_new_files_and_leaves_no_scratch(spark, warehouse, tmp_path):
+    shared = Path(scratch_folder(spark, "test").removeprefix("file:")).parent
+    before, inbox = set(shared.glob("upsert-*")), tmp_path / "inbox"
+    inbox.mkdir()
+    lines = read_delivered(spark.readStream, str(inbox), "report_lines")
+    counts = warehouse.table(ingest.HOURLY_REJECTS)
+    deliveries = [
+        ([report("a", "2024-01-02")] * 49 + [report("", None)], (50, 1, 0, False)),
+        ([report("a", "soon")], (51, 1, 1, True)),
+    ]
+    query = ingest.stream_reject_counts(warehouse, lines, every="200 milliseconds")
+    try:
+        for rows, expected in deliveries:
+            input_frame(spark, "report_lines", rows).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert tuples(counts.read().drop("hour_start")) == [expected]
+    finally:
+        query.stop()
+    assert set(shared.glob("upsert-*")) <= before
