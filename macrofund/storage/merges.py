@@ -6,14 +6,13 @@ or be repeated at any point without harm.
 
 import logging
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.operators.dedupe import keep_first
 from macrofund.operators.merge import replace_by_key
-from macrofund.schemas import TEXT
+from macrofund.schemas import DATE, TEXT
 from macrofund.storage.scratch import materialize, scratch_block
 from macrofund.storage.table import Table
 
@@ -67,5 +66,5 @@ def merge_lookback(table: Table, source: DataFrame, days: int = LOOKBACK_DAYS) -
         table.replace(source)
         return
     dated = table.spec.partitioning.column
-    newest = table.read(periods[-1:]).agg(F.max(dated)).first()[0]
-    upsert(table, source.where(F.col(dated) >= newest - timedelta(days=days)))
+    (cutoff,) = table.read(periods[-1:]).agg(F.date_sub(F.max(dated), days).cast(TEXT)).first()
+    upsert(table, source.where(F.col(dated) >= F.lit(cutoff).cast(DATE)))

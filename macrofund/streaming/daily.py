@@ -1,6 +1,5 @@
 """Daily fund returns, kept current from reports that arrive in `report_id` order."""
 
-from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -58,7 +57,7 @@ def add_days(table: Table, offered: DataFrame) -> None:
     month = month_start("dt_comptc")
     is_close = ~F.lead(month).over(fund_history()).eqNullSafe(month)
     days = fund_daily(keep_first(both, REPORT_KEY, "is_new")).withColumn("is_close", is_close)
-    table.replace_periods(days.where(month.isin([date.fromisoformat(name) for name in changing])))
+    table.replace_periods(days.where(month.isin([F.lit(name).cast("date") for name in changing])))
 
 
 def _changing_months(closes: DataFrame, offered: DataFrame) -> DataFrame:

@@ -62,9 +62,8 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
 
 
 def _daily_reports(chance: random.Random) -> list[dict]:
-    rows = [
-        report("F00", day, 1) for day in ("1999-12-31", "2000-01-01", "2020-12-31", "2027-01-01")
-    ]
+    far_days = ("0202-03-04", "1999-12-31", "2000-01-01", "2020-12-31", "2027-01-01")
+    rows = [report("F00", day, 1) for day in far_days]
     rows += [
         report("steady", day, 1, vl_patrim_liq=100, captc_dia=0, resg_dia=0) for day in WEEKDAYS
     ]
@@ -147,6 +146,7 @@ def _archives(chance: random.Random) -> list[dict]:
         archive("202306", "FI;N8", header="TP_FUNDO;CNPJ_FUNDO"),
         archive("202307", "FI;N8;2024-03-04", header="TP_FUNDO_CLASSE;CNPJ_FUNDO;DT_COMPTC"),
         archive("202307", "FI;N8;2024-03-05", header="TP_FUNDO;CNPJ_FUNDO_CLASSE;DT_COMPTC"),
+        archive("202307", "FI;N8;0202-03-04", "FI;N8;9999-12-31"),
         archive("202308"),
         archive(
             "202309", *records(old), source_url="https://files.invalid/inf_diario_fi_202309.zip.bak"

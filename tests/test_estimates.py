@@ -15,8 +15,8 @@ from tests.comparison import defined_result, tuples
 
 def offered_reports(folder):
     offered = pd.read_parquet(f"{folder}/daily_reports.parquet")
-    days = pd.to_datetime(offered["dt_comptc"]).dt
-    return offered.assign(year=days.year, month=days.year * 12 + days.month)
+    days = offered["dt_comptc"]
+    return offered.assign(year=[d.year for d in days], month=[d.year * 12 + d.month for d in days])
 
 
 def test_fund_counts_are_exact_while_funds_are_few(spark, folder):

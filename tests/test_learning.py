@@ -20,10 +20,8 @@ SPLIT = date(2024, 1, 1)
 
 def profiles_by_year(folder) -> dict[int, pd.DataFrame]:
     months = defined_result(folder, "fund_monthly").to_pandas()
-    dates = pd.to_datetime(months["ano_mes"]).dt
-    months = months.assign(year=dates.year, month=dates.month).astype(
-        {"rentabilidade_mes_pct": float}
-    )
+    months[["year", "month"]] = [(start.year, start.month) for start in months["ano_mes"]]
+    months = months.astype({"rentabilidade_mes_pct": float})
     usable = months[months["rentabilidade_mes_pct"].between(-100, 500)]
     table = usable.pivot(
         index=["year", "cnpj_fundo"], columns="month", values="rentabilidade_mes_pct"
