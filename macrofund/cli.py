@@ -16,7 +16,7 @@ from macrofund.jobs.bootstrap import adopt_bronze
 from macrofund.jobs.headline import files_to_headline
 from macrofund.jobs.refresh import catch_up_late_reports, refresh_layers, register_views
 from macrofund.jobs.registry import ingest_registry
-from macrofund.jobs.reports import backfill_reports, ingest_previous_month
+from macrofund.jobs.reports import backfill_reports, ingest_previous_month, ingest_report_lines
 from macrofund.jobs.series import ingest_series
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.models import MODELS
@@ -27,6 +27,7 @@ from macrofund.sources.inputs import read_delivered
 from macrofund.sources.series import benchmark_catalog, feed_source
 from macrofund.storage.database import SETTINGS_PREFIX, Database
 from macrofund.storage.warehouse import Warehouse
+from macrofund.storage.year_ranges import summarize_ranges, write_by_range
 from macrofund.streaming import daily, ingest, totals
 
 CARDS = {card.__name__: card for card in (*macro_cards.CARDS, *fund_cards.CARDS)}
@@ -95,6 +96,18 @@ def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return load.archives
 
 
+def _ingest_lines(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load report lines that are already split into fields, and quarantine the invalid ones."""
+    lines = read_delivered(warehouse.spark.read, options.lines, "report_lines")
+    return ingest_report_lines(warehouse, lines)
+
+
+def _write_ranges(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """Copy the bronze reports into one historical block and one partition per later year."""
+    write_by_range(warehouse, warehouse.bronze("reports"))
+    return summarize_ranges(warehouse)
+
+
 def _refresh(warehouse: Warehouse, options: Namespace) -> None:
     """Rebuild the silver and gold tables."""
     refresh_layers(warehouse, domain=options.domain, layer=options.layer, full_refresh=options.full)
@@ -202,6 +215,8 @@ def _parser() -> argparse.ArgumentParser:
     command(_ingest_month, "--archives", "--today")
     add = command(_backfill, "--archives", "--years", "--today")
     add("--every-member", action="store_true", help="read all CSV members, not only the first")
+    command(_ingest_lines)("--lines", required=True, help="Parquet table of raw report lines")
+    command(_write_ranges)
     add = command(_refresh)
     add("--domain", choices=["macro", "funds"])
     add("--layer", choices=["silver", "gold"])

@@ -149,13 +149,12 @@ class Table:
     def _scan(self, folders: list[str]) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         if not paths:
-            nulls = (F.lit(None).cast(f.dataType).alias(f.name) for f in self.spec.schema)
-            return self.spark.range(1).select(*nulls).where(F.lit(False))
+            return self.spark.range(1).limit(0).select().to(self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> list[str]:
         spec, write = self.spec, uuid.uuid4().hex
-        rows = rows.select(*(F.col(field.name).cast(field.dataType) for field in spec.schema))
+        rows = rows.select(*spec.schema.names).to(spec.schema)
         split_by = [_PERIOD] if spec.partitioning else []
         if spec.partitioning:
             # Rebalancing splits a large period over many tasks and packs small ones together.
