@@ -14,7 +14,7 @@ from macrofund.functions.dates import run_time
 from macrofund.jobs.parallel import side_by_side
 from macrofund.plans.models import MODELS, Model
 from macrofund.storage.merges import insert_if_absent
-from macrofund.storage.warehouse import Warehouse
+from macrofund.storage.warehouse import REPORTS, Warehouse
 
 # For each table, the date that it spans and the figure whose total serves as a checksum.
 CONTROL_COLUMNS = {
@@ -47,7 +47,7 @@ def refresh_layers(
     stored tables. Each build waits for those it reads, and independent ones share the cluster. If
     one fails, its dependants are not built, the others finish, and the failure is raised.
     """
-    bronze = bronze or warehouse.bronze
+    source = bronze or warehouse.bronze
     chosen = {
         name: model
         for name, model in MODELS.items()
@@ -59,8 +59,11 @@ def refresh_layers(
     def build(model: Model, upstream: list[Future]) -> None:
         for earlier in upstream:
             earlier.result()
-        inputs = [MODELS[n].read(warehouse) if n in MODELS else bronze(n) for n in model.inputs]
-        model.store(warehouse, model.build(*inputs), run_at, full_refresh=full_refresh)
+        inputs = [MODELS[n].read(warehouse) if n in MODELS else source(n) for n in model.inputs]
+        # Stored bronze reports already lie in the same monthly partitions as the silver ones.
+        is_split = bronze is None and model.inputs == (REPORTS.name,)
+        rows = model.build(*inputs)
+        model.store(warehouse, rows, run_at, full_refresh=full_refresh, is_split=is_split)
         log.info("%s: refreshed", model.spec.name)
 
     builds: dict[str, Future] = {}

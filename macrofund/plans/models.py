@@ -49,14 +49,15 @@ class Model:
         run_at: datetime | None = None,
         *,
         full_refresh: bool = False,
+        is_split: bool = False,
     ) -> None:
         """Stamp `rows` and replace the table with them, or merge them if it is incremental."""
         table = warehouse.table(self.spec)
         stamped = rows.withColumn("transformed_at", run_time(run_at))
-        if self.incremental and not full_refresh:
+        if self.incremental and table.exists() and not full_refresh:
             merge_lookback(table, stamped)
         else:
-            table.replace(stamped)
+            table.replace(stamped, is_split=is_split)
 
     def read(self, warehouse: Warehouse) -> DataFrame:
         """The stored table. It is an error if it has never been built."""

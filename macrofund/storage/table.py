@@ -96,10 +96,13 @@ class Table:
         periods = [name for name in self.periods() if partitioning.reaches(name, day)]
         return self.read(periods).where(F.col(partitioning.column) >= day)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make `rows` the whole table."""
+    def replace(self, rows: DataFrame, *, is_split: bool = False) -> None:
+        """Make `rows` the whole table.
+
+        `is_split` says that they come straight from files of one period each, and saves a shuffle.
+        """
         version, _ = self._current()
-        self._publish(version + 1, self._write(rows))
+        self._publish(version + 1, self._write(rows, is_split))
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Add `rows`, and return them as read back. If no file is written, no version is made."""
@@ -152,13 +155,14 @@ class Table:
             return self.spark.range(1).limit(0).select().to(self.spec.schema)
         return self.spark.read.schema(self.spec.schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, is_split: bool = False) -> list[str]:
         spec, write = self.spec, uuid.uuid4().hex
         rows = rows.select(*spec.schema.names).to(spec.schema)
         split_by = [_PERIOD] if spec.partitioning else []
         if spec.partitioning:
+            rows = rows.withColumn(_PERIOD, spec.partitioning.period())
             # Rebalancing splits a large period over many tasks and packs small ones together.
-            rows = rows.withColumn(_PERIOD, spec.partitioning.period()).hint("rebalance", _PERIOD)
+            rows = rows if is_split else rows.hint("rebalance", _PERIOD)
         rows = rows.sortWithinPartitions(*split_by, *(spec.sorted_by or spec.key))
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.partitionBy(*split_by).parquet(f"{self.path}/data/{write}")
