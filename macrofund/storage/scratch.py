@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -51,7 +51,16 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     This cuts the lineage. Unlike a checkpoint, the table also lets later steps read single
     columns, and tells the optimizer its true size before it decides to broadcast.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+def distill(spark: SparkSession, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `build` returns, and free the scratch tables that it made on the way."""
     folder = scratch_folder(spark, label)
+    with scratch_block():
+        return _store(build(), folder)
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
