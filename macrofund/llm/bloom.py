@@ -70,7 +70,7 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int = MAX_B
     levels = [_build_level(listed, 0, count, error_rate, max_bytes)]
 
     passing = universe.where(levels[0].may_hold(F.col("key")))
-    both = listed.withColumn("listed", F.lit(True)).union(passing.withColumn("listed", F.lit(False)))
+    both = listed.selectExpr("key", "true AS listed").union(passing.selectExpr("key", "false"))
     undecided = materialize(both.groupBy("key").agg(F.max("listed").alias("listed")), "undecided")
     while True:
         mistakes = undecided.where(F.col("listed") == (len(levels) % 2 == 0))

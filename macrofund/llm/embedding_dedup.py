@@ -56,7 +56,8 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
         & F.forall("vector", lambda value: F.abs(value) < float("inf"))
         & F.exists("vector", lambda value: value != 0)
     )
-    point = F.when(is_usable, F.struct(fingerprint("label", "vector").alias("key"), "label", "vector"))
+    key = fingerprint("label", "vector").alias("key")
+    point = F.when(is_usable, F.struct(key, "label", "vector"))
     members = rows.groupBy("id").agg(F.min(point).alias("point")).select("id", "point.*")
     members = materialize(members, "vectors")
     points = members.where("key IS NOT NULL").groupBy("key").agg(
@@ -120,10 +121,11 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
 
 def _link_tile(tile: pa.Table, threshold: float, tables: int) -> pa.Table:
     """Each node with links that meet first in this tile: how many, and the lowest node reached."""
-    nodes, copies, vectors = tile["node"].to_numpy(), tile["copies"].to_numpy(), _scaled(tile["vector"])
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
+    vectors = _scaled(tile["vector"])
     squares = np.square(vectors).sum(axis=1)
-    cosines = vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
+    cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
     visitors, residents = np.nonzero((cosines >= threshold) & (rows[:, None] != columns))
     visitors, residents = rows[visitors], columns[residents]
 

@@ -53,7 +53,7 @@ class Block:
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, starting with a root, and the visible blocks, both in page order."""
     reader = _Reader()
-    reader.feed(_ENDLESS_REFERENCE.sub("�", html.removeprefix("﻿")))
+    reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
     reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
@@ -84,7 +84,8 @@ class _Reader(HTMLParser):
             return
         if tag == "a" and self._open[-1].tag == "a":
             self._close("a")
-        while tag not in _INLINE and (last := self._open[-1].element.tag) in ("p", *_ENDS.get(tag, ())):
+        ended = () if tag in _INLINE else ("p", *_ENDS.get(tag, ()))
+        while (last := self._open[-1].element.tag) in ended:
             self._close(last)
 
         values, outer = {name: value or "" for name, value in attrs}, self._open[-1]
@@ -115,7 +116,8 @@ class _Reader(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(self._open[-1].element, text, min(self._link_chars, len(text))))
+            link_chars = min(self._link_chars, len(text))
+            self.blocks.append(Block(self._open[-1].element, text, link_chars))
         self._parts, self._link_chars, self._after_break = [], 0, False
 
     def _close(self, tag: str) -> None:

@@ -181,7 +181,7 @@ def _is_article_headline(element: Element, furniture: set[Element]) -> bool:
 def _with_siblings(
     best: Element, elements: list[Element], tallies: dict[Element, _Tally]
 ) -> list[Element]:
-    """The whole of the article that `best` is in, or else `best` and the siblings that are prose."""
+    """The whole article that `best` is in, or else `best` and the siblings that are prose."""
     outer = best
     while outer and outer.tag != "article":
         outer = outer.parent

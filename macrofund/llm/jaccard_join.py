@@ -42,6 +42,8 @@ BLOCK_SHINGLES = 1 << 18
 # Up to this many ids are sent to the texts. Beyond that, the texts are shuffled to the ids.
 MAX_BROADCAST_IDS = 4_000_000
 
+Values = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -52,20 +54,23 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if self.words < 1 or not 0 < self.ratio <= 1:
-            raise ValueError("Shingles need a word, and the threshold must be over 0 and at most 1.")
+            raise ValueError("Shingles need a word, and a threshold is over 0 and at most 1.")
 
     @property
     def ratio(self) -> Fraction:
         """The threshold as a fraction, so that a pair exactly at it links."""
         return Fraction(self.threshold).limit_denominator(1_000_000)
 
-    def links(self, overlap: Column | np.ndarray, sizes: Column | np.ndarray) -> Column | np.ndarray:
+    def links(self, overlap: Values, sizes: Values) -> Values:
         """Whether two sets link, given their overlap and the sum of their sizes."""
         return overlap * self.ratio.denominator >= (sizes - overlap) * self.ratio.numerator
 
 
 def similar_groups(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One row per integer id, with `n_shingles` and `component_id`, the lowest id that links reach.
 
@@ -79,7 +84,10 @@ def similar_groups(
 
 
 def drop_near_duplicates(
-    docs: DataFrame, similarity: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
+    docs: DataFrame,
+    similarity: Similarity = Similarity(),
+    doc_id: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
     """One unchanged row of each of the `similar_groups`: that with the lowest id.
 
@@ -108,7 +116,7 @@ def _groups(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
         sets = materialize(_sets_with_company(texts, classes, similarity), "sets")
         followers = materialize(_compare(_followers(sets), sets, similarity), "followers")
         links = followers.where("linked").select("node", F.col("leader").alias("low"))
-        links = links.union(_links_among_followers(followers, sets, similarity))
+        links = links.union(_links_among(followers, sets, similarity))
         roots = classes.join(connected_components(links, "node", "low"), "node", "left")
         # Once stored, this side is either broadcast or shuffled afresh: Spark can split a hot key.
         roots = materialize(roots.select("key", F.coalesce("root", "node").alias("root")), "roots")
@@ -140,7 +148,8 @@ def _summaries(texts: DataFrame, similarity: Similarity) -> DataFrame:
         fields = [sizes, shingles.most_unshared(sizes, similarity.ratio), high, low]
         return pa.StructArray.from_arrays(fields, ["n_shingles", "most_unshared", "high", "low"])
 
-    summary = _of_sets(summarise, similarity, "n_shingles long, most_unshared long, high long, low long")
+    layout = "n_shingles long, most_unshared long, high long, low long"
+    summary = _of_sets(summarise, similarity, layout)
     rows = texts.select("id", F.xxhash64("text").alias("version"), summary.alias("set"))
     documents = rows.groupBy("id").agg(
         F.count("*").alias("rows"), F.min_by("set", "version").alias("set")
@@ -163,7 +172,7 @@ def _sets_with_company(texts: DataFrame, classes: DataFrame, similarity: Similar
         fields = [sizes, segments, sign(hashes, offsets)]
         return pa.StructArray.from_arrays(fields, ["size", "segments", "signatures"])
 
-    signed = texts.select("id", F.explode(_of_sets(sign, similarity, "array<long>")).alias("signature"))
+    signed = texts.withColumn("signature", F.explode(_of_sets(sign, similarity, "array<long>")))
     holders = signed.groupBy("signature").agg(F.count("*").alias("sets"), F.min("id").alias("node"))
     unshared = holders.where("sets = 1").groupBy("node").agg(F.count("*").alias("unshared"))
     # The count of an id with several rows mixes their texts, so it proves nothing.
@@ -173,10 +182,9 @@ def _sets_with_company(texts: DataFrame, classes: DataFrame, similarity: Similar
 
     chosen = _pick(texts, hopeful, "left_semi").groupBy("id")
     chosen = chosen.agg(F.min_by("text", F.xxhash64("text")).alias("text")).join(hopeful, "id")
-    parts = _of_sets(cut, similarity, "size long, segments array<array<long>>, signatures array<long>")
-    return chosen.select(F.col("id").alias("node"), "unshared", parts.alias("set")).select(
-        "node", "unshared", "set.*"
-    )
+    layout = "size long, segments array<array<long>>, signatures array<long>"
+    sets = chosen.withColumn("set", _of_sets(cut, similarity, layout))
+    return sets.select(F.col("id").alias("node"), "unshared", "set.*")
 
 
 def _followers(sets: DataFrame) -> DataFrame:
@@ -188,7 +196,7 @@ def _followers(sets: DataFrame) -> DataFrame:
         F.count("*").alias("sets"), F.min_by("node", oddity).alias("leader")
     )
     held = held.drop("unshared").join(materialize(shared.where("sets > 1"), "shared"), "signature")
-    held = held.withColumn("level", F.pmod("signature", F.lit(1 << shingles.LEVEL_BITS)).cast("int"))
+    held = held.withColumn("level", F.expr(f"int(pmod(signature, {1 << shingles.LEVEL_BITS}))"))
     commonest_first = Window.partitionBy("node", "level").orderBy(F.desc("sets"), "signature")
     spares = F.expr(f"shiftleft(1L, level) DIV {shingles.FRAGMENTS_PER_SPARE} + 1")
     rare = held.withColumn("is_rare", F.row_number().over(commonest_first) > spares)
@@ -200,13 +208,17 @@ def _compare(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> D
     cut_up = F.posexplode("segments").alias("fragment", "segment")
     own = followers.join(sets, "node").select("node", "size", "leader", cut_up)
     leading = sets.select("node", "size", cut_up).toDF("leader", "leader_size", "fragment", "other")
-    pairs = own.join(leading, ["leader", "fragment"]).groupBy("leader", "leader_size", "node", "size")
-    overlaps = pairs.agg(F.sum(F.size(F.array_intersect("segment", "other"))).alias("overlap"))
+    overlaps = (
+        own.join(leading, ["leader", "fragment"])
+        .withColumn("partial", F.size(F.array_intersect("segment", "other")))
+        .groupBy("leader", "leader_size", "node", "size")
+        .agg(F.sum("partial").alias("overlap"))
+    )
     linked = similarity.links(F.col("overlap"), F.col("size") + F.col("leader_size"))
     return overlaps.select("leader", "node", "size", linked.alias("linked"))
 
 
-def _links_among_followers(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _links_among(followers: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Links that span all similar followers of a leader, unless both are linked to it anyway."""
     members = followers.withColumn("marked", ~F.col("linked"))
     load = F.greatest(F.lit(1 / BLOCK_SETS), F.col("size") / BLOCK_SHINGLES)

@@ -107,7 +107,9 @@ def _ngrams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield columns, offsets
 
 
-def _count_ngrams(batches: Iterator[pa.RecordBatch], languages: pa.Array) -> Iterator[pa.RecordBatch]:
+def _count_ngrams(
+    batches: Iterator[pa.RecordBatch], languages: pa.Array
+) -> Iterator[pa.RecordBatch]:
     """A task's count in each cell of the matrix of languages by buckets."""
     sums = defaultdict(lambda: np.zeros(_BUCKETS, np.int64))
     for batch in batches:

@@ -4,6 +4,8 @@ Lines travel as fingerprints and positions. The texts are shuffled at most once,
 meet the positions that they lose.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +36,8 @@ def drop_common_lines(
     rows = docs.withColumn(text, whole).select(F.struct("*").alias("row"), document.alias("doc"))
     lines = F.split(F.col("row")[text], "\n")
     exploded = rows.select("doc", F.posexplode(lines).alias("position", "line"))
-    losses = distill(docs.sparkSession, "losses", lambda: _losses(exploded, min_documents, min_length))
+    find_losses = partial(_losses, exploded, min_documents, min_length)
+    losses = distill(docs.sparkSession, "losses", find_losses)
 
     # A hash join spares sorting the texts; the positions of a partition are far smaller than they.
     joined = rows.join(losses.hint("shuffle_hash"), "doc", "left")

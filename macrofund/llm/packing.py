@@ -35,7 +35,7 @@ def cut_pieces(
     )
     length = F.least("end", F.lit(capacity))
     start = F.col("end") - length
-    own_ids = F.substring("ids", (start * ID_BYTES + 1).cast("int"), (length * ID_BYTES).cast("int"))
+    own_ids = F.substring("ids", start.cast("int") * ID_BYTES + 1, length.cast("int") * ID_BYTES)
     return pieces.select(
         doc_id, "piece", start.alias("start"), length.alias("length"), own_ids.alias("ids")
     )

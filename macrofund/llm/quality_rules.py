@@ -49,7 +49,7 @@ def fails_any(failures: Column, rules: Iterable[str]) -> Column:
 
 @dataclass(frozen=True)
 class Policy:
-    """Rejects a document that fails a `fatal` rule, or more than `tolerance` of the `minor` ones."""
+    """Rejects a document that fails a `fatal` rule, or more than `tolerance` `minor` ones."""
 
     version: int
     fatal: tuple[str, ...]
@@ -89,7 +89,7 @@ def apply_policy(ledger: DataFrame, policy: Policy = CURRENT_POLICY) -> DataFram
 
 
 def keep_passing(docs: DataFrame, policy: Policy = CURRENT_POLICY, text: str = "text") -> DataFrame:
-    """The unchanged rows whose failure bits the policy keeps, for when no ledger is to be stored."""
+    """The unchanged rows whose failure bits the policy keeps, for when no ledger is stored."""
     return docs.where(let(let(_measure(or_empty(text)), _failure_bits), policy.keeps))
 
 
@@ -173,7 +173,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window["hash"].isin(F.get(ordered, at - 1)["hash"], F.get(ordered, at + 1)["hash"])
+            return window["hash"].isin([F.get(ordered, at + step)["hash"] for step in (-1, 1)])
 
         return F.sort_array(F.filter(ordered, has_twin)["start"])
 

@@ -70,7 +70,7 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines each document shares with nine others or more, and a digest of the rest."""
     cleaned = drop_common_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
-    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.withColumn("kept_sha256", F.sha2("text", 256)).drop("text")
 
 
 def article_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,5 +91,6 @@ def assert_matches_sql(result: DataFrame, folder: str, name: str) -> None:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
         expected = pa.table(connection.sql(definition(name)))
     actual = result.toArrow()
-    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    assert actual.schema.names == expected.schema.names
+    assert actual.schema.types == expected.schema.types
     assert_same_rows(actual, tuples(expected))

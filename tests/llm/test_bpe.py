@@ -15,7 +15,8 @@ from tests.comparison import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, id_rows, plan_of, prose, sample_rows, with_decoys
 
 SPECIAL = ["a <|endoftext|> b<|endoftext|><|startoftext|>c", "<|ENDOFTEXT|> <|endoftext"]
-LONG = ["a" * 100_001, "ab" * 30_000, " " * 20_000, prose(0, 2000).replace(" ", ""), prose(1, 200_000)]
+LONG = ["a" * 100_001, "ab" * 30_000, " " * 20_000]
+LONG += [prose(0, 2000).replace(" ", ""), prose(1, 200_000)]
 PARTS = [*" \n\t\r\xa0\u3000\u2003\x85\x1caAeÉ'sß1.,é\u0301語", "  ", "the", "<|endoftext|>"]
 
 
@@ -74,10 +75,11 @@ def test_null_unknown_and_torn_ids_decode_as_by_the_library(spark, file, library
 
 
 def test_every_row_and_column_stays(spark, file, library):
-    rows = with_decoys(id_rows(spark, [(None, "a b"), (1, "c"), (1, "c")]), "ids runs")
+    given_rows = [(None, "a b"), (1, "c"), (1, "c")]
+    rows = with_decoys(id_rows(spark, given_rows), "ids runs")
     encoded = bpe.encode(rows, file)
     assert encoded.columns == rows.columns
-    expected = [(i, as_bytes(library_ids(library, t))) for i, t in [(None, "a b"), (1, "c"), (1, "c")]]
+    expected = [(doc_id, as_bytes(library_ids(library, text))) for doc_id, text in given_rows]
     assert_same_rows(encoded.select("doc_id", "ids"), expected)
     assert bpe.decode(bpe.encode(rows.limit(0), file), file).collect() == []
 

@@ -48,7 +48,8 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_hardly_do(width):
 def test_every_member_meets_every_marked_one_in_exactly_one_bounded_tile(spark):
     members = spark.range(300).selectExpr("id AS node", "id < 299 AS big", "id % 3 = 0 AS marked")
     tiles = deal_tiles(members, ["big"], F.lit(1 / 20))
-    meetings = tiles.where("is_row").join(tiles.where("is_column").selectExpr("tile", "node AS b"), "tile")
+    columns = tiles.where("is_column").selectExpr("tile", "node AS b")
+    meetings = tiles.where("is_row").join(columns, "tile")
     expected = [(a, b) for a in range(299) for b in range(0, 299, 3)]
     assert_same_rows(meetings.select("node", "b"), expected)
     assert tiles.groupBy("tile").count().agg(F.max("count")).first()[0] < 4 * 20

@@ -13,6 +13,7 @@ from tests.llm.corpus import plan_of, prose, sample_rows, with_decoys
 # These pages, with their notices and reader comments, are made up for the tests.
 PARAGRAPHS = [f"{prose(n, 25)}, {prose(-n, 20)}." for n in range(1, 7)]
 BODY = "".join(f"<p>{paragraph}</p>" for paragraph in PARAGRAPHS)
+TAGS = "p a b li td tr h1 div nav form article header script br body".split()
 ARTICLE = "\n\n".join(PARAGRAPHS)
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">{prose(n, 6)}</a>' for n in range(30)) + "</ul>"
 CHATTER = "".join(f"<div><b>Reader</b><p>{prose(n, 90)}, indeed, yes.</p></div>" for n in range(20))
@@ -53,8 +54,8 @@ def test_blocks_keep_their_order_and_their_text():
     page = """<article><header><h1> A &amp;lt; B </h1><p>Posted today</p></header>
         loose <i>te</i>xt<p>x</p><!-- no --><ul><li>caf&eacute;&#33;<li>&#x1F642;&nbsp; two</ul>
         <pre>a\n\tb</pre><p>one<br>line, <a href="/">mostly a long link</a></p>tail</article>"""
-    blocks = ["A &lt; B", "loose text", "x", "café!", "🙂 two", "a b", "one line, mostly a long link"]
-    assert article_text(page).split("\n\n") == [*blocks, "tail"]
+    blocks = ["A &lt; B", "loose text", "x", "café!", "🙂 two", "a b"]
+    assert article_text(page).split("\n\n") == [*blocks, "one line, mostly a long link", "tail"]
 
 
 def test_pages_without_an_article_and_ties():
@@ -65,7 +66,7 @@ def test_pages_without_an_article_and_ties():
 @settings(max_examples=500, deadline=None)
 @given(
     st.lists(
-        st.sampled_from("p a b li td tr h1 div nav form article header script br body".split()).flatmap(
+        st.sampled_from(TAGS).flatmap(
             lambda tag: st.sampled_from([f"<{tag}>", f"</{tag}>", f"<{tag} class=post href>"])
         )
         | st.sampled_from(["<![x", "<!--", "<?", "&#", "&#x110000;", "Comments", "<", ">"])
@@ -74,7 +75,8 @@ def test_pages_without_an_article_and_ties():
     )
 )
 def test_no_markup_is_too_broken(parts):
-    assert all(block == " ".join(block.split()) for block in article_text("".join(parts)).split("\n\n"))
+    blocks = article_text("".join(parts)).split("\n\n")
+    assert all(block == " ".join(block.split()) for block in blocks)
 
 
 def test_odd_long_and_repeated_pages_and_clashing_columns(spark):

@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from macrofund.llm import jaccard_join, queries, shingles
+from macrofund.llm.batches import offsets_of
 from macrofund.llm.jaccard_join import Similarity, drop_near_duplicates, similar_groups
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import (
@@ -67,13 +68,13 @@ def test_groups_match_brute_force(spark, monkeypatch, width, percent):
 
 @settings(max_examples=300, deadline=None)
 @given(st.integers(1, 400), st.sampled_from([30, 50, 80, 90, 100]), st.floats(0, 1), st.integers(0))
-def test_the_least_similar_linked_sets_share_more_signatures_than_spares(shared, percent, split, seed):
+def test_barely_linked_sets_share_more_signatures_than_spares(shared, percent, split, seed):
     threshold, differing = Fraction(percent, 100), shared * (100 - percent) // percent
     pool = np.random.default_rng(seed).integers(0, 2**64, shared + differing, np.uint64)
     cut = round(split * differing)
     sets = np.sort(pool[: shared + cut]), np.sort(pool[cut:])
     sizes = np.array([len(one) for one in sets])
-    found, offsets = shingles.signatures(np.concatenate(sets), np.append(0, sizes.cumsum()), threshold)
+    found, offsets = shingles.signatures(np.concatenate(sets), offsets_of(sizes), threshold)
     common = np.intersect1d(found[: offsets[1]], found[offsets[1] :])
     levels, counts = np.unique(common % 2**shingles.LEVEL_BITS, return_counts=True)
     assert (counts > 2**levels // shingles.FRAGMENTS_PER_SPARE + 1).any()

@@ -32,13 +32,18 @@ def test_scores_match_naive_bayes_without_hashing(spark):
         text = f" {text.lower()} "
         return [text[at : at + n] for n in range(1, 5) for at in range(len(text) - n + 1)]
 
-    counts = {name: Counter(g for t, lang in rows if lang == name for g in ngrams(t)) for name in "xy"}
+    counts = {"x": Counter(), "y": Counter()}
+    for text, name in rows:
+        counts[name].update(ngrams(text))
+
+    def chance(gram: str, name: str) -> float:
+        return (counts[name][gram] + 0.1) / (counts[name].total() + 0.1 * 2**17)
+
     expected = []
     for text in ("ab", "cb", "äb c", "zzz"):
         seen = [gram for gram in ngrams(text) if gram in counts["x"] + counts["y"]]
         odds = {
-            name: prior
-            * math.prod((counts[name][g] + 0.1) / (counts[name].total() + 0.1 * 2**17) for g in seen)
+            name: prior * math.prod(chance(gram, name) for gram in seen)
             for name, prior in (("x", 2), ("y", 1))
         }
         expected.append((max(odds, key=odds.get), max(odds.values()) / sum(odds.values())))
@@ -49,11 +54,11 @@ def test_scores_match_naive_bayes_without_hashing(spark):
 
 
 def test_odd_texts_and_the_whole_of_a_long_one(spark):
-    rows = [(prose(0, 200), "latin"), (prose(1, 200, "αβγδεζ"), "greek"), (None, "no"), ("a", None)]
-    model = trained(spark, rows)
+    rows = [(prose(0, 200), "latin"), (prose(1, 200, "αβγδεζ"), "greek")]
+    model = trained(spark, [*rows, (None, "no"), ("a", None)])
     assert model.languages == ("greek", "latin")
     texts = [*ODD_TEXTS, "123 ² ½ _", f"{prose(2, 50_000)} {prose(3, 200_000, 'αβγδεζ')}"]
-    found = {row.doc_id: row for row in identify_languages(documents(spark, texts), model).collect()}
+    found = sorted(identify_languages(documents(spark, texts), model).collect())
     for doc_id, text in enumerate(texts):
         has_letter = any(map(str.isalpha, text or ""))
         assert (found[doc_id].lang_pred != "und") == (found[doc_id].score >= 0.5) == has_letter

@@ -53,5 +53,6 @@ def test_clashing_columns_and_empty_tables(spark):
     docs = with_decoys(documents(spark, ["a\nb", "a"]), "row doc line key positions n_lines")
     cleaned = drop_common_lines(docs, min_documents=2)
     assert cleaned.columns == [*docs.columns, "n_dropped"]
-    assert_same_rows(cleaned.select("text", "row", "n_lines"), [("b", "decoy", 2), ("", "decoy", 1)])
+    expected = [("b", "decoy", 2), ("", "decoy", 1)]
+    assert_same_rows(cleaned.select("text", "row", "n_lines"), expected)
     assert drop_common_lines(docs.limit(0)).collect() == []

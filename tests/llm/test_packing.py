@@ -5,7 +5,6 @@ from collections import Counter, defaultdict
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from macrofund.llm import queries
@@ -69,7 +68,8 @@ def test_only_long_documents_are_cut_and_the_first_piece_is_the_short_one(spark)
 
 
 def test_sequences_hold_each_piece_at_its_offset(spark):
-    rows = [(n % 50, as_bytes([n % 50] * (n % 25))) for n in range(100)] + [(7, as_bytes(range(50_000)))]
+    rows = [(n % 50, as_bytes([n % 50] * (n % 25))) for n in range(100)]
+    rows.append((7, as_bytes(range(50_000))))
     pieces = cut_pieces(spark.createDataFrame(rows, "doc_id long, ids binary"), 16, end_id=99)
     packed = pack_pieces(pieces, 16)
     placed, sequences = packed.collect(), {s[0]: s for s in assemble_sequences(packed).collect()}
@@ -84,7 +84,7 @@ def test_sequences_hold_each_piece_at_its_offset(spark):
 
 
 def test_clashing_columns_empty_tables_and_impossible_lengths(spark):
-    pieces = spark.range(1, 5).select(F.col("id").alias("length"), F.create_map("id", "id").alias("m"))
+    pieces = spark.range(1, 5).selectExpr("id AS length", "map(id, id) AS unhashable")
     pieces = with_decoys(pieces, "row size rank shard offset sequence_id")
     packed = pack_pieces(pieces, 5)
     assert packed.columns == pieces.columns

@@ -18,7 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, id_rows, plan_of, prose, samp
 
 LABELS = "doc_id long, quality int"
 # Every third text is junk that is made up for these tests.
-TEXTS = [prose(n, 30 + n) if n % 3 else prose(n, 30 + n).replace(" ", "!! ").upper() for n in range(90)]
+TEXTS = [prose(n, 30 + n) for n in range(90)]
+TEXTS[::3] = [text.replace(" ", "!! ").upper() for text in TEXTS[::3]]
 
 
 @pytest.fixture(scope="module")

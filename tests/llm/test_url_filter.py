@@ -14,7 +14,8 @@ RULE_COLUMNS = "host string, path string, verdict string"
 
 def judged(spark, urls, rules, **options):
     pages = spark.createDataFrame([(url,) for url in urls], "url string").coalesce(2)
-    return judge_urls(pages, spark.createDataFrame(list(rules), RULE_COLUMNS).coalesce(1), **options)
+    listed = spark.createDataFrame(list(rules), RULE_COLUMNS).coalesce(1)
+    return judge_urls(pages, listed, **options)
 
 
 def test_the_sample_matches_the_definition_without_joins_or_python(spark, sample):
