@@ -1,6 +1,6 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,11 @@ def iso_date(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DATE), text.try_cast(DATE))
 
 
+def date_literal(day: date) -> Column:
+    """A constant date. `lit` cannot pass a year below 1000, which a mistyped report may have."""
+    return F.lit(day.isoformat()).cast(DATE)
+
+
 def month_start(day: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(day, "month")

@@ -55,7 +55,7 @@ class Model:
         table = warehouse.table(self.spec)
         stamped = rows.withColumn("transformed_at", run_time(run_at))
         if self.incremental and table.exists() and not full_refresh:
-            merge_lookback(table, stamped)
+            merge_lookback(table, stamped, today=run_at and run_at.date())
         else:
             table.replace(stamped, is_split=is_split)
 

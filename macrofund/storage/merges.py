@@ -6,13 +6,15 @@ or be repeated at any point without harm.
 
 import logging
 from dataclasses import dataclass
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrofund.functions.dates import date_literal
 from macrofund.operators.dedupe import keep_first
 from macrofund.operators.merge import replace_by_key
-from macrofund.schemas import DATE, TEXT
+from macrofund.schemas import TEXT
 from macrofund.storage.scratch import materialize, scratch_block
 from macrofund.storage.table import Table
 
@@ -54,17 +56,27 @@ def upsert(table: Table, rows: DataFrame) -> None:
         table.replace_periods(replace_by_key(table.read(periods), rows, table.spec.key))
 
 
-def merge_lookback(table: Table, source: DataFrame, days: int = LOOKBACK_DAYS) -> None:
+def lookback_cutoff(table: Table, days: int = LOOKBACK_DAYS) -> date | None:
+    """The day `days` before the newest one in a table partitioned by month; None if it is empty."""
+    dated = table.spec.partitioning.column
+    (newest,) = table.read(table.periods()[-1:]).agg(F.max(dated)).first()
+    return newest and newest - min(timedelta(days), newest - date.min)
+
+
+def merge_lookback(
+    table: Table, source: DataFrame, days: int = LOOKBACK_DAYS, today: date | None = None
+) -> None:
     """Bring a table partitioned by month up to date with the recent rows of `source`.
 
     Source rows dated at most `days` before the newest stored date replace or join the stored ones.
     Older rows are left out however late they came, so a backfill needs a full refresh. A missing
-    or empty table takes the whole source.
+    or empty table takes the whole source. A cutoff after `today` is obeyed, but with a warning.
     """
-    periods = table.periods()
-    if not periods:
+    if not table.periods():
         table.replace(source)
         return
-    dated = table.spec.partitioning.column
-    (cutoff,) = table.read(periods[-1:]).agg(F.date_sub(F.max(dated), days).cast(TEXT)).first()
-    upsert(table, source.where(F.col(dated) >= F.lit(cutoff).cast(DATE)))
+    cutoff = lookback_cutoff(table, days)
+    if cutoff > (today or date.today()):
+        message = "%s is frozen: a row dated in the future shuts out all rows before %s"
+        log.warning(message, table.spec.name, cutoff)
+    upsert(table, source.where(F.col(table.spec.partitioning.column) >= date_literal(cutoff)))

@@ -17,11 +17,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from macrofund.functions.dates import month_start
-from macrofund.schemas import DATE, TEXT
+from macrofund.functions.dates import date_literal, month_start
+from macrofund.operators.dedupe import keep_last
+from macrofund.operators.merge import replace_by_key
+from macrofund.schemas import DATE, INT, TEXT, columns
 from macrofund.storage.files import Folder
 
+# A period is rewritten once this many amendments have piled up on it.
+MAX_AMENDMENTS = 32
+
 _PERIOD = "period"
+_AMENDMENT = "amendment"
 
 
 @dataclass(frozen=True)
@@ -90,11 +96,13 @@ class Table:
         _, folders = self._current()
         return self._scan([f for f in folders if periods is None or _period_name(f) in periods])
 
-    def read_since(self, day: date) -> DataFrame:
-        """The rows dated `day` or later, from the partitions that can hold any."""
+    def read_since(self, day: date | None) -> DataFrame:
+        """The rows dated `day` or later, from the partitions that can hold any; all for None."""
+        if day is None:
+            return self.read()
         partitioning = self.spec.partitioning
         periods = [name for name in self.periods() if partitioning.reaches(name, day)]
-        return self.read(periods).where(F.col(partitioning.column) >= day)
+        return self.read(periods).where(F.col(partitioning.column) >= date_literal(day))
 
     def replace(self, rows: DataFrame, *, is_split: bool = False) -> None:
         """Make `rows` the whole table.
@@ -112,6 +120,12 @@ class Table:
             self._publish(version + 1, folders + written)
         return self._scan(written)
 
+    def amend(self, rows: DataFrame) -> None:
+        """Write only `rows`. Reads then give them in place of older rows with the same keys."""
+        version, folders = self._current()
+        self._publish(version + 1, folders + self._write(rows, amendment=version + 1))
+        self.compact(MAX_AMENDMENTS)
+
     def replace_periods(self, rows: DataFrame) -> None:
         """Replace the periods in which `rows` fall. The files of other periods stay as they are."""
         version, folders = self._current()
@@ -121,10 +135,10 @@ class Table:
             kept = [folder for folder in folders if _period_name(folder) not in replaced]
             self._publish(version + 1, kept + written)
 
-    def compact(self) -> None:
-        """Rewrite the periods, or the table if it has none, that appends have left in pieces."""
+    def compact(self, most_pieces: int = 1) -> None:
+        """Rewrite the periods, or the table if it has none, that writes have left in pieces."""
         pieces = Counter(map(_period_name, self._current()[1]))
-        scattered = [period for period, count in pieces.items() if count > 1]
+        scattered = [period for period, count in pieces.items() if count > most_pieces]
         if scattered:
             self.replace_periods(self.read(scattered))
 
@@ -150,14 +164,28 @@ class Table:
         self._versions.create_text(str(version), "\n".join(folders))
 
     def _scan(self, folders: list[str]) -> DataFrame:
+        # The oldest folder of a period has nothing to amend.
+        oldest = {_period_name(folder): folder for folder in reversed(folders)}.values()
+        amending = {folder for folder in folders if folder.startswith(_AMENDMENT)} - set(oldest)
+        rows = self._read_folders([f for f in folders if f not in amending], self.spec.schema)
+        if not amending:
+            return rows
+        numbered = StructType([*self.spec.schema, *columns(**{_AMENDMENT: INT})])
+        amendments = self._read_folders(sorted(amending), numbered)
+        latest = keep_last(amendments, self.spec.key, _AMENDMENT).drop(_AMENDMENT)
+        return replace_by_key(rows, latest, self.spec.key).select(*rows.columns)
+
+    def _read_folders(self, folders: list[str], schema: StructType) -> DataFrame:
         paths = [f"{self.path}/data/{folder}" for folder in folders]
         if not paths:
-            return self.spark.range(1).limit(0).select().to(self.spec.schema)
-        return self.spark.read.schema(self.spec.schema).parquet(*paths)
+            return self.spark.range(1).limit(0).select().to(schema)
+        return self.spark.read.schema(schema).parquet(*paths)
 
-    def _write(self, rows: DataFrame, is_split: bool = False) -> list[str]:
+    def _write(self, rows: DataFrame, is_split: bool = False, amendment: int = 0) -> list[str]:
         spec, write = self.spec, uuid.uuid4().hex
         rows = rows.select(*spec.schema.names).to(spec.schema)
+        if amendment:
+            rows, write = rows.withColumn(_AMENDMENT, F.lit(amendment)), f"{_AMENDMENT}-{write}"
         split_by = [_PERIOD] if spec.partitioning else []
         if spec.partitioning:
             rows = rows.withColumn(_PERIOD, spec.partitioning.period())

@@ -62,7 +62,7 @@ def test_an_empty_batch_writes_nothing(spark, table):
     assert sorted(Path(table.path).rglob("*")) == before
 
 
-@pytest.mark.parametrize("write", ["replace", "append", "replace_periods"])
+@pytest.mark.parametrize("write", ["replace", "append", "amend", "replace_periods"])
 def test_a_failed_write_changes_nothing_and_can_be_repeated(spark, table, write):
     batch = days(spark, ("c", "2024-03-01", 5))
     with pytest.raises(Exception, match="disk full"):
@@ -98,6 +98,23 @@ def test_the_lookback_loads_everything_into_an_empty_table(spark, table):
     assert_holds(table, *STORED)
 
 
+def test_a_cutoff_in_the_future_is_obeyed_with_a_warning(spark, table, caplog):
+    merge_lookback(table, days(spark, ("z", "2205-01-02", 1)), today=date(2024, 4, 1))
+    assert "frozen" not in caplog.text
+    merge_lookback(table, days(spark, ("a", "2024-04-01", 1)), today=date(2024, 4, 2))
+    assert "days is frozen" in caplog.text and "2204-12-03" in caplog.text
+    assert_holds(table, *STORED, ("z", "2205-01-02", 1))
+
+
+def test_the_latest_amendment_wins_before_and_after_they_are_folded_in(spark, table, monkeypatch):
+    monkeypatch.setattr("macrofund.storage.table.MAX_AMENDMENTS", 3)
+    for value, files in enumerate([4, 6, 5, 4]):
+        changes = [("b", "2024-03-05", value), ("c", "2024-05-01", value)]
+        table.amend(days(spark, *changes))
+        assert_holds(table, *STORED[:2], *changes)
+        assert len(table.read().inputFiles()) == files
+
+
 def test_unused_folders_are_exactly_those_no_longer_read(spark, table):
     assert table.unused_folders() == []
     [march] = table.read(["2024-03-01"]).inputFiles()
