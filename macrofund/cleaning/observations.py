@@ -1,5 +1,7 @@
 """Cleaning of the series feed."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -10,6 +12,9 @@ from macrofund.schemas import DATE, OBSERVATION, OBSERVATION_KEY
 _RATE = OBSERVATION
 _OTHER = DecimalType(10, 4)
 
+# An aggregate that takes one value by its position: `min_by` or `max_by`.
+Pick = Callable[[str, Column], Column]
+
 
 def clean_observations(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """One value per catalogued series and day, with the series' `kind`.
@@ -18,18 +23,24 @@ def clean_observations(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     counts, so revisions change nothing. Days are settled for either kind before the catalog is
     joined, so that a series that floods the feed cannot skew the join.
     """
+    return settle_days(feed, catalog, valor=F.min_by).dropna(subset="valor")
+
+
+def settle_days(feed: DataFrame, catalog: DataFrame, **picks: Pick) -> DataFrame:
+    """Per catalogued series and day, the usable answer that each of `picks` takes by `obs_id`."""
     days = feed.groupBy("series_code", F.col("observed_at").cast(DATE).alias("date")).agg(
-        _first_that_fits(_RATE).alias("as_rate"), _first_that_fits(_OTHER).alias("as_other")
+        *(
+            F.array(_that_fits(pick, _RATE), _that_fits(pick, _OTHER)).alias(name)
+            for name, pick in picks.items()
+        )
     )
-    value = F.when(F.col("kind") == "rate", F.col("as_rate")).otherwise(F.col("as_other"))
-    return (
-        days.join(catalog.select("series_code", "kind"), "series_code")
-        .select(*OBSERVATION_KEY, value.alias("valor"), "kind")
-        .dropna(subset="valor")
+    of_kind = F.when(F.col("kind") == "rate", 0).otherwise(1)
+    return days.join(catalog.select("series_code", "kind"), "series_code").select(
+        *OBSERVATION_KEY, *(F.col(name)[of_kind].alias(name) for name in picks), "kind"
     )
 
 
-def _first_that_fits(dtype: DecimalType) -> Column:
+def _that_fits(pick: Pick, dtype: DecimalType) -> Column:
     rounds_to_overflow = float(f"{'9' * (dtype.precision - dtype.scale)}.{'9' * dtype.scale}5")
     position = F.when(F.abs("valor") < rounds_to_overflow, F.col("obs_id"))
-    return F.min_by("valor", position).cast(dtype).cast(OBSERVATION)
+    return pick("valor", position).cast(dtype).cast(OBSERVATION)

@@ -3,13 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrofund.cleaning.observations import clean_observations
-from macrofund.schemas import OBSERVATION_KEY
+from macrofund.cleaning.observations import settle_days
 
 
 def revisions(feed: DataFrame, catalog: DataFrame) -> DataFrame:
     """The days whose latest usable answer differs from the first one, which is the one kept."""
-    kept = clean_observations(feed, catalog).drop("kind")
-    latest_first = feed.withColumn("obs_id", F.bitwise_not("obs_id"))
-    latest = clean_observations(latest_first, catalog).withColumnRenamed("valor", "revised_valor")
-    return kept.join(latest.drop("kind"), list(OBSERVATION_KEY)).where("valor != revised_valor")
+    days = settle_days(feed, catalog, valor=F.min_by, revised_valor=F.max_by)
+    return days.where("valor != revised_valor").drop("kind")
