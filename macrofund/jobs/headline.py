@@ -17,7 +17,7 @@ from macrofund.storage.warehouse import Warehouse
 
 def files_to_headline(
     warehouse: Warehouse,
-    archives: DataFrame,
+    archives: DataFrame | str,
     registry_files: DataFrame,
     start_year: int,
     end_year: int,

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from macrofund.cleaning.registry import clean_registry_lines, describe_problems, type_registry_lines
 from macrofund.functions.dates import run_time
 from macrofund.operators.merge import scd1_upsert
+from macrofund.quality.audit import warn_of_each
 from macrofund.schemas import LONG, REGISTRY_FIELDS, TEXT, TIME, columns
+from macrofund.sources.delimited import Dialect
 from macrofund.sources.registry_files import scan_registry_files
 from macrofund.storage.scratch import materialize, scratch_block
 from macrofund.storage.table import TableSpec
@@ -38,22 +40,22 @@ log = logging.getLogger(__name__)
 
 @scratch_block()
 def ingest_registry(
-    warehouse: Warehouse, files: DataFrame, run_at: datetime | None = None
+    warehouse: Warehouse,
+    files: DataFrame,
+    run_at: datetime | None = None,
+    *,
+    dialect: Dialect = Dialect(),
 ) -> DataFrame:
     """Apply `files` in delivery order, and return each one's row of the audit table.
 
     A record adds its fund or overwrites the columns that its file has, with nulls too. Records
-    without an id are dropped. A file with a value that the registry would refuse changes nothing.
+    without an id are dropped. A file with broken text, or with a value that the registry would
+    refuse, changes nothing. Files are noted in the audit table once the registry is written.
     """
-    lines = clean_registry_lines(scan_registry_files(files))
+    lines = clean_registry_lines(scan_registry_files(files, dialect=dialect))
     checked = type_registry_lines(lines.withColumn("problems", describe_problems()))
     records = materialize(checked, "registry")
-
-    audit = warehouse.table(REGISTRY_LOADS)
-    status = audit.append(_file_status(records).withColumn("checked_at", run_time(run_at)))
-    for row in status.groupBy("status").agg(F.count("*"), F.sum("without_id")).collect():
-        level = logging.INFO if row.status == "ok" else logging.WARNING
-        log.log(level, "%s: %d registry files, in which %d records lack a fund id", *row)
+    status = materialize(_file_status(records).withColumn("checked_at", run_time(run_at)), "status")
 
     updates = (
         records.dropna(subset="cnpj_fundo")
@@ -70,7 +72,12 @@ def ingest_registry(
         set_once=["ingested_at"],
     )
     registry.replace(merged)
-    return status
+
+    warn_of_each(status.where("status != 'ok'"), F.coalesce("first_problem", "status"))
+    for row in status.groupBy("status").agg(F.count("*"), F.sum("without_id")).collect():
+        level = logging.INFO if row.status == "ok" else logging.WARNING
+        log.log(level, "%s: %d registry files, in which %d records lack a fund id", *row)
+    return warehouse.table(REGISTRY_LOADS).append(status)
 
 
 def _file_status(records: DataFrame) -> DataFrame:
@@ -79,10 +86,10 @@ def _file_status(records: DataFrame) -> DataFrame:
         F.count("line_no").alias("records"),
         (F.count("line_no") - F.count("cnpj_fundo")).alias("without_id"),
         F.count(bad_line).alias("bad_records"),
-        F.min_by("problems", bad_line).alias("first_problem"),
+        F.coalesce(F.min("fault"), F.min_by("problems", bad_line)).alias("first_problem"),
     )
     status = (
-        F.when(F.col("bad_records") > 0, "rejected")
+        F.when(F.col("first_problem").isNotNull(), "rejected")
         .when(F.col("records") == F.col("without_id"), "empty")
         .otherwise("ok")
     )

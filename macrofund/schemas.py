@@ -1,6 +1,6 @@
 """Column names and types of the delivered data and of the stored tables.
 
-Column names are those of the publishers' files; the README has a glossary.
+Column names are those of the publishers' files; docs/data.md has a glossary.
 """
 
 from collections.abc import Iterable
@@ -152,6 +152,7 @@ INPUTS = {
     "daily_reports": columns(report_id=LONG, **REPORT_FIELDS, ingested_at=TIME, source_url=TEXT),
     "report_lines": columns(line_id=LONG, **as_text(REPORT_FIELDS), **_ARRIVAL),
     "report_archives": columns(archive_id=LONG, **_ARRIVAL, content=BinaryType()),
+    "yearly_archives": columns(archive_id=LONG, **_ARRIVAL, content=BinaryType()),
     "fund_registry": columns(**REGISTRY_FIELDS, ingested_at=TIME, updated_at=TIME, source_url=TEXT),
     "registry_lines": columns(line_id=LONG, **as_text(REGISTRY_FIELDS), **_ARRIVAL),
     "registry_files": columns(file_id=LONG, **_ARRIVAL, content=BinaryType()),

@@ -7,6 +7,11 @@ from macrofund.schemas import INPUTS
 from macrofund.sources.landing import read_landing_folder
 
 
+def is_packed(path: str) -> bool:
+    """Whether deliveries at `path` are rows of a Parquet table rather than files of their own."""
+    return path.rstrip("/").endswith(".parquet")
+
+
 def read_delivered(reader: DataFrameReader | DataStreamReader, path: str, kind: str) -> DataFrame:
     """The input of a given `kind` at `path`, through `spark.read` or `spark.readStream`.
 
@@ -15,7 +20,7 @@ def read_delivered(reader: DataFrameReader | DataStreamReader, path: str, kind:
     """
     # By default a stream ignores a file dated over a week before the newest one that it has seen.
     reader, schema = reader.option("maxFileAge", "36500d"), INPUTS[kind]
-    if "content" in schema.names and not path.rstrip("/").endswith(".parquet"):
+    if "content" in schema.names and not is_packed(path):
         return read_landing_folder(reader, path, position=schema[0].name)
     return reader.schema(schema).parquet(path)
 

@@ -14,8 +14,9 @@ from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from macrofund.schemas import TIME
+from macrofund.schemas import LONG, TIME
 from macrofund.storage.files import Folder
+from macrofund.storage.scratch import scratch_folder
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
@@ -55,3 +56,16 @@ def unpack_deliveries(deliveries: DataFrame, folder: str, file_name: Column) ->
 
     named = deliveries.select(file_name.alias("name"), "content")
     named.mapInArrow(write_files, "name string").write.format("noop").mode("append").save()
+
+
+def land(deliveries: DataFrame, position: str) -> str:
+    """Unpack deliveries into a new scratch folder, each named by its position and its URL's end."""
+    folder = scratch_folder(deliveries.sparkSession, "landing")
+    ending = F.regexp_extract(F.right("source_url", F.lit(100)), r"[\w.]*\z", 0)
+    unpack_deliveries(deliveries, folder, F.format_string("%d-%s", position, ending))
+    return folder
+
+
+def landed_position() -> Column:
+    """The position that a file which `land` wrote had among the packed deliveries."""
+    return F.regexp_extract("source_url", r"/(-?[0-9]+)-[\w.]*\z", 1).cast(LONG)

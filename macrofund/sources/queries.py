@@ -1,52 +1,44 @@
 """The scans, run on a folder of input tables."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from macrofund.cleaning.observations import clean_observations
-from macrofund.schemas import LONG, REGISTRY_FIELDS, REPORT_FIELDS
+from macrofund.quality.audit import report_unread_archives
+from macrofund.schemas import REGISTRY_FIELDS, REPORT_FIELDS
 from macrofund.sources import periods, series
 from macrofund.sources.archives import scan_archives
 from macrofund.sources.inputs import read_input
-from macrofund.sources.landing import read_landing_folder, unpack_deliveries
+from macrofund.sources.landing import land, landed_position, read_landing_folder
 from macrofund.sources.registry_files import scan_registry_files
-from macrofund.storage.scratch import materialize, scratch_folder
+from macrofund.storage.scratch import materialize
+from macrofund.storage.warehouse import Warehouse
 
-log = logging.getLogger(__name__)
 
-
-def _through_landing_folder(deliveries: DataFrame, position: str, suffix: str) -> DataFrame:
-    """Packed deliveries, unpacked to files named by their position and read from there."""
-    spark = deliveries.sparkSession
-    landing = scratch_folder(spark, "landing")
-    unpack_deliveries(deliveries, landing, F.format_string(f"%d.{suffix}", position))
-    number = F.regexp_extract("source_url", r"/(-?[0-9]+)\.\w+\z", 1).cast(LONG)
-    return read_landing_folder(spark.read, landing, position).select(
-        number.alias(position), "content"
-    )
+def _through_landing_folder(deliveries: DataFrame, position: str) -> DataFrame:
+    """Packed deliveries, unpacked to files and read from there."""
+    files = read_landing_folder(deliveries.sparkSession.read, land(deliveries, position), position)
+    return files.select(landed_position().alias(position), "content")
 
 
 def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
     """The records of all registry files as text, each file read by its own header."""
-    files = _through_landing_folder(read_input(spark, folder, "registry_files"), "file_id", "csv")
+    files = _through_landing_folder(read_input(spark, folder, "registry_files"), "file_id")
     records = scan_registry_files(files).dropna(subset="line_no")
     return records.select("file_id", "line_no", *REGISTRY_FIELDS)
 
 
-def zip_csv_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all report archives as text. Archives that cannot be read are logged."""
+def zip_csv_scan(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The records of all report archives as text.
+
+    Each archive that cannot be read is logged with its fault, and noted in an audit table of
+    `warehouse` or of a temporary one.
+    """
     packed = read_input(spark, folder, "report_archives")
-    rows = materialize(
-        scan_archives(_through_landing_folder(packed, "archive_id", "zip")), "records"
-    )
-    opened = rows.dropna(subset="member_name").select("archive_id").distinct()
-    unread = packed.join(opened, "archive_id", "left_anti")
-    count, example = unread.agg(F.count("*"), F.min("source_url")).first()
-    if count:
-        log.warning("%d archives hold no readable CSV, among them %s", count, example)
+    rows = materialize(scan_archives(_through_landing_folder(packed, "archive_id")), "records")
+    report_unread_archives(warehouse or Warehouse.temporary(spark), packed, rows)
     return rows.dropna(subset="line_no").select(
         "archive_id", "line_no", "member_name", *REPORT_FIELDS
     )

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from macrofund.schemas import REGISTRY_FIELDS
 from macrofund.sources.delimited import (
     BLOCK_BYTES,
+    Dialect,
     Opened,
     cut_into_blocks,
     explode_records,
@@ -18,11 +19,15 @@ def _open_plain(content: bytes) -> Opened:
     yield io.BytesIO(content), {}
 
 
-def scan_registry_files(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def scan_registry_files(
+    files: DataFrame, block_bytes: int = BLOCK_BYTES, *, dialect: Dialect = Dialect()
+) -> DataFrame:
     """The records of each file as the 41 registry fields in text, matched by upper-case heading.
 
-    The file's columns other than `content` pass through, with `present`, which tells an absent
-    column from an empty field. A file without records leaves one row with a null `line_no`.
+    The file's columns other than `content` pass through, with any `fault` of its text and with
+    `present`, which tells an absent column from an empty field. A file without records leaves one
+    row with a null `line_no`.
     """
     positions = {name: header_position(name.upper()) for name in REGISTRY_FIELDS}
-    return explode_records(cut_into_blocks(files, _open_plain, block_bytes=block_bytes), positions)
+    blocks = cut_into_blocks(files, _open_plain, dialect=dialect, block_bytes=block_bytes)
+    return explode_records(blocks, positions, dialect)

@@ -10,8 +10,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from macrofund.sources import archives as zipped
 from macrofund.sources import periods, series
 from macrofund.sources.archives import scan_archives
+from macrofund.sources.delimited import Dialect
 from macrofund.sources.landing import read_landing_folder, unpack_deliveries
 from macrofund.sources.registry_files import scan_registry_files
 from tests.builders import archive, frame, input_frame
@@ -54,7 +56,32 @@ def test_one_large_archive_is_parsed_by_many_tasks_and_keeps_its_order(spark):
     assert tuples(summary) == [(5000, 5000, True)]
 
 
-def test_no_damage_to_an_archive_fails_the_job_or_changes_a_record(spark):
+@pytest.mark.parametrize("separator", [",", "\t", "|", "]", "§"])
+def test_other_separators_and_encodings(spark, separator):
+    text = '\ufeffCNPJ_FUNDO;GESTOR\na;"Gestão;語"\nb;ç\n'.replace(";", separator)
+    contents = [{"content": text.encode()}, {"content": b"CNPJ_FUNDO\n\xe3o"}]
+    files = input_frame(spark, "registry_files", contents)
+    scanned = scan_registry_files(files, 3, dialect=Dialect(separator, "utf-8"))
+    assert_same_rows(
+        scanned.select("fault", "cnpj_fundo", "gestor"),
+        [(None, "a", f"Gestão{separator}語"), (None, "b", "ç"), ("bad_encoding", None, None)],
+    )
+
+
+def test_only_the_files_of_the_wanted_periods_are_opened(spark, tmp_path):
+    names = ["HIST/inf_diario_fi_2020.zip", "inf_diario_fi_202101.zip", "inf_diario_fi_202501.zip"]
+    for name in names:
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(name)
+    for wanted, expected in [([date(2020, 1, 1), date(2025, 1, 1)], names[::2]), ([], [])]:
+        files = periods.read_archives(spark, str(tmp_path), wanted)
+        assert sorted(files.inputFiles()) == [(tmp_path / name).as_uri() for name in expected]
+        assert periods.archives_of_periods(files, wanted).count() == len(expected)
+
+
+@pytest.mark.parametrize("held_bytes", [0, zipped.HELD_BYTES])
+def test_no_damage_to_an_archive_fails_the_job_or_changes_a_record(spark, monkeypatch, held_bytes):
+    monkeypatch.setattr(zipped, "HELD_BYTES", held_bytes)
     intact = archive("202401", "FI;a;2024-01-02")["content"]
     damaged = [intact[:size] for size in range(len(intact))]
     for at in range(len(intact)):
