@@ -15,11 +15,12 @@ from macrofund.learning import queries as learning
 from macrofund.plans import queries as plans
 from macrofund.plans.models import MODELS
 from macrofund.quality import queries as quality
+from macrofund.quality.audit import UNREAD_ARCHIVES
 from macrofund.sources import queries as sources
 from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS
 from macrofund.storage.year_ranges import REPORTS_BY_RANGE, UNPLACED_REPORTS
 from macrofund.streaming import queries as streaming
-from macrofund.streaming.daily import LIVE_FUND_DAILY
+from macrofund.streaming.daily import LIVE_FUND_DAILY, LIVE_REPORTED_MONTHS
 from macrofund.streaming.ingest import HOURLY_REJECTS, REJECTED_REGISTRY_LINES
 from macrofund.streaming.totals import LIVE_FUND_FLOWS, LIVE_FUND_MONTHLY, LIVE_MANAGER_FLOWS
 
@@ -40,11 +41,13 @@ TABLES = (
     REPORTS_BY_RANGE,
     *(model.spec for model in MODELS.values()),
     LIVE_FUND_DAILY,
+    LIVE_REPORTED_MONTHS,
     LIVE_FUND_MONTHLY,
     LIVE_FUND_FLOWS,
     LIVE_MANAGER_FLOWS,
     HOURLY_REJECTS,
     ARCHIVE_LOADS,
+    UNREAD_ARCHIVES,
     REGISTRY_LOADS,
     REJECTED_REPORT_LINES,
     REJECTED_REGISTRY_LINES,

@@ -5,31 +5,37 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from macrofund.functions.dates import month_start
-from macrofund.operators.dedupe import keep_first
-from macrofund.plans.funds import first_loaded, fund_daily, fund_history, fund_reports
+from macrofund.plans.funds import (
+    daily_return,
+    first_loaded,
+    fund_history,
+    fund_reports,
+    previous_price,
+)
 from macrofund.plans.models import MODELS
-from macrofund.schemas import FLAG, REPORT_FIELDS, REPORT_KEY, columns
-from macrofund.storage.table import Table, TableSpec, by_month
+from macrofund.schemas import DATE, FUND_MONTH_KEY, REPORT_FIELDS, REPORT_KEY, TEXT, columns
+from macrofund.storage.scratch import materialize
+from macrofund.storage.table import TableSpec, by_month
 from macrofund.storage.warehouse import Warehouse
 from macrofund.streaming.runner import start_stream
 
 # The columns of the offered reports that the stream reads.
 DAY_INPUTS = ("report_id", *REPORT_FIELDS)
 
-_GOLD_COLUMNS = [f for f in MODELS["fund_daily"].spec.schema if f.name != "transformed_at"]
-
-# `is_close` marks a fund's last report of a month. Files are sorted by it, so a read of the closes
-# skips the pages that hold the other rows.
 LIVE_FUND_DAILY = TableSpec(
     "live",
     "fund_daily",
-    StructType([*_GOLD_COLUMNS, *columns(is_close=FLAG)]),
+    StructType([f for f in MODELS["fund_daily"].spec.schema if f.name != "transformed_at"]),
     REPORT_KEY,
     by_month("dt_comptc"),
-    sorted_by=("is_close", *REPORT_KEY),
+)
+# The sorted months in which each fund has reported. They tell where the reports on either side of
+# a new one lie, however long the gaps, without a look at the history.
+LIVE_REPORTED_MONTHS = TableSpec(
+    "live", "reported_months", columns(cnpj_fundo=TEXT, months=ArrayType(DATE)), ("cnpj_fundo",)
 )
 
 
@@ -38,40 +44,49 @@ def stream_fund_daily(
 ) -> StreamingQuery:
     """Keep the live table of daily returns equal to the gold one."""
     needed = offered.select(*DAY_INPUTS)
-    add_batch = partial(add_days, warehouse.table(LIVE_FUND_DAILY))
-    return start_stream(warehouse, "fund_daily", needed, add_batch, every)
+    return start_stream(warehouse, "fund_daily", needed, partial(add_days, warehouse), every)
 
 
-def add_days(table: Table, offered: DataFrame) -> None:
-    """Add the new fund-days of a batch, and repair the return of the report that follows each.
+def add_days(warehouse: Warehouse, offered: DataFrame) -> None:
+    """Write the new fund-days of a batch, and the report after each with its repaired return."""
+    table = warehouse.table(LIVE_FUND_DAILY)
+    known = table.read(table.periods_of(offered))
+    new = fund_reports(first_loaded(offered)).join(known, list(REPORT_KEY), "left_anti")
+    new = materialize(new, "new")
+    if new.isEmpty():
+        return
 
-    Only the months that change are read in full and rewritten. Of the others, the closes are enough
-    to give the price before each month's first report, however long the gap.
-    """
-    changing = table.periods_of(_changing_months(table.read().where("is_close"), offered))
-    closes = table.read(set(table.periods()) - set(changing)).where("is_close")
-    stored = table.read(changing).unionByName(closes).withColumn("is_new", F.lit(False))
-    new = fund_reports(first_loaded(offered)).withColumn("is_new", F.lit(True))
-    both = stored.unionByName(new, allowMissingColumns=True).repartition("cnpj_fundo")
+    around = _months_around(warehouse, new)
+    stored = table.read(table.periods_of(around.withColumnRenamed("ano_mes", "dt_comptc")))
+    stored = stored.withColumn("ano_mes", month_start("dt_comptc"))
+    both = new.withColumn("is_new", F.lit(True)).unionByName(
+        stored.join(around, list(FUND_MONTH_KEY), "left_semi"), allowMissingColumns=True
+    )
+    changes = F.col("is_new") | F.lag("is_new").over(fund_history())
+    changed = previous_price(both).withColumn("changes", changes).where("changes")
+    table.amend(changed.withColumn("rentabilidade_diaria_pct", daily_return()))
 
-    month = month_start("dt_comptc")
-    is_close = ~F.lead(month).over(fund_history()).eqNullSafe(month)
-    days = fund_daily(keep_first(both, REPORT_KEY, "is_new")).withColumn("is_close", is_close)
-    table.replace_periods(days.where(month.isin([F.lit(name).cast("date") for name in changing])))
 
+def _months_around(warehouse: Warehouse, new: DataFrame) -> DataFrame:
+    """The fund-months of the `new` reports, and the reported one before and after each.
 
-def _changing_months(closes: DataFrame, offered: DataFrame) -> DataFrame:
-    """A date in each fund-month that is offered a report, or that follows a new close."""
-    day = F.col("dt_comptc")
-    months = (
-        closes.select("cnpj_fundo", day, F.lit(False).alias("is_new"))
-        .unionByName(offered.select("cnpj_fundo", day, F.lit(True).alias("is_new")))
-        .groupBy("cnpj_fundo", month_start(day))
-        .agg(
-            F.max(day).alias("dt_comptc"),
-            F.max(F.when(~F.col("is_new"), day)).alias("stored_close"),
-            F.bool_or("is_new").alias("is_offered"),
-        )
-    )
-    follows_new_close = F.lag(~day.eqNullSafe(F.col("stored_close"))).over(fund_history())
-    return months.withColumn("changes", F.col("is_offered") | follows_new_close).where("changes")
+    Their months are noted first. Noting them again changes nothing, so a stop here does no harm.
+    """
+    index = warehouse.table(LIVE_REPORTED_MONTHS)
+    months = F.sort_array(F.collect_set(month_start("dt_comptc")))
+    if not index.exists():
+        history = warehouse.table(LIVE_FUND_DAILY).read()
+        index.replace(history.groupBy("cnpj_fundo").agg(months.alias("months")))
+
+    offered = new.groupBy("cnpj_fundo").agg(months.alias("offered"))
+    funds = offered.join(index.read().withColumnRenamed("months", "noted"), "cnpj_fundo", "left")
+    merged = F.coalesce(F.sort_array(F.array_union("noted", "offered")), "offered")
+    funds = materialize(funds.withColumn("months", merged), "funds")
+    grown = funds.where("months IS DISTINCT FROM noted")
+    if not grown.isEmpty():
+        index.amend(grown)
+
+    place = F.array_position("months", F.col("month")).cast("int") - 1
+    beside = F.array_compact(F.array(*(F.get("months", place + step) for step in (-1, 0, 1))))
+    each = funds.withColumn("month", F.explode("offered"))
+    return each.select("cnpj_fundo", F.explode(beside).alias("ano_mes"))

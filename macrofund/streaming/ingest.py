@@ -12,6 +12,7 @@ from macrofund.cleaning.registry import clean_registry_lines, describe_problems,
 from macrofund.cleaning.reports import count_rejects
 from macrofund.functions.dates import hour_start
 from macrofund.jobs.reports import load_archives
+from macrofund.quality.deliveries import LINE_KEY
 from macrofund.schemas import FLAG, INPUTS, LONG, TEXT, TIME, columns
 from macrofund.storage.merges import insert_if_absent, upsert
 from macrofund.storage.scratch import materialize
@@ -30,7 +31,7 @@ REJECTED_REGISTRY_LINES = TableSpec(
     "quarantine",
     "registry_lines",
     StructType([*INPUTS["registry_lines"], *columns(reason=TEXT)]),
-    ("line_id",),
+    LINE_KEY,
     by_month("received_at"),
 )
 HOURLY_REJECTS = TableSpec(
@@ -47,7 +48,7 @@ def stream_report_archives(
 ) -> StreamingQuery:
     """Load each ZIP archive into bronze as it lands. Those that cannot be loaded are only noted."""
     zipped = archives.where(F.col("source_url").endswith(".zip"))
-    load = partial(load_archives, warehouse)
+    load = partial(load_archives, warehouse, note_repeats=False)
     return start_stream(warehouse, "report_archives", zipped, load, every)
 
 
@@ -60,7 +61,10 @@ def stream_registry_lines(
 
 
 def apply_registry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Give each fund the values of its good line with the highest `line_id` so far."""
+    """Give each fund the values of its good line with the highest `line_id` so far.
+
+    Only the funds of the batch are looked at, and only those that it changes are written.
+    """
     cleaned = clean_registry_lines(lines.withColumn("as_delivered", F.struct("*")))
     has_id = F.col("cnpj_fundo").isNotNull()
     reason = F.when(has_id, describe_problems()).otherwise("cnpj_fundo: missing")
@@ -77,8 +81,12 @@ def apply_registry_lines(warehouse: Warehouse, lines: DataFrame) -> None:
     offered = checked.where(~is_bad).withColumns(
         {"ingested_at": arrival, "updated_at": arrival, "added_by_stream": F.lit(True)}
     )
-    stored = registry.read()
-    registry.replace(_latest(stored.unionByName(offered.select(*stored.columns))))
+    funds = offered.select("cnpj_fundo").distinct()
+    stored = registry.read().join(funds, "cnpj_fundo", "left_semi")
+    latest = _latest(stored.unionByName(offered.select(*stored.columns)))
+    changed = materialize(latest.select(*stored.columns).subtract(stored), "changed")
+    if not changed.isEmpty():
+        registry.amend(changed)
 
 
 def _latest(versions: DataFrame) -> DataFrame:

@@ -46,7 +46,7 @@ def stream_fund_daily(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     offered = read_input(spark, folder, "daily_reports").select(*daily.DAY_INPUTS)
     replay(offered, "report_id", partial(daily.stream_fund_daily, warehouse))
-    return warehouse.table(daily.LIVE_FUND_DAILY).read().drop("is_close")
+    return warehouse.table(daily.LIVE_FUND_DAILY).read()
 
 
 def stream_fund_monthly(spark: SparkSession, folder: str) -> DataFrame:

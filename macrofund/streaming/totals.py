@@ -2,7 +2,8 @@
 
 Each fund's row for a period carries `days`, a mask of the days counted in it. That is enough to
 recognise a resent report however late it comes, so the reports themselves need not be kept, and
-the totals and the memory of what is in them are published in one write.
+the totals and the memory of what is in them are published in one write. Only the rows that a batch
+changes are written.
 """
 
 from functools import partial
@@ -16,8 +17,10 @@ from macrofund.dashboards.funds import manager_label
 from macrofund.functions import exact
 from macrofund.functions.dates import day_bit, month_start, week_start
 from macrofund.functions.finance import net_flow
+from macrofund.operators.merge import replace_by_key
 from macrofund.plans.funds import active_funds, enrich_with_registry, first_loaded, monthly_return
 from macrofund.schemas import DATE, FUND_MONTH_KEY, LONG, MONEY, PRICE, RETURN_PCT, TEXT, columns
+from macrofund.storage.scratch import materialize
 from macrofund.storage.table import Table, TableSpec, by_month
 from macrofund.storage.warehouse import REGISTRY, Warehouse
 from macrofund.streaming.runner import start_stream
@@ -55,7 +58,7 @@ LIVE_FUND_MONTHLY = TableSpec(
 LIVE_FUND_FLOWS = TableSpec(
     "live",
     "fund_flows",
-    columns(cnpj_fundo=TEXT, week_start=DATE, days=LONG, net_flow=_TOTAL),
+    columns(cnpj_fundo=TEXT, week_start=DATE, gestor=TEXT, days=LONG, net_flow=_TOTAL),
     ("cnpj_fundo", "week_start"),
     by_month("week_start"),
 )
@@ -89,7 +92,10 @@ def add_to_months(table: Table, offered: DataFrame) -> None:
     """Fold the uncounted reports of a batch into their fund-months."""
     offered = offered.withColumn("ano_mes", month_start("dt_comptc"))
     stored = table.read(table.periods_of(offered))
-    one_day_months = _uncounted(offered, stored, "ano_mes").select(
+    new = _uncounted(offered, stored, "ano_mes")
+    if new.isEmpty():
+        return
+    one_day_months = new.select(
         *FUND_MONTH_KEY,
         "days",
         F.col("dt_comptc").alias("first_date"),
@@ -102,7 +108,8 @@ def add_to_months(table: Table, offered: DataFrame) -> None:
     )
     summed = ("captacao_liquida_acumulada", "assets_total", "assets_count")
     months = (
-        stored.unionByName(one_day_months, allowMissingColumns=True)
+        stored.join(new, list(FUND_MONTH_KEY), "left_semi")
+        .unionByName(one_day_months, allowMissingColumns=True)
         .groupBy(*FUND_MONTH_KEY)
         .agg(
             F.bit_or("days").alias("days"),
@@ -118,40 +125,48 @@ def add_to_months(table: Table, offered: DataFrame) -> None:
         "rentabilidade_mes_pct": monthly_return(),
         "vl_patrim_liq_medio": exact.mean_of(F.col("assets_total"), F.col("assets_count"), MONEY),
     }
-    table.replace_periods(months.withColumns(figures))
+    table.amend(months.withColumns(figures))
 
 
 def add_to_weeks(warehouse: Warehouse, offered: DataFrame) -> None:
     """Fold the uncounted reports of a batch into their fund-weeks, and total those per manager.
 
-    The partitions that the batch touches are totalled afresh, by the registry as it then stands.
-    A stop between the two writes is therefore mended when the batch is applied again.
+    A fund-week counts for the manager that the registry names when its first report arrives. The
+    fund-weeks are written last, so after a stop between the two writes the same reports are still
+    uncounted, and give the same totals again.
     """
     fund_flows = warehouse.table(LIVE_FUND_FLOWS)
     offered = offered.withColumn("week_start", week_start("dt_comptc"))
-    touched = fund_flows.periods_of(offered)
-    stored = fund_flows.read(touched)
+    stored = fund_flows.read(fund_flows.periods_of(offered))
     new = _uncounted(offered, stored, "week_start").withColumn("net_flow", net_flow())
-    fund_flows.replace_periods(
-        stored.unionByName(new.select(*stored.columns))
-        .groupBy(*LIVE_FUND_FLOWS.key)
-        .agg(F.bit_or("days").alias("days"), F.sum("net_flow").alias("net_flow"))
+    if new.isEmpty():
+        return
+    fund_week, manager_week = list(LIVE_FUND_FLOWS.key), list(LIVE_MANAGER_FLOWS.key)
+    earlier, flow = stored.join(new, fund_week, "left_semi"), F.sum("net_flow").alias("net_flow")
+    weeks = (
+        earlier.unionByName(new, allowMissingColumns=True)
+        .groupBy(*fund_week)
+        .agg(F.bit_or("days").alias("days"), flow)
+        .join(earlier.select(*fund_week, F.col("gestor").alias("counted_for")), fund_week, "left")
     )
+    weeks = enrich_with_registry(weeks, active_funds(warehouse.table(REGISTRY).read()))
+    weeks = weeks.withColumn("gestor", F.coalesce("counted_for", manager_label()))
+    weeks = materialize(weeks.select(*stored.columns), "weeks")
 
-    funds = active_funds(warehouse.table(REGISTRY).read())
-    warehouse.table(LIVE_MANAGER_FLOWS).replace_periods(
-        enrich_with_registry(fund_flows.read(touched), funds)
-        .groupBy(manager_label(), "week_start")
-        .agg(F.sum(F.bit_count("days")).alias("reports"), F.sum("net_flow").alias("net_flow"))
-    )
+    parts = replace_by_key(stored, weeks, fund_week)
+    totals = parts.groupBy(*manager_week).agg(F.sum(F.bit_count("days")).alias("reports"), flow)
+    changed = weeks.select(*manager_week).distinct()
+    warehouse.table(LIVE_MANAGER_FLOWS).amend(totals.join(changed, manager_week, "left_semi"))
+    fund_flows.amend(weeks)
 
 
 def _uncounted(offered: DataFrame, stored: DataFrame, period: str) -> DataFrame:
     """The first offer of each fund-day that `stored` has not counted, with its bit as `days`."""
     counted = stored.select("cnpj_fundo", period, F.col("days").alias("counted"))
-    return (
+    uncounted = (
         first_loaded(offered)
         .withColumn("days", day_bit("dt_comptc", period))
         .join(counted, ["cnpj_fundo", period], "left")
         .where(F.col("days").bitwiseAND(F.coalesce("counted", F.lit(0))) == 0)
     )
+    return materialize(uncounted, "new")

@@ -1,9 +1,12 @@
 """Streams give the same tables whatever the batches, and wherever they are interrupted."""
 
 import os
+from collections import Counter
+from collections.abc import Callable
 from functools import partial
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -16,6 +19,7 @@ from macrofund.storage.table import Table
 from macrofund.storage.warehouse import REGISTRY, REPORTS
 from macrofund.streaming import daily, ingest, totals
 from macrofund.streaming.runner import replay
+from tests.brute_force import input_rows, load_archives
 from tests.builders import archive, input_frame, report
 from tests.comparison import assert_matches_definition, assert_same_rows, defined_result, tuples
 
@@ -30,16 +34,17 @@ STREAMS = {
 }
 
 
-@pytest.mark.parametrize("name", STREAMS)
-def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, warehouse, odd, monkeypatch, name):
-    stream, source, spec = STREAMS[name]
+@pytest.fixture
+def crash_and_resume(warehouse, monkeypatch):
+    """Starts a stream that crashes after its first write to one of `layers`, and then again."""
     publish = Table._publish
 
-    def publish_and_crash(*arguments):
-        publish(*arguments)
-        raise OSError("power cut")
+    def start(stream, rows, layers=("bronze", "live", "quarantine")):
+        def publish_and_crash(table, *arguments):
+            publish(table, *arguments)
+            if table.spec.layer in layers:
+                raise OSError("power cut")
 
-    def crash_and_resume(rows):
         with monkeypatch.context() as patch, pytest.raises(
             StreamingQueryException, match="power cut"
         ):
@@ -47,14 +52,35 @@ def test_a_crash_after_a_write_loses_and_doubles_nothing(spark, warehouse, odd,
             stream(warehouse, rows).awaitTermination()
         return stream(warehouse, rows)
 
-    data = Dataset(spark, odd)
+    return start
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_a_crash_after_a_write_loses_and_doubles_nothing(warehouse, odd, crash_and_resume, name):
+    stream, source, spec = STREAMS[name]
+    data = Dataset(warehouse.spark, odd)
     adopt_registry(warehouse, data)
     history = data.input(source)
-    replay(history, history.columns[0], crash_and_resume, batches=2)
+    replay(history, history.columns[0], partial(crash_and_resume, stream), batches=2)
     expected = defined_result(odd, name)
     assert_same_rows(warehouse.table(spec).read().select(expected.column_names), tuples(expected))
 
 
+def test_a_crash_doubles_neither_reports_nor_audit_rows(spark, warehouse, odd, crash_and_resume):
+    layers = iter(["bronze", "audit"])
+    replay(
+        Dataset(spark, odd).input("report_archives"),
+        "archive_id",
+        lambda rows: crash_and_resume(ingest.stream_report_archives, rows, [next(layers)]),
+        batches=2,
+    )
+    zipped = [a for a in input_rows(odd, "report_archives") if a["source_url"].endswith(".zip")]
+    stored = warehouse.table(REPORTS).read().drop("ingested_at")
+    assert_same_rows(stored, load_archives(zipped).values())
+    noted = warehouse.table(ARCHIVE_LOADS).read().select("archive_id")
+    assert_same_rows(noted, [(row["archive_id"],) for row in zipped])
+
+
 def test_registry_lines_may_arrive_in_any_order(spark, warehouse, odd):
     data = Dataset(spark, odd)
     adopt_registry(warehouse, data)
@@ -73,20 +99,58 @@ def test_registry_lines_may_arrive_in_any_order(spark, warehouse, odd):
     )
 
 
+def rows_written(warehouse, step: Callable, batch) -> Counter:
+    """For each table in which `step(batch)` makes new files, the number of rows in them."""
+    root = Path(warehouse.root)
+    before, written = set(root.rglob("*.parquet")), Counter()
+    step(batch)
+    for file in set(root.rglob("*.parquet")) - before:
+        written[file.relative_to(root).parts[1]] += pq.read_metadata(file).num_rows
+    return written
+
+
 def test_a_late_report_repairs_the_next_one_and_rewrites_no_other_month(spark, warehouse):
-    table = warehouse.table(daily.LIVE_FUND_DAILY)
+    table, add_days = warehouse.table(daily.LIVE_FUND_DAILY), partial(daily.add_days, warehouse)
     batch = partial(input_frame, spark, "daily_reports")
     first = {"2022-01-10": 10, "2023-05-02": 30, "2023-05-03": 33, "2024-01-02": 66}
-    daily.add_days(table, batch([report("a", day, price) for day, price in first.items()]))
+    add_days(batch([report("a", day, price) for day, price in first.items()]))
     untouched = ["2022-01-01", "2024-01-01"]
     files = table.read(untouched).inputFiles()
 
-    daily.add_days(table, batch([report("a", "2022-09-01", 20)]))
+    add_days(batch([report("a", "2022-09-01", 20)]))
     rows = table.read().orderBy("dt_comptc").select("vl_quota_anterior", "rentabilidade_diaria_pct")
     assert tuples(rows) == [(None, None), (10, 100), (20, 50), (30, 10), (33, 100)]
     assert table.read(untouched).inputFiles() == files
 
 
+def test_a_batch_of_reports_writes_only_the_rows_that_it_changes(spark, warehouse):
+    def add(rows):
+        offered = input_frame(spark, "daily_reports", rows)
+        daily.add_days(warehouse, offered)
+        totals.add_to_months(warehouse.table(totals.LIVE_FUND_MONTHLY), offered)
+        totals.add_to_weeks(warehouse, offered)
+
+    days = [f"2024-0{month}-{day}" for month in (1, 2, 3) for day in (10, 20, 28)]
+    history = [report(str(fund), day, 1) for fund in range(20) for day in days]
+    add(history)
+    assert not rows_written(warehouse, add, [row | {"vl_quota": 2} for row in history[::7]])
+    assert rows_written(warehouse, add, [history[0], report("7", "2024-02-15", 2)]) == {
+        "fund_daily": 2, "fund_monthly": 1, "fund_flows": 1, "manager_flows": 1
+    }
+
+
+def test_a_batch_of_registry_lines_writes_only_the_funds_that_it_changes(spark, warehouse):
+    def apply(rows):
+        ingest.apply_registry_lines(warehouse, input_frame(spark, "registry_lines", rows))
+
+    lines = [{"cnpj_fundo": str(fund)} for fund in range(20)]
+    apply(lines)
+    bad = {"cnpj_fundo": "3", "dt_reg": "soon"}
+    assert dict(rows_written(warehouse, apply, [*lines, bad])) == {"registry_lines": 1}
+    changed = {"cnpj_fundo": "3", "gestor": "Brisa", "line_id": 99}
+    assert dict(rows_written(warehouse, apply, [changed])) == {"fund_registry": 1}
+
+
 def test_a_later_run_reads_only_new_archives_however_old_their_files(spark, warehouse, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
