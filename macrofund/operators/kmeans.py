@@ -1,27 +1,46 @@
 """k-means for several groups of points in the same passes over the data.
 
-MLlib fits one model per call, from one start. Here each group's starting centres are the best of
-several starts on a weighted sample, and Lloyd's passes then refine all groups together on every
-point. Only the centres leave the cluster, so the groups must be few, such as calendar years.
+MLlib fits one model per call, from one start. Here every pass serves all starts of all groups, and
+sees every point: first to draw the centres as k-means++ does, and then to move them as Lloyd does.
+Only the centres leave the cluster, so the groups must be few, such as calendar years.
 """
 
 from collections import defaultdict
+from dataclasses import dataclass, field
 from typing import Any
 
-import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from macrofund.storage.scratch import materialize
 
-# Up to this size, Spark cuts each task's share of the sample before it shuffles.
-SAMPLE_SIZE = 1000
-_STARTS = 10
-_SAMPLE_PASSES = 100
+_CENTRES = pa.list_(pa.list_(pa.float64()))
 
-Centres = dict[Any, list[list[float]]]
+
+@dataclass
+class _Start:
+    """One attempt at a group. `current` holds the means of the clusters around `previous`."""
+
+    group: Any
+    current: list[list[float]] = field(default_factory=list)
+    previous: list[list[float]] | None = None
+    cost: float = 0.0
+    is_settled: bool = False
+
+    def advance(self, clusters: list[Row], unsettled_share: float) -> None:
+        """Take in a pass's summaries of the non-empty clusters around `current`."""
+        self.cost = sum(row.cost for row in clusters)
+        moved = sum(row.moved for row in clusters) / sum(row.size for row in clusters)
+        self.is_settled = self.previous is not None and moved <= unsettled_share
+        if self.is_settled:
+            return
+        # Clusters that lost all their points start again from the worst served ones.
+        outliers = sorted((row.farthest for row in clusters), reverse=True)
+        emptied = len(self.current) - len(clusters)
+        restarted = [outliers[n % len(outliers)].vector for n in range(emptied)]
+        self.previous = None if emptied else self.current
+        self.current = [row.mean for row in clusters] + restarted
 
 
 def kmeans(
@@ -29,40 +48,30 @@ def kmeans(
     dimensions: int,
     clusters: int,
     unsettled_share: float = 0.01,
-    sample_size: int = SAMPLE_SIZE,
+    starts: int = 12,
 ) -> DataFrame:
     """Add to each point its `cluster`, counted from 0, and the `distance` to that cluster's mean.
 
     `points` has a non-null `group` and a `vector` of doubles. A group gets `clusters` non-empty
-    clusters, or one per distinct vector if those are fewer. Passes go on until no more than
+    clusters, or one per distinct vector if those are fewer. Its `starts` race each other: after
+    each pass, the one that costs most on all points drops out. Passes go on until no more than
     `unsettled_share` of a group's points are nearer to another cluster's mean than to their own.
     """
     points = materialize(points, "points")
-    current = _starting_centres(points, clusters, sample_size)
-    if not current:
+    groups = sorted(group for (group,) in points.select("group").distinct().collect())
+    if not groups:
         return points.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+    races = [[_Start(group) for _ in range(starts)] for group in groups]
+    for draw in range(clusters):
+        _draw_centre(points, [start for race in races for start in race], draw)
+
+    while running := [start for race in races for start in race if not start.is_settled]:
+        for number, found in _lloyd_pass(points, dimensions, running).items():
+            running[number].advance(found, unsettled_share)
+        races = [sorted(race, key=lambda start: start.cost)[:-1] or race for race in races]
 
-    # Where `previous` has a group, `current` holds the means of the clusters that it defines.
-    previous: Centres = {}
-    unsettled = set(current)
-    while unsettled:
-        active = {group: current[group] for group in unsettled}
-        for group, found in _lloyd_pass(points, dimensions, active | previous, active).items():
-            moved = sum(row.moved for row in found) / sum(row.size for row in found)
-            if group in previous and moved <= unsettled_share:
-                unsettled.remove(group)
-                continue
-            emptied = len(current[group]) - len(found)
-            outliers = sorted((row.farthest for row in found), reverse=True)
-            previous[group] = current[group]
-            current[group] = [row.mean for row in found]
-            if emptied:
-                # Clusters that lost all their points start again from the worst served ones.
-                current[group] += [outliers[n % len(found)].vector for n in range(emptied)]
-                del previous[group]
-
-    cluster = _nearest("previous")["cluster"]
-    labelled = _with_centres(points, previous, current).withColumn("cluster", cluster)
+    labelled = _with_centres(points, [race[0] for race in races])
+    labelled = labelled.withColumn("cluster", _nearest("previous")["cluster"])
     distance = F.sqrt(_squared_distance(F.get("current", "cluster")))
     return labelled.select(*points.columns, "cluster", distance.alias("distance"))
 
@@ -79,84 +88,47 @@ def _nearest(centres: str) -> Column:
     return F.array_min(F.transform(centres, measured))
 
 
-def _with_centres(points: DataFrame, previous: Centres, current: Centres) -> DataFrame:
-    rows = [{"group": g, "previous": previous[g], "current": current[g]} for g in current]
-    one_row_per_group = points.sparkSession.createDataFrame(pa.Table.from_pylist(rows))
-    return points.join(F.broadcast(one_row_per_group), "group")
+def _with_centres(points: DataFrame, starts: list[_Start]) -> DataFrame:
+    """Each point once for each of its group's `starts`, with that one's number and centres."""
+    table = {
+        "group": [start.group for start in starts],
+        "start": range(len(starts)),
+        "previous": pa.array([start.previous for start in starts], _CENTRES),
+        "current": pa.array([start.current for start in starts], _CENTRES),
+    }
+    return points.join(F.broadcast(points.sparkSession.createDataFrame(pa.table(table))), "group")
+
+
+def _draw_centre(points: DataFrame, starts: list[_Start], draw: int) -> None:
+    """Give each start one more centre: a point, drawn by its squared distance from the others.
+
+    Every point draws a waiting time with that rate, and the first to arrive wins. Every second
+    start squares the rate, which lets it find a small cluster that lies far out.
+    """
+    uniform = F.xxhash64(F.lit(draw), "start", *points.columns) / 2.0**64 + 0.5
+    rate = F.coalesce(_nearest("current")["gap"], F.lit(1.0)) ** (1 + F.col("start") % 2)
+    first = F.min_by("vector", F.try_divide(-F.log(uniform), rate)).alias("centre")
+    drawn = _with_centres(points, starts).groupBy("start").agg(first)
+    for number, centre in drawn.dropna().collect():
+        starts[number].current.append(centre)
 
 
-def _lloyd_pass(
-    points: DataFrame, dimensions: int, previous: Centres, current: Centres
-) -> dict[Any, list[Row]]:
-    """For each group, a summary of every non-empty cluster around the `current` centres."""
+def _lloyd_pass(points: DataFrame, dimensions: int, starts: list[_Start]) -> dict[int, list[Row]]:
+    """For each start, a summary of every non-empty cluster around its `current` centres."""
+    means = ", ".join(f"avg(vector[{axis}])" for axis in range(dimensions))
     summaries = (
-        _with_centres(points, previous, current)
+        _with_centres(points, starts)
         .withColumns({"was": _nearest("previous")["cluster"], "near": _nearest("current")})
-        .groupBy("group", F.col("near.cluster").alias("cluster"))
+        .groupBy("start", F.col("near.cluster").alias("cluster"))
         .agg(
             F.count("*").alias("size"),
+            F.sum("near.gap").alias("cost"),
             F.count_if(F.col("was") != F.col("near.cluster")).alias("moved"),
-            F.array(*(F.avg(F.col("vector")[axis]) for axis in range(dimensions))).alias("mean"),
+            F.expr(f"array({means})").alias("mean"),
             F.max(F.struct("near.gap", "vector")).alias("farthest"),
         )
     )
-    by_group = defaultdict(list)
+    by_start = defaultdict(list)
     for row in sorted(summaries.collect(), key=lambda row: row.cluster):
-        by_group[row.group].append(row)
-    return by_group
-
-
-def _starting_centres(points: DataFrame, clusters: int, sample_size: int) -> Centres:
-    """Cluster a priority sample (Duffield et al., 2007) of each group's distinct vectors.
-
-    A vector that many points share is all but sure to be drawn, and keeps its weight.
-    """
-    uniform = (F.pmod(F.xxhash64("vector"), F.lit(1 << 40)) + 1) / (1 << 40)
-    by_priority = Window.partitionBy("group").orderBy(F.desc("priority"))
-    sample = (
-        points.groupBy("group", "vector")
-        .count()
-        .withColumn("priority", F.col("count") / uniform)
-        .withColumn("place", F.row_number().over(by_priority))
-        .where(F.col("place") <= sample_size)
-    )
-
-    def best_start(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("place")
-        vectors = np.stack(rows["vector"])
-        stands_for = rows["priority"].min() if len(rows) == sample_size else 1
-        weights = np.maximum(rows["count"].to_numpy(), stands_for)
-        random = np.random.default_rng(0)
-        starts = [
-            _cluster_sample(vectors, weights, min(clusters, len(rows)), random)
-            for _ in range(_STARTS)
-        ]
-        _, centres = min(starts, key=lambda start: start[0])
-        return pd.DataFrame({"group": rows["group"].iloc[:1], "centres": [centres.tolist()]})
-
-    schema = points.select("group", F.array("vector").alias("centres")).schema.toNullable()
-    return dict(sample.groupBy("group").applyInPandas(best_start, schema).collect())
-
-
-def _cluster_sample(
-    vectors: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
-) -> tuple[float, np.ndarray]:
-    """The cost and the centres of one k-means++ start, run to convergence."""
-
-    def gaps(centres: np.ndarray) -> np.ndarray:
-        return ((vectors[:, None, :] - centres) ** 2).sum(axis=2)
-
-    def draw(chances: np.ndarray) -> np.ndarray:
-        return vectors[[random.choice(len(vectors), p=chances / chances.sum())]]
-
-    centres, labels = draw(weights), None
-    for _ in range(_SAMPLE_PASSES):
-        while len(centres) < clusters:
-            centres = np.vstack([centres, draw(weights * gaps(centres).min(axis=1))])
-        fitted, distances = centres, gaps(centres)
-        labels, before = distances.argmin(axis=1), labels
-        if np.array_equal(labels, before):
-            break
-        members = (labels == np.unique(labels)[:, None]) * weights
-        centres = members @ vectors / members.sum(axis=1, keepdims=True)
-    return float(weights @ distances.min(axis=1)), fitted
+        by_start[row.start].append(row)
+    return by_start
