@@ -1,178 +1,181 @@
-"""Exact nearest neighbours without comparing all pairs.
+"""Approximate nearest neighbours at a nearly constant cost per point.
 
-1. Space is halved again and again, until every cell holds a bounded number of points.
-2. Each point searches its own cell, which gives a radius within which its neighbours must lie.
-3. It then descends the tree of cells by joins and visits those whose box the radius reaches.
+All searching happens in cells of bounded size, in each of which every point meets every other.
 
-Only the search of one cell by one block of visitors runs in numpy. Nothing is cut off: a cell is
-passed over only if it cannot hold a nearer point.
+1. The points are ordered along several space-filling curves, each turned and shifted at random.
+   A run of consecutive points is a cell, so cells are equally full however the points crowd.
+2. Each point then forms a cell with its neighbours and with those whose neighbour it is, as in
+   Dong et al., "Efficient K-Nearest Neighbor Graph Construction" (2011). This repeats until the
+   neighbours hardly change any more.
 """
 
-import math
 from collections.abc import Iterator
-from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from macrofund.storage.scratch import materialize
+from macrofund.storage.scratch import distill, materialize
 
-CELL_SIZE = 2048
+CELL_SIZE = 128
+CURVES = 8
+# While searching, a point remembers this many times the neighbours that are asked for.
+_BREADTH = 3
+_BITS_PER_AXIS = 24
 
 _POINT = ["group", "id"]
-_CELL = ["group", "cell"]
 
 
 def nearest_neighbours(
-    points: DataFrame, dimensions: int, count: int, cell_size: int = CELL_SIZE
+    points: DataFrame,
+    dimensions: int,
+    count: int,
+    cell_size: int = CELL_SIZE,
+    unsettled_share: float = 0.05,
 ) -> DataFrame:
-    """The `count` nearest other points of the same group, by Euclidean distance.
+    """The `count` nearest other points found in the same group, or all if there are fewer.
 
     `points` has a non-null `group`, an `id` that is unique within it, and a `vector` of doubles.
-    The result has `group`, `id`, `neighbour`, its `rank` by distance and then id, and `distance`.
+    The result has `group`, `id`, `neighbour`, its `rank` by distance and then id, and the exact
+    Euclidean `distance`. The search ends when a pass has replaced no more than `unsettled_share`
+    of any group's neighbours.
     """
-    wanted = count + 1
-    if cell_size < wanted:
-        raise ValueError("A cell must have room for a point and its neighbours.")
-    points = materialize(points, "points")
-
-    # Equal vectors are searched for once, and no search can need more of them than the first few.
-    copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id"))
-    candidates = points.withColumn("copy", copy).where(F.col("copy") <= wanted)
-    placed, levels = _split_into_cells(candidates, dimensions, cell_size)
-    seekers = placed.where("copy = 1").withColumn("radius", F.lit(math.inf))
-
-    found = _search(seekers, placed, wanted, cell_size)
-    if len(levels) > 1:
-        found = materialize(found, "nearby")
-        enough = F.when(F.count("*") >= wanted, F.max("distance")).otherwise(math.inf)
-        radii = found.groupBy(*_POINT).agg(enough.alias("radius"))
-        visits = _cells_in_reach(placed.join(radii, _POINT), levels)
-        found = found.unionByName(_search(visits, placed, wanted, cell_size))
-
-    answers = _closest(found, wanted).join(seekers, _POINT).select("group", "vector", "nearest")
-    others = F.slice(F.filter("nearest", lambda near: near["neighbour"] != F.col("id")), 1, count)
-    return (
-        points.join(materialize(answers, "nearest"), ["group", "vector"])
-        .select(*_POINT, F.posexplode(others).alias("position", "near"))
-        .select(*_POINT, "near.neighbour", (F.col("position") + 1).alias("rank"), "near.distance")
-    )
-
-
-def _closest(found: DataFrame, wanted: int) -> DataFrame:
-    """Each seeker's best finds from all cells, as the sorted list `nearest`."""
-    by_distance = Window.partitionBy(*_POINT).orderBy("distance", "neighbour")
-    return (
-        found.withColumn("place", F.row_number().over(by_distance))
-        .where(F.col("place") <= wanted)
-        .groupBy(*_POINT)
-        .agg(F.sort_array(F.collect_list(F.struct("distance", "neighbour"))).alias("nearest"))
-    )
-
+    if cell_size < 2 * (count + 1):
+        raise ValueError("Half a cell must have room for a point and its neighbours.")
+
+    def search() -> DataFrame:
+        stored = materialize(points, "points")
+        # No point can need more of a set of equal vectors than the first few.
+        copy = F.row_number().over(Window.partitionBy("group", "vector").orderBy("id"))
+        nodes = materialize(stored.withColumn("copy", copy).where(f"copy <= {count + 1}"), "nodes")
+        best = _settled_lists(nodes, dimensions, count, cell_size, unsettled_share)
+
+        itself = F.struct(F.lit(0.0).alias("distance"), F.col("id").alias("neighbour"))
+        nearest = F.array_prepend("nearest", itself).alias("nearest")
+        answers = nodes.where("copy = 1").join(best, _POINT).select("group", "vector", nearest)
+        others = F.filter("nearest", lambda near: near["neighbour"] != F.col("id"))
+        return (
+            stored.join(materialize(answers, "nearest"), ["group", "vector"])
+            .select(*_POINT, F.posexplode(F.slice(others, 1, count)).alias("place", "near"))
+            .select(*_POINT, "near.neighbour", (F.col("place") + 1).alias("rank"), "near.distance")
+        )
 
-def _split_into_cells(
-    points: DataFrame, dimensions: int, cell_size: int
-) -> tuple[DataFrame, list[DataFrame]]:
-    """The points with their final `cell`, and the cells of each depth with their bounding boxes.
+    return distill(points.sparkSession, "neighbours", search)
 
-    A full cell is cut at the mean of its widest axis. A cell's name is its path from the root.
-    """
-    axes = [F.col("vector")[axis] for axis in range(dimensions)]
-    statistics = {"low": F.min, "high": F.max, "mean": F.avg, "spread": F.var_pop}
-    box = [F.array(*map(statistic, axes)).alias(name) for name, statistic in statistics.items()]
-    widest = F.array_position("spread", F.array_max("spread")).cast("int")
-    low, high, mean, value = (
-        F.element_at(name, widest) for name in ("low", "high", "mean", "vector")
-    )
-    # However the mean was rounded, both halves get a point.
-    is_upper = (value == high) | (value > F.greatest(mean, low))
-    half = F.concat("cell", F.when(is_upper, "1").otherwise("0"))
 
-    unplaced = points.withColumn("cell", F.lit(""))
-    kept, is_full = unplaced.columns, F.col("size") > cell_size
-    placed, levels = [], []
+def _settled_lists(
+    nodes: DataFrame, dimensions: int, count: int, cell_size: int, unsettled_share: float
+) -> DataFrame:
+    """Each node's `nearest` others, as a sorted list of `distance` and `neighbour`."""
+    kept = _BREADTH * count
+    merged = F.array_distinct(F.sort_array(F.flatten(F.collect_list("nearest"))))
+    merged = F.slice(merged, 1, kept).alias("nearest")
+    found = _search_cells(_cells_along_curves(nodes, dimensions, cell_size), kept)
+    best = materialize(found.groupBy(*_POINT).agg(merged), "best")
+
+    replaced = F.size(F.array_except(*(F.slice(name, 1, count) for name in ("nearest", "before"))))
     while True:
-        unplaced = materialize(unplaced, "unplaced")
-        cells = materialize(unplaced.groupBy(*_CELL).agg(F.count("*").alias("size"), *box), "cells")
-        levels.append(cells)
-        placed.append(unplaced.join(cells.where(~is_full), _CELL).select(*kept))
-        if cells.where(is_full).isEmpty():
-            return materialize(reduce(DataFrame.unionByName, placed), "placed"), levels
-        unplaced = unplaced.join(cells.where(is_full), _CELL).withColumn("cell", half).select(*kept)
-
-
-def _cells_in_reach(seekers: DataFrame, levels: list[DataFrame]) -> DataFrame:
-    """One row for each seeker and each final cell, other than its own, within its radius."""
-
-    def gap(value: Column, axis: Column) -> Column:
-        return F.greatest(F.get("low", axis) - value, value - F.get("high", axis), F.lit(0.0))
-
-    squares = F.aggregate(F.transform("vector", gap), F.lit(0.0), lambda total, g: total + g * g)
-    in_reach = F.sqrt(squares) <= F.col("radius")
-
-    # Seekers from sparse cells reach far more cells than others, so they are mixed among the tasks.
-    mixed = seekers.repartition(*_POINT)
-    visits = mixed.withColumnRenamed("cell", "home").withColumn("cell", F.lit(""))
-    for depth, cells in enumerate(levels[1:]):
-        parent = F.substring("cell", 1, depth).alias("cell")
-        halves = cells.select("group", parent, F.col("cell").alias("half"), "low", "high")
-        visits = (
-            visits.join(halves, _CELL, "left")
-            .where(F.col("half").isNull() | in_reach)
-            .withColumn("cell", F.coalesce("half", "cell"))
-            .drop("half", "low", "high")
+        found = _search_cells(_cells_of_neighbours(nodes, best, kept, cell_size), kept)
+        both = best.selectExpr(*_POINT, "nearest", "nearest AS before").unionByName(
+            found.where(F.size("nearest") > 0), allowMissingColumns=True
         )
-    return visits.where("cell != home")
-
-
-def _search(visits: DataFrame, placed: DataFrame, wanted: int, block_size: int) -> DataFrame:
-    """For each visit, the nearest points of the visited cell that lie within the radius."""
-    members = F.collect_list(F.struct("id", "vector")).alias("residents")
-    residents = placed.groupBy(*_CELL).agg(members)
-    block = F.floor(F.row_number().over(Window.partitionBy(*_CELL).orderBy("id")) / block_size)
-    visitors = (
-        visits.withColumn("block", block)
-        .groupBy(*_CELL, "block")
-        .agg(F.collect_list(F.struct("group", "id", "vector", "radius")).alias("visitors"))
+        before = F.first("before", ignorenulls=True).alias("before")
+        lists = both.groupBy(*_POINT).agg(merged, before)
+        best = materialize(lists.select(*_POINT, "nearest", replaced.alias("replaced")), "best")
+        shares = best.groupBy("group").agg((F.avg("replaced") / count).alias("share"))
+        if shares.where(F.col("share") > unsettled_share).isEmpty():
+            return best
+
+
+def _cells_along_curves(nodes: DataFrame, dimensions: int, cell_size: int) -> DataFrame:
+    """Cut each group's order on each curve into equal cells of at most `cell_size` points."""
+    (extent,) = nodes.agg(F.max(F.array_max(F.transform("vector", lambda x: F.abs(x))))).first()
+    places = F.posexplode(_places_on_curves(dimensions, extent or 1.0)).alias("curve", "place")
+    order, run = ["group", "curve", "place", "id"], ["group", "curve"]
+    ordered = nodes.select(*_POINT, "vector", places).repartitionByRange(*order)
+    # Rows are numbered within each range, and only the sizes of the ranges meet in a window.
+    numbers = {"part": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
+    numbered = ordered.sortWithinPartitions(*order).withColumns(numbers).drop("place")
+    numbered = materialize(numbered, "ordered")
+    ranges = numbered.groupBy(*run, "part").agg(
+        F.count("*").alias("size"), F.max("number").alias("last")
+    )
+    through = F.sum("size").over(Window.partitionBy(*run).orderBy("part"))
+    total = F.sum("size").over(Window.partitionBy(*run))
+    ranges = ranges.withColumns({"shift": through - 1 - F.col("last"), "total": total})
+    cell = F.expr(f"(number + shift) * ceil(total / {cell_size}) DIV total")
+    return numbered.join(materialize(ranges, "ranges"), [*run, "part"]).select(
+        *_POINT, "vector", F.lit(np.inf).alias("radius"), F.struct("curve", cell).alias("cell")
     )
 
-    def search_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for guests, hosts in zip(batch["visitors"], batch["residents"]):
-                yield _nearest_in_cell(guests.values, hosts.values, wanted)
 
-    result = visits.select(
-        "group", "id", F.col("id").alias("neighbour"), F.col("radius").alias("distance")
+def _places_on_curves(dimensions: int, extent: float) -> Column:
+    """A vector's place on each Z-order curve: the bits of its coordinates, highest first."""
+    random = np.random.default_rng(0)
+    turns = np.linalg.qr(random.normal(size=(CURVES, dimensions, dimensions))).Q
+    turns /= 4.1 * extent * np.sqrt(dimensions)
+    shifts = random.uniform(0.25, 0.75, (CURVES, dimensions))
+    levels = np.arange(_BITS_PER_AXIS, dtype=np.uint32)[::-1, None]
+
+    def places(vectors: pa.Array) -> pa.Array:
+        matrix = vectors.flatten().to_numpy().reshape(-1, dimensions)
+        codes = []
+        for turn, shift in zip(turns, shifts):
+            steps = ((matrix @ turn + shift) * 2**_BITS_PER_AXIS).astype(np.uint32)
+            bits = (steps[:, None] >> levels & 1).reshape(len(steps), -1)
+            codes.append(np.packbits(bits, axis=1))
+        width, data = codes[0].shape[1], pa.py_buffer(np.hstack(codes))
+        flat = pa.Array.from_buffers(pa.binary(width), CURVES * len(matrix), [None, data])
+        return pa.ListArray.from_arrays(range(0, len(flat) + 1, CURVES), flat.cast(pa.binary()))
+
+    return F.arrow_udf(places, "array<binary>")("vector")
+
+
+def _cells_of_neighbours(nodes: DataFrame, best: DataFrame, kept: int, cell_size: int) -> DataFrame:
+    """Around each point, the cell of those linked with it either way. A hub has several cells."""
+    links = best.select(*_POINT, F.inline("nearest"))
+    ends = F.inline(F.expr("array((id AS hub, neighbour AS id), (neighbour AS hub, id AS id))"))
+    spokes = links.select("group", "distance", ends).repartition("group", "hub").distinct()
+    place = F.row_number().over(Window.partitionBy("group", "hub").orderBy("distance", "id"))
+    cells = spokes.select(*_POINT, F.struct("hub", F.ceil(place / cell_size)).alias("cell"))
+    radius = F.coalesce(F.get("nearest", kept - 1)["distance"], F.lit(np.inf)).alias("radius")
+    return cells.join(nodes.join(best, _POINT).select(*_POINT, "vector", radius), _POINT)
+
+
+def _search_cells(members: DataFrame, kept: int) -> DataFrame:
+    """For each member of each `cell`, the `nearest` others in it that lie within its `radius`."""
+    member = F.struct("id", "group", "vector", "radius")
+    cells = members.groupBy("group", "cell").agg(F.sort_array(F.collect_list(member)).alias("all"))
+    near = F.struct(F.col("radius").alias("distance"), F.col("id").alias("neighbour"))
+    schema = members.select(*_POINT, F.array(near).alias("nearest")).schema.toNullable()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), CELL_SIZE):
+                yield _nearest_in_cells(batch["all"][start : start + CELL_SIZE], kept)
+
+    return cells.select("all").mapInArrow(search, schema)
+
+
+def _nearest_in_cells(cells: pa.Array, kept: int) -> pa.RecordBatch:
+    ids, groups, vectors, radii = cells.flatten().flatten()
+    vectors, radii = vectors.flatten().to_numpy().reshape(len(ids), -1), radii.to_numpy()
+    counts, distances, others = [[0]], [], []
+    for start, stop in pairwise([0, *cells.value_lengths().to_numpy().cumsum()]):
+        # Differences, unlike a matrix product, give a pair the same distance in every cell.
+        apart = np.sqrt(np.square(vectors[start:stop, None] - vectors[start:stop]).sum(axis=2))
+        np.fill_diagonal(apart, np.inf)
+        closest = np.argsort(apart, axis=1, kind="stable")[:, :kept]
+        apart = np.take_along_axis(apart, closest, axis=1)
+        within = apart < radii[start:stop, None]
+        counts.append(within.sum(axis=1))
+        distances.append(apart[within])
+        others.append(closest[within] + start)
+    fields = [np.concatenate(distances), ids.take(np.concatenate(others))]
+    nearest = pa.ListArray.from_arrays(
+        np.concatenate(counts).cumsum(),
+        pa.StructArray.from_arrays(fields, ["distance", "neighbour"]),
     )
-    blocks = visitors.join(residents, _CELL).select("visitors", "residents")
-    return blocks.mapInArrow(search_blocks, result.schema.toNullable())
-
-
-def _matrix(points: pa.StructArray) -> np.ndarray:
-    return points.field("vector").flatten().to_numpy().reshape(len(points), -1)
-
-
-def _nearest_in_cell(
-    visitors: pa.StructArray, residents: pa.StructArray, wanted: int
-) -> pa.RecordBatch:
-    seeking, resident = _matrix(visitors), _matrix(residents)
-    # A matrix product shortlists the residents, with room for its rounding noise and for ties.
-    centre = resident.mean(axis=0)
-    seeking_centred, resident_centred = seeking - centre, resident - centre
-    lengths = (resident_centred**2).sum(axis=1)
-    ranking = lengths - 2 * seeking_centred @ resident_centred.T
-    last = min(wanted, len(residents)) - 1
-    noise = 1e-13 * (lengths.max() + (seeking_centred**2).sum(axis=1))
-    limit = np.partition(ranking, last, axis=1)[:, last] + noise
-    visitor, found = np.nonzero(ranking <= limit[:, None])
-
-    distances = np.linalg.norm(seeking[visitor] - resident[found], axis=1)
-    pairs = {
-        "group": visitors.field("group").take(visitor),
-        "id": visitors.field("id").take(visitor),
-        "neighbour": residents.field("id").take(found),
-        "distance": distances,
-    }
-    return pa.record_batch(pairs).filter(distances <= visitors.field("radius").to_numpy()[visitor])
+    return pa.record_batch({"group": groups, "id": ids, "nearest": nearest})
