@@ -5,6 +5,8 @@ cannot distort. Scores are in robust standard deviations, so a money-market fund
 share one threshold. Everything runs in windows over one shuffle by fund.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,12 +22,17 @@ _PER_MEDIAN, _PER_TOP_DECILE = 1.4826, 0.7803
 # The least deviation assumed for log prices, log net assets and log flow sizes.
 _PRICE_FLOOR, _ASSETS_FLOOR, _FLOW_FLOOR = 0.002, 0.02, 0.5
 _LONG_WEEKEND_DAYS = 5
+# A price that changes fivefold between two reports has slipped. It is off until it is back.
+# Steps count towards that from twofold on, so that a slightly shorter way back is not missed.
+_SLIP, _LARGE_STEP = math.log(5), math.log(2)
+# The right scale of a fund's price is the one that most of this many first reports have.
+_OPENING_REPORTS = 41
 
 
 def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Each report with four scores, their maximum, and the `reason` if that passes `threshold`.
 
-    - `price_score`: the price stands out from the reports on both sides of it.
+    - `price_score`: the price stands out, jumps, or has slipped and not yet come back.
     - `stale_score`: the price repeats, for longer than is likely in this fund.
     - `assets_score`: net assets stand out, or jump, by more than price and flows explain.
     - `flow_score`: subscriptions or redemptions are far larger than the fund's usual ones.
@@ -39,7 +46,7 @@ def score_reports(reports: DataFrame, threshold: float = ANOMALY_THRESHOLD) -> D
         (F.least(paid_in, paid_out) < 0).alias("has_negative_flow"),
     )
     scores = _scores()
-    scored = _with_usual_behaviour(_with_signals(days)).select(
+    scored = _with_usual_behaviour(_with_price_departure(_with_signals(days))).select(
         *REPORT_KEY, *(score.alias(f"{name}_score") for name, score in scores.items())
     )
     worst = F.greatest(
@@ -92,6 +99,29 @@ def _with_signals(days: DataFrame) -> DataFrame:
     )
 
 
+def _with_price_departure(signals: DataFrame) -> DataFrame:
+    """How far a log price is from where it should be: by a spike, a jump or a lasting slip."""
+    history, level = fund_history(), F.log("price")
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    step, shift = F.col("step"), F.col("shift")
+    opening_shift = F.when(F.col("number") <= _OPENING_REPORTS, shift)
+    off_by = F.abs(shift - F.median(opening_shift).over(Window.partitionBy("cnpj_fundo")))
+    slips = F.sum(F.when(F.abs(step) >= _LARGE_STEP, step).otherwise(0.0)).over(history)
+    standing = (
+        signals.withColumn("step", level - F.last(level, ignorenulls=True).over(earlier))
+        .withColumns({"shift": slips, "number": F.row_number().over(history)})
+        .withColumn("price_off", F.greatest("price_spike", F.when(off_by >= _SLIP, off_by)))
+    )
+    # The way back from an error is no jump, nor is catching up after a gap or a stale price.
+    is_jump = (
+        (F.col("price_move") > 2 * F.lag("price_off").over(history))
+        & (F.col("days_passed") <= _LONG_WEEKEND_DAYS)
+        & ~F.lag("is_repeat").over(history)
+    )
+    jump = F.when(is_jump, F.col("price_move"))
+    return standing.withColumn("price_departure", F.greatest("price_off", jump))
+
+
 def _with_usual_behaviour(signals: DataFrame) -> DataFrame:
     fund = Window.partitionBy("cnpj_fundo")
     moving = F.when(F.col("price_move") > 0, F.col("price_move"))
@@ -115,7 +145,7 @@ def _scores() -> dict[str, Column]:
     middle, large = F.col("usual_flows")[0], F.col("usual_flows")[1]
     price_deviation = _PER_MEDIAN * F.col("usual_price_move")
     assets_deviation = _PER_MEDIAN * F.col("usual_assets_move")
-    price = in_deviations(F.col("price_spike"), price_deviation, _PRICE_FLOOR)
+    price = in_deviations(F.col("price_departure"), price_deviation, _PRICE_FLOOR)
     assets = in_deviations(F.col("unexplained_assets"), assets_deviation, _ASSETS_FLOOR)
     flow = in_deviations(F.log("flow") - middle, _PER_TOP_DECILE * (large - middle), _FLOW_FLOOR)
     # A run's chance, expressed as the deviation at which a normal variable is about as rare.

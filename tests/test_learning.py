@@ -187,6 +187,30 @@ def test_planted_errors_are_flagged_with_their_reason_and_little_else(spark):
     assert len(scores) == len(rows) and all(row.anomaly_score >= 0 for row in scores)
 
 
+def test_a_price_slip_is_flagged_for_as_long_as_it_lasts(spark):
+    slips = {
+        "three days": (1000, range(100, 103)),
+        "ten days": (0.001, range(100, 110)),
+        "for good": (1000, range(100, 300)),
+        "last two days": (1000, range(298, 300)),
+        "first ten days": (10, range(10)),
+        "twice": (100, [*range(50, 60), *range(200, 205)]),
+        "clean": (1, []),
+    }
+    chance, rows = random.Random(4), []
+    for fund, (factor, slipped) in {**slips, "doubled": (2, range(100, 300))}.items():
+        price = 10.0
+        for n in range(300):
+            price *= math.exp(chance.gauss(0.0004, 0.01))
+            shown = price * factor if n in slipped else price
+            rows.append(report(fund, SPLIT + timedelta(days=n), f"{shown:.8f}"))
+
+    scores = anomalies.score_reports(input_frame(spark, "daily_reports", rows)).collect()
+    flagged = {(r.cnpj_fundo, (r.dt_comptc - SPLIT).days): r.reason for r in scores if r.reason}
+    expected = [(fund, n) for fund, (_, slipped) in slips.items() for n in slipped]
+    assert flagged == dict.fromkeys([*expected, ("doubled", 100)], "price")
+
+
 def test_every_report_gets_a_finite_score(spark, folder):
     found = QUERIES["report_anomaly_scores"](spark, folder).toPandas()
     assert len(found) == len(defined_result(folder, "fund_reports"))
