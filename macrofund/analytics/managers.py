@@ -8,8 +8,18 @@ from pyspark.sql import functions as F
 from macrofund.operators.components import connected_components
 from macrofund.storage.scratch import materialize
 
-# Two names under one tax id are the same firm's if at most this share of their letters differs.
+# Under one tax id, distinctive words are the same firm's if at most this share of them differs.
 MAX_EDIT_SHARE = 0.2
+# In distinctive words shorter than this, another letter makes another name rather than a typo.
+MIN_TYPO_LETTERS = 5
+
+# The legal forms that end a name, and the words that many firms of the trade have in theirs.
+_LEGAL_FORMS = ("LTDA", "LTD", "LIMITADA", "S A", "SA", "S S", "EIRELI", "ME", "EPP", "INC", "LLC")
+_COMMON_WORDS = (
+    "ADMINISTRACAO ADMINISTRADORA ASSET ATIVOS CAPITAL CIA DA DE DO DTVM E GESTAO GESTORA"
+    " INVESTIMENTO INVESTIMENTOS MANAGEMENT PATRIMONIO RECURSOS"
+).split()
+_NUMBER = r"[0-9]+|\b[IVX]+\b"
 
 _ANY_ID = "*"
 
@@ -48,9 +58,15 @@ def management_families(registry: DataFrame) -> DataFrame:
     )
 
 
+def plain_words(name: Column) -> Column:
+    """A name in capitals and without accents, with single spaces for all punctuation."""
+    capitals = F.regexp_replace(F.translate(F.upper(name), _ACCENTED, _PLAIN), r"\p{M}+", "")
+    return F.trim(F.regexp_replace(capitals, r"[^\p{L}\p{N}]+", " "))
+
+
 def plain_name(name: Column) -> Column:
     """A name in capitals, without accents, punctuation or spaces."""
-    return F.regexp_replace(F.translate(F.upper(name), _ACCENTED, _PLAIN), r"[^\p{L}\p{N}]+", "")
+    return F.replace(plain_words(name), F.lit(" "))
 
 
 def match_manager_names(registry: DataFrame) -> DataFrame:
@@ -58,22 +74,25 @@ def match_manager_names(registry: DataFrame) -> DataFrame:
 
     Spellings with the same plain name are one firm. A plain name also joins
 
-    - the main name under its tax id, if the two are alike;
-    - the best established name that is one typo away, under its own id or, lacking one, any id.
+    - the main name under its tax id, if their distinctive words are alike;
+    - the best established name under its id that has the same distinctive words;
+    - the best established name that differs only in its legal form or by one typo, under its own
+      id or, lacking one, any id.
 
-    So plain names under different ids are never merged, however alike they are. Each name is
-    compared with the leaders of its blocks only, never with all their members.
+    So plain names under different ids are never merged, however alike they are, nor are names with
+    different numbers, nor spellings without a letter or digit. Each name is compared with the
+    leaders of its blocks only, never with all their members.
     """
     tax_id = F.nullif(plain_name(F.col("cpf_cnpj_gestor")), F.lit(""))
     filings = (
         registry.where(F.col("gestor").isNotNull())
         .groupBy("gestor", tax_id.alias("tax_id"))
         .agg(F.count("*").alias("funds"))
-        .withColumn("name", plain_name(F.col("gestor")))
+        .withColumn("name", F.coalesce(F.nullif(plain_name(F.col("gestor")), F.lit("")), "gestor"))
     )
     filings = materialize(filings, "filings")
     names = materialize(_names(filings), "names")
-    links = _links_within_ids(names).unionByName(_links_by_typo(names))
+    links = _links_within_ids(names).unionByName(_links_by_spelling(names))
     firms = connected_components(links, "name", "leader").toDF("name", "firm")
 
     spellings = (
@@ -100,44 +119,73 @@ def with_canonical_managers(rows: DataFrame, matches: DataFrame) -> DataFrame:
 
 
 def _names(filings: DataFrame) -> DataFrame:
-    """Each plain name with its most used tax id, and a `standing` by which names outrank others."""
-    by_id = filings.groupBy("name", "tax_id").agg(F.sum("funds").alias("funds"))
+    """Each plain name with its most used tax id, and a `standing` by which names outrank others.
+
+    The standing ends in what names are compared by: the `stem` before the legal form, the `core`
+    of distinctive words, and the `numbers`.
+    """
+    worded = filings.withColumn("words", plain_words(F.col("gestor"))).where("words != ''")
+    totals = F.sum("funds").alias("funds"), F.min("words").alias("words")
     usage = F.when(F.col("tax_id").isNotNull(), F.struct("funds", "tax_id"))
-    names = by_id.groupBy("name").agg(
-        F.max_by("tax_id", usage).alias("tax_id"), F.sum("funds").alias("funds")
-    )
-    has_id = F.col("tax_id").isNotNull().alias("has_id")
-    return names.withColumn(
-        "standing", F.struct(has_id, "funds", F.length("name").alias("letters"), "name")
+    by_id = worded.groupBy("name", "tax_id").agg(*totals)
+    names = by_id.groupBy("name").agg(F.max_by("tax_id", usage).alias("tax_id"), *totals)
+    stem = F.regexp_replace("words", f"( ({'|'.join(_LEGAL_FORMS)}))+$", "")
+    standing = F.struct(
+        F.col("tax_id").isNotNull().alias("has_id"),
+        "funds",
+        F.length("name").alias("letters"),
+        "name",
+        F.replace(stem, F.lit(" ")).alias("stem"),
+        F.regexp_replace(stem, rf"\b({'|'.join(_COMMON_WORDS)})\b| ", "").alias("core"),
+        F.regexp_extract_all(stem, F.lit(_NUMBER), 0).alias("numbers"),
     )
+    return names.select("name", "tax_id", standing.alias("standing"))
 
 
 def _links_within_ids(names: DataFrame) -> DataFrame:
-    leaders = names.groupBy("tax_id").agg(F.max("standing")["name"].alias("leader"))
-    is_alike = F.levenshtein("name", "leader") <= MAX_EDIT_SHARE * F.length("leader")
-    led = names.join(materialize(leaders, "leaders"), "tax_id")
-    return led.where(is_alike).select("name", "leader")
+    leaders = names.groupBy("tax_id").agg(F.max("standing").alias("best"))
+    edits = F.levenshtein("standing.core", "best.core")
+    return (
+        names.join(materialize(leaders, "leaders"), "tax_id")
+        .where("standing.numbers = best.numbers AND best.core != ''")
+        .where(edits <= MAX_EDIT_SHARE * F.length("best.core"))
+        .select("name", F.col("best.name").alias("leader"))
+    )
+
+
+def _links_by_spelling(names: DataFrame) -> DataFrame:
+    """Names one typo apart share a block, as they are equal once each loses at most one letter."""
+    own, best = F.col("standing"), F.col("best")
 
+    def shortened(text: Column) -> Column:
+        cuts = F.sequence(F.lit(1), F.length(text) + 1)
+        return F.transform(cuts, lambda cut: F.overlay(text, F.lit(""), cut, 1))
 
-def _links_by_typo(names: DataFrame) -> DataFrame:
-    """Names one typo apart are equal once each loses at most one letter. Digits are no typos."""
-    name, cut = F.col("name"), F.col("cut")
+    def is_typo(part: str) -> Column:
+        edits = F.levenshtein(own[part], best[part])
+        letters = [F.sort_array(F.split(side[part], "")) for side in (own, best)]
+        return (edits <= 1) | (edits == 2) & (letters[0] == letters[1])
+
+    wholes = F.array(*(F.concat(F.lit(f"{part} "), own[part]) for part in ("stem", "core")))
+    blocks = F.array_distinct(F.concat(wholes, shortened(own["name"]), shortened(own["stem"])))
+    blocked = names.withColumns({"block": F.explode(blocks), "numbers": own["numbers"]})
     own_scope = F.coalesce("tax_id", F.lit(_ANY_ID))
-    all_scopes = F.array_distinct(F.array(own_scope, F.lit(_ANY_ID)))
-    variants = (
-        names.withColumn("cut", F.explode(F.sequence(F.lit(1), F.length(name) + 1)))
-        .where(~name.substr(cut, F.lit(1)).rlike("[0-9]"))
-        .withColumn("variant", F.overlay(name, F.lit(""), cut, 1))
-    )
     leaders = (
-        variants.withColumn("scope", F.explode(all_scopes))
-        .groupBy("scope", "variant")
-        .agg(F.max("standing").alias("best"), F.count("*").alias("names"))
+        blocked.withColumn("scope", F.explode(F.array_distinct(F.array(own_scope, F.lit(_ANY_ID)))))
+        .groupBy("scope", "block", "numbers")
+        .agg(F.max(own).alias("best"), F.count("*").alias("names"))
         .where("names > 1")
     )
+    is_long = F.greatest(F.length(own["core"]), F.length(best["core"])) >= MIN_TYPO_LETTERS
+    is_same_firm = (
+        (own["stem"] == best["stem"])
+        | own["has_id"] & (own["core"] == best["core"]) & (own["core"] != "")
+        | is_long & (is_typo("stem") | is_typo("name"))
+    )
     return (
-        variants.withColumn("scope", own_scope)
-        .join(materialize(leaders, "leaders"), ["scope", "variant"])
+        blocked.withColumn("scope", own_scope)
+        .join(materialize(leaders, "leaders"), ["scope", "block", "numbers"])
+        .where(is_same_firm)
         .groupBy("name")
-        .agg(F.max("best")["name"].alias("leader"))
+        .agg(F.max(best)["name"].alias("leader"))
     )

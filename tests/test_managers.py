@@ -40,6 +40,21 @@ def test_spellings_merge_unless_their_ids_or_numbers_differ(spark):
     }
 
 
+def test_legal_forms_and_common_words_neither_split_a_firm_nor_join_two(spark):
+    # The firms and their ids are made up.
+    main = "AURORA GESTAO DE RECURSOS LTDA"
+    same_firm = [("AURORA GESTAO DE RECURSOS S.A.", None), ("AURORA GESTAO DE RECURSOS", None)]
+    same_firm += [("AURORA GESTAO", "1"), ("AURORA GESTAO DE RECUROS S/A", None)]
+    apart = [("AURORA CAPITAL", None), ("AURORA GESTAO DE RECURSOS EIRELI", "2")]
+    apart += [("AB ASSET", "3"), ("AC ASSET", None), ("BX ASSET", None)]
+    apart += [("FUNDO II GESTORA", "4"), ("FUNDO I GESTORA", None), ("FUNDO III GESTORA", "4")]
+    apart += [("BOREAL", "5"), ("OREALS", None), ("-", "6"), ("***", "7"), ("LTDA", None)]
+    rows = [(main, "1")] * 3 + same_firm + apart
+    registry = frame(spark, "gestor string, cpf_cnpj_gestor string", rows)
+    expected = {name: main for name, _ in rows} | {name: name for name, _ in apart}
+    assert canonical_names(match_manager_names(registry)) == expected
+
+
 def test_a_typo_in_a_former_name_joins_that_name(spark):
     rows = [("AURORA", "1")] * 3 + [("BOREAL", "1")] * 2 + [("BORAL", "1"), ("BOREA", "2")]
     registry = frame(spark, "gestor string, cpf_cnpj_gestor string", rows)
