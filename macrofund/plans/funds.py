@@ -139,22 +139,35 @@ def period_open_close(offered: DataFrame) -> DataFrame:
 def rollup_fund_monthly(reports: DataFrame) -> DataFrame:
     """Silver reports summed up per fund and month.
 
-    A single shuffle by fund serves this aggregate and every window and join by fund after it.
+    A single shuffle by fund serves this aggregate and every window and join by fund after it. The
+    days are summed per type first: without a text among its results, that step needs no sorting.
     """
-    holders = F.sum("nr_cotst").cast(DecimalType(20, 0))
-    return (
+    averaged = ("vl_patrim_liq", "nr_cotst")
+    by_type = (
         reports.repartition("cnpj_fundo")
-        .groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes"))
+        .groupBy("cnpj_fundo", month_start("dt_comptc").alias("ano_mes"), "tp_fundo")
         .agg(
-            F.max("tp_fundo").alias("tp_fundo"),
-            F.min_by("vl_quota", "dt_comptc").alias("vl_quota_inicial"),
-            F.max_by("vl_quota", "dt_comptc").alias("vl_quota_final"),
-            F.sum("captacao_liquida").cast(MONEY).alias("captacao_liquida_acumulada"),
-            exact.mean("vl_patrim_liq", MONEY).alias("vl_patrim_liq_medio"),
-            exact.mean_of(holders, F.count("nr_cotst"), MEAN_HOLDERS).alias("nr_cotst_medio"),
+            F.min("dt_comptc").alias("first_date"),
+            F.max("dt_comptc").alias("last_date"),
+            F.min_by("vl_quota", "dt_comptc").alias("opening"),
+            F.max_by("vl_quota", "dt_comptc").alias("closing"),
+            *(F.sum(name).alias(name) for name in ("captacao_liquida", *averaged)),
+            *(F.count(name).alias(f"{name}_days") for name in averaged),
         )
     )
 
+    def mean(name: str, total: DecimalType, dtype: DecimalType) -> Column:
+        return exact.mean_of(F.sum(name).cast(total), F.sum(f"{name}_days"), dtype)
+
+    return by_type.groupBy(*FUND_MONTH_KEY).agg(
+        F.max("tp_fundo").alias("tp_fundo"),
+        F.min_by("opening", "first_date").alias("vl_quota_inicial"),
+        F.max_by("closing", "last_date").alias("vl_quota_final"),
+        F.sum("captacao_liquida").cast(MONEY).alias("captacao_liquida_acumulada"),
+        mean("vl_patrim_liq", DecimalType(32, 6), MONEY).alias("vl_patrim_liq_medio"),
+        mean("nr_cotst", DecimalType(20, 0), MEAN_HOLDERS).alias("nr_cotst_medio"),
+    )
+
 
 def monthly_return() -> Column:
     """The return from a month's first price to its last. The move between months is not in it."""
