@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from macrofund.analytics import managers, market, returns, risk, sketches
+from macrofund.analytics import assets, managers, market, returns, risk, sketches
 from macrofund.dashboards.funds import top_managers
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.funds import enrich_with_registry
@@ -91,6 +91,18 @@ def clipped_alpha_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return market.clipped_alpha_by_type(data.with_benchmarks(data.fund_months()))
 
 
+def fund_calendar_panel(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fund on every business day of its life, with its last known values."""
+    data = Dataset(spark, folder)
+    return assets.calendar_panel(data.reports(), data.input("selic_daily"))
+
+
+def assets_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each class's monthly change in net assets: entries, exits, net flows and valuation."""
+    data = Dataset(spark, folder)
+    return assets.assets_bridge(data.model("fund_reports"), data.input("fund_registry"))
+
+
 def approx_fund_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated number of funds per type, by month and over twelve months."""
     return sketches.fund_counts(Dataset(spark, folder).input("daily_reports"))

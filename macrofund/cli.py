@@ -13,6 +13,7 @@ from macrofund.dashboards import funds as fund_cards
 from macrofund.dashboards import macro as macro_cards
 from macrofund.dashboards.filters import of_type_and_period
 from macrofund.jobs.bootstrap import adopt_bronze
+from macrofund.jobs.daily import daily_update
 from macrofund.jobs.headline import files_to_headline
 from macrofund.jobs.refresh import catch_up_late_reports, refresh_layers, register_views
 from macrofund.jobs.registry import ingest_registry
@@ -21,10 +22,12 @@ from macrofund.jobs.series import ingest_series
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.models import MODELS
 from macrofund.quality.freshness import check_freshness
-from macrofund.quality.suite import run_data_tests
+from macrofund.quality.reports import doubtful_dates
+from macrofund.quality.suite import failing_rows, run_data_tests
 from macrofund.session import build_session
+from macrofund.sources.delimited import Dialect
 from macrofund.sources.inputs import read_delivered
-from macrofund.sources.series import benchmark_catalog, feed_source
+from macrofund.sources.series import SeriesSource, benchmark_catalog, feed_source
 from macrofund.storage.database import SETTINGS_PREFIX, Database
 from macrofund.storage.warehouse import Warehouse
 from macrofund.storage.year_ranges import summarize_ranges, write_by_range
@@ -42,6 +45,8 @@ STREAMS = {
     "manager-flows": (totals.stream_manager_flows, "daily_reports"),
 }
 
+DATED_TABLES = {f"{spec.layer}.{spec.name}": spec for spec in TABLES if spec.partitioning}
+
 _SHOWN_ROWS = 60
 
 
@@ -68,34 +73,35 @@ def _adopt(warehouse: Warehouse, options: Namespace) -> None:
 
 def _ingest_series(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load the macro series up to today."""
-    spark = warehouse.spark
-    if options.catalog:
-        catalog = read_delivered(spark.read, options.catalog, "series_catalog")
-    else:
-        catalog = benchmark_catalog(spark)
-    source = feed_source(read_delivered(spark.read, options.feed, "series_feed"), options.today)
-    return ingest_series(warehouse, catalog, source, options.today).groupBy("series_code").count()
+    added = ingest_series(warehouse, *_series(warehouse, options), options.today)
+    return added.groupBy("series_code").count()
 
 
 def _ingest_registry(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Merge registry files into the stored registry."""
-    return ingest_registry(warehouse, _registry_files(warehouse, options))
+    files = _registry_files(warehouse, options)
+    return ingest_registry(warehouse, files, dialect=_dialect(options))
 
 
 def _ingest_month(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load the report archives of the previous month."""
-    return ingest_previous_month(warehouse, _archives(warehouse, options), options.today).archives
+    archives, dialect = options.archives, _dialect(options)
+    return ingest_previous_month(warehouse, archives, options.today, dialect=dialect).archives
 
 
 def _backfill(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load the report archives of a range of years."""
-    archives = _archives(warehouse, options)
-    load = backfill_reports(
-        warehouse, archives, *options.years, options.today, every_member=options.every_member
-    )
+    reading = {"every_member": options.every_member, "dialect": _dialect(options)}
+    load = backfill_reports(warehouse, options.archives, *options.years, options.today, **reading)
     return load.archives
 
 
+def _update(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Load the benchmarks, the registry and last month's reports, and refresh all tables."""
+    files = _registry_files(warehouse, options), options.archives
+    return daily_update(warehouse, *_series(warehouse, options), *files, options.today)
+
+
 def _ingest_lines(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load report lines that are already split into fields, and quarantine the invalid ones."""
     lines = read_delivered(warehouse.spark.read, options.lines, "report_lines")
@@ -120,7 +126,7 @@ def _catch_up(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def _headline(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Load all files, rebuild all tables and show the share of funds that beat the policy rate."""
-    files = _archives(warehouse, options), _registry_files(warehouse, options)
+    files = options.archives, _registry_files(warehouse, options)
     return files_to_headline(warehouse, *files, *options.years, options.today)
 
 
@@ -129,6 +135,21 @@ def _test(warehouse: Warehouse, _: Namespace) -> DataFrame:
     return run_data_tests(lambda name: MODELS[name].read(warehouse))
 
 
+def _failures(warehouse: Warehouse, _: Namespace) -> DataFrame:
+    """List the rows that fail a data test."""
+    return failing_rows(lambda name: MODELS[name].read(warehouse))
+
+
+def _check_dates(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """List the bronze reports with impossible or doubtful dates."""
+    return doubtful_dates(warehouse.bronze("reports"), options.today)
+
+
+def _scan(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Read a stored table from a date on, without touching its earlier partitions."""
+    return warehouse.table(DATED_TABLES[options.table]).read_since(options.start)
+
+
 def _freshness(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Grade the age of each bronze source."""
     return check_freshness(warehouse.bronze, options.as_of)
@@ -178,8 +199,16 @@ def _query(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return QUERIES[options.name](warehouse.spark, options.folder)
 
 
-def _archives(warehouse: Warehouse, options: Namespace) -> DataFrame:
-    return read_delivered(warehouse.spark.read, options.archives, "report_archives")
+def _series(warehouse: Warehouse, options: Namespace) -> tuple[DataFrame, SeriesSource]:
+    spark = warehouse.spark
+    source = feed_source(read_delivered(spark.read, options.feed, "series_feed"), options.today)
+    if options.catalog:
+        return read_delivered(spark.read, options.catalog, "series_catalog"), source
+    return benchmark_catalog(spark), source
+
+
+def _dialect(options: Namespace) -> Dialect:
+    return Dialect(options.separator, options.encoding)
 
 
 def _registry_files(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -195,7 +224,12 @@ def _parser() -> argparse.ArgumentParser:
         "--registry": {"required": True, "help": "landing folder of registry files"},
         "--years": {"required": True, "type": int, "nargs": 2, "metavar": ("FIRST", "LAST")},
         "--today": {"default": date.today(), "help": "the run date", **day},
+        "--feed": {"required": True, "help": "Parquet table of observations"},
+        "--catalog": {"help": "Parquet table of the series; the three benchmarks by default"},
+        "--separator": {"default": Dialect.separator, "help": "of the fields in CSV files"},
+        "--encoding": {"default": Dialect.encoding, "help": "of the CSV files"},
     }
+    dialect = ("--separator", "--encoding")
 
     def command(run: Callable, *flags: str, folder: str = "warehouse") -> Callable:
         name = run.__name__.strip("_").replace("_", "-")
@@ -208,12 +242,11 @@ def _parser() -> argparse.ArgumentParser:
         return one.add_argument
 
     command(_adopt)("--inputs", required=True, help="folder of input tables")
-    add = command(_ingest_series, "--today")
-    add("--feed", required=True, help="Parquet table of observations")
-    add("--catalog", help="Parquet table of the series to load; the three benchmarks by default")
-    command(_ingest_registry, "--registry")
-    command(_ingest_month, "--archives", "--today")
-    add = command(_backfill, "--archives", "--years", "--today")
+    command(_ingest_series, "--feed", "--catalog", "--today")
+    command(_ingest_registry, "--registry", *dialect)
+    command(_ingest_month, "--archives", "--today", *dialect)
+    command(_update, "--feed", "--catalog", "--registry", "--archives", "--today")
+    add = command(_backfill, "--archives", "--years", "--today", *dialect)
     add("--every-member", action="store_true", help="read all CSV members, not only the first")
     command(_ingest_lines)("--lines", required=True, help="Parquet table of raw report lines")
     command(_write_ranges)
@@ -224,6 +257,11 @@ def _parser() -> argparse.ArgumentParser:
     command(_catch_up)("--loaded-since", help="look only at reports loaded from this day on", **day)
     command(_headline, "--archives", "--registry", "--years", "--today")
     command(_test)
+    command(_failures)
+    command(_check_dates, "--today")
+    add = command(_scan)
+    add("table", choices=DATED_TABLES, metavar="table", help=", ".join(DATED_TABLES))
+    add("--start", **day)
     command(_freshness)("--as-of", type=datetime.fromisoformat, help="a time in UTC")
     add = command(_card)
     add("name", choices=CARDS, metavar="name", help=", ".join(CARDS))

@@ -5,18 +5,25 @@ what the job left there. The input folder is never changed.
 """
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from macrofund.jobs import bootstrap, headline, refresh, registry, reports, series
+from macrofund.functions.dates import run_time
+from macrofund.jobs import bootstrap, daily, headline, refresh, registry, reports, series
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.funds import first_loaded
 from macrofund.plans.models import MODELS
 from macrofund.quality import suite
+from macrofund.quality.reports import doubtful_dates
+from macrofund.sources.delimited import Dialect
+from macrofund.sources.landing import land, landed_position
+from macrofund.sources.periods import LAST_YEARLY_ARCHIVE, periods_of_years, read_archives
 from macrofund.sources.series import feed_source
 from macrofund.storage.database import Database
+from macrofund.storage.merges import lookback_cutoff
+from macrofund.storage.scratch import materialize
 from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS, Warehouse
 from macrofund.storage.year_ranges import summarize_ranges, write_by_range
 
@@ -71,6 +78,43 @@ def backfill_reports(
     return warehouse.table(REPORTS).read().drop("ingested_at")
 
 
+def backfill_every_member(
+    spark: SparkSession,
+    folder: str,
+    start_year: int = 2000,
+    end_year: int = LAST_YEARLY_ARCHIVE,
+    separator: str = ";",
+    encoding: str = "latin-1",
+    today: date = RUN_DATE,
+) -> DataFrame:
+    """The bronze reports that all monthly members of the landed yearly archives give."""
+    warehouse, data = _trial(spark, folder)
+    packed, years = data.input("yearly_archives"), (start_year, end_year, today)
+    files = read_archives(spark, land(packed, "archive_id"), periods_of_years(*years))
+    urls = materialize(packed.select("archive_id", "source_url"), "urls")
+    numbered = files.select(landed_position().alias("archive_id"), "content")
+    archives, dialect = numbered.join(urls, "archive_id"), Dialect(separator, encoding)
+    reports.backfill_reports(warehouse, archives, *years, every_member=True, dialect=dialect)
+    return warehouse.table(REPORTS).read().drop("ingested_at")
+
+
+def check_report_dates(spark: SparkSession, folder: str, today: date = RUN_DATE) -> DataFrame:
+    """The stored reports, and those that a backfill today would load, whose dates are doubtful."""
+    stored = Dataset(spark, folder).reports().withColumn("origin", F.lit("stored"))
+    backfilled = backfill_every_member(spark, folder, today=today).withColumns(
+        {"origin": F.lit("backfill"), "ingested_at": run_time(datetime.combine(today, time()))}
+    )
+    return doubtful_dates(stored.drop("report_id").unionByName(backfilled), today, "origin")
+
+
+def table_scan(spark: SparkSession, folder: str, start: date | None = None) -> DataFrame:
+    """The stored bronze reports from `start` on; by default those that the next merge reads."""
+    warehouse, data = _trial(spark, folder)
+    bootstrap.adopt_reports(warehouse, data)
+    table = warehouse.table(REPORTS)
+    return table.read_since(start or lookback_cutoff(table))
+
+
 def insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
     """The bronze reports after the newly delivered lines have been offered to them."""
     warehouse, data = _trial(spark, folder)
@@ -132,6 +176,23 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
     return suite.run_data_tests(lambda name: MODELS[name].read(warehouse))
 
 
+def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
+    """Build all silver and gold tables, and list every row that fails one of their data tests."""
+    warehouse, data = _trial(spark, folder)
+    refresh.refresh_layers(warehouse, data.bronze)
+    return suite.failing_rows(lambda name: MODELS[name].read(warehouse))
+
+
+def daily_update(spark: SparkSession, folder: str, today: date = date(2025, 2, 7)) -> DataFrame:
+    """Each table of a filled warehouse before and after one day's loads and refresh."""
+    warehouse, data = _trial(spark, folder)
+    bootstrap.adopt_bronze(warehouse, data)
+    refresh.refresh_layers(warehouse)
+    source = feed_source(data.input("series_feed"), published_by=today)
+    files = data.input("registry_files"), data.input("report_archives")
+    return daily.daily_update(warehouse, data.input("series_catalog"), source, *files, today)
+
+
 def files_to_headline(
     spark: SparkSession,
     folder: str,

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from macrofund.cleaning.observations import clean_observations
 from macrofund.functions.dates import run_time
+from macrofund.operators.dedupe import keep_first
+from macrofund.schemas import BENCHMARK_VALUES, LONG
 from macrofund.sources.series import SeriesSource, load_ranges, scan_series
 from macrofund.storage.scratch import scratch_block
-from macrofund.storage.warehouse import OBSERVATIONS, Warehouse
+from macrofund.storage.warehouse import BENCHMARK_CODES, OBSERVATIONS, Warehouse
 
 # The label of the central bank's series service, kept on every observation.
 SOURCE_API = "BCB_SGS"
@@ -29,10 +31,55 @@ def ingest_series(
     their last. No stored day is ever asked for, so the answers can simply be appended.
     """
     table = warehouse.table(OBSERVATIONS)
-    answers = scan_series(load_ranges(catalog, table.read(), today), source)
+    return table.append(_new_observations(table.read(), catalog, source, today, run_at))
+
+
+@scratch_block()
+def ingest_benchmarks(
+    warehouse: Warehouse,
+    catalog: DataFrame,
+    source: SeriesSource,
+    today: date,
+    run_at: datetime | None = None,
+) -> DataFrame:
+    """Load only the three series that the gold tables need, and return the rows that were added.
+
+    Each benchmark is fed by the lowest `series_code` whose `target_table` it is, whatever that
+    code. A value too large for its benchmark fails the load, and then nothing is stored.
+    """
+    aimed = catalog.where(F.col("target_table").isin(*BENCHMARK_CODES))
+    feeding = keep_first(aimed, ["target_table"], "series_code")
+    stored_as = {row.series_code: BENCHMARK_CODES[row.target_table] for row in feeding.collect()}
+    asked_as = {stored: asked for asked, stored in stored_as.items()}
+
+    def by_stored_code(requests: DataFrame) -> DataFrame:
+        return _recoded(source(_recoded(requests, asked_as)), stored_as)
+
+    table, feeding = warehouse.table(OBSERVATIONS), _recoded(feeding, stored_as)
+    new = _new_observations(table.read(), feeding, by_stored_code, today, run_at)
+    typed = (
+        F.when(F.col("series_code") == code, F.col("valor").cast(BENCHMARK_VALUES[name]))
+        for name, code in BENCHMARK_CODES.items()
+    )
+    return table.append(new.withColumn("valor", F.coalesce(*typed)))
+
+
+def _recoded(rows: DataFrame, codes: dict[int, int]) -> DataFrame:
+    choices = (F.when(F.col("series_code") == old, new) for old, new in codes.items())
+    return rows.withColumn("series_code", F.coalesce(*choices, "series_code").cast(LONG))
+
+
+def _new_observations(
+    stored: DataFrame,
+    catalog: DataFrame,
+    source: SeriesSource,
+    today: date,
+    run_at: datetime | None,
+) -> DataFrame:
+    answers = scan_series(load_ranges(catalog, stored, today), source)
     audit = {
         "loaded_on": F.lit(today),
         "ingested_at": run_time(run_at),
         "source_api": F.lit(SOURCE_API),
     }
-    return table.append(clean_observations(answers, catalog).withColumns(audit))
+    return clean_observations(answers, catalog).withColumns(audit)

@@ -4,6 +4,9 @@
 fund and day.
 """
 
+import logging
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +17,9 @@ from macrofund.plans.funds import first_loaded, fund_history, is_active, reporte
 from macrofund.schemas import DATE, REPORT_KEY, REPORT_VALUES
 from macrofund.storage.merges import LOOKBACK_DAYS
 from macrofund.storage.scratch import materialize
+from macrofund.storage.year_ranges import FIRST_DAY, LAST_DAY
+
+log = logging.getLogger(__name__)
 
 
 def missing_values(offered: DataFrame) -> DataFrame:
@@ -147,6 +153,28 @@ def late_arrivals(reports: DataFrame, lookback_days: int = LOOKBACK_DAYS) -> Dat
     )
 
 
+def doubtful_dates(reports: DataFrame, today: date, *labels: str) -> DataFrame:
+    """The bronze reports whose date has a `problem`, after any `labels` columns that they carry.
+
+    It is 'no_partition' outside the years that can be stored, else 'future' after the day of the
+    load, else 'weekend'. A report `freezes_silver` if it puts the lookback's cutoff after `today`,
+    so that no current report is merged any more; a warning says how many do.
+    """
+    day = F.col("dt_comptc")
+    problem = (
+        F.when(~day.between(FIRST_DAY, LAST_DAY), "no_partition")
+        .when(day > F.col("ingested_at").cast(DATE), "future")
+        .when(F.weekday(day) >= 5, "weekend")
+    )
+    freezes = (day > today + timedelta(LOOKBACK_DAYS)).alias("freezes_silver")
+    judged = reports.select(*labels, *REPORT_KEY, problem.alias("problem"), freezes, "source_url")
+    found = materialize(judged.where("problem IS NOT NULL OR freezes_silver"), "dates")
+    count, latest = found.where("freezes_silver").agg(F.count("*"), F.max(day)).first()
+    if count:
+        log.warning("%d reports, dated up to %s, would freeze silver on %s", count, latest, today)
+    return found.dropna(subset="problem")
+
+
 def unexplained_assets(reports: DataFrame, tolerance: float = 0.01) -> DataFrame:
     """The reports whose net assets do not follow from the previous ones, the price and the flows.
 

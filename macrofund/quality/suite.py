@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.plans.funds import ACTIVE_STATUSES
 from macrofund.quality import checks
+from macrofund.schemas import DATE, TEXT
 
 # Columns that must be filled, besides every table's `transformed_at`.
 NOT_NULL = {
@@ -58,6 +59,29 @@ def run_data_tests(table: Callable[[str], DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, results)
 
 
+def failing_rows(table: Callable[[str], DataFrame]) -> DataFrame:
+    """One row per declared test and row that fails it, with that row's fund, date and `value`."""
+    tables = {name: table(name) for name in NOT_NULL}
+    funds = tables["active_funds"]
+    found = []
+    for name, filled in NOT_NULL.items():
+        empty = [F.when(F.col(one).isNull(), one) for one in (*filled, "transformed_at")]
+        rows = tables[name].withColumn("tested", F.explode(F.array_compact(F.array(*empty))))
+        found.append(_traced(rows, name, F.col("tested"), F.lit(None), "not_null", "error"))
+    for name, column in UNIQUE.items():
+        repeated = checks.repeated_values(tables[name], column).withColumnRenamed("value", column)
+        rows = tables[name].join(repeated, column, "left_semi")
+        found.append(_traced(rows, name, F.lit(column), F.col(column), "unique", "error"))
+    for column, (accepted, severity) in ACCEPTED_VALUES.items():
+        rows, tested = funds.where(~F.col(column).isin(*accepted)), (F.lit(column), F.col(column))
+        found.append(_traced(rows, "active_funds", *tested, "accepted_values", severity))
+    for name in OF_ACTIVE_FUNDS:
+        rows = tables[name].dropna(subset="cnpj_fundo").join(funds, "cnpj_fundo", "left_anti")
+        tested = F.lit("cnpj_fundo"), F.col("cnpj_fundo")
+        found.append(_traced(rows, name, *tested, "relationships", "warn"))
+    return reduce(DataFrame.unionByName, found)
+
+
 def unaccepted_registry_values(registry: DataFrame) -> DataFrame:
     """The values outside the closed lists, and how many funds have each."""
     findings = [
@@ -72,6 +96,23 @@ def unaccepted_registry_values(registry: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, findings)
 
 
+def _traced(
+    rows: DataFrame, table_name: str, column: Column, value: Column, check_name: str, severity: str
+) -> DataFrame:
+    def first_present(*names: str) -> Column:
+        return next((F.col(name) for name in names if name in rows.columns), F.lit(None))
+
+    return rows.select(
+        F.lit(table_name).alias("table_name"),
+        column.alias("column_name"),
+        F.lit(check_name).alias("check_name"),
+        F.lit(severity).alias("severity"),
+        first_present("cnpj_fundo").cast(TEXT).alias("cnpj_fundo"),
+        first_present("date", "dt_comptc", "ano_mes").cast(DATE).alias("row_date"),
+        value.cast(TEXT).alias("value"),
+    )
+
+
 def _values_in(findings: DataFrame, column: str) -> DataFrame:
     return findings.agg(F.lit(column).alias("column_name"), F.count("*").alias("count"))
 

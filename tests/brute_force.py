@@ -4,6 +4,8 @@ import csv
 import io
 import re
 import zipfile
+import zlib
+from collections.abc import Callable
 from datetime import date
 from decimal import MAX_EMAX, MIN_EMIN, ROUND_HALF_UP, Context, Decimal
 
@@ -66,12 +68,33 @@ def open_archive(content: bytes | None) -> dict:
     try:
         with zipfile.ZipFile(io.BytesIO(content or b"")) as archive:
             files = {name: archive.read(name) for name in archive.namelist()}
-    except zipfile.BadZipFile:
+    except (zipfile.BadZipFile, zlib.error):
         return opened | {"status": "unreadable"}
     members = [name for name in files if name.lower().endswith(".csv")]
     if not members:
         return opened | {"status": "no_csv"}
-    header, records = read_csv(files[members[0]])
+    return open_member(files[members[0]]) | {"members": members}
+
+
+def open_every_member(content: bytes | None) -> dict:
+    """The `valid` typed reports of all CSV members, and the `status` 'ok' unless one is unfit."""
+    if not (members := open_archive(content)["members"]):
+        return {"status": "unreadable"}
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        files = list(map(archive.read, members))
+    opened = [member for member in map(open_member, files) if member["records"]]
+    is_unfit = any(member["status"] in ("no_key", "misfit") for member in opened)
+    status = "refused" if is_unfit or any(map(_ends_inside_quotes, files)) else "ok"
+    return {"status": status, "valid": [typed for member in opened for typed in member["valid"]]}
+
+
+def _ends_inside_quotes(content: bytes) -> bool:
+    text = io.StringIO(content.decode("latin-1") + "\nEND", newline="")
+    return list(csv.reader(text, delimiter=";"))[-1] != ["END"]
+
+
+def open_member(content: bytes) -> dict:
+    header, records = read_csv(content)
     headings = {name: name.upper() for name in REPORT_FIELDS}
     if "CNPJ_FUNDO_CLASSE" in header:
         headings["cnpj_fundo"] = "CNPJ_FUNDO_CLASSE"
@@ -86,7 +109,7 @@ def open_archive(content: bytes | None) -> dict:
         status = "empty"
     else:
         status = "misfit" if any(map(_is_misfit, valid)) else "ok"
-    return {"status": status, "members": members, "records": records, "valid": valid}
+    return {"status": status, "records": records, "valid": valid}
 
 
 def _is_misfit(typed: dict) -> bool:
@@ -94,22 +117,23 @@ def _is_misfit(typed: dict) -> bool:
     return too_long or TOO_LARGE in typed.values()
 
 
-def load_archives(archives: list[dict]) -> dict[tuple, tuple]:
+def load_archives(archives: list[dict], opener: Callable = open_archive) -> dict[tuple, tuple]:
     """The bronze rows by key after loading `archives` one after another."""
     stored = {}
     for archive in archives:
-        opened = open_archive(archive["content"])
+        opened = opener(archive["content"])
         for typed in opened["valid"] if opened["status"] == "ok" else []:
             key = (typed["cnpj_fundo"], typed["dt_comptc"])
             stored.setdefault(key, (*key, *map(typed.get, REPORT_VALUES), archive["source_url"]))
     return stored
 
 
-def backfill(archives: list[dict]) -> dict[tuple, tuple]:
+def backfill(archives: list[dict], opener: Callable = open_archive) -> dict[tuple, tuple]:
     """The bronze rows by key after loading the years 2000 to 2024, period by period."""
     names = [f"/HIST/inf_diario_fi_{year}.zip" for year in range(2000, 2021)]
     names += [f"/inf_diario_fi_{y}{m:02d}.zip" for y in range(2021, 2025) for m in range(1, 13)]
-    return load_archives([a for name in names for a in archives if a["source_url"].endswith(name)])
+    chosen = [a for name in names for a in archives if a["source_url"].endswith(name)]
+    return load_archives(chosen, opener)
 
 
 def merge_registry_files(registry: list[dict], files: list[dict]) -> list[dict]:

@@ -58,6 +58,7 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
         "registry_files": _registry_files(),
         **_benchmarks(chance),
         **_series(chance),
+        "yearly_archives": _yearly_archives(),
     }
 
 
@@ -155,6 +156,36 @@ def _archives(chance: random.Random) -> list[dict]:
     ]
 
 
+def _yearly_archives() -> list[dict]:
+    def member(fund: str, *days: str, price: object = 1) -> bytes:
+        return csv_bytes("VL_QUOTA;DT_COMPTC;CNPJ_FUNDO", *(f"{price};{d};{fund}" for d in days))
+
+    doubtful = ("0219-03-04", "2019-03-09", "2025-03-07", "2025-03-08", "2091-03-04")
+    sound = {
+        "b/02.CSV": member("Y1", "2019-02-01", "2019-01-31", "never", price=2),
+        "01.csv": member("Y1", "2019-01-31", "2025-02-05", *doubtful),
+        "03.csv": csv_bytes(NEW_HEADER, '"F\nI";Y2;;2019-03-01;"1,5";5" disk'),
+        "04.csv": b"",
+        "05.csv": csv_bytes("TP_FUNDO"),
+        "notes.txt": b'"',
+    }
+    flaws = [
+        csv_bytes("CNPJ_FUNDO", "Y3"),
+        member("Y3", "2019-05-02", price="1e40"),
+        member('"Y3', "2019-05-02") + b"1;2019-05-03;Y3\n",
+    ]
+    flawed = [{"01.csv": member("Y3", "2019-01-02"), "05.csv": flaw} for flaw in flaws]
+    return [
+        archive("2020", content=zip_bytes({"01.csv": member("Y1", "2019-02-01", "2020-01-02")})),
+        archive("2019", content=zip_bytes(sound)),
+        archive("2019", content=zip_bytes({"01.csv": member("Y1", "2019-01-31", price=9)})),
+        archive("2021", "FI;Y4;2021-01-04"),
+        archive("2019", "FI;Y4;2019-01-04", source_url="https://x.invalid/inf_diario_fi_2019.zip"),
+        archive("2019", content=None),
+        *(archive("2019", content=zip_bytes(members)) for members in flawed),
+    ]
+
+
 def _registry(chance: random.Random) -> list[dict]:
     return [
         {

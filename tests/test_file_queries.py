@@ -1,10 +1,12 @@
 """The queries over CSV files and ZIP archives return what reading them one by one does."""
 
+from datetime import date, timedelta
+
 from macrofund.catalog import QUERIES
 from macrofund.schemas import BENCHMARK_VALUES, REGISTRY_FIELDS, REPORT_KEY, REPORT_VALUES
 from tests import brute_force
 from tests.brute_force import input_rows
-from tests.comparison import assert_same_rows, defined_result
+from tests.comparison import assert_same_rows, defined_result, tuples
 from tests.odd_inputs import write_inputs
 
 
@@ -49,6 +51,30 @@ def test_backfill_reports(spark, folder):
     assert_same_rows(QUERIES["backfill_reports"](spark, folder), expected.values())
 
 
+def yearly_backfill(folder):
+    archives = input_rows(folder, "yearly_archives")
+    return brute_force.backfill(archives, brute_force.open_every_member).values()
+
+
+def test_backfill_every_member(spark, folder):
+    assert_same_rows(QUERIES["backfill_every_member"](spark, folder), yearly_backfill(folder))
+
+
+def test_check_report_dates(spark, folder, caplog):
+    today, names = date(2025, 2, 5), (*REPORT_KEY, "source_url", "ingested_at")
+    stored = tuples(defined_result(folder, "first_reports").select(names))
+    reports = [("stored", *row[:3], row[3].date()) for row in stored]
+    reports += [("backfill", *row[:2], row[-1], today) for row in yearly_backfill(folder)]
+    expected = []
+    for origin, fund, day, url, loaded_on in reports:
+        problems = ["no_partition"] * (not 2000 <= day.year <= 2026)
+        problems += ["future"] * (day > loaded_on) + ["weekend"] * (day.weekday() >= 5)
+        freezes = (day - today).days > 30
+        expected += [(origin, fund, day, problem, freezes, url) for problem in problems[:1]]
+    assert_same_rows(QUERIES["check_report_dates"](spark, folder), expected)
+    assert ("would freeze silver" in caplog.text) == any(row[4] for row in expected)
+
+
 def test_ingest_previous_month(spark, folder):
     archives = input_rows(folder, "report_archives")
     january = [a for a in archives if a["source_url"].endswith("/inf_diario_fi_202501.zip")]
@@ -89,3 +115,30 @@ def test_files_to_headline(spark, folder, tmp_path):
     shares = defined_result(loaded, "share_beating_rate").to_pydict()
     expected = zip(shares["ano_mes"], months.size(), months.nunique(), shares["pct_bateu_selic"])
     assert_same_rows(QUERIES["files_to_headline"](spark, folder), expected)
+
+
+def test_daily_update(spark, sample, tmp_path):
+    today, offered = date(2025, 2, 7), input_rows(sample, "daily_reports")
+    cutoff = max(row["dt_comptc"] for row in offered) - timedelta(days=30)
+    archives = input_rows(sample, "report_archives")
+    january = [a for a in archives if a["source_url"].endswith("/inf_diario_fi_202501.zip")]
+    names = (*REPORT_KEY, *REPORT_VALUES, "source_url")
+    numbered = enumerate(brute_force.load_archives(january).values(), offered[-1]["report_id"] + 1)
+    offered += [dict(zip(names, row), report_id=n) for n, row in numbered if row[1] >= cutoff]
+
+    catalog = input_rows(sample, "series_catalog")
+    feed = [row for row in input_rows(sample, "series_feed") if row["published_at"].date() <= today]
+    published = write_inputs(tmp_path, {"series_feed": feed, "series_catalog": catalog})
+    answers, series = tuples(defined_result(published, "clean_observations")), {}
+    for name in BENCHMARK_VALUES:
+        code = min(row["series_code"] for row in catalog if row["target_table"] == name)
+        rows = input_rows(sample, name)
+        new = [row for row in answers if row[0] == code and rows[-1]["date"] < row[1] <= today]
+        series[name] = rows + [{"date": row[1], "valor": row[2]} for row in new]
+
+    updated = {"daily_reports": offered, "fund_registry": merged_registry(sample), **series}
+    after = tuples(defined_result(write_inputs(tmp_path, updated), "refresh_layers"))
+    before = {row[0]: row[1] for row in tuples(defined_result(sample, "refresh_layers"))}
+    expected = [(name, before[name], *figures) for name, *figures in after]
+    assert sum(row[2] > row[1] for row in expected) >= 5
+    assert_same_rows(QUERIES["daily_update"](spark, sample), expected)

@@ -8,6 +8,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from macrofund.jobs.daily import daily_update
 from macrofund.jobs.refresh import refresh_layers, summarize_layers
 from macrofund.jobs.registry import REGISTRY_LOADS, ingest_registry
 from macrofund.jobs.reports import (
@@ -21,13 +22,17 @@ from macrofund.jobs.series import ingest_series
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.funds import first_loaded
 from macrofund.plans.models import MODELS
+from macrofund.quality.audit import UNREAD_ARCHIVES
 from macrofund.quality.freshness import RULES, grade_freshness
-from macrofund.quality.suite import run_data_tests
+from macrofund.quality.suite import failing_rows, run_data_tests
+from macrofund.sources.queries import zip_csv_scan
 from macrofund.sources.series import benchmark_catalog, feed_source
 from macrofund.storage.scratch import materialize
+from macrofund.storage.table import Table
 from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS
 from tests.builders import archive, arrow_table, csv_bytes, input_frame, report, zip_bytes
 from tests.comparison import assert_matches_definition, assert_same_rows, tuples
+from tests.odd_inputs import write_inputs
 
 TODAY = date(2025, 2, 5)
 RUN_AT = datetime(2025, 2, 5, 3)
@@ -130,6 +135,56 @@ def test_rejected_lines_are_quarantined_unchanged_and_once(spark, warehouse):
     )
 
 
+def test_deliveries_that_both_number_from_one_keep_their_rejects(spark, warehouse):
+    for delivery in ({"source_url": "a"}, {"source_url": "b"}, {"received_at": "2025-02-06"}, {}):
+        lines = input_frame(spark, "report_lines", [report("", "2024-01-02", **delivery)])
+        quarantine_report_lines(warehouse, lines)
+    assert warehouse.table(REJECTED_REPORT_LINES).read().count() == 4
+
+
+def test_a_file_with_an_unclosed_quote_is_refused_and_named(spark, warehouse, caplog):
+    records = [f'{"FI" if n != 11 else chr(34)};{n};2025-01-02' for n in range(1, 1001)]
+    archives = input_frame(spark, "report_archives", [archive("202501", *records)])
+    load = ingest_previous_month(warehouse, archives, TODAY)
+    assert tuples(load.archives.select("status", "records")) == [("unclosed_quote", 1000)]
+    assert load.reports.offered == 0
+    assert "(unclosed_quote): https://files.invalid/inf_diario_fi_202501.zip" in caplog.text
+
+    content = csv_bytes("CNPJ_FUNDO;GESTOR", "a;x", 'b;"y', "c;z")
+    files = input_frame(spark, "registry_files", [{"content": content}])
+    found = ingest_registry(warehouse, files).select("status", "records", "first_problem")
+    assert tuples(found) == [("rejected", 3, "unclosed_quote")]
+    assert warehouse.table(REGISTRY).read().isEmpty()
+
+
+def test_a_scan_names_every_archive_that_it_cannot_read(spark, warehouse, tmp_path, caplog):
+    contents = [archive("202501", "FI", header="TP_FUNDO")["content"], None, b"PK", zip_bytes({})]
+    rows = [{"source_url": f"u{n}", "content": one} for n, one in enumerate(contents, 1)]
+    scanned = zip_csv_scan(spark, write_inputs(tmp_path, {"report_archives": rows}), warehouse)
+    unread = [(2, "u2", "unreadable"), (3, "u3", "unreadable"), (4, "u4", "no_csv")]
+    assert_same_rows(warehouse.table(UNREAD_ARCHIVES).read().drop("checked_at"), unread)
+    assert all(f"({fault}): {url}" in caplog.text for _, url, fault in unread)
+    assert scanned.count() == 1
+
+
+def test_a_load_that_fails_leaves_no_audit_row(spark, warehouse, monkeypatch):
+    publish = Table._publish
+
+    def fail_in_bronze(table, *arguments):
+        if table.spec.layer == "bronze":
+            raise OSError("disk full")
+        publish(table, *arguments)
+
+    monkeypatch.setattr(Table, "_publish", fail_in_bronze)
+    archives = input_frame(spark, "report_archives", [archive("202501", "FI;a;2025-01-02")])
+    files = input_frame(spark, "registry_files", [{"content": csv_bytes("CNPJ_FUNDO", "a")}])
+    with pytest.raises(OSError):
+        ingest_previous_month(warehouse, archives, TODAY)
+    with pytest.raises(OSError):
+        ingest_registry(warehouse, files)
+    assert not any(warehouse.table(spec).exists() for spec in (ARCHIVE_LOADS, REGISTRY_LOADS))
+
+
 def built(warehouse) -> set[str]:
     return {name for name, model in MODELS.items() if warehouse.table(model.spec).exists()}
 
@@ -150,6 +205,32 @@ def test_a_failed_model_stops_its_dependants_and_a_restart_completes(spark, ware
     assert_matches_definition(summarize_layers(warehouse), odd, "refresh_layers")
 
 
+def test_a_failed_load_stops_only_its_dependants_in_the_daily_update(spark, warehouse):
+    series = {"kind": "inflation", "start_date": "2025-01-01", "target_table": "ipca_monthly"}
+    catalog = input_frame(spark, "series_catalog", [series | {"series_code": n} for n in (11, 12)])
+    files = input_frame(spark, "registry_files", [{"content": csv_bytes("CNPJ_FUNDO", "a")}])
+    archives = input_frame(spark, "report_archives", [archive("202501", "FI;a;2025-01-02")])
+
+    def update(inflation: float) -> dict[str, tuple[int, int]]:
+        answers = [(11, inflation), (12, 0.7)]
+        feed = [{"series_code": c, "observed_at": "2025-01-01", "valor": v} for c, v in answers]
+        source = feed_source(input_frame(spark, "series_feed", feed))
+        summary = daily_update(warehouse, catalog, source, files, archives, TODAY)
+        return {row[0]: row[1:3] for row in tuples(summary) if row[2]}
+
+    with pytest.raises(Exception, match="OUT_OF_RANGE"):
+        update(100.0)
+    independent = {"active_funds", "fund_reports", "fund_daily"}
+    assert built(warehouse) == independent and not warehouse.table(OBSERVATIONS).exists()
+    assert update(0.5) == {
+        "inflation_monthly": (0, 1),
+        "fund_reports": (1, 1),
+        "fund_daily": (1, 1),
+        "fund_monthly": (0, 1),
+    }
+    assert warehouse.bronze("ipca_monthly").first().valor == 0.5
+
+
 def test_a_refresh_can_be_limited_to_a_domain_or_a_layer(spark, warehouse, odd):
     refresh_layers(
         warehouse, Dataset(spark, odd).bronze, domain="funds", layer="silver", run_at=RUN_AT
@@ -197,6 +278,20 @@ def test_each_kind_of_data_test_catches_a_planted_fault(spark):
             ("fund_daily", "cnpj_fundo", "relationships", 2, "warn"),
         ],
     )
+    planted["fx_daily"] = [{"date": TODAY, "taxa_cambio": rate} for rate in (5, None)]
+    assert_same_rows(
+        failing_rows(table),
+        [
+            ("fx_daily", "taxa_cambio", "not_null", "error", None, TODAY, None),
+            *[("fx_daily", "date", "unique", "error", None, TODAY, "2025-02-05")] * 2,
+            ("active_funds", "tp_fundo", "not_null", "error", "a", None, None),
+            *[("active_funds", "cnpj_fundo", "unique", "error", "a", None, "a")] * 2,
+            ("active_funds", "sit", "accepted_values", "error", "a", None, "liquidação"),
+            ("active_funds", "fundo_exclusivo", "accepted_values", "warn", "a", None, "X"),
+            ("fund_daily", "cnpj_fundo", "relationships", "warn", "b", TODAY, "b"),
+            ("fund_daily", "cnpj_fundo", "relationships", "warn", "b", date(2024, 1, 2), "b"),
+        ],
+    )
 
 
 @pytest.mark.parametrize(

@@ -1,6 +1,7 @@
 """The shapes of physical plans on which behaviour at scale depends."""
 
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from macrofund.catalog import QUERIES
 from macrofund.plans.dataset import Dataset
 from macrofund.plans.models import MODELS
+from macrofund.sources.periods import archives_of_periods
 
 DASHBOARDS = [name for name, query in QUERIES.items() if ".dashboards." in query.__module__]
 
@@ -88,3 +90,24 @@ def test_currency_conversion_adds_no_shuffle_of_the_reports(large, sample, plan)
 def test_a_lookback_cutoff_reaches_the_scan(large, sample, plan):
     recent = Dataset(large, sample).model("fund_reports").where(F.col("dt_comptc") >= "2024-12-01")
     assert "GreaterThanOrEqual(dt_comptc,2024-12-01)" in plan(recent)
+
+
+def test_the_choice_of_archives_reaches_the_scan(large, sample, plan):
+    archives = Dataset(large, sample).input("report_archives")
+    text = plan(archives_of_periods(archives, [date(2025, 1, 1)]))
+    assert "StringEndsWith(source_url,/inf_diario_fi_202501.zip)" in text and "Join" not in text
+
+
+def test_a_dated_read_leaves_earlier_months_alone(spark, sample):
+    files = QUERIES["table_scan"](spark, sample, date(2024, 12, 20)).inputFiles()
+    assert {re.search("period=(.*?)/", file)[1] for file in files} == {"2024-12-01", "2025-01-01"}
+
+
+def test_revisions_read_the_feed_once(large, sample, plan):
+    assert plan(QUERIES["series_revisions"](large, sample)).count("series_feed.parquet") == 1
+
+
+def test_the_monthly_rollup_never_sorts_daily_rows(large, sample, plan):
+    text = plan(QUERIES["rollup_fund_monthly"](large, sample))
+    after_the_shuffle = text.partition("Exchange hashpartitioning(cnpj_fundo,")[0]
+    assert "HashAggregate" in after_the_shuffle.rpartition("Sort")[2]
