@@ -18,12 +18,17 @@ from macrofund.llm.html_outline import HEADINGS, Block, Element, outline
 
 # Tags, and words in classes, ids and roles, that mark what surrounds an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-_COMMENT_WORDS = frozenset("comment comments discussion replies reply respond responses".split())
+_COMMENT_WORDS = frozenset("comment discussion replies reply respond responses".split())
 _FURNITURE_WORDS = _COMMENT_WORDS | frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent"
-    " contentinfo cookie cookies dialog foot footer gdpr header masthead menu modal nav navbar"
-    " navigation newsletter notice pager pagination popup promo related search share sharing side"
-    " sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "ad ads advert alert aside banner breadcrumb complementary consent contentinfo cookie copyright"
+    " dialog foot footer gdpr header masthead menu modal nav newsletter notice pager pagination"
+    " popup promo related search share sharing side sidebar signup social sponsor subscribe toolbar"
+    " topbar widget".split()
+)
+# Those of the words that also count inside longer ones, such as "commentlist" and "topnav".
+_WORD_PART = re.compile(
+    r"advert|banner|breadcrumb|comment(?!ary)|cookie|footer|menu|nav(?=bar|igation|\b)|sidebar"
+    r"|sponsor"
 )
 # The headings of such parts, in English, German, French, Spanish and Portuguese.
 _FURNITURE_HEADING = re.compile(
@@ -31,7 +36,8 @@ _FURNITURE_HEADING = re.compile(
     r"( \(\d+\))?:?|leave a (comment|reply)|related (articles|posts|stories)|advertisement",
     re.IGNORECASE,
 )
-_ARTICLE_WORDS = frozenset("article content entry main post story".split())
+_STORY_WORDS = frozenset("article entry post story".split())
+_ARTICLE_WORDS = _STORY_WORDS | {"content", "main"}
 # Names such as "has-sidebar" and "tag-social" describe an element rather than name it.
 _DESCRIPTION = re.compile(r"\b(has|with|without|no|tag|category)[-_]\S+")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -82,9 +88,11 @@ def article_text(html: str) -> str:
     furniture = _furniture(elements, blocks, words)
     blocks = [block for block in blocks if block.element not in furniture]
     tallies = _tally(elements, blocks)
+    headlined = {block.element.parent for block in blocks if block.element.tag == "h1"}
 
     def score(element: Element) -> float:
-        tally, points = tallies[element], tallies[element].points
+        tally = tallies[element]
+        points = tally.points + tally.own_points * (element in headlined)
         if element.tag == "article":
             points = 3 * points + 10
         elif words[element] & _ARTICLE_WORDS:
@@ -102,8 +110,11 @@ def article_text(html: str) -> str:
 
 
 def _name_words(element: Element) -> set[str]:
-    names = _WORD.findall(_DESCRIPTION.sub("", element.names)) if element.names else []
-    return {element.tag, *map(str.lower, names)}
+    # A heading's id is usually made of its own words, which say nothing about the layout.
+    if not element.names or element.tag in HEADINGS:
+        return {element.tag}
+    names = _DESCRIPTION.sub("", element.names)
+    return {element.tag, *map(str.lower, _WORD.findall(names)), *_WORD_PART.findall(names.lower())}
 
 
 def _tally(elements: list[Element], blocks: list[Block]) -> dict[Element, _Tally]:
@@ -169,13 +180,15 @@ def _furniture(
                 marked.discard(wrapper)
             wrapper = wrapper.parent
         furniture = with_contents(marked)
-    return {element for element in furniture if not _is_article_headline(element, furniture)}
 
+    def is_headline(element: Element) -> bool:
+        """Whether it is a heading in the article's own header."""
+        header = element.parent
+        if element.tag not in HEADINGS or "header" not in words[header]:
+            return False
+        return header.parent not in furniture and bool(words[header.parent] & _STORY_WORDS)
 
-def _is_article_headline(element: Element, furniture: set[Element]) -> bool:
-    header = element.parent
-    is_in_header = element.tag in HEADINGS and header.tag == "header"
-    return is_in_header and header.parent.tag == "article" and header.parent not in furniture
+    return {element for element in furniture if not is_headline(element)}
 
 
 def _with_siblings(

@@ -31,6 +31,8 @@ LAYOUTS = {
     "named": f'<div id="cookieNotice">{ASIDE}</div><div class="page has-sidebar">'
     f'<div class="post-body">{BODY}</div><div class="sidebar">{ASIDE * 30}</div></div>',
     "nameless": f"<div>{LINKS}</div><div><div>{BODY}</div><div>{ASIDE}</div></div><div>© Us</div>",
+    "compound names": f'<div class="commentary">{BODY}<div class="topnav">{ASIDE}</div></div>'
+    f'<div id="commentlist">{CHATTER}</div>',
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}</table>",
     "comments": f'<div>{BODY}</div><section id="comments"><article>{CHATTER}</article></section>',
     "headed comments": f"<div>{BODY}</div><div><h3>20 Comments</h3>{CHATTER}</div>",
@@ -58,6 +60,12 @@ def test_blocks_keep_their_order_and_their_text():
     assert article_text(page).split("\n\n") == [*blocks, "one line, mostly a long link", "tail"]
 
 
+def test_the_text_under_the_headline_beats_a_longer_nameless_list():
+    remarks = f"<div><b>Reader</b>{BODY}</div>" * 3
+    page = f'<div><h1 id="social-life">Title</h1>{BODY}</div><div>{remarks}</div>'
+    assert article_text(page) == f"Title\n\n{ARTICLE}"
+
+
 def test_pages_without_an_article_and_ties():
     assert article_text(f'<nav>{LINKS}</nav><div class="notice">{ASIDE}</div>{LINKS}') == ""
     assert article_text('<article class="a">one</article><article>two</article>') == "one"
