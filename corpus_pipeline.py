@@ -44,7 +44,9 @@ def remove_common_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
     repeated row counts as one document.
     """
     cleaned = drop_common_lines(docs, with_counts=False)
-    return cleaned.withColumn("n_chars", F.length("text").cast("long")).to(docs.schema)
+    if "n_chars" not in docs.columns:
+        return cleaned
+    return cleaned.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

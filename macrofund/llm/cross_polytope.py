@@ -19,8 +19,8 @@ _RUNNERS = 3
 class CrossPolytope:
     """`tables` hash tables, each keyed by `hashes` axes, with `probes` buckets for every vector.
 
-    The defaults find over 99.9 percent of the pairs at cosine 0.98, and leave about one unrelated
-    pair in a million in the same bucket of a table. Each further hash divides that by 128.
+    The defaults find 99.9 percent of the pairs at cosine 0.98, and give each table two million
+    buckets. Add a hash, which gives 128 times as many, where far more vectors are compared.
     """
 
     tables: int = 6
