@@ -21,7 +21,8 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="macrofund-"))
+    own = TemporaryFolder(spark, f"file:{tempfile.gettempdir()}", "macrofund")
+    context.setCheckpointDir(own.uri())
     return context.getCheckpointDir()
 
 
