@@ -17,11 +17,11 @@ from macrofund.plans.models import MODELS
 from macrofund.quality import queries as quality
 from macrofund.quality.audit import UNREAD_ARCHIVES
 from macrofund.sources import queries as sources
-from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS
+from macrofund.storage.warehouse import OBSERVATIONS, REPORTS
 from macrofund.storage.year_ranges import REPORTS_BY_RANGE, UNPLACED_REPORTS
 from macrofund.streaming import queries as streaming
 from macrofund.streaming.daily import LIVE_FUND_DAILY, LIVE_REPORTED_MONTHS
-from macrofund.streaming.ingest import HOURLY_REJECTS, REJECTED_REGISTRY_LINES
+from macrofund.streaming.ingest import HOURLY_REJECTS, REJECTED_REGISTRY_LINES, STREAMED_REGISTRY
 from macrofund.streaming.totals import LIVE_FUND_FLOWS, LIVE_FUND_MONTHLY, LIVE_MANAGER_FLOWS
 
 _MODULES = (sources, cleaning, plans, dashboards, quality, jobs, streaming, analytics, learning)
@@ -36,7 +36,7 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 
 TABLES = (
     OBSERVATIONS,
-    REGISTRY,
+    STREAMED_REGISTRY,
     REPORTS,
     REPORTS_BY_RANGE,
     *(model.spec for model in MODELS.values()),
