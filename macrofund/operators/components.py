@@ -8,6 +8,7 @@ ever gathered in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from macrofund.operators.lookup import look_up
 from macrofund.storage.scratch import materialize
 
 
@@ -21,14 +22,13 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _lowest_neighbours(edges: DataFrame) -> DataFrame:
-    # Once stored, this side is either broadcast or shuffled afresh, which lets Spark split a hub.
-    return materialize(edges.groupBy("high").agg(F.min("low").alias("lowest")), "lowest")
+    return edges.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang every node's higher neighbours on its lowest one."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return edges.join(lowest, "low", "left").select(
+    return look_up(edges, lowest, "low", how="left").select(
         "high", F.coalesce("lowest", "low").alias("low")
     )
 
@@ -36,7 +36,7 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and its lower neighbours, on its lowest neighbour."""
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    rehung = edges.join(_lowest_neighbours(edges), "high").select(moved, "lowest")
+    rehung = look_up(edges, _lowest_neighbours(edges), "high").select(moved, "lowest")
     return materialize(rehung.toDF("high", "low").distinct(), "edges")
 
 

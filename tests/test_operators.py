@@ -13,6 +13,7 @@ from macrofund.operators.clipping import clipped_means
 from macrofund.operators.components import connected_components
 from macrofund.operators.dedupe import keep_first, keep_last
 from macrofund.operators.kmeans import kmeans
+from macrofund.operators.lookup import look_up
 from macrofund.operators.merge import scd1_upsert
 from macrofund.operators.neighbours import nearest_neighbours
 from macrofund.operators.order_statistics import exact_median, order_statistics
@@ -41,6 +42,19 @@ def test_an_update_overwrites_only_the_columns_that_it_supplies(spark):
     assert_same_rows(merged, [("a", None, 1, 0), ("b", 1, 1, 0), ("c", 3, 2, 2)])
 
 
+def test_a_lookup_splits_a_hot_key(spark, capsys):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    for name in ("advisoryPartitionSizeInBytes", "skewJoin.skewedPartitionThresholdInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{name}", "1k")
+    rows = session.range(0, 50_000, numPartitions=4).selectExpr("id", "if(id % 50 = 0, id, 1) AS k")
+    joined = look_up(rows, rows.groupBy("k").count(), "k")
+    assert {row["count"] for row in joined.collect()} == {1, 49_000}
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_as_of_join_never_looks_ahead(spark):
     series = frame(spark, "date date, rate int", [("2024-01-10", 1), ("2024-03-01", 2)])
     days = {"2024-01-09": None, "2024-01-10": 1, "2024-02-29": 1, "2024-03-01": 2, "2099-01-01": 2}
@@ -118,6 +132,24 @@ def test_neighbours_are_exact_however_space_is_cut(spark, cell_size):
     assert_same_rows(found, expected)
 
 
+def fund_like_vectors(count: int) -> np.ndarray:
+    """Twelve returns each: a tight crowd that earns the same rate, and ever wider clouds."""
+    chance = np.random.default_rng(7)
+    spreads = chance.choice([0.01, 0.01, 0.5, 5], size=(count, 1))
+    return 1 + spreads * chance.standard_t(4, size=(count, 12))
+
+
+def test_nearly_all_neighbours_are_right_across_many_cells(spark):
+    vectors = fund_like_vectors(3000)
+    points = frame(spark, POINTS, [(1, str(n), list(vector)) for n, vector in enumerate(vectors)])
+    found = nearest_neighbours(points, 12, 5, cell_size=24).toPandas()
+    one, other = found["id"].astype(int), found["neighbour"].astype(int)
+    assert len(set(zip(one, other))) == len(found) == 5 * 3000 and (one != other).all()
+    assert np.allclose(found["distance"], np.linalg.norm(vectors[one] - vectors[other], axis=1))
+    fifth = np.array([np.sort(np.linalg.norm(vectors - vector, axis=1))[5] for vector in vectors])
+    assert np.mean(found["distance"] <= fifth[one] + 1e-12) >= 0.97
+
+
 def test_kmeans_finds_planted_clusters_and_copes_with_few_vectors(spark):
     chance = np.random.default_rng(5)
     planted = chance.integers(6, size=3000)
@@ -129,12 +161,34 @@ def test_kmeans_finds_planted_clusters_and_copes_with_few_vectors(spark):
     assert sorted(label[:2] for label in labels) == [*((1, n) for n in range(6)), (2, 0), (2, 1)]
 
 
-def test_kmeans_refines_a_poor_sample_on_all_points(spark):
-    vectors = np.random.default_rng(6).normal(size=(1500, 3))
-    points = frame(spark, POINTS, [(1, "", list(vector)) for vector in vectors])
-    found = kmeans(points, dimensions=3, clusters=4, sample_size=6).toPandas()
-    vectors, labels = np.stack(found["vector"]), found["cluster"].to_numpy()
-    means = np.stack([vectors[labels == cluster].mean(axis=0) for cluster in range(4)])
-    distances = np.linalg.norm(vectors[:, None] - means, axis=2)
-    assert found["distance"].to_numpy() == pytest.approx(distances[np.arange(1500), labels])
-    assert np.mean(distances.argmin(axis=1) == labels) >= 0.99
+def best_cost(vectors: np.ndarray, clusters: int, restarts: int) -> float:
+    chance, costs = np.random.default_rng(0), []
+    for _ in range(restarts):
+        centres = chance.choice(vectors, clusters, replace=False)
+        for _ in range(20):
+            gaps = np.square(vectors[:, None] - centres).sum(axis=2)
+            labels = gaps.argmin(axis=1)
+            centres = np.stack([vectors[labels == one].mean(axis=0) for one in np.unique(labels)])
+        costs.append(gaps.min(axis=1).sum())
+    return min(costs)
+
+
+def test_kmeans_is_stable_and_near_the_best_split_of_all_points(spark):
+    chance = np.random.default_rng(6)
+    # Three of the six planted clusters are so rare that a sample would miss them.
+    centres = np.diag([1, 1, 1, 9, 9, 9]) @ np.eye(6, 12)
+    planted = np.repeat(centres, [2000] * 3 + [2] * 3, axis=0)
+    noise = chance.normal(0, 0.05, planted.shape)
+    shapeless = chance.normal(size=(1500, 12)) * ([1] * 3 + [0.1] * 9)
+    groups = {
+        1: (planted + noise, np.square(noise).sum()),
+        2: (shapeless, best_cost(shapeless, 6, restarts=20)),
+    }
+    rows = [(g, "", list(vector)) for g, (vectors, _) in groups.items() for vector in vectors]
+    for group, found in kmeans(frame(spark, POINTS, rows), 12, 6).toPandas().groupby("group"):
+        vectors, labels = np.stack(found["vector"]), found["cluster"].to_numpy()
+        means = np.stack([vectors[labels == cluster].mean(axis=0) for cluster in range(6)])
+        distances = np.linalg.norm(vectors[:, None] - means, axis=2)
+        assert np.allclose(found["distance"], distances[np.arange(len(found)), labels])
+        assert np.mean(distances.argmin(axis=1) == labels) >= 0.99
+        assert np.square(found["distance"]).sum() <= 1.05 * groups[group][1]
