@@ -17,6 +17,7 @@ from macrofund.llm.columns import fingerprint
 from macrofund.llm.cross_polytope import CrossPolytope
 from macrofund.llm.tiles import deal_tiles, lowest_reached
 from macrofund.operators.components import connected_components
+from macrofund.operators.lookup import look_up
 from macrofund.storage.scratch import distill, materialize
 
 BLOCK_VECTORS = 512
@@ -86,8 +87,7 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     outcomes = points.select("key", "node", "copies").join(counts, "node", "left")
     outcomes = outcomes.join(connected_components(links, "node", "low"), "node", "left")
-    # Once stored, this side is either broadcast or shuffled afresh, so Spark can split a hot key.
-    return members.join(materialize(outcomes, "outcomes"), "key", "left").select(
+    return look_up(members, outcomes, "key", how="left").select(
         "id",
         F.expr("coalesce(links, 0) + coalesce(copies - 1, 0)").alias("n_links"),
         F.coalesce("root", "node", "id").alias("component_id"),

@@ -31,6 +31,7 @@ from macrofund.llm.batches import batch_function, list_array, run_sums, scramble
 from macrofund.llm.columns import or_empty
 from macrofund.llm.tiles import deal_tiles, lowest_reached
 from macrofund.operators.components import connected_components
+from macrofund.operators.lookup import look_up
 from macrofund.storage.scratch import distill, materialize
 
 # Overlaps with leaders are counted in 2^3 fragments, and those in a tile in ones of 1024 shingles.
@@ -112,15 +113,13 @@ def _groups(docs: DataFrame, similarity: Similarity, doc_id: str, text: str) ->
             F.min_by("rows", "id").alias("rows"),
             F.min("most_unshared").alias("most_unshared"),
         )
-        classes = materialize(classes, "classes")
         sets = materialize(_sets_with_company(texts, classes, similarity), "sets")
         followers = materialize(_compare(_followers(sets), sets, similarity), "followers")
         links = followers.where("linked").select("node", F.col("leader").alias("low"))
         links = links.union(_links_among(followers, sets, similarity))
         roots = classes.join(connected_components(links, "node", "low"), "node", "left")
-        # Once stored, this side is either broadcast or shuffled afresh: Spark can split a hot key.
-        roots = materialize(roots.select("key", F.coalesce("root", "node").alias("root")), "roots")
-        return members.join(roots, "key", "left").select(
+        roots = roots.select("key", F.coalesce("root", "node").alias("root"))
+        return look_up(members, roots, "key", how="left").select(
             "id", "rows", "n_shingles", F.coalesce("root", "id").alias("component_id")
         )
 
@@ -195,7 +194,7 @@ def _followers(sets: DataFrame) -> DataFrame:
     shared = held.groupBy("signature").agg(
         F.count("*").alias("sets"), F.min_by("node", oddity).alias("leader")
     )
-    held = held.drop("unshared").join(materialize(shared.where("sets > 1"), "shared"), "signature")
+    held = look_up(held.drop("unshared"), shared.where("sets > 1"), "signature")
     held = held.withColumn("level", F.expr(f"int(pmod(signature, {1 << shingles.LEVEL_BITS}))"))
     commonest_first = Window.partitionBy("node", "level").orderBy(F.desc("sets"), "signature")
     spares = F.expr(f"shiftleft(1L, level) DIV {shingles.FRAGMENTS_PER_SPARE} + 1")

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from macrofund.storage.scratch import materialize
+from macrofund.operators.lookup import look_up
 
 
 def deal_tiles(members: DataFrame, group: list[str], load: Column) -> DataFrame:
@@ -24,15 +24,13 @@ def deal_tiles(members: DataFrame, group: list[str], load: Column) -> DataFrame:
         F.ceil(F.sum(load)).alias("rows"),
         F.ceil(F.sum(F.when(F.col("marked"), load))).alias("columns"),
     )
-    # Once stored, this side is either broadcast or shuffled afresh, so Spark can split a hot group.
-    blocks = materialize(blocks.where("members > 1 AND columns > 0"), "blocks")
     rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
     down = F.sequence(column, rows * columns - 1, columns)
     tiles = F.when(F.col("marked"), F.array_union(across, down)).otherwise(across)
     return (
-        members.join(blocks, group)
+        look_up(members, blocks.where("members > 1 AND columns > 0"), *group)
         .withColumn("tile", F.explode(tiles))
         .select(
             *members.columns,
