@@ -28,6 +28,7 @@ _ENDS = {
     "body": {"head"},
 }
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_TAG_START = re.compile(r"<[A-Za-z/!?]")
 _ENDLESS_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
@@ -52,9 +53,13 @@ class Block:
 
 def outline(html: str) -> tuple[list[Element], list[Block]]:
     """The elements, starting with a root, and the visible blocks, both in page order."""
+    # As in browsers, a tag or comment in which the page breaks off is not text.
+    if unfinished := _TAG_START.search(html, html.rfind(">") + 1):
+        html = html[: unfinished.start()]
     reader = _Reader()
     reader.feed(_ENDLESS_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
-    reader.close()
+    if not reader.rawdata.startswith("<!--"):
+        reader.close()
     reader.end_block()
     return reader.elements, reader.blocks
 

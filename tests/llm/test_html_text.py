@@ -66,6 +66,11 @@ def test_the_text_under_the_headline_beats_a_longer_nameless_list():
     assert article_text(page) == f"Title\n\n{ARTICLE}"
 
 
+@pytest.mark.parametrize("ending", ['<a href="/x', "<!-- <p>old</p>", "<script>if (a>b)", "<a "])
+def test_a_page_that_breaks_off_leaks_no_markup(ending):
+    assert article_text(f"<p>1 < 2 &amp; 3{ending * 50_000}") == "1 < 2 & 3"
+
+
 def test_pages_without_an_article_and_ties():
     assert article_text(f'<nav>{LINKS}</nav><div class="notice">{ASIDE}</div>{LINKS}') == ""
     assert article_text('<article class="a">one</article><article>two</article>') == "one"
