@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from macrofund.llm.batches import batch_function, code_points, run_sums, slices
+from macrofund.llm.batches import batch_function, code_points, slices
 from macrofund.llm.columns import or_empty, with_fields
 
 UNDETERMINED = "und"
@@ -32,7 +32,7 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`log_likelihoods` has a row for each of the sorted `languages` and a column per bucket."""
+    """`log_likelihoods` has a row per sorted language, a column per bucket, and one of zeros."""
 
     languages: tuple[str, ...]
     log_priors: np.ndarray
@@ -63,6 +63,7 @@ def train_languages(
     counts += smoothing
     # An n-gram that no language has shown says nothing, rather than favouring the rarest one.
     log_likelihoods = np.log(counts / counts.sum(axis=1, keepdims=True)) * is_seen
+    log_likelihoods = np.pad(log_likelihoods, ((0, 0), (0, 1)))
     documents = np.array(list(sizes.values()), float)
     return LanguageModel(tuple(sizes), np.log(documents / documents.sum()), log_likelihoods)
 
@@ -124,9 +125,8 @@ def _count_ngrams(
 
 
 def _log_likelihoods(texts: pa.Array, matrix: np.ndarray) -> np.ndarray:
-    totals, ngrams = np.zeros((len(texts), len(matrix))), list(_ngrams(texts))
-    for row, weights in enumerate(matrix):
-        weights = np.append(weights, np.float64(0))
-        for columns, offsets in ngrams:
-            totals[:, row] += run_sums(weights.take(columns), offsets)
+    totals = np.zeros((len(texts), len(matrix)))
+    for columns, offsets in _ngrams(texts):
+        for row, weights in enumerate(matrix):
+            totals[:, row] += np.add.reduceat(weights.take(columns), offsets[:-1], dtype=np.float64)
     return totals

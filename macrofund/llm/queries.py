@@ -120,6 +120,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether `URL_RULES` allow or block each page. A page that no rule fits is allowed."""
-    rules = spark.range(1).select(F.stack(F.lit(len(URL_RULES)), *map(F.lit, sum(URL_RULES, ()))))
-    judged = judge_urls(read_table(spark, folder, "pages"), rules.toDF("host", "path", "verdict"))
+    entries = F.array(*(F.struct(*map(F.lit, rule)) for rule in URL_RULES))
+    rules = spark.range(1).select(F.inline(entries)).toDF("host", "path", "verdict")
+    judged = judge_urls(read_table(spark, folder, "pages"), rules)
     return judged.select("page_id", "host", "path", "rule", "verdict")
