@@ -12,6 +12,7 @@ that layout, and Spark can measure, cut, join and digest it without Python. Noth
 
 import json
 import re
+from collections.abc import Callable
 from itertools import chain, pairwise
 from pathlib import Path
 from string import ascii_letters
@@ -33,7 +34,7 @@ from macrofund.llm.batches import (
     offsets_of,
     to_text,
 )
-from macrofund.llm.columns import WHITE_SPACE, or_empty
+from macrofund.llm.columns import WHITE_SPACE, or_empty, with_fields
 
 ID_BYTES = 4
 # The larger a batch, the more of its runs are repeats.
@@ -58,26 +59,25 @@ def decode(rows: DataFrame, tokenizer_file: str, ids: str = "ids", text: str = "
     Null and empty ids give an empty text, and unknown ids are skipped. A tokenizer without a
     decoder spells its tokens out between spaces. A column already called `text` is replaced.
     """
-    spec = _read_spec(tokenizer_file)
-    tokens = {number: token for token, number in (spec["model"]["vocab"] | _added(spec)).items()}
-    byte_of = {chr(letter): byte for byte, letter in enumerate(_alphabet())}
-    is_spelt_out = spec["decoder"] is None
+    function = batch_function("decode", _decoder(tokenizer_file), "string")
+    return rows.withColumn(text, function(F.coalesce(ids, F.lit(b""))))
 
-    def content(token: str) -> bytes:
-        if is_spelt_out or not byte_of.keys() >= set(token):
-            return token.encode()
-        return bytes(map(byte_of.get, token))
 
-    contents = pa.array([content(tokens[number]) for number in range(len(tokens))])
+def round_trip(
+    rows: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "ids"
+) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker per task instead of two.
 
-    def decode_batch(values: pa.Array) -> pa.Array:
-        numbers, offsets = _flat_ids(values)
-        known = numbers < len(contents)
-        parts = list_array(contents.take(numbers[known]), offsets_of(known)[offsets])
-        return to_text(pc.binary_join(parts, b" " if is_spelt_out else b""))
+    The `text` then shows what a model will see of it.
+    """
+    encoder, decoder = Encoder(tokenizer_file), _decoder(tokenizer_file)
 
-    function = batch_function("decode", decode_batch, "string")
-    return rows.withColumn(text, function(F.coalesce(ids, F.lit(b""))))
+    def both(texts: pa.Array) -> pa.Array:
+        encoded = encoder(texts)
+        return pa.StructArray.from_arrays([encoded, decoder(encoded)], [ids, text])
+
+    function = batch_function("encode", both, f"`{ids}` binary, `{text}` string", _BATCH_BYTES)
+    return with_fields(rows, function(or_empty(text)), ids, text)
 
 
 def id_count(ids: Column | str) -> Column:
@@ -220,6 +220,28 @@ class Encoder:
         return stays
 
 
+def _decoder(tokenizer_file: str) -> Callable[[pa.Array], pa.Array]:
+    spec = _read_spec(tokenizer_file)
+    tokens = {number: token for token, number in (spec["model"]["vocab"] | _added(spec)).items()}
+    byte_of = {chr(letter): byte for byte, letter in enumerate(_alphabet())}
+    is_spelt_out = spec["decoder"] is None
+
+    def content(token: str) -> bytes:
+        if is_spelt_out or not byte_of.keys() >= set(token):
+            return token.encode()
+        return bytes(map(byte_of.get, token))
+
+    contents = pa.array([content(tokens[number]) for number in range(len(tokens))])
+
+    def decode_batch(values: pa.Array) -> pa.Array:
+        numbers, offsets = _flat_ids(values)
+        known = numbers < len(contents)
+        parts = list_array(contents.take(numbers[known]), offsets_of(known)[offsets])
+        return to_text(pc.binary_join(parts, b" " if is_spelt_out else b""))
+
+    return decode_batch
+
+
 def _read_spec(tokenizer_file: str) -> dict:
     spec = json.loads(Path(tokenizer_file).read_text(encoding="utf-8"))
     model, decoder = spec["model"], spec["decoder"] or {"type": "ByteLevel"}

@@ -57,9 +57,8 @@ def token_pieces(docs: DataFrame) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of the text that they spell."""
-    file = tokenizer_file(WORD_TOKENIZER)
-    encoded = bpe.encode(read_table(spark, folder, "documents"), file)
-    return bpe.decode(encoded, file).select(
+    docs = read_table(spark, folder, "documents")
+    return bpe.round_trip(docs, tokenizer_file(WORD_TOKENIZER)).select(
         "doc_id",
         bpe.id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

@@ -81,6 +81,7 @@ def test_every_row_and_column_stays(spark, file, library):
     assert encoded.columns == rows.columns
     expected = [(doc_id, as_bytes(library_ids(library, text))) for doc_id, text in given_rows]
     assert_same_rows(encoded.select("doc_id", "ids"), expected)
+    assert_same_rows(bpe.round_trip(rows, file), tuples(bpe.decode(encoded, file)))
     assert bpe.decode(bpe.encode(rows.limit(0), file), file).collect() == []
 
 
