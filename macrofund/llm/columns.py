@@ -35,7 +35,7 @@ def fingerprint(*columns: Column | str) -> Column:
 
 
 def fold(identifier: Column | str, folds: int) -> Column:
-    """The fold, from 0, that an id falls in. It is the same in every run and on any engine."""
+    """The fold, from 0, that an id falls in. It is the same on any engine, and null for null."""
     column = F.col(identifier) if isinstance(identifier, str) else identifier
     return F.crc32(column.cast("string").cast("binary")) % folds
 

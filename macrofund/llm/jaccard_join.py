@@ -13,7 +13,8 @@ must be identical in several of them:
 3. Each set is compared with its leaders. In a group of near copies that settles most members.
 4. A set that is not similar to a leader meets all the others that follow it, in tiles.
 
-No link that matters for the groups is lost, short of a collision of 64-bit hashes.
+No link that matters for the groups is lost, short of a collision of 64-bit hashes. The texts are
+read several times instead of being shuffled, so pass a stored table rather than a costly plan.
 """
 
 from collections.abc import Callable
