@@ -6,6 +6,8 @@ where it meets first, so tiles can report counts and spanning links instead of p
 links inside a group of near copies still takes a multiplication for every pair in it.
 """
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,7 +17,7 @@ from pyspark.sql import functions as F
 from macrofund.llm.batches import list_array
 from macrofund.llm.columns import fingerprint
 from macrofund.llm.cross_polytope import CrossPolytope
-from macrofund.llm.tiles import deal_tiles, lowest_reached
+from macrofund.llm.tiles import compare_tiles, deal_tiles, lowest_reached
 from macrofund.operators.components import connected_components
 from macrofund.operators.lookup import look_up
 from macrofund.storage.scratch import distill, materialize
@@ -76,12 +78,11 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
         (F.size("buckets") / hashing.tables).alias("probes"),
         F.posexplode("buckets").alias("place", "bucket"),
     ).select("node", "label", "width", "bucket", F.expr("place % probes = 0").alias("marked"))
-    bucket = ["label", "width", "bucket"]
+    bucket = ["width", "label", "bucket"]
     tiles = deal_tiles(visits, bucket, F.lit(1 / BLOCK_VECTORS))
     tiles = tiles.join(points.select("node", "copies", "vector", "buckets"), "node")
-    links = tiles.groupBy(*bucket, "tile").applyInArrow(
-        lambda tile: _link_tile(tile, threshold, hashing.tables), "node long, low long, links long"
-    )
+    link = partial(_link_tiles, threshold=threshold, tables=hashing.tables)
+    links = compare_tiles(tiles, bucket, link, "node long, low long, links long")
     links = materialize(links.groupBy("node", "low").agg(F.sum("links").alias("links")), "links")
 
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -109,7 +110,11 @@ def _buckets(hashing: CrossPolytope) -> Column:
 
 
 def _matrix(lists: pa.Array) -> np.ndarray:
-    return np.asarray(pc.list_flatten(lists)).reshape(len(lists), -1)
+    """A row for each list, with zeros after the shorter ones."""
+    values, lengths = np.asarray(pc.list_flatten(lists)), pc.list_value_length(lists).to_numpy()
+    matrix = np.zeros((len(lists), lengths.max()), values.dtype)
+    matrix[np.arange(lengths.max()) < lengths[:, None]] = values
+    return matrix
 
 
 def _scaled(vectors: pa.Array) -> np.ndarray:
@@ -119,28 +124,38 @@ def _scaled(vectors: pa.Array) -> np.ndarray:
     return np.ldexp(matrix, -exponents)
 
 
-def _link_tile(tile: pa.Table, threshold: float, tables: int) -> pa.Table:
-    """Each node with links that meet first in this tile: how many, and the lowest node reached."""
-    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-    rows, columns = (np.flatnonzero(tile[side].to_numpy()) for side in ("is_row", "is_column"))
-    vectors = _scaled(tile["vector"])
+def _link_tiles(run: pa.RecordBatch, threshold: float, tables: int) -> pa.RecordBatch:
+    """Each node with links that meet first in these tiles: how many, and the lowest one reached."""
+    nodes, copies = run["node"].to_numpy(), run["copies"].to_numpy()
+    rows, columns = (np.flatnonzero(run[side]) for side in ("is_row", "is_column"))
+    vectors = _scaled(run["vector"])
     squares = np.square(vectors).sum(axis=1)
     cosines = vectors[rows] @ vectors[columns].T / np.sqrt(squares[rows, None] * squares[columns])
-    visitors, residents = np.nonzero((cosines >= threshold) & (rows[:, None] != columns))
-    visitors, residents = rows[visitors], columns[residents]
-
-    buckets = _matrix(tile["buckets"]).reshape(len(nodes), tables, -1)
-    this_table = (buckets[0] == tile["bucket"][0].as_py()).any(axis=1).argmax()
-    for table in range(this_table + 1):
-        probed, home = buckets[:, table], buckets[:, table, :1]
-        visited_back = (probed[residents] == home[visitors]).any(axis=1)
-        if table < this_table:
-            met_before = visited_back | (probed[visitors] == home[residents]).any(axis=1)
-        else:
-            met_before = visited_back & (nodes[residents] < nodes[visitors])
-        visitors, residents = visitors[~met_before], residents[~met_before]
+    left, right = np.nonzero((cosines >= threshold) & _meet_first(run, rows, columns, tables))
+    visitors, residents = rows[left], columns[right]
 
     ends, others = np.append(visitors, residents), np.append(residents, visitors)
     links = np.bincount(ends, copies[others], len(nodes)).astype(np.int64)
     lowest = lowest_reached(nodes, visitors, residents)
-    return pa.table({"node": nodes, "low": lowest, "links": links}).filter(links > 0)
+    return pa.record_batch({"node": nodes, "low": lowest, "links": links}).filter(links > 0)
+
+
+def _meet_first(
+    run: pa.RecordBatch, rows: np.ndarray, columns: np.ndarray, tables: int
+) -> np.ndarray:
+    """Whether each visitor in `rows` meets each resident in `columns` here for the first time.
+
+    Meetings go by table. Where two vectors probe each other's bucket, the lower node visits first.
+    """
+    nodes, tiles, bucket = (run[name].to_numpy() for name in ("node", "tile", "bucket"))
+    buckets = _matrix(run["buckets"]).T.reshape(tables, -1, len(nodes))
+    this_table = (buckets == bucket).any(axis=1).argmax(axis=0)[rows, None]
+    is_first = (tiles[rows, None] == tiles[columns]) & (rows[:, None] != columns)
+    is_higher = nodes[rows, None] > nodes[columns]
+    for table, probes in enumerate(buckets[: this_table.max(initial=0) + 1]):
+        home = probes[0]
+        visits = np.any([probe[rows, None] == home[columns] for probe in probes], axis=0)
+        is_visited = np.any([probe[columns] == home[rows, None] for probe in probes], axis=0)
+        is_first &= ~((table < this_table) & (visits | is_visited))
+        is_first &= ~((table == this_table) & is_visited & is_higher)
+    return is_first

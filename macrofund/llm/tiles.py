@@ -5,12 +5,19 @@ rows and the marked ones into blocks of columns. Each pair of blocks is a tile t
 compares as a matrix, so a huge group spreads over the cluster and its pairs never become rows.
 """
 
+from collections.abc import Callable, Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.operators.lookup import look_up
 
+# Small tiles are compared side by side, in one matrix of about this many members.
+RUN_MEMBERS = 128
+
 
 def deal_tiles(members: DataFrame, group: list[str], load: Column) -> DataFrame:
     """Repeat each member for every `tile` that it is in, with `is_row` and `is_column`.
@@ -41,6 +48,36 @@ def deal_tiles(members: DataFrame, group: list[str], load: Column) -> DataFrame:
     )
 
 
+def compare_tiles(
+    tiles: DataFrame,
+    group: list[str],
+    compare: Callable[[pa.RecordBatch], pa.RecordBatch],
+    returns: str,
+) -> DataFrame:
+    """Apply `compare` to runs of whole tiles. In a run, the column `tile` alone tells them apart.
+
+    This is for searches in which most tiles hold too few members to pay for a call of their own.
+    """
+    key = [*group, "tile"]
+    ordered = tiles.repartition(*key).sortWithinPartitions(*key)
+    return ordered.withColumn("tile", F.xxhash64(*key)).mapInArrow(
+        lambda batches: map(compare, tile_runs(batches)), returns
+    )
+
+
+def tile_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut rows that come tile by tile into runs of under `RUN_MEMBERS` rows and one more tile."""
+    unfinished: list[pa.RecordBatch] = []
+    for batch in filter(len, batches):
+        members = pa.concat_batches([*unfinished, batch])
+        tiles = members["tile"].to_numpy()
+        starts = np.flatnonzero(np.append(True, tiles[1:] != tiles[:-1]))
+        cuts = starts[np.diff(starts // RUN_MEMBERS, prepend=-1) > 0].tolist()
+        yield from (members[start:stop] for start, stop in pairwise(cuts))
+        unfinished = [members[cuts[-1] :]]
+    yield from unfinished
+
+
 def lowest_reached(nodes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each node of a tile, the lowest that it reaches; `left` and `right` link positions."""
     order = np.argsort(nodes)

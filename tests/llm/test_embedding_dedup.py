@@ -1,11 +1,14 @@
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from macrofund.llm import embedding_dedup, queries
 from macrofund.llm.cross_polytope import CrossPolytope, hadamard
 from macrofund.llm.embedding_dedup import embedding_duplicates
-from macrofund.llm.tiles import deal_tiles
+from macrofund.llm.tiles import RUN_MEMBERS, deal_tiles, tile_runs
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import lowest_connected, sample_rows, with_decoys
 
@@ -55,6 +58,17 @@ def test_every_member_meets_every_marked_one_in_exactly_one_bounded_tile(spark):
     assert tiles.groupBy("tile").count().agg(F.max("count")).first()[0] < 4 * 20
 
 
+@settings(deadline=None)
+@given(st.lists(st.sampled_from([1, 2, 3, 127, 128, 700]), max_size=30), st.integers(1, 2000))
+def test_runs_are_bounded_and_split_no_tile_wherever_the_batches_end(sizes, batch_size):
+    members = pa.record_batch({"tile": np.repeat(np.arange(len(sizes)), sizes)})
+    batches = [members[at : at + batch_size] for at in range(0, len(members) + 1, batch_size)]
+    runs = [run["tile"].to_pylist() for run in tile_runs(batches)]
+    assert [tile for run in runs for tile in run] == members["tile"].to_pylist()
+    assert sum(len(set(run)) for run in runs) == len(sizes)
+    assert all(run.index(run[-1]) < RUN_MEMBERS for run in runs)
+
+
 def test_chains_copies_and_a_group_of_many_tiles_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 64)
     random = np.random.default_rng(0)
