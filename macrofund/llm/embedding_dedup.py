@@ -2,8 +2,11 @@
 
 Identical vectors are folded into one. Every vector then probes a few buckets of each hash table
 and is compared, in double precision, with the vectors that belong there. A pair is counted only
-where it meets first, so tiles can report counts and spanning links instead of pairs. Counting the
-links inside a group of near copies still takes a multiplication for every pair in it.
+where it meets first, so tiles can report counts and spanning links instead of pairs.
+
+The vectors near the centre of a crowded bucket form a clique, whose links are counted without
+comparing them. A tight group of near copies thus costs as much as it has members. Only the vectors
+at the fringe of a looser group still take a multiplication with every other one in it.
 """
 
 from functools import partial
@@ -15,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from macrofund.llm.batches import list_array
+from macrofund.llm.cliques import clique_members
 from macrofund.llm.columns import fingerprint
 from macrofund.llm.cross_polytope import CrossPolytope
 from macrofund.llm.tiles import compare_tiles, deal_tiles, lowest_reached
@@ -24,6 +28,11 @@ from macrofund.storage.scratch import distill, materialize
 
 BLOCK_VECTORS = 512
 
+_BUCKET = ["width", "label", "bucket"]
+# A clique is known by the bucket at whose centre it lies.
+_CLIQUE = ["width", "label", "clique"]
+_NO_CLIQUE = -1
+
 
 def embedding_duplicates(
     vectors: DataFrame,
@@ -69,20 +78,14 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
         F.first("label").alias("label"),
         F.first("vector").alias("vector"),
     )
-    points = materialize(points.withColumn("buckets", _buckets(hashing)), "points")
-
-    visits = points.select(
-        "node",
-        "label",
-        F.size("vector").alias("width"),
-        (F.size("buckets") / hashing.tables).alias("probes"),
-        F.posexplode("buckets").alias("place", "bucket"),
-    ).select("node", "label", "width", "bucket", F.expr("place % probes = 0").alias("marked"))
-    bucket = ["width", "label", "bucket"]
-    tiles = deal_tiles(visits, bucket, F.lit(1 / BLOCK_VECTORS))
-    tiles = tiles.join(points.select("node", "copies", "vector", "buckets"), "node")
+    points = points.withColumns({"width": F.size("vector"), "buckets": _buckets(hashing)})
+    points = materialize(points, "points")
+
+    cliques = _cliques(points, threshold, hashing.tables)
     link = partial(_link_tiles, threshold=threshold, tables=hashing.tables)
-    links = compare_tiles(tiles, bucket, link, "node long, low long, links long")
+    tiles = _tiles(points, cliques, hashing.tables)
+    links = compare_tiles(tiles, [*_BUCKET, "hosts"], link, "node long, low long, links long")
+    links = links.unionByName(_links_within(cliques))
     links = materialize(links.groupBy("node", "low").agg(F.sum("links").alias("links")), "links")
 
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -95,6 +98,50 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
     )
 
 
+def _visits(points: DataFrame, tables: int) -> DataFrame:
+    """A row for each `bucket` that a point probes. The first in each table `is_home` to it."""
+    visits = points.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    is_home = F.col("place") % (F.size("buckets") / tables) == 0
+    return visits.withColumn("is_home", is_home).drop("place", "buckets")
+
+
+def _cliques(points: DataFrame, threshold: float, tables: int) -> DataFrame:
+    """The points that are in the `clique` of their fullest home, if that holds over a block."""
+    homes = _visits(points, tables).where("is_home").select("node", *_BUCKET)
+    sizes = homes.groupBy(*_BUCKET).count()
+    crowded = materialize(sizes.where(F.col("count") > BLOCK_VECTORS), "crowded")
+    fullest = F.max(F.struct("count", "bucket"))["bucket"]
+    choices = homes.join(crowded, _BUCKET).groupBy("node").agg(fullest.alias("clique"))
+    crowds = points.join(materialize(choices, "choices"), "node")
+    return materialize(clique_members(crowds, _CLIQUE, threshold).drop("key", "vector"), "cliques")
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    """Each member's links to all others of its clique, and the lowest of them."""
+    totals = cliques.groupBy(*_CLIQUE).agg(F.min("node").alias("low"), F.sum("copies").alias("all"))
+    others = F.col("all") - F.col("copies")
+    return look_up(cliques, totals, *_CLIQUE).select("node", "low", others.alias("links"))
+
+
+def _tiles(points: DataFrame, cliques: DataFrame, tables: int) -> DataFrame:
+    """Tiles in which the visitors of a bucket meet its residents, but for their own clique.
+
+    The residents receive them clique by clique, as `hosts`.
+    """
+    placed = points.join(cliques.select("node", "clique"), "node", "left")
+    visits = _visits(placed.fillna(_NO_CLIQUE, "clique"), tables)
+    hosts = _visits(cliques, tables).where("is_home").withColumnRenamed("clique", "hosts")
+    hosts = materialize(hosts.select(*_BUCKET, "hosts").distinct(), "hosts")
+    visits = visits.withColumn("hosts", F.lit(_NO_CLIQUE)).unionByName(visits.join(hosts, _BUCKET))
+
+    is_own = F.col("clique") == F.col("hosts")
+    marked = (is_own & F.col("is_home")).alias("marked")
+    members = visits.select("node", *_BUCKET, "hosts", "clique", marked)
+    seeking = ~is_own | (F.col("clique") == _NO_CLIQUE)
+    tiles = deal_tiles(members, [*_BUCKET, "hosts"], F.lit(1 / BLOCK_VECTORS), seeking)
+    return tiles.drop("clique").join(points.select("node", "copies", "vector", "buckets"), "node")
+
+
 def _buckets(hashing: CrossPolytope) -> Column:
     def buckets(vectors: pa.Array) -> pa.Array:
         widths = pc.list_value_length(vectors).to_numpy()

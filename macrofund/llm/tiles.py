@@ -19,31 +19,35 @@ from macrofund.operators.lookup import look_up
 RUN_MEMBERS = 128
 
 
-def deal_tiles(members: DataFrame, group: list[str], load: Column) -> DataFrame:
+def deal_tiles(
+    members: DataFrame, group: list[str], load: Column, seeking: Column | bool = True
+) -> DataFrame:
     """Repeat each member for every `tile` that it is in, with `is_row` and `is_column`.
 
     `members` has `node`, `marked` and the `group` columns. `load` is the share of a block that a
-    member takes up. Groups with nothing to compare are left out.
+    member takes up. A member that is not `seeking` is in no row: it is only met by others, if it
+    is marked. Groups with nothing to compare are left out.
     """
-    load = F.least(load, F.lit(1.0))
+    load, seeking, marked = F.least(load, F.lit(1.0)), F.lit(seeking), F.col("marked")
+    members = members.where(seeking | marked)
     blocks = members.groupBy(*group).agg(
         F.count("*").alias("members"),
-        F.ceil(F.sum(load)).alias("rows"),
-        F.ceil(F.sum(F.when(F.col("marked"), load))).alias("columns"),
+        F.ceil(F.sum(F.when(seeking, load))).alias("rows"),
+        F.ceil(F.sum(F.when(marked, load))).alias("columns"),
     )
     rows, columns, tile = F.col("rows"), F.col("columns"), F.col("tile")
     row, column = F.pmod(F.xxhash64("node"), rows), F.pmod(F.xxhash64("node"), columns)
     across = F.sequence(row * columns, (row + 1) * columns - 1)
     down = F.sequence(column, rows * columns - 1, columns)
-    tiles = F.when(F.col("marked"), F.array_union(across, down)).otherwise(across)
+    tiles = F.when(~marked, across).when(~seeking, down).otherwise(F.array_union(across, down))
     return (
-        look_up(members, blocks.where("members > 1 AND columns > 0"), *group)
+        look_up(members, blocks.where("members > 1 AND rows > 0 AND columns > 0"), *group)
         .withColumn("tile", F.explode(tiles))
         .select(
             *members.columns,
             "tile",
-            (tile - tile % columns == row * columns).alias("is_row"),
-            (F.col("marked") & (tile % columns == column)).alias("is_column"),
+            (seeking & (tile - tile % columns == row * columns)).alias("is_row"),
+            (marked & (tile % columns == column)).alias("is_column"),
         )
     )
 

@@ -83,6 +83,31 @@ def test_chains_copies_and_a_group_of_many_tiles_match_brute_force(spark, monkey
     assert_same_rows(embedding_duplicates(rows), brute_force(ids, vectors, labels))
 
 
+def test_cliques_that_touch_each_other_and_their_fringes_match_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_VECTORS", 32)
+    random = np.random.default_rng(1)
+    centres = turned(np.repeat(random.normal(size=(3, 24)), 3, axis=0), 0.985, 0)
+    crowds = [turned(np.repeat(centres, 30, axis=0), c, 1) for c in (0.9999, 0.996, 0.995, 0.993)]
+    vectors = np.vstack([*crowds, crowds[0][::7]])
+    ids = random.permutation(2 * len(vectors)).tolist()
+    labels = [0] * len(vectors) + [1] * len(vectors)
+    scaled = np.vstack([vectors, vectors * 1e200]).tolist()
+    rows = spark.createDataFrame(list(zip(ids, scaled, labels)), COLUMNS)
+    found = embedding_duplicates(rows, hashing=CrossPolytope(tables=12))
+    assert_same_rows(found, brute_force(ids, np.vstack([vectors, vectors]), labels))
+
+
+def test_a_tight_group_is_counted_without_comparing_its_members(spark, monkeypatch):
+    def refuse(run, **settings):
+        raise AssertionError(f"{len(run)} vectors were compared.")
+
+    monkeypatch.setattr(embedding_dedup, "_link_tiles", refuse)
+    jittered = "transform(sequence(1, 16), axis -> sin(axis) + hash(id, axis) / 1e12) AS embedding"
+    vectors = spark.range(20_000).selectExpr("id AS vec_id", jittered)
+    outcomes = embedding_duplicates(vectors, label=None).groupBy("n_links", "component_id").count()
+    assert_same_rows(outcomes, [(19_999, 0, 20_000)])
+
+
 def test_odd_vectors_ties_repeated_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(10 + n, vector, 0) for n, vector in enumerate(unusable * 2)]
