@@ -7,7 +7,10 @@ independent of each other, so nothing is shuffled.
 """
 
 import re
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from statistics import median
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -50,6 +53,10 @@ _FLOW = HEADINGS | frozenset(
 SIBLING_SHARE = 0.2
 SIBLING_POINTS = 10
 MENU_LINK_DENSITY = 0.5
+# A thread has this many entries with a byline, after a text worth that many typical entries.
+THREAD_ENTRIES = 3
+ARTICLE_ENTRIES = 2
+BYLINE_CHARS = 60
 
 
 def extract_articles(pages: DataFrame, html: str = "html", text: str = "text") -> DataFrame:
@@ -88,7 +95,27 @@ def article_text(html: str) -> str:
     furniture = _furniture(elements, blocks, words)
     blocks = [block for block in blocks if block.element not in furniture]
     tallies = _tally(elements, blocks)
-    headlined = {block.element.parent for block in blocks if block.element.tag == "h1"}
+    if thread := _unnamed_thread(elements, blocks, words, tallies):
+        blocks = [block for block in blocks if block.element not in thread]
+        tallies = _tally(elements, blocks)
+
+    best = _best_container(elements, blocks, words, tallies)
+    kept = set(_with_siblings(best, elements, tallies)) if best else set()
+    for element in elements:
+        is_group = element.tag not in _FLOW or element.tag in ("ul", "ol")
+        is_menu = is_group and tallies[element].link_density > MENU_LINK_DENSITY
+        if element.parent in kept and not is_menu:
+            kept.add(element)
+    return "\n\n".join(block.text for block in blocks if block.element in kept)
+
+
+def _best_container(
+    elements: list[Element],
+    blocks: list[Block],
+    words: dict[Element, set[str]],
+    tallies: dict[Element, _Tally],
+) -> Element | None:
+    headlined = _headlined(blocks)
 
     def score(element: Element) -> float:
         tally = tallies[element]
@@ -100,13 +127,36 @@ def article_text(html: str) -> str:
         return points * (1 - tally.link_density) if tally.chars else 0
 
     best = max((element for element in elements if element.tag not in _FLOW), key=score)
-    kept = set(_with_siblings(best, elements, tallies)) if score(best) else set()
+    return best if score(best) else None
+
+
+def _headlined(blocks: list[Block]) -> set[Element]:
+    return {block.element.parent for block in blocks if block.element.tag == "h1"}
+
+
+def _ancestry(element: Element | None) -> Iterator[Element]:
+    """The element and those around it, from the inside out."""
+    while element:
+        yield element
+        element = element.parent
+
+
+def _with_contents(outer: Iterable[Element], elements: list[Element]) -> set[Element]:
+    inside = set(outer)
     for element in elements:
-        is_group = element.tag not in _FLOW or element.tag in ("ul", "ol")
-        is_menu = is_group and tallies[element].link_density > MENU_LINK_DENSITY
-        if element.parent in kept and not is_menu:
-            kept.add(element)
-    return "\n\n".join(block.text for block in blocks if block.element in kept)
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _openings(blocks: list[Block]) -> dict[Element, int]:
+    """For each element with any text, the number of its first block."""
+    openings = {}
+    for number, block in enumerate(blocks):
+        for element in _ancestry(block.element):
+            if openings.setdefault(element, number) < number:
+                break
+    return openings
 
 
 def _name_words(element: Element) -> set[str]:
@@ -151,26 +201,16 @@ def _furniture(
         if element.tag in _FURNITURE_TAGS
         or words[element] & (_COMMENT_WORDS if element.tag == "article" else _FURNITURE_WORDS)
     }
-    begun = set()
-    for block in blocks:
+    openings = _openings(blocks)
+    for number, block in enumerate(blocks):
         element = block.element
-        if element.tag in HEADINGS and element.parent not in begun:
+        if element.tag in HEADINGS and openings[element.parent] == number:
             if element.tag != "h1" and _FURNITURE_HEADING.fullmatch(block.text):
                 marked.add(element.parent)
-        while element and element not in begun:
-            begun.add(element)
-            element = element.parent
     marked = {element for element in marked if element.tag not in ("", "html", "body", "main")}
 
-    def with_contents(outer: set[Element]) -> set[Element]:
-        inside = set(outer)
-        for element in elements:
-            if element.parent in inside:
-                inside.add(element)
-        return inside
-
-    furniture = with_contents(marked)
-    named = [e for e in elements if words[e] & _ARTICLE_WORDS and e in begun and e not in marked]
+    furniture = _with_contents(marked, elements)
+    named = [e for e in elements if words[e] & _ARTICLE_WORDS and e in openings and e not in marked]
     if named and furniture.issuperset(named):
         # A form or a layout may wrap the whole page, or a menu may never have been closed.
         tallies = _tally(elements, blocks)
@@ -179,7 +219,7 @@ def _furniture(
             if wrapper.tag not in ("aside", "footer") and not words[wrapper] & _COMMENT_WORDS:
                 marked.discard(wrapper)
             wrapper = wrapper.parent
-        furniture = with_contents(marked)
+        furniture = _with_contents(marked, elements)
 
     def is_headline(element: Element) -> bool:
         """Whether it is a heading in the article's own header."""
@@ -191,13 +231,45 @@ def _furniture(
     return {element for element in furniture if not is_headline(element)}
 
 
+def _unnamed_thread(
+    elements: list[Element],
+    blocks: list[Block],
+    words: dict[Element, set[str]],
+    tallies: dict[Element, _Tally],
+) -> set[Element]:
+    """Reader comments that only their shape gives away, and all inside them.
+
+    They are siblings that each open with a byline, after a far longer text that they are not in.
+    """
+    openings, signed = _openings(blocks), defaultdict(list)
+    for element, number in openings.items():
+        byline = blocks[number]
+        is_label = byline.element is element or byline.element.tag not in _FLOW
+        if is_label and len(byline.text) < min(BYLINE_CHARS, tallies[element].chars):
+            signed[element.parent, element.tag].append(element)
+    entries = max(signed.values(), key=len, default=[])
+    if len(entries) < THREAD_ENTRIES:
+        return set()
+
+    before = blocks[: openings[entries[0]]]
+    earlier = _tally(elements, before)
+    # Going backwards prefers a container to the wrappers that score the same.
+    article = _best_container(elements[::-1], before, words, earlier)
+    typical = median(tallies[entry].points for entry in entries)
+    if not article or earlier[article].points < ARTICLE_ENTRIES * typical:
+        return set()
+    around = set(_ancestry(article))
+    shared = next(element for element in _ancestry(entries[0]) if element in around)
+    if shared is article or words[shared] & _STORY_WORDS or shared in _headlined(before):
+        return set()
+    return _with_contents(entries, elements)
+
+
 def _with_siblings(
     best: Element, elements: list[Element], tallies: dict[Element, _Tally]
 ) -> list[Element]:
     """The whole article that `best` is in, or else `best` and the siblings that are prose."""
-    outer = best
-    while outer and outer.tag != "article":
-        outer = outer.parent
+    outer = next((element for element in _ancestry(best) if element.tag == "article"), None)
     best = outer or best
     while best.parent and tallies[best.parent].chars == tallies[best].chars:
         best = best.parent

@@ -36,6 +36,9 @@ LAYOUTS = {
     "table": f"<table><tr><td>{LINKS}<td>{BODY}<td>{ASIDE}</table>",
     "comments": f'<div>{BODY}</div><section id="comments"><article>{CHATTER}</article></section>',
     "headed comments": f"<div>{BODY}</div><div><h3>20 Comments</h3>{CHATTER}</div>",
+    "nameless comments": f"<div>{BODY}</div><div><h3>Your turn</h3>{CHATTER}</div>",
+    "listed comments": f"<div>{BODY}</div><ol>{CHATTER.replace('div>', 'li>')}</ol>",
+    "comments beside it": f"<div><div>{BODY}</div>{CHATTER}</div>",
     "interrupted": "<article>" + in_parts("", f'<div class="ad-slot">{ASIDE}</div>', 2) + LINKS
     + f"<form>{ASIDE}<button>Go</button></form><p hidden>x</p><script>'</p>'</script></article>",
     "two parts": "<div>" + in_parts('<div class="x1">', "</div>", 5) + f"<div>{ASIDE}</div></div>",
@@ -66,6 +69,20 @@ def test_the_text_under_the_headline_beats_a_longer_nameless_list():
     assert article_text(page) == f"Title\n\n{ARTICLE}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div>{body}<ol>{steps}</ol></div>",
+        "<article><div>{body}</div><ol>{steps}</ol></article>",
+        "<div><h1>Title</h1><div>{body}</div><ol>{steps}</ol></div>",
+        "<div><p>Welcome, reader.</p></div><div><ol>{steps}</ol></div>",
+    ],
+)
+def test_labelled_parts_of_an_article_are_not_taken_for_comments(page):
+    steps = "".join(f"<li><b>Step {n}</b><p>{prose(n, 40)}.</p></li>" for n in range(5))
+    assert article_text(page.format(body=BODY, steps=steps)).count("Step ") == 5
+
+
 @pytest.mark.parametrize("ending", ['<a href="/x', "<!-- <p>old</p>", "<script>if (a>b)", "<a "])
 def test_a_page_that_breaks_off_leaks_no_markup(ending):
     assert article_text(f"<p>1 < 2 &amp; 3{ending * 50_000}") == "1 < 2 & 3"
