@@ -81,9 +81,10 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
     points = points.withColumns({"width": F.size("vector"), "buckets": _buckets(hashing)})
     points = materialize(points, "points")
 
-    cliques = _cliques(points, threshold, hashing.tables)
+    visits = materialize(_visits(points, hashing.tables), "visits")
+    cliques = materialize(_cliques(points, visits, threshold), "cliques")
+    tiles = _tiles(visits, cliques).join(points.drop("key", "width", "label"), "node")
     link = partial(_link_tiles, threshold=threshold, tables=hashing.tables)
-    tiles = _tiles(points, cliques, hashing.tables)
     links = compare_tiles(tiles, [*_BUCKET, "hosts"], link, "node long, low long, links long")
     links = links.unionByName(_links_within(cliques))
     links = materialize(links.groupBy("node", "low").agg(F.sum("links").alias("links")), "links")
@@ -99,21 +100,29 @@ def _search(rows: DataFrame, threshold: float, hashing: CrossPolytope) -> DataFr
 
 
 def _visits(points: DataFrame, tables: int) -> DataFrame:
-    """A row for each `bucket` that a point probes. The first in each table `is_home` to it."""
-    visits = points.select("*", F.posexplode("buckets").alias("place", "bucket"))
+    """Each bucket that a `node` probes and has company in, with its number of `residents`.
+
+    The first bucket that it probes in each table `is_home` to it. Most probes find nobody else.
+    """
+    probes = points.select("*", F.posexplode("buckets").alias("place", "bucket"))
     is_home = F.col("place") % (F.size("buckets") / tables) == 0
-    return visits.withColumn("is_home", is_home).drop("place", "buckets")
+    probes = probes.select("node", *_BUCKET, is_home.alias("is_home"))
+    homes = probes.where("is_home").groupBy(*_BUCKET).agg(
+        F.count("*").alias("residents"), F.min("node").alias("lowest")
+    )
+    # The lowest resident is brought back by whoever else comes, so it drops out if it is alone.
+    callers = look_up(probes, homes, *_BUCKET).where("node != lowest")
+    both = F.expr("array(struct(node, is_home), struct(lowest AS node, true AS is_home))")
+    return callers.select(*_BUCKET, "residents", F.inline(both)).distinct()
 
 
-def _cliques(points: DataFrame, threshold: float, tables: int) -> DataFrame:
+def _cliques(points: DataFrame, visits: DataFrame, threshold: float) -> DataFrame:
     """The points that are in the `clique` of their fullest home, if that holds over a block."""
-    homes = _visits(points, tables).where("is_home").select("node", *_BUCKET)
-    sizes = homes.groupBy(*_BUCKET).count()
-    crowded = materialize(sizes.where(F.col("count") > BLOCK_VECTORS), "crowded")
-    fullest = F.max(F.struct("count", "bucket"))["bucket"]
-    choices = homes.join(crowded, _BUCKET).groupBy("node").agg(fullest.alias("clique"))
-    crowds = points.join(materialize(choices, "choices"), "node")
-    return materialize(clique_members(crowds, _CLIQUE, threshold).drop("key", "vector"), "cliques")
+    crowded = visits.where(F.col("is_home") & (F.col("residents") > BLOCK_VECTORS))
+    fullest = F.max(F.struct("residents", "bucket"))["bucket"]
+    choices = materialize(crowded.groupBy("node").agg(fullest.alias("clique")), "choices")
+    members = clique_members(points.join(choices, "node"), _CLIQUE, threshold)
+    return members.select("node", "copies", *_CLIQUE)
 
 
 def _links_within(cliques: DataFrame) -> DataFrame:
@@ -123,23 +132,22 @@ def _links_within(cliques: DataFrame) -> DataFrame:
     return look_up(cliques, totals, *_CLIQUE).select("node", "low", others.alias("links"))
 
 
-def _tiles(points: DataFrame, cliques: DataFrame, tables: int) -> DataFrame:
+def _tiles(visits: DataFrame, cliques: DataFrame) -> DataFrame:
     """Tiles in which the visitors of a bucket meet its residents, but for their own clique.
 
     The residents receive them clique by clique, as `hosts`.
     """
-    placed = points.join(cliques.select("node", "clique"), "node", "left")
-    visits = _visits(placed.fillna(_NO_CLIQUE, "clique"), tables)
-    hosts = _visits(cliques, tables).where("is_home").withColumnRenamed("clique", "hosts")
+    membership = cliques.select("node", "clique")
+    hosts = visits.where("is_home").join(membership.toDF("node", "hosts"), "node")
     hosts = materialize(hosts.select(*_BUCKET, "hosts").distinct(), "hosts")
+    visits = visits.join(membership, "node", "left").fillna(_NO_CLIQUE, "clique")
     visits = visits.withColumn("hosts", F.lit(_NO_CLIQUE)).unionByName(visits.join(hosts, _BUCKET))
 
     is_own = F.col("clique") == F.col("hosts")
     marked = (is_own & F.col("is_home")).alias("marked")
     members = visits.select("node", *_BUCKET, "hosts", "clique", marked)
     seeking = ~is_own | (F.col("clique") == _NO_CLIQUE)
-    tiles = deal_tiles(members, [*_BUCKET, "hosts"], F.lit(1 / BLOCK_VECTORS), seeking)
-    return tiles.drop("clique").join(points.select("node", "copies", "vector", "buckets"), "node")
+    return deal_tiles(members, [*_BUCKET, "hosts"], F.lit(1 / BLOCK_VECTORS), seeking)
 
 
 def _buckets(hashing: CrossPolytope) -> Column:
