@@ -28,7 +28,8 @@ from macrofund.storage.scratch import distill, materialize
 
 BLOCK_VECTORS = 512
 
-_BUCKET = ["width", "label", "bucket"]
+# Spark sorts fastest when the first column of a key already tells most rows apart.
+_BUCKET = ["bucket", "label", "width"]
 # A clique is known by the bucket at whose centre it lies.
 _CLIQUE = ["width", "label", "clique"]
 _NO_CLIQUE = -1
