@@ -14,7 +14,7 @@ from macrofund.storage.warehouse import OBSERVATIONS, REGISTRY, REPORTS, Warehou
 
 def adopt_reports(warehouse: Warehouse, data: Dataset) -> None:
     """Store the first report offered for each fund and day."""
-    warehouse.table(REPORTS).replace(data.reports())
+    warehouse.table(REPORTS).replace(data.reports_by_month(), is_split=True)
 
 
 def adopt_registry(warehouse: Warehouse, data: Dataset) -> None:

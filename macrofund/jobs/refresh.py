@@ -62,7 +62,7 @@ def refresh_layers(
         inputs = [MODELS[n].read(warehouse) if n in MODELS else source(n) for n in model.inputs]
         # Stored bronze reports already lie in the same monthly partitions as the silver ones.
         is_split = bronze is None and model.inputs == (REPORTS.name,)
-        rows = model.build(*inputs)
+        rows = (model.build_from_stored or model.build)(*inputs)
         model.store(warehouse, rows, run_at, full_refresh=full_refresh, is_split=is_split)
         log.info("%s: refreshed", model.spec.name)
 
