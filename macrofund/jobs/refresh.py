@@ -4,7 +4,7 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import Future
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -47,7 +47,7 @@ def refresh_layers(
     stored tables. Each build waits for those it reads, and independent ones share the cluster. If
     one fails, its dependants are not built, the others finish, and the failure is raised.
     """
-    source = bronze or warehouse.bronze
+    source = bronze or partial(_stored_bronze, warehouse)
     chosen = {
         name: model
         for name, model in MODELS.items()
@@ -73,6 +73,12 @@ def refresh_layers(
     return list(builds)
 
 
+def _stored_bronze(warehouse: Warehouse, name: str) -> DataFrame:
+    if name == REPORTS.name:
+        return warehouse.table(REPORTS).read_in_pieces()
+    return warehouse.bronze(name)
+
+
 def catch_up_late_reports(
     warehouse: Warehouse,
     reports: DataFrame | None = None,

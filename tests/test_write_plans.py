@@ -10,8 +10,10 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from macrofund.catalog import QUERIES
+from macrofund.jobs.refresh import refresh_layers
 from macrofund.operators import sizing
 from macrofund.plans import funds
+from macrofund.plans.models import MODELS
 from macrofund.storage.table import by_year
 from macrofund.storage.warehouse import REPORTS
 from tests.builders import input_frame, report
@@ -80,3 +82,16 @@ def test_stored_tables_are_compressed_with_zstd(spark, warehouse):
 def test_a_yearly_table_understands_periods_that_were_written_by_month():
     names = ["2023", "2023-12-01", "2024", "2024-07-01"]
     assert [name for name in names if by_year("day").reaches(name, date(2024, 6, 1))] == names[2:]
+
+
+def test_a_long_history_is_copied_to_silver_in_more_tasks(
+    spark, warehouse, monkeypatch, plans_of_writes
+):
+    monkeypatch.setattr(sizing, "MOST_ROWS_PER_TASK", 1)
+    bronze = warehouse.table(REPORTS)
+    bronze.replace(input_frame(spark, "daily_reports", HISTORY))
+    refresh_layers(warehouse, domain="funds", layer="silver", full_refresh=True)
+    [plan] = plans_of_writes("silver/fund_reports/")
+    assert plan.count("FileScan") > 1 and "Exchange" not in plan
+    silver = MODELS["fund_reports"].read(warehouse).drop("transformed_at")
+    assert_same_rows(silver, tuples(funds.fund_reports(bronze.read())))
