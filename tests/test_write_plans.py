@@ -95,3 +95,14 @@ def test_a_long_history_is_copied_to_silver_in_more_tasks(
     assert plan.count("FileScan") > 1 and "Exchange" not in plan
     silver = MODELS["fund_reports"].read(warehouse).drop("transformed_at")
     assert_same_rows(silver, tuples(funds.fund_reports(bronze.read())))
+
+
+@pytest.mark.parametrize(
+    ("name", "table"),
+    [
+        ("insert_if_absent", "bronze/reports/"),
+    ],
+)
+def test_offered_reports_are_stored_through_one_shuffle(spark, odd, plans_of_writes, name, table):
+    QUERIES[name](spark, odd)
+    assert_sorts_only_after_one_shuffle(plans_of_writes(table)[0])
