@@ -41,10 +41,13 @@ REPORTS_BY_RANGE = replace(
 UNPLACED_REPORTS = replace(REPORTS, layer="quarantine", name="unplaced_reports")
 
 
-def write_by_range(warehouse: Warehouse, reports: DataFrame) -> None:
-    """Store `reports` in this layout. Those dated outside it are set aside and logged."""
+def write_by_range(warehouse: Warehouse, reports: DataFrame, *, is_split: bool = False) -> None:
+    """Store `reports` in this layout. Those dated outside it are set aside and logged.
+
+    `is_split` says that they are laid out by month already, and saves a shuffle.
+    """
     has_partition = F.col("dt_comptc").between(FIRST_DAY, LAST_DAY)
-    warehouse.table(REPORTS_BY_RANGE).replace(reports.where(has_partition))
+    warehouse.table(REPORTS_BY_RANGE).replace(reports.where(has_partition), is_split=is_split)
     unplaced = warehouse.table(UNPLACED_REPORTS)
     unplaced.replace(reports.where(~has_partition))
     if unplaced.periods():
