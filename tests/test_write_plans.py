@@ -103,6 +103,7 @@ def test_a_long_history_is_copied_to_silver_in_more_tasks(
         ("insert_if_absent", "bronze/reports/"),
         ("table_scan", "bronze/reports/"),
         ("range_partitioned_write", "bronze/reports_by_range/"),
+        ("ingest_previous_month", "bronze/reports/"),
     ],
 )
 def test_offered_reports_are_stored_through_one_shuffle(spark, odd, plans_of_writes, name, table):
