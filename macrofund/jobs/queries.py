@@ -179,7 +179,7 @@ def run_data_tests(spark: SparkSession, folder: str) -> DataFrame:
 def data_test_failures(spark: SparkSession, folder: str) -> DataFrame:
     """Build all silver and gold tables, and list every row that fails one of their data tests."""
     warehouse, data = _trial(spark, folder)
-    refresh.refresh_layers(warehouse, data.bronze)
+    refresh.refresh_layers(warehouse, data.bronze_by_month, is_split=True)
     return suite.failing_rows(lambda name: MODELS[name].read(warehouse))
 
 

@@ -39,6 +39,7 @@ def refresh_layers(
     domain: str | None = None,
     layer: str | None = None,
     full_refresh: bool = False,
+    is_split: bool = False,
     run_at: datetime | None = None,
 ) -> list[str]:
     """Rebuild the tables of a `domain`, a `layer` or all of them, and return their names.
@@ -46,6 +47,8 @@ def refresh_layers(
     Silver reads the warehouse's own bronze layer unless `bronze` supplies the sources. Gold reads
     stored tables. Each build waits for those it reads, and independent ones share the cluster. If
     one fails, its dependants are not built, the others finish, and the failure is raised.
+
+    `is_split` says that `bronze` supplies the reports laid out by month, and saves a shuffle.
     """
     source = bronze or partial(_stored_bronze, warehouse)
     chosen = {
@@ -61,9 +64,9 @@ def refresh_layers(
             earlier.result()
         inputs = [MODELS[n].read(warehouse) if n in MODELS else source(n) for n in model.inputs]
         # Stored bronze reports already lie in the same monthly partitions as the silver ones.
-        is_split = bronze is None and model.inputs == (REPORTS.name,)
+        in_months = (is_split or bronze is None) and model.inputs == (REPORTS.name,)
         rows = (model.build_from_stored or model.build)(*inputs)
-        model.store(warehouse, rows, run_at, full_refresh=full_refresh, is_split=is_split)
+        model.store(warehouse, rows, run_at, full_refresh=full_refresh, is_split=in_months)
         log.info("%s: refreshed", model.spec.name)
 
     builds: dict[str, Future] = {}
