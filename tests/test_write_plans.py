@@ -106,6 +106,7 @@ def test_a_long_history_is_copied_to_silver_in_more_tasks(
         ("ingest_previous_month", "bronze/reports/"),
         ("data_test_failures", "silver/fund_reports/"),
         ("run_data_tests", "silver/fund_reports/"),
+        ("refresh_layers", "silver/fund_reports/"),
     ],
 )
 def test_offered_reports_are_stored_through_one_shuffle(spark, odd, plans_of_writes, name, table):
