@@ -11,9 +11,13 @@ from macrofund.storage.warehouse import Warehouse
 
 
 def _build_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return _stored(name, Dataset(spark, folder).model(name))
+
+
+def _stored(name: str, rows: DataFrame, *, is_split: bool = False) -> DataFrame:
     """Store one model in a temporary warehouse and read it back without its audit column."""
-    model, warehouse = MODELS[name], Warehouse.temporary(spark)
-    model.store(warehouse, Dataset(spark, folder).model(name))
+    model, warehouse = MODELS[name], Warehouse.temporary(rows.sparkSession)
+    model.store(warehouse, rows, is_split=is_split)
     return model.read(warehouse).drop("transformed_at")
 
 
@@ -49,12 +53,14 @@ def active_funds(spark: SparkSession, folder: str) -> DataFrame:
 
 def fund_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Build the silver reports: one per fund and day, with its net flow."""
-    return _build_table(spark, folder, "fund_reports")
+    reports = Dataset(spark, folder).reports_by_month()
+    return _stored("fund_reports", funds.fund_reports(reports), is_split=True)
 
 
 def fund_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Build the gold table of daily fund returns."""
-    return _build_table(spark, folder, "fund_daily")
+    reports = funds.first_loaded_by_fund(Dataset(spark, folder).input("daily_reports"))
+    return _stored("fund_daily", funds.fund_daily(funds.fund_reports(reports)))
 
 
 def fund_monthly(spark: SparkSession, folder: str) -> DataFrame:

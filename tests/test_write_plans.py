@@ -107,8 +107,20 @@ def test_a_long_history_is_copied_to_silver_in_more_tasks(
         ("data_test_failures", "silver/fund_reports/"),
         ("run_data_tests", "silver/fund_reports/"),
         ("refresh_layers", "silver/fund_reports/"),
+        ("fund_reports", "silver/fund_reports/"),
+        ("fund_daily", "gold/fund_daily/"),
     ],
 )
 def test_offered_reports_are_stored_through_one_shuffle(spark, odd, plans_of_writes, name, table):
     QUERIES[name](spark, odd)
     assert_sorts_only_after_one_shuffle(plans_of_writes(table)[0])
+
+
+def test_a_fund_that_resends_its_history_keeps_its_first_returns(spark, small_tasks):
+    resent = [report("7", day, 99) for day in DAYS] * 50
+    offered = input_frame(spark, "daily_reports", HISTORY + resent)
+    found, expected = (
+        funds.fund_daily(funds.fund_reports(settle(offered)))
+        for settle in (funds.first_loaded_by_fund, funds.first_loaded)
+    )
+    assert_same_rows(found, tuples(expected))
