@@ -52,7 +52,7 @@ def add_days(warehouse: Warehouse, offered: DataFrame) -> None:
     table = warehouse.table(LIVE_FUND_DAILY)
     known = table.read(table.periods_of(offered))
     new = fund_reports(first_loaded(offered)).join(known, list(REPORT_KEY), "left_anti")
-    new = materialize(new, "new")
+    new = materialize(new.select(*(name for name in new.columns if name in known.columns)), "new")
     if new.isEmpty():
         return
 

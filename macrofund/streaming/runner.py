@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from macrofund.storage.files import Folder
 from macrofund.storage.scratch import scratch_block, scratch_folder
+from macrofund.storage.table import COMPRESSION
 from macrofund.storage.warehouse import Warehouse
 
 # Small row groups let a batch be read by more tasks than wrote it.
@@ -58,7 +59,7 @@ def replay(
     inbox = scratch_folder(spark, "inbox")
     numbered = history.withColumn("batch", F.lpad(number, len(str(batches)), "0"))
     writer = numbered.write.option("parquet.block.size", _ROW_GROUP_BYTES)
-    writer.partitionBy("batch").parquet(f"{inbox}/_held")
+    writer.partitionBy("batch").parquet(f"{inbox}/_held", compression=COMPRESSION)
 
     reader = spark.readStream.schema(history.schema).option("recursiveFileLookup", True)
     for batch in Folder(spark, f"{inbox}/_held").names():

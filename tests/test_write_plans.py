@@ -14,8 +14,10 @@ from macrofund.jobs.refresh import refresh_layers
 from macrofund.operators import sizing
 from macrofund.plans import funds
 from macrofund.plans.models import MODELS
+from macrofund.storage.scratch import materialize
 from macrofund.storage.table import by_year
 from macrofund.storage.warehouse import REPORTS
+from macrofund.streaming.daily import LIVE_FUND_DAILY, add_days
 from tests.builders import input_frame, report
 from tests.comparison import assert_same_rows, tuples
 
@@ -124,3 +126,15 @@ def test_a_fund_that_resends_its_history_keeps_its_first_returns(spark, small_ta
         for settle in (funds.first_loaded_by_fund, funds.first_loaded)
     )
     assert_same_rows(found, tuples(expected))
+
+
+def test_the_daily_stream_carries_only_the_columns_of_its_table(spark, warehouse, monkeypatch):
+    carried = {}
+
+    def note_and_materialize(rows, label):
+        carried[label] = set(rows.columns)
+        return materialize(rows, label)
+
+    monkeypatch.setattr("macrofund.streaming.daily.materialize", note_and_materialize)
+    add_days(warehouse, input_frame(spark, "daily_reports", HISTORY[:3]))
+    assert carried["new"] <= set(LIVE_FUND_DAILY.schema.names)
