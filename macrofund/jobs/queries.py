@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from macrofund.functions.dates import run_time
 from macrofund.jobs import bootstrap, daily, headline, refresh, registry, reports, series
 from macrofund.plans.dataset import Dataset
-from macrofund.plans.funds import first_loaded
+from macrofund.plans.funds import first_loaded_by_month
 from macrofund.plans.models import MODELS
 from macrofund.quality import suite
 from macrofund.quality.reports import doubtful_dates
@@ -140,7 +140,7 @@ def _merge_in_runs(warehouse: Warehouse, data: Dataset, earlier_runs: Sequence[d
     """Merge into silver what had arrived before each earlier run, and then everything."""
     silver, offered = MODELS["fund_reports"], data.input("daily_reports")
     for arrived in [*(offered.where(F.col("ingested_at") < day) for day in earlier_runs), offered]:
-        silver.store(warehouse, silver.build(first_loaded(arrived)))
+        silver.store(warehouse, silver.build(first_loaded_by_month(arrived)), is_split=True)
 
 
 def incremental_lookback_merge(
@@ -158,7 +158,7 @@ def catch_up_late_reports(
     """The late reports that those incremental runs miss, and that catching up adds to silver."""
     warehouse, data = _trial(spark, folder)
     _merge_in_runs(warehouse, data, earlier_runs)
-    added = refresh.catch_up_late_reports(warehouse, data.reports(), min(earlier_runs))
+    added = refresh.catch_up_late_reports(warehouse, data.reports_by_month(), min(earlier_runs))
     return added.drop("transformed_at")
 
 

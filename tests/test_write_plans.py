@@ -14,6 +14,7 @@ from macrofund.jobs.refresh import refresh_layers
 from macrofund.operators import sizing
 from macrofund.plans import funds
 from macrofund.plans.models import MODELS
+from macrofund.storage.merges import insert_if_absent
 from macrofund.storage.scratch import materialize
 from macrofund.storage.table import by_year
 from macrofund.storage.warehouse import REPORTS
@@ -111,6 +112,7 @@ def test_a_long_history_is_copied_to_silver_in_more_tasks(
         ("refresh_layers", "silver/fund_reports/"),
         ("fund_reports", "silver/fund_reports/"),
         ("fund_daily", "gold/fund_daily/"),
+        ("catch_up_late_reports", "silver/fund_reports/"),
     ],
 )
 def test_offered_reports_are_stored_through_one_shuffle(spark, odd, plans_of_writes, name, table):
@@ -138,3 +140,11 @@ def test_the_daily_stream_carries_only_the_columns_of_its_table(spark, warehouse
     monkeypatch.setattr("macrofund.streaming.daily.materialize", note_and_materialize)
     add_days(warehouse, input_frame(spark, "daily_reports", HISTORY[:3]))
     assert carried["new"] <= set(LIVE_FUND_DAILY.schema.names)
+
+
+def test_an_insert_does_not_broadcast_the_stored_keys(spark, warehouse, plans_of_writes):
+    table = warehouse.table(REPORTS)
+    table.replace(input_frame(spark, "daily_reports", HISTORY[:2]))
+    inserted = insert_if_absent(table, input_frame(spark, "daily_reports", HISTORY[:3]))
+    assert inserted.added.count() == 1
+    assert "Broadcast" not in plans_of_writes("bronze/reports/")[-1]
