@@ -52,6 +52,14 @@ def assert_sorts_only_after_one_shuffle(plan: str) -> None:
     assert plan.count("Exchange ") == 1 and "Sort " not in plan.partition("Exchange ")[2]
 
 
+def tasks_of_join(plan: str) -> int:
+    """The tasks of a join whose sides are each shuffled once, unsorted, into a fixed number."""
+    _, *sides = plan.partition("SortMergeJoin")[2].split("- Exchange ")
+    assert len(sides) == 2 and all("Sort " not in side.partition("Scan")[0] for side in sides)
+    [[tasks]] = {tuple(re.findall(r"(\d+)\), REPARTITION_BY_NUM", side)) for side in sides}
+    return int(tasks)
+
+
 def test_an_update_shuffles_daily_rows_once_per_table_at_most(spark, odd, plans_of_writes):
     QUERIES["daily_update"](spark, odd)
     assert_sorts_only_after_one_shuffle(plans_of_writes("bronze/reports/")[0])
@@ -148,3 +156,40 @@ def test_an_insert_does_not_broadcast_the_stored_keys(spark, warehouse, plans_of
     inserted = insert_if_absent(table, input_frame(spark, "daily_reports", HISTORY[:3]))
     assert inserted.added.count() == 1
     assert "Broadcast" not in plans_of_writes("bronze/reports/")[-1]
+
+
+@pytest.mark.parametrize("order", [(), ("report_id",)])
+@pytest.mark.parametrize(("stored", "offered", "tasks"), [(360, 36, 2), (900, 36, 5), (36, 720, 4)])
+def test_an_insert_joins_more_rows_in_more_tasks(
+    spark, warehouse, small_tasks, plans_of_writes, order, stored, offered, tasks
+):
+    table = warehouse.table(REPORTS)
+    table.replace(input_frame(spark, "daily_reports", HISTORY[:stored]))
+    batch = input_frame(spark, "daily_reports", HISTORY[-offered:])
+    assert insert_if_absent(table, batch, *order).added.count() == offered
+    assert tasks_of_join(plans_of_writes("bronze/reports/")[-1]) == tasks
+
+
+def test_an_insert_thins_a_flood_before_it_is_shuffled(
+    spark, warehouse, small_tasks, plans_of_writes
+):
+    table = warehouse.table(REPORTS)
+    table.replace(input_frame(spark, "daily_reports", HISTORY))
+    floods = [report(fund, DAYS[4], 99) for fund in ("7", "new")] * 1000
+    offered = [*HISTORY, *floods, report("new", DAYS[4], 5, report_id=0)]
+    inserted = insert_if_absent(table, input_frame(spark, "daily_reports", offered), "report_id")
+    assert inserted.offered == len(offered)
+    assert tuples(inserted.added.select(*REPORTS.key, "vl_quota")) == [("new", DAYS[4], 5)]
+    plan = plans_of_writes("bronze/reports/")[-1]
+    assert re.search(r"Exchange hashpartitioning.*\n.*GroupLimit.*Partial", plan)
+
+
+@pytest.mark.parametrize(("order", "copies"), [((), 2), (("report_id",), 1)])
+def test_an_insert_matches_no_null_key_and_drops_repeats_only_in_an_order(
+    spark, warehouse, order, copies
+):
+    table = warehouse.table(REPORTS)
+    rows = [report(fund, DAYS[0]) for fund in ("old", None, "new")]
+    table.replace(input_frame(spark, "daily_reports", rows[:2] * 2))
+    inserted = insert_if_absent(table, input_frame(spark, "daily_reports", rows * 2), *order)
+    assert_same_rows(inserted.added.select("cnpj_fundo"), [(None,), ("new",)] * copies)
