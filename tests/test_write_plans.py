@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from macrofund.catalog import QUERIES
 from macrofund.jobs.refresh import refresh_layers
+from macrofund.jobs.reports import ingest_previous_month
 from macrofund.operators import sizing
 from macrofund.plans import funds
 from macrofund.plans.models import MODELS
@@ -19,7 +20,7 @@ from macrofund.storage.scratch import materialize
 from macrofund.storage.table import by_year
 from macrofund.storage.warehouse import REPORTS
 from macrofund.streaming.daily import LIVE_FUND_DAILY, add_days
-from tests.builders import input_frame, report
+from tests.builders import archive, input_frame, report
 from tests.comparison import assert_same_rows, tuples
 
 DAYS = [date(2024, month, day) for month in range(1, 13) for day in (5, 15, 25)]
@@ -193,3 +194,16 @@ def test_an_insert_matches_no_null_key_and_drops_repeats_only_in_an_order(
     table.replace(input_frame(spark, "daily_reports", rows[:2] * 2))
     inserted = insert_if_absent(table, input_frame(spark, "daily_reports", rows * 2), *order)
     assert_same_rows(inserted.added.select("cnpj_fundo"), [(None,), ("new",)] * copies)
+
+
+@pytest.mark.parametrize(("days", "tasks"), [(DAYS[-6:], 2), (DAYS, 8)])
+def test_a_monthly_load_that_reaches_further_back_joins_in_more_tasks(
+    spark, warehouse, small_tasks, plans_of_writes, days, tasks
+):
+    warehouse.table(REPORTS).replace(input_frame(spark, "daily_reports", HISTORY))
+    # These records are made up for the test.
+    records = [f"FI;{fund};{day};1;1;1;0;0;1" for fund in ("7", "new") for day in days]
+    archives = input_frame(spark, "report_archives", [archive("202501", *records)])
+    added = ingest_previous_month(warehouse, archives, date(2025, 2, 5)).reports.added
+    assert_same_rows(added.select(*REPORTS.key), [("new", day) for day in days])
+    assert tasks_of_join(plans_of_writes("bronze/reports/")[-1]) == tasks
