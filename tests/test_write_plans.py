@@ -10,15 +10,18 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from macrofund.catalog import QUERIES
+from macrofund.cleaning.reports import parse_report_lines
 from macrofund.jobs.refresh import refresh_layers
 from macrofund.jobs.reports import ingest_previous_month
 from macrofund.operators import sizing
 from macrofund.plans import funds
 from macrofund.plans.models import MODELS
+from macrofund.quality import deliveries
+from macrofund.sources.archives import scan_archives
 from macrofund.storage.merges import insert_if_absent
 from macrofund.storage.scratch import materialize
 from macrofund.storage.table import by_year
-from macrofund.storage.warehouse import REPORTS
+from macrofund.storage.warehouse import REPORTS, Warehouse
 from macrofund.streaming.daily import LIVE_FUND_DAILY, add_days
 from tests.builders import archive, input_frame, report
 from tests.comparison import assert_same_rows, tuples
@@ -49,6 +52,24 @@ def small_tasks(monkeypatch):
     monkeypatch.setattr(sizing, "FEWEST_ROWS_PER_TASK", 200)
 
 
+@pytest.fixture
+def uneven_archives(spark):
+    """Large and small archives, in a session that joins them as it would join large tables."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    # These records, the overlong type and the damaged archive are made up for the test.
+    records = [f"FI;{fund};2025-01-02;1;1;1;0;0;1" for fund in range(5001)]
+    misfit = f"{'x' * 51};misfit;2025-01-02;1;1;1;0;0;1"
+    delivered = [
+        archive("202501", *records[4001:], misfit),
+        archive("202501", *records[:4000], "FI;undated;;1;1;1;0;0;1"),
+        archive("202501", records[4000]),
+        archive("202501", content=b"no archive"),
+    ]
+    return input_frame(session, "report_archives", delivered)
+
+
 def assert_sorts_only_after_one_shuffle(plan: str) -> None:
     assert plan.count("Exchange ") == 1 and "Sort " not in plan.partition("Exchange ")[2]
 
@@ -207,3 +228,23 @@ def test_a_monthly_load_that_reaches_further_back_joins_in_more_tasks(
     added = ingest_previous_month(warehouse, archives, date(2025, 2, 5)).reports.added
     assert_same_rows(added.select(*REPORTS.key), [("new", day) for day in days])
     assert tasks_of_join(plans_of_writes("bronze/reports/")[-1]) == tasks
+
+
+def test_a_monthly_load_does_not_gather_the_records_of_an_archive(
+    uneven_archives, tmp_path, plans_of_writes
+):
+    warehouse = Warehouse(uneven_archives.sparkSession, str(tmp_path))
+    added = ingest_previous_month(warehouse, uneven_archives, date(2025, 2, 5)).reports.added
+    assert_same_rows(added.select("cnpj_fundo"), [(str(fund),) for fund in range(4001)])
+    assert "hashpartitioning(archive_id" not in plans_of_writes("bronze/reports/")[-1]
+
+
+def test_a_large_archive_is_spread_over_tasks_when_too_many_are_refused_to_broadcast(
+    uneven_archives, small_tasks, monkeypatch
+):
+    monkeypatch.setattr(deliveries, "MOST_BROADCAST_ARCHIVES", 0)
+    parsed = materialize(parse_report_lines(scan_archives(uneven_archives)), "reports")
+    kept = deliveries.loadable_records(parsed, deliveries.archive_status(parsed))
+    assert sorted(kept.columns) == sorted(parsed.columns)
+    assert_same_rows(kept.select("cnpj_fundo"), [(str(fund),) for fund in range(4001)])
+    assert max(size for _, size in tuples(kept.groupBy(F.spark_partition_id()).count())) < 2000
